@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leafleague.functions.seasons import Period, fin_year_label, shown_sale_no
 from leafleague.functions.text import digits_text, lakh_text, plain_text, whole_text
 from leafleague.operators.selection import year_checked
-from leafleague.sources.schemas import CELL_COLUMNS, CELL_LETTERS
+from leafleague.sources.schemas import CELL_COLUMNS, CELL_LETTERS, SEGMENT
 
 SHEET_TITLE = "League Table"
 
@@ -19,7 +19,7 @@ _HEADER = [
     ("Centre: %s", "array_join(sort_array(collect_set(centre)), ', ')"),
     ("Current Season: Season- %s FY- %s", "max(season)", "max(fin_year)"),
     ("Previous Season: Season- %s FY- %s", "min(season)", "min(fin_year)"),
-    ("From Sale No: %s", "max(first_sale_no)"),
+    ("From Sale No: %s", "max(from_sale)"),
     ("Category: %s", "array_join(sort_array(collect_set(category)), ',')"),
     ("To Sale No: %s", "max_by(sale_no, sale_week)"),
     ("Cut Off Qty: %s", "max(cutoff_label)"),
@@ -48,28 +48,21 @@ def header_lines(routed: DataFrame) -> DataFrame:
     `routed` holds routed transactions with their `sale_week`, or a tally. Rows without a garden
     count here, although the league table leaves them out.
     """
-    report = ["segment_no", "segment"]
-    described = ["from_week", "cutoff_label", "area", "est_blf", "centre", "category"]
-    present = (
-        year_checked(routed)
-        .groupBy(*report, *described, "season", "fin_year")
-        .agg(F.max("sale_week").alias("sale_week"))
-        .withColumn("first_sale_no", shown_sale_no(F.col("from_week")))
-        .withColumn("sale_no", shown_sale_no(F.col("sale_week")))
+    rows = year_checked(routed).withColumns(
+        {"from_sale": shown_sale_no(F.col("from_week")), "sale_no": shown_sale_no(F.col("sale_week"))}
     )
     lines = [F.format_string(wording, *map(F.expr, values)) for wording, *values in _HEADER]
     return (
-        present.groupBy(*report)
+        rows.groupBy(*SEGMENT)
         .agg(F.array(*lines).alias("lines"))
-        .select(*report, F.posexplode("lines").alias("place", "line"))
-        .selectExpr(*report, "CAST(place + 1 AS BIGINT) AS line_no", "line")
+        .selectExpr(*SEGMENT, "posexplode(lines) AS (place, line)")
+        .selectExpr(*SEGMENT, "place + 1L AS line_no", "line")
     )
 
 
 def sheet_lines(league: DataFrame, headers: DataFrame, period: Period) -> DataFrame:
     """Each report as numbered lines of nine text cells: title, header, headings and body."""
-    report = ["segment_no", "segment"]
-    shown = league.select(*report).distinct()
+    shown = league.select(*SEGMENT).distinct()
     cur, prev = fin_year_label(period.cur_season), fin_year_label(period.prev_season)
     fixed_text = {
         _TITLE_LINE: [SHEET_TITLE],
@@ -81,9 +74,9 @@ def sheet_lines(league: DataFrame, headers: DataFrame, period: Period) -> DataFr
     figures = [style(F.col(column)) for _, column, style in _FIGURES]
     body = _line(F.col("row_no") + _HEADINGS_LINE, F.col("garden"), *figures)
     return (
-        shown.select(*report, F.inline(F.array(*fixed)))
-        .unionByName(headers.join(shown, "segment_no", "left_semi").select(*report, *header))
-        .unionByName(league.select(*report, *body))
+        shown.select(*SEGMENT, F.inline(F.array(*fixed)))
+        .unionByName(headers.join(shown, "segment_no", "left_semi").select(*SEGMENT, *header))
+        .unionByName(league.select(*SEGMENT, *body))
     )
 
 

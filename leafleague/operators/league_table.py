@@ -6,24 +6,18 @@ rounded measures, and inactive gardens are dropped only after they may have take
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafleague.functions.amounts import to_hundredths
-from leafleague.operators.ordering import RowNumber, over_groups
+from leafleague.functions.amounts import ratio, to_hundredths
+from leafleague.operators.ordering import DenseRank, RunningSum, over_groups
 from leafleague.operators.selection import year_checked
-from leafleague.operators.standings import (
-    pool_trade,
-    qualifying_price,
-    rank_by,
-    side_by_side,
-    sum_trade,
-)
+from leafleague.operators.standings import priced_value, qualifying_price, rank_by
+from leafleague.sources.schemas import SEGMENT
 
 TOTAL_LABEL = "Grand Total"
 LEAGUE_COLUMNS = {
-    "segment_no": "bigint",
-    "segment": "string",
+    **SEGMENT,
     "row_no": "bigint",
     "garden": "string",
     "is_total": "boolean",
@@ -37,60 +31,66 @@ LEAGUE_COLUMNS = {
     "diff_price": "double",
 }
 
-_REPORT = ["segment_no", "segment", "cur_season", "prev_season"]
+_SIDES = ("cur", "prev")
 
 
 def league_tables(routed: DataFrame) -> DataFrame:
     """Every report's league table, from the transactions routed to it or from their tally."""
-    standings = garden_standings(routed)
-    compared = with_differences(compare_seasons(with_total_rows(standings)))
-    return in_report_order(drop_inactive(compared)).select(*LEAGUE_COLUMNS)
+    return rank_and_number(shown_figures(with_total_row(garden_sums(routed))))
 
 
-def garden_standings(routed: DataFrame) -> DataFrame:
-    """Quantity, price and `rank` per report, season and garden."""
-    sums = sum_trade(
-        year_checked(routed, "garden_mdm"), [*_REPORT, "cutoff", "season", "garden_mdm"]
-    )
-    return rank_by(sums, ["segment_no", "season"], qualifying_price(F.col("cutoff")), "rank")
-
+def garden_sums(routed: DataFrame) -> DataFrame:
+    """Each garden's exact quantity and value in both seasons; null in a season without rows.
 
-def with_total_rows(standings: DataFrame) -> DataFrame:
-    """Add an unranked total per report and season. `is_total` tells it from a garden's row."""
-    totals = pool_trade(standings, [*_REPORT, "season"]).withColumns(
-        {"garden_mdm": F.lit(TOTAL_LABEL), "is_total": F.lit(True)}
+    Summing straight into the two seasons' columns saves a join or a pivot.
+    """
+    gardens = year_checked(routed, "garden_mdm").groupBy(
+        *SEGMENT, "cutoff", F.expr("garden_mdm AS garden")
     )
-    gardens = standings.withColumn("is_total", F.lit(False))
-    return gardens.unionByName(totals, allowMissingColumns=True)
-
-
-def compare_seasons(standings: DataFrame) -> DataFrame:
-    """One row per garden seen in either season, with `cur_` and `prev_` columns."""
-    return side_by_side(
-        standings.withColumnRenamed("garden_mdm", "garden"),
-        ["segment_no", "segment", "garden", "is_total"],
-        {"cur": F.expr("season = cur_season"), "prev": F.expr("season = prev_season")},
-        ["sold_qty", "avg_price", "rank"],
+    return gardens.agg(
+        *(
+            F.expr(f"sum(zeroifnull({amount})) FILTER (WHERE season = {side}_season) AS {side}_{name}")
+            for side in _SIDES
+            for name, amount in {"qty": "total_weight", "value": "sale_value"}.items()
+        )
     )
 
 
-def with_differences(compared: DataFrame) -> DataFrame:
-    """Round the measures, then add their change since last season; null if either is missing."""
-    measures = ["cur_sold_qty", "cur_avg_price", "prev_sold_qty", "prev_avg_price"]
-    return compared.withColumns({name: to_hundredths(name) for name in measures}).withColumns(
-        {
-            "diff_qty": to_hundredths(F.expr("cur_sold_qty - prev_sold_qty")),
-            "diff_price": to_hundredths(F.expr("cur_avg_price - prev_avg_price")),
-        }
+def with_total_row(gardens: DataFrame) -> DataFrame:
+    """Add each report's total, as a row that has no garden and no cut-off to reach."""
+    sums: list[Column] = []
+    for side in _SIDES:
+        qty, value = f"{side}_qty", f"{side}_value"
+        sums += [F.sum(qty).alias(qty), F.sum(priced_value(qty, value)).alias(value)]
+    return gardens.unionByName(gardens.groupBy(*SEGMENT).agg(*sums), allowMissingColumns=True)
+
+
+def shown_figures(sums: DataFrame) -> DataFrame:
+    """Add the labels, the rounded measures and their changes, and the unrounded ranking scores."""
+    figures = {"is_total": F.isnull("garden"), "garden": F.coalesce("garden", F.lit(TOTAL_LABEL))}
+    for side in _SIDES:
+        qty = f"{side}_qty"
+        price = ratio(f"{side}_value", qty)
+        figures[f"{side}_sold_qty"] = to_hundredths(qty)
+        figures[f"{side}_avg_price"] = to_hundredths(price)
+        figures[f"{side}_score"] = qualifying_price(F.col("cutoff"), qty, price)
+    for change, measure in {"diff_qty": "sold_qty", "diff_price": "avg_price"}.items():
+        figures[change] = to_hundredths(figures[f"cur_{measure}"] - figures[f"prev_{measure}"])
+    return sums.withColumns(figures)
+
+
+def rank_and_number(figures: DataFrame) -> DataFrame:
+    """Rank both seasons, drop the rows that show no quantity in either, and number the rest.
+
+    Ranked gardens come first, then the others by price, then the total; ties go by name. That is
+    also the order of this season's ranks, so a single sort gives both.
+    """
+    active = F.expr("cur_sold_qty != 0 OR prev_sold_qty != 0")
+    numbered = over_groups(
+        rank_by(figures, ["segment_no"], F.col("prev_score"), "prev_rank", entrant="garden"),
+        ["segment_no"],
+        [F.desc("cur_score"), "is_total", F.desc("cur_avg_price"), "garden"],
+        row_no=RunningSum(active.cast("int")),
+        cur_rank=DenseRank(F.col("cur_score")),
     )
-
-
-def drop_inactive(compared: DataFrame) -> DataFrame:
-    """Drop the rows, totals included, that show no quantity in either season."""
-    return compared.where("cur_sold_qty != 0 OR prev_sold_qty != 0")
-
-
-def in_report_order(compared: DataFrame) -> DataFrame:
-    """Add `row_no`: ranked gardens, then the others by price, then the total; ties by name."""
-    order = ["is_total", F.asc_nulls_last("cur_rank"), F.desc_nulls_last("cur_avg_price"), "garden"]
-    return over_groups(compared, ["segment_no"], order, row_no=RowNumber())
+    return numbered.where(active).selectExpr(*LEAGUE_COLUMNS)

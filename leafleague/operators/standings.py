@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafleague.functions.amounts import ratio, sum_qty, sum_value
+from leafleague.functions.amounts import as_double, ratio, sum_qty, sum_value
 from leafleague.operators.ordering import DenseRank, Measure, over_groups
 from leafleague.sources.scratch import reusable
 
@@ -40,16 +40,16 @@ def pool_trade(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sum_trade(as_lots, keys)
 
 
-def priced_value() -> Column:
-    """The value that a row of `sum_trade` adds to a total: none if it has no quantity."""
-    return F.when(F.col("sold_qty") != 0, F.col("total_value"))
+def priced_value(qty: str = "sold_qty", value: str = "total_value") -> Column:
+    """The value that a garden adds to a total: none if it has no quantity, and so no price."""
+    return F.expr(f"if({qty} != 0, {value}, NULL)")
 
 
 def qualifying_price(
-    cutoff: Column | Decimal, qty: str = "sold_qty", price: str = "avg_price"
+    cutoff: Column | Decimal, qty: str = "sold_qty", price: Column | str = "avg_price"
 ) -> Column:
     """The price of an entrant whose quantity reaches the cut-off; null for any other."""
-    return F.when(F.col(qty) >= cutoff, F.col(price))
+    return F.when(F.col(qty) >= cutoff, as_double(price))
 
 
 def rank_by(

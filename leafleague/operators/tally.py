@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from leafleague.functions.amounts import QTY, VALUE, sum_qty, sum_value
 from leafleague.functions.seasons import sale_week, year_agrees, year_unreadable
-from leafleague.operators.ordering import RowNumber, over_groups
 from leafleague.operators.routing import CODE_LISTS, CODES, route
+from leafleague.sources.schemas import SEGMENT
 
 _KEYS = {
     "segment_no": "bigint",
@@ -58,35 +58,35 @@ def with_report_settings(tally: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def report_outcomes(tally: DataFrame, reports: DataFrame, *, strict: bool) -> DataFrame:
-    """One row per report that says whether it may be published, and where in the pack.
+    """One row per report that says whether it may be published and, if not, why.
 
     A strict run fails a report as `bad_year` if a selected row has an unreadable financial year,
     or else as `missing_season` if one of its seasons has nothing to show. Otherwise all are `ok`.
     """
-    reportable = year_agrees() & F.col("garden_mdm").isNotNull()
-    findings = tally.groupBy("segment_no").agg(
-        F.sum("row_count").alias("selected_rows"),
-        F.sum(F.when(year_unreadable(), F.col("row_count"))).alias("bad_year_rows"),
-        F.count_if(reportable & F.expr("season = cur_season")).alias("cur_entries"),
-        F.count_if(reportable & F.expr("season = prev_season")).alias("prev_entries"),
+    reportable = year_agrees() & F.isnotnull("garden_mdm")
+    # Each report joins in as a blank row, so that one without transactions gets an outcome too.
+    findings = (
+        tally.unionByName(reports, allowMissingColumns=True)
+        .groupBy(*SEGMENT, "cur_season", "prev_season")
+        .agg(
+            F.sum("row_count").alias("selected"),
+            F.sum(F.when(year_unreadable(), F.col("row_count"))).alias("bad_years"),
+            F.count_if(reportable & F.expr("season = cur_season")).alias("cur_entries"),
+            F.count_if(reportable & F.expr("season = prev_season")).alias("prev_entries"),
+        )
     )
-    status = (
-        F.when(F.lit(not strict), "ok")
-        .when(F.expr("bad_year_rows > 0"), "bad_year")
-        .when(F.expr("cur_entries = 0 OR prev_entries = 0"), "missing_season")
-        .otherwise("ok")
-    )
-    judged = reports.join(findings, "segment_no", "left").fillna(0).withColumn("status", status)
-    return over_groups(judged, ["status"], ["segment_no"], place=RowNumber()).selectExpr(
-        "segment_no",
-        "segment",
-        "status",
+    return findings.selectExpr(
+        *SEGMENT,
+        f"""CASE
+              WHEN {strict} AND bad_years > 0 THEN 'bad_year'
+              WHEN {strict} AND least(cur_entries, prev_entries) = 0 THEN 'missing_season'
+              ELSE 'ok'
+            END AS status""",
         """CASE status
-             WHEN 'bad_year' THEN concat('rows with an unreadable fin_year: ', bad_year_rows)
+             WHEN 'bad_year' THEN concat('rows with an unreadable fin_year: ', bad_years)
              WHEN 'missing_season'
                THEN concat('nothing sold in season ', if(cur_entries = 0, cur_season, prev_season))
            END AS reason""",
-        "selected_rows",
-        "bad_year_rows",
-        "if(status = 'ok', place, NULL) AS pack_pos",
+        "zeroifnull(selected) AS selected_rows",
+        "zeroifnull(bad_years) AS bad_year_rows",
     )

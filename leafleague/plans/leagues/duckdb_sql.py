@@ -30,11 +30,10 @@ def _standings(transactions: str = "sale_transactions", condition: str = "true")
 
 SEGMENT_STANDINGS = f"""
     WITH gardens AS ({_standings()})
-    SELECT segment, season, garden_mdm, false AS is_total, sold_qty, total_value, avg_price,
-           price_rank
+    SELECT segment, season, garden_mdm, sold_qty, total_value, avg_price, price_rank AS rank
     FROM gardens
     UNION ALL
-    SELECT segment, season, 'Grand Total', true, sum(sold_qty),
+    SELECT segment, season, NULL, sum(sold_qty),
            coalesce(sum(total_value) FILTER (sold_qty <> 0), 0), {_POOLED_PRICE}, NULL
     FROM gardens GROUP BY segment, season"""
 

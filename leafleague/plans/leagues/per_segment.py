@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leafleague.functions.amounts import QTY, ratio
 from leafleague.functions.seasons import LAST_WEEK, STANDARD_PERIOD, Period, in_weeks, sale_week
-from leafleague.operators.league_table import garden_standings, with_total_rows
 from leafleague.operators.ordering import GroupSum, RowNumber, over_groups
 from leafleague.operators.routing import route
 from leafleague.operators.selection import year_checked
@@ -18,7 +17,8 @@ from leafleague.operators.standings import (
     side_by_side,
     sum_trade,
 )
-from leafleague.segments import SEGMENT, read_segments, read_standard_reports
+from leafleague.segments import read_segments
+from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.scratch import reusable
 from leafleague.sources.tables import Data, read_transactions
 
@@ -29,16 +29,12 @@ def segment_standings(
     """The exact, unrounded figures behind the pack: one row per segment, season and garden.
 
     They settle questions such as why two gardens with the same printed price rank differently.
+    The row without a garden is the season's grand total.
     """
-    return with_total_rows(_standings(spark, data, period)).select(
-        "segment",
-        "season",
-        "garden_mdm",
-        "is_total",
-        "sold_qty",
-        "total_value",
-        "avg_price",
-        F.col("rank").alias("price_rank"),
+    gardens = _standings(spark, data, period)
+    totals = pool_trade(gardens, [*SEGMENT, "season"])
+    return gardens.unionByName(totals, allowMissingColumns=True).select(
+        "segment", "season", "garden_mdm", "sold_qty", "total_value", "avg_price", "rank"
     )
 
 
@@ -149,5 +145,7 @@ def seller_group_subtotals(
 
 
 def _standings(spark: SparkSession, data: Data, period: Period) -> DataFrame:
-    reports = read_standard_reports(spark, data, period)
-    return garden_standings(route(read_transactions(spark, data), reports))
+    rows = year_checked(read_transactions(spark, data), "garden_mdm").where(period.covers())
+    routed = route(rows, read_segments(spark, data))
+    sums = sum_trade(routed, [*SEGMENT, "cutoff", "season", "garden_mdm"])
+    return rank_by(sums, ["segment_no", "season"], qualifying_price(F.col("cutoff")), "rank")

@@ -15,7 +15,8 @@ from leafleague.operators.ordering import GroupSum
 from leafleague.operators.routing import route
 from leafleague.operators.selection import year_checked
 from leafleague.operators.standings import qualifying_price, rank_by, side_by_side, sum_trade
-from leafleague.segments import SEGMENT, read_segments
+from leafleague.segments import read_segments
+from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.scratch import reusable
 from leafleague.sources.tables import Data, read_table, read_transactions
 

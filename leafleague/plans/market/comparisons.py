@@ -10,7 +10,8 @@ from leafleague.functions.seasons import STANDARD_PERIOD, Period
 from leafleague.operators.routing import route
 from leafleague.operators.selection import MARKET, market_lots, priced_lots
 from leafleague.operators.standings import side_by_side, sum_trade
-from leafleague.segments import SEGMENT, read_segments
+from leafleague.segments import read_segments
+from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.scratch import reusable
 from leafleague.sources.tables import Data, read_transactions
 

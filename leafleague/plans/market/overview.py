@@ -13,7 +13,8 @@ from leafleague.operators.quantiles import exact_quantiles
 from leafleague.operators.routing import CODES, route
 from leafleague.operators.selection import priced_lots, year_checked
 from leafleague.operators.standings import pool_lots, side_by_side, sum_trade
-from leafleague.segments import SEGMENT, read_segments
+from leafleague.segments import read_segments
+from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.tables import Data, read_transactions
 
 QUOTED_SHARES = {"p10": Fraction(1, 10), "p50": Fraction(1, 2), "p90": Fraction(9, 10)}

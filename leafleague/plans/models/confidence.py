@@ -13,7 +13,8 @@ from leafleague.functions.seasons import STANDARD_PERIOD, Period
 from leafleague.operators.routing import route
 from leafleague.operators.selection import year_checked
 from leafleague.operators.standings import qualifying_price, rank_by, sum_trade
-from leafleague.segments import SEGMENT, read_segments
+from leafleague.segments import read_segments
+from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.scratch import stage
 from leafleague.sources.tables import Data, read_transactions
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from leafleague.operators.layout import header_lines
 from leafleague.operators.league_table import LEAGUE_COLUMNS, league_tables
 from leafleague.operators.tally import report_outcomes, tally_transactions, with_report_settings
+from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.scratch import stage
 from leafleague.sources.store import Files, Store, Table
 
-_REPORT = {"segment_no": "bigint", "segment": "string"}
-
 ROWS = Table(
     "league_rows",
     {**LEAGUE_COLUMNS, "run_no": "bigint"},
@@ -22,21 +21,17 @@ ROWS = Table(
     order_by=("row_no",),
 )
 HEADERS = Table(
-    "header_lines",
-    {**_REPORT, "line_no": "bigint", "line": "string"},
-    partition_by=("segment_no",),
-    gather_by=("segment_no", "line_no"),
+    "header_lines", {**SEGMENT, "line_no": "bigint", "line": "string"}, partition_by=("segment_no",)
 )
 RUN_LOG = Table(
     "run_log",
     {
         "run_no": "bigint",
-        **_REPORT,
+        **SEGMENT,
         "status": "string",
         "reason": "string",
         "selected_rows": "bigint",
         "bad_year_rows": "bigint",
-        "pack_pos": "bigint",
     },
 )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leafleague.functions.seasons import sale_week
+from leafleague.operators.ordering import RowNumber, over_groups
 from leafleague.operators.routing import route
 from leafleague.operators.selection import year_checked
 from leafleague.plans.reports.publishing import PackRun, publish_pack, take_tally
@@ -24,7 +25,13 @@ def requested_reports(spark: SparkSession, data: Data, *, output: str | None = N
 def pack_skip_failed(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Publish only the requests that pass strict validation, and return each one's outcome."""
     log = _publish_requests(spark, data, output, strict=True).log.withColumnsRenamed(_AS_REQUESTED)
-    return log.select("request_id", "status", "selected_rows", "bad_year_rows", "pack_pos")
+    return over_groups(log, ["status"], ["request_id"], place=RowNumber()).selectExpr(
+        "request_id",
+        "status",
+        "selected_rows",
+        "bad_year_rows",
+        "if(status = 'ok', place, NULL) AS pack_pos",
+    )
 
 
 def segment_routing(spark: SparkSession, data: Data) -> DataFrame:

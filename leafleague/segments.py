@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from leafleague.functions.seasons import Period
 from leafleague.sources.schemas import CODE_LIST_COLUMNS, SEGMENT_COLUMNS, ddl
-from leafleague.sources.tables import Data, read_table
+from leafleague.sources.tables import Data, as_source, read_table
 
-SEGMENT = ("segment_no", "segment")
 STANDARD_CUTOFF = Decimal("10000")
 ANY_QUANTITY = Decimal("0.001")
 
@@ -69,8 +68,10 @@ def segment_table(spark: SparkSession, segments: Sequence[Segment]) -> DataFrame
 
 
 def read_segments(spark: SparkSession, data: Data) -> DataFrame:
-    """The segments of the weekly pack, as configured in the `report_segments` table."""
-    return read_table(spark, data, "report_segments")
+    """The segments of the weekly pack: the `report_segments` table, or else the standard six."""
+    if as_source(data).has(spark, "report_segments"):
+        return read_table(spark, data, "report_segments")
+    return segment_table(spark, STANDARD_SEGMENTS)
 
 
 def over_period(segments: DataFrame, period: Period) -> DataFrame:

@@ -18,6 +18,10 @@ class Folder:
         self._root = self._fs.makeQualified(given)
         self.path: str = self._root.toString()
 
+    def exists(self) -> bool:
+        """Whether anything is stored at the path."""
+        return self._fs.exists(self._root)
+
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
         return self._fs.isFile(self._root)

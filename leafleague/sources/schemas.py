@@ -36,9 +36,9 @@ AMENDMENT_COLUMNS = {
 }
 
 CODE_LIST_COLUMNS = dict.fromkeys(["areas", "centres", "categories", "est_blfs"], "array<string>")
+SEGMENT = {"segment_no": "bigint", "segment": "string"}
 SEGMENT_COLUMNS = {
-    "segment_no": "bigint",
-    "segment": "string",
+    **SEGMENT,
     **CODE_LIST_COLUMNS,
     "cutoff": "decimal(18,3)",
     "cutoff_label": "string",

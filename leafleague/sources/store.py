@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafleague.sources.files import Folder
 from leafleague.sources.schemas import Columns, ddl
-from leafleague.sources.scratch import scratch_path
+from leafleague.sources.scratch import has_small_input, scratch_path
 from leafleague.sources.tables import CSV_OPTIONS
 
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
@@ -115,20 +115,13 @@ class Store:
             self.spark.read.schema(ddl(table.columns))
             .options(basePath=f"{self.root}/{table.name}", **_FORMAT_OPTIONS[table.format])
             .load([f"{self.root}/{folder}" for folder in files.folders], table.format)
-            .select(*table.columns)
+            .selectExpr(*table.columns)
         )
 
     def write(self, table: Table, rows: DataFrame) -> Files:
         """Write rows to a new folder. Readers do not see them until they are committed."""
-        rows = rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
-        )
-        if table.gather_by:
-            rows = rows.hint("rebalance", *table.gather_by).sortWithinPartitions(*table.gather_by)
-        if table.order_by:
-            rows = rows.orderBy(*table.partition_by, *table.order_by)
         folder = f"{table.name}/write=v{self._commit['number'] + 1}-{uuid.uuid4().hex}"
-        writer = rows.write.options(**_FORMAT_OPTIONS[table.format])
+        writer = _arranged(rows, table).write.options(**_FORMAT_OPTIONS[table.format])
         writer.partitionBy(*table.partition_by).save(f"{self.root}/{folder}", table.format)
         leaves = "/".join([folder, *(f"{column}=*" for column in table.partition_by)])
         return Files(table, tuple(self._folder.find(leaves)))
@@ -171,6 +164,19 @@ class Store:
         return files
 
 
+def _arranged(rows: DataFrame, table: Table) -> DataFrame:
+    rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
+    if table.gather_by:
+        return rows.hint("rebalance", *table.gather_by)
+    if not table.order_by:
+        return rows
+    order = [*table.partition_by, *table.order_by]
+    if table.partition_by and has_small_input(rows):
+        # Each part fits one file, which spares the sampling pass of a full sort.
+        return rows.repartition(*table.partition_by).sortWithinPartitions(*order)
+    return rows.orderBy(*order)
+
+
 def _part_of(folder: str) -> str:
     _table, _write, *part = folder.split("/")
     return "/".join(part)

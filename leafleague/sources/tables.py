@@ -21,6 +21,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Numbers in text formats are read as text, so that they reach their decimal type unrounded.
+_READER_OPTIONS = {"csv": CSV_OPTIONS, "json": {"primitivesAsString": "true"}}
 # A reporting view may leave out the columns that identify a delivery; reports do not need them.
 _DELIVERY_COLUMNS = ("lot_id", "sold_at", "loaded_at")
 _OTHER_NAMES = {"value": "salevalue"}
@@ -50,6 +52,12 @@ class Source:
             return self.paths.get(table, f"{self.location}.{table}")
         return self.paths.get(table, f"{self.location}/{table}.{self.format}")
 
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table exists."""
+        if self.format == "table":
+            return spark.catalog.tableExists(self.path(table))
+        return Folder(spark, self.path(table)).exists()
+
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """A table with the source's own column names and types."""
         reader = spark.read.options(**self._reader_options())
@@ -73,18 +81,23 @@ class Source:
         return reader.load(path, self.format, schema or self.load(spark, table).schema)
 
     def _reader_options(self) -> dict[str, str]:
-        return {**(CSV_OPTIONS if self.format == "csv" else {}), **self.options}
+        return {**_READER_OPTIONS.get(self.format, {}), **self.options}
 
 
 Data = str | Source
 """Where a job finds its input: a folder of `<table>.parquet` as declared, or any `Source`."""
 
 
+def as_source(data: Data) -> Source:
+    """The source that a job's `data` argument stands for."""
+    return data if isinstance(data, Source) else Source(data)
+
+
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """An input table with its declared columns."""
     columns = INPUT_TABLES[table]
     if isinstance(data, Source):
-        return conform(data.load(spark, table), columns, optional=_DELIVERY_COLUMNS)
+        return _as_declared(data.load(spark, table), columns, data)
     return spark.read.schema(ddl(columns)).parquet(Source(data).path(table))
 
 
@@ -95,8 +108,7 @@ def read_transactions(spark: SparkSession, data: Data) -> DataFrame:
 
 def read_checked(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """An input table, after making sure that the source really has every declared column."""
-    source = data if isinstance(data, Source) else Source(data)
-    return conform(source.load(spark, table), INPUT_TABLES[table])
+    return conform(as_source(data).load(spark, table), INPUT_TABLES[table])
 
 
 def read_stream(
@@ -105,8 +117,7 @@ def read_stream(
     """An input table as a stream, oldest files first, with its declared columns."""
     columns = INPUT_TABLES[table]
     if isinstance(data, Source):
-        arriving = data.load_stream(spark, table, None, files_per_batch)
-        return conform(arriving, columns, optional=_DELIVERY_COLUMNS)
+        return _as_declared(data.load_stream(spark, table, None, files_per_batch), columns, data)
     return Source(data).load_stream(spark, table, ddl(columns), files_per_batch)
 
 
@@ -122,6 +133,16 @@ def conform(rows: DataFrame, columns: Columns, optional: Collection[str] = ()) -
     )
 
 
+def _as_declared(rows: DataFrame, columns: Columns, source: Source) -> DataFrame:
+    if source.format == "json":
+        # JSON leaves out nulls, so a column that is null throughout does not appear at all.
+        present = {_spelling(name) for name in (*rows.columns, *_DELIVERY_COLUMNS)}
+        rows = rows.withColumns(
+            {name: F.lit(None) for name in columns if _spelling(name) not in present}
+        )
+    return conform(rows, columns, optional=_DELIVERY_COLUMNS)
+
+
 def _spelling(name: str) -> str:
     plain = name.replace("_", "").lower()
     return _OTHER_NAMES.get(plain, plain)

@@ -13,12 +13,13 @@ from leafleague.operators.ordering import RunningSum, over_groups
 from leafleague.operators.routing import route
 from leafleague.operators.selection import year_checked
 from leafleague.segments import read_segments
-from leafleague.sources.store import Table
+from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.scratch import stage
+from leafleague.sources.store import Table
 from leafleague.sources.tables import Data
 from leafleague.streaming.feed import Changes, Feed, FeedOptions
 
-_GARDEN = {"segment_no": "bigint", "segment": "string", "season": "bigint", "garden_mdm": "string"}
+_GARDEN = {**SEGMENT, "season": "bigint", "garden_mdm": "string"}
 
 ANNOUNCEMENTS = Table(
     "announcements",

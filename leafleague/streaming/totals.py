@@ -14,7 +14,8 @@ from leafleague.operators.joins import join_with_null_keys
 from leafleague.operators.routing import route
 from leafleague.operators.selection import year_checked
 from leafleague.operators.standings import sum_trade
-from leafleague.segments import SEGMENT, read_segments
+from leafleague.segments import read_segments
+from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.store import Table
 from leafleague.sources.tables import Data
 from leafleague.streaming.feed import Changes, Feed, FeedOptions
@@ -23,14 +24,7 @@ _TRADE = {"row_count": "bigint", "sold_qty": QTY, "avg_price": "double"}
 
 GARDEN_TOTALS = Table(
     "garden_totals",
-    {
-        "segment_no": "bigint",
-        "segment": "string",
-        "season": "bigint",
-        "garden_mdm": "string",
-        **_TRADE,
-        "last_sale_no": "bigint",
-    },
+    {**SEGMENT, "season": "bigint", "garden_mdm": "string", **_TRADE, "last_sale_no": "bigint"},
     partition_by=("season",),
 )
 CENTRE_HOURS = Table(

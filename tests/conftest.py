@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from leafleague import build_session
 from leafleague.sources.scratch import SMALL_INPUT_SETTING
-from tests.support import settings
+from tests.odd_market import odd_tables
+from tests.support import deliver, settings
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +43,25 @@ def larger_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small input tables that are full of odd rows."""
+    return deliver(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder in which segments and requests are set up, but nothing has been sold or saved."""
+    tables = {name: rows if "report" in name else [] for name, rows in odd_tables().items()}
+    return deliver(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture
+def output(tmp_path: Path) -> str:
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "out put")
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make jobs take the plans they take on huge input, with many partitions in use."""

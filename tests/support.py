@@ -6,18 +6,24 @@ import contextlib
 import itertools
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from leafleague.sources.schemas import INPUT_TABLES
+from leafleague.sources.store import Store
 
 Record = dict[str, Any]
 
@@ -29,6 +35,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
 }
+_CRASH = "simulated crash"
 _lot_ids = itertools.count(1_000_000)
 
 
@@ -54,6 +61,11 @@ def lot(garden: str | None, weight: Any, value: Any, season: int | None = 2025,
     }
 
 
+def amendment(number: int, of: Record, kind: str | None = "upsert", **more: Any) -> Record:
+    """An amendment of a lot, made when it was loaded unless `more` says otherwise."""
+    return {**of, "amendment_id": number, "change_kind": kind, "amended_at": of["loaded_at"], **more}
+
+
 def segment(number: int = 1, name: str = "AS EST", **more: Any) -> Record:
     """A row of `report_segments` like AS EST unless `more` says otherwise."""
     return {
@@ -90,6 +102,13 @@ def deliver(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few rows, held by the JVM so that reading it starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def duck(data: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table in the folder."""
     connection = duckdb.connect()
@@ -114,11 +133,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data: str) -> None:
-    """Compare a job's result with a DuckDB statement over the same tables."""
+def assert_matches_sql(frame: DataFrame, sql: str, data: str) -> int:
+    """Compare a job's result with a DuckDB statement over the same tables; return the row count."""
     expected = duck(data).execute(sql)
     assert frame.columns == [column[0] for column in expected.description]
-    assert_same_rows(tuples(frame), expected.fetchall())
+    rows = tuples(frame)
+    assert_same_rows(rows, expected.fetchall())
+    return len(rows)
 
 
 @contextlib.contextmanager
@@ -137,6 +158,38 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def crash_before_commit(number: int) -> contextlib.AbstractContextManager:
+    """Expect a job to be stopped when it has written the files of its n-th commit."""
+    commit, calls = Store.commit, itertools.count(1)
+
+    def commit_or_crash(*arguments: Any, **options: Any) -> None:
+        if next(calls) == number:
+            raise OSError(_CRASH)
+        commit(*arguments, **options)
+
+    return _crashing(commit_or_crash)
+
+
+def crash_after_commit() -> contextlib.AbstractContextManager:
+    """Expect a job to be stopped right after its first commit."""
+    commit = Store.commit
+
+    def commit_and_crash(*arguments: Any, **options: Any) -> None:
+        commit(*arguments, **options)
+        raise OSError(_CRASH)
+
+    return _crashing(commit_and_crash)
+
+
+@contextlib.contextmanager
+def _crashing(commit: Callable) -> Iterator[None]:
+    with (
+        mock.patch.object(Store, "commit", commit),
+        pytest.raises((OSError, StreamingQueryException), match=_CRASH),
+    ):
+        yield
+
+
 def _same(ours: Any, theirs: Any) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)

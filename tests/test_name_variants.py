@@ -1,0 +1,42 @@
+"""Finding the spellings of one garden's name."""
+
+import re
+import unicodedata
+from collections import defaultdict
+
+import pytest
+
+from leafleague.plans.duckdb_sql import QTY
+from leafleague.plans.quality import garden_name_variants
+from tests.support import deliver, duck, lot, tuples
+
+
+@pytest.mark.parametrize("tables", ["sample_data", "odd_data", "no_data"])
+def test_variants_equal_brute_force(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    counted = duck(data).execute(
+        f"""SELECT garden_mdm, count(*) AS lots, {QTY} FROM sale_transactions
+            WHERE garden_mdm IS NOT NULL GROUP BY ALL ORDER BY lots DESC, garden_mdm"""
+    )
+    by_plain_name = defaultdict(list)
+    for spelling in counted.fetchall():
+        words = re.findall(r"[^ \t\r\n]+", unicodedata.normalize("NFKC", spelling[0]).upper())
+        by_plain_name[" ".join(words)].append(spelling)
+
+    assert tuples(garden_name_variants(spark, data)) == sorted(
+        (name, plain, spellings[0][0], lots, qty)
+        for plain, spellings in by_plain_name.items()
+        for name, lots, qty in spellings
+        if plain and len(spellings) > 1
+    )
+
+
+def test_form_case_and_spacing_are_ignored_but_accents_are_not(spark, tmp_path):
+    same = ["C\u00d4TE HILL", "co\u0302te\u00a0hill", "\tC\u00f4te \r\n \uff28ILL ", "Stra\u00dfe", "STRASSE"]
+    apart = ["COTE HILL", "", " ", "\u3000", None]
+    names = [*same, *apart, "Stra\u00dfe"]
+    data = deliver(tmp_path, sale_transactions=[lot(name, 1, 1) for name in names])
+
+    found = dict(tuples(garden_name_variants(spark, data), "garden_mdm", "main_name"))
+
+    assert found == dict.fromkeys(same[:3], same[2]) | dict.fromkeys(same[3:], "Stra\u00dfe")
