@@ -26,14 +26,13 @@ from leafleague.plans import (
 )
 from leafleague.plans.reports.publishing import ReportFailed
 from leafleague.session import build_session
-from leafleague.sources.tables import Data, SchemaError, Source
+from leafleague.sources.tables import SchemaError, Source
 
 Job = Callable[..., DataFrame | None]
 
+_PACKAGES = (reports, warehouse, archive, leagues, market, quality, streaming, estimates, models)
 JOBS: dict[str, Job] = {
-    name: getattr(package, name)
-    for package in (reports, warehouse, archive, leagues, market, quality, streaming, estimates, models)
-    for name in package.__all__
+    name: getattr(package, name) for package in _PACKAGES for name in package.__all__
 }
 
 
@@ -41,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Returns 1 if it refused its input."""
     options = vars(build_parser().parse_args(argv))
     job, show, save = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
-    data = _data(options.pop("data"), options.pop("format"), options.pop("table"))
+    kept_elsewhere = dict(options.pop("table") or [])
+    data = Source(options.pop("data"), options.pop("format"), paths=kept_elsewhere)
     spark = build_session(options.pop("master"))
     if "from_week" in options:
         fields = dataclasses.fields(Period)
@@ -75,7 +75,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument_group("options of every job").add_argument
     add("--data", required=True, help="folder or catalog database of the input tables")
     add("--format", default="parquet", help="a Spark file format, or 'table' for a catalog")
-    add("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="a table kept elsewhere")
+    add("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="one kept elsewhere")
     add("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     add("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead")
     add("--master", help="Spark master, unless spark-submit names one")
@@ -109,7 +109,3 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
             default=default,
             help=None if required or default is None else "default: %(default)s",
         )
-
-
-def _data(location: str, file_format: str, elsewhere: list[list[str]] | None) -> Data:
-    return Source(location, file_format, paths=dict(elsewhere or []))

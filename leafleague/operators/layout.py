@@ -48,9 +48,8 @@ def header_lines(routed: DataFrame) -> DataFrame:
     `routed` holds routed transactions with their `sale_week`, or a tally. Rows without a garden
     count here, although the league table leaves them out.
     """
-    rows = year_checked(routed).withColumns(
-        {"from_sale": shown_sale_no(F.col("from_week")), "sale_no": shown_sale_no(F.col("sale_week"))}
-    )
+    from_sale, sale_no = shown_sale_no(F.col("from_week")), shown_sale_no(F.col("sale_week"))
+    rows = year_checked(routed).withColumns({"from_sale": from_sale, "sale_no": sale_no})
     lines = [F.format_string(wording, *map(F.expr, values)) for wording, *values in _HEADER]
     return (
         rows.groupBy(*SEGMENT)

@@ -44,16 +44,13 @@ def garden_sums(routed: DataFrame) -> DataFrame:
 
     Summing straight into the two seasons' columns saves a join or a pivot.
     """
-    gardens = year_checked(routed, "garden_mdm").groupBy(
-        *SEGMENT, "cutoff", F.expr("garden_mdm AS garden")
-    )
-    return gardens.agg(
-        *(
-            F.expr(f"sum(zeroifnull({amount})) FILTER (WHERE season = {side}_season) AS {side}_{name}")
-            for side in _SIDES
-            for name, amount in {"qty": "total_weight", "value": "sale_value"}.items()
-        )
+    sums = (
+        f"sum(zeroifnull({amount})) FILTER (WHERE season = {side}_season) AS {side}_{name}"
+        for side in _SIDES
+        for name, amount in {"qty": "total_weight", "value": "sale_value"}.items()
     )
+    rows = year_checked(routed, "garden_mdm")
+    return rows.groupBy(F.expr("garden_mdm AS garden"), *SEGMENT, "cutoff").agg(*map(F.expr, sums))
 
 
 def with_total_row(gardens: DataFrame) -> DataFrame:

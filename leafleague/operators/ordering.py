@@ -1,9 +1,9 @@
 """Ranks, row numbers and running sums within groups of any size.
 
 A window function gives each group to one task, and a single league can hold most of the market's
-gardens. `over_groups` range-partitions the rows into *slices* instead, computes every measure
-within each slice, and then adds what the group's other slices contribute. Input that is known to
-be small skips the slicing and takes a plain window; the results are the same.
+gardens. `over_groups` therefore uses a plain window only when it has checked that no group is
+large. Otherwise it range-partitions the rows into *slices*, computes every measure within each
+slice, and adds what the group's other slices contribute. The results are the same either way.
 """
 
 from __future__ import annotations
@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leafleague.operators.joins import join_with_null_keys
+from leafleague.session import shuffle_width
 from leafleague.sources.scratch import has_small_input, stage
 
+WINDOW_ROWS_SETTING = "spark.leafleague.maxWindowRows"
+MAX_WINDOW_ROWS = 100_000
+
 Order = Sequence[Column | str]
 
 
@@ -117,11 +121,19 @@ def over_groups(
     """
     if has_small_input(rows):
         return _within(rows, groups, order, measures)
+    rows = stage(rows)
+    limit = int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(MAX_WINDOW_ROWS)))
+    if rows.groupBy(*groups).count().where(f"count > {limit}").isEmpty():
+        return _within(rows, groups, order, measures)
+    return _across_slices(rows, groups, order, measures)
+
 
+def _across_slices(
+    rows: DataFrame, groups: Sequence[str], order: Order, measures: Mapping[str, Measure]
+) -> DataFrame:
     keys = [*groups, "_slice"]
-    sliced = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
     # Range bounds are sampled anew by every job; staging makes both readers see the same slices.
-    local = stage(_within(sliced, keys, order, measures))
+    local = stage(_within(_sliced(rows, [*groups, *order]), keys, order, measures))
 
     group = Window.partitionBy(*groups)
     carries = (
@@ -149,6 +161,13 @@ def over_groups(
     )
 
 
+def _sliced(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows in ranges of even size, numbered in `_slice` and partitioned by that number."""
+    ranges = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    # Hashing the slice numbers, as a window would, could pile several slices onto one task.
+    return ranges.repartitionById(shuffle_width(rows.sparkSession), "_slice")
+
+
 def _within(
     rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Measure]
 ) -> DataFrame:

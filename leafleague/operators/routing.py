@@ -38,8 +38,8 @@ def route(transactions: DataFrame, segments: DataFrame) -> DataFrame:
 def segment_keys(segments: DataFrame) -> DataFrame:
     """One row per segment and distinct combination of its codes, for use in an equi-join."""
     settings = (name for name in segments.columns if name not in CODE_LISTS.values())
-    each_code = (f"explode(array_distinct({codes})) AS {code}" for code, codes in CODE_LISTS.items())
-    return segments.selectExpr(*settings, *each_code)
+    exploded = (f"explode(array_distinct({codes})) AS {code}" for code, codes in CODE_LISTS.items())
+    return segments.selectExpr(*settings, *exploded)
 
 
 def _key_count(segments: list[Row]) -> int:

@@ -1,8 +1,8 @@
-"""Summing trade, ranking by price and setting seasons side by side."""
+"""Summing trade, and ranking by price."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from leafleague.functions.amounts import as_double, ratio, sum_qty, sum_value
 from leafleague.operators.ordering import DenseRank, Measure, over_groups
-from leafleague.sources.scratch import reusable
 
 _HEATS = 256
 
@@ -64,7 +63,8 @@ def rank_by(
 
     Entrants with a null score stay, unranked, and use up no rank.
     """
-    return over_groups(entrants, league, [score.desc(), entrant], **{name: DenseRank(score)}, **more)
+    measures = {name: DenseRank(score), **more}
+    return over_groups(entrants, league, [score.desc(), entrant], **measures)
 
 
 def top_ranked(entrants: DataFrame, league: Sequence[str], score: Column, places: int) -> DataFrame:
@@ -80,24 +80,4 @@ def top_ranked(entrants: DataFrame, league: Sequence[str], score: Column, places
         .where(F.col("heat_rank") <= places)
         .drop("heat", "heat_rank")
     )
-    return rank_by(reusable(finalists), league, score).where(F.col("price_rank") <= places)
-
-
-def side_by_side(
-    rows: DataFrame,
-    keys: Sequence[str],
-    sides: Mapping[str, Column],
-    measures: Sequence[str],
-    naming: str = "{side}_{measure}",
-) -> DataFrame:
-    """Pivot rows that are unique per key and side into one row per key.
-
-    `sides` maps a name to the test for that side's rows. A side without a row gives nulls.
-    """
-    return rows.groupBy(*keys).agg(
-        *(
-            F.max(F.when(test, F.col(measure))).alias(naming.format(side=side, measure=measure))
-            for side, test in sides.items()
-            for measure in measures
-        )
-    )
+    return rank_by(finalists, league, score).where(F.col("price_rank") <= places)

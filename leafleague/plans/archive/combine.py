@@ -46,7 +46,7 @@ def combine_saved_reports(
         SKIPPED_SHEETS: sheets.join(filled, "sheet_id", "left_anti"),
     }
     store.commit(*store.write_all(tables))
-    return store.read(COMBINED_PACKS)
+    return store.read_in_order(COMBINED_PACKS)
 
 
 def _place_in_packs(sheets: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from leafleague.functions.amounts import ratio
 from leafleague.operators.ordering import DenseRank, GroupSum, RowNumber, over_groups
+from leafleague.operators.reshaping import side_by_side
 from leafleague.operators.selection import year_checked
 from leafleague.operators.standings import (
     pool_lots,
     priced_value,
     qualifying_price,
     rank_by,
-    side_by_side,
     sum_trade,
     top_ranked,
 )
@@ -43,9 +43,10 @@ def season_pivot(
 ) -> DataFrame:
     """Whole seasons side by side, newest first: each garden's quantity, price and category rank."""
     rows = year_checked(read_transactions(spark, data), "category", "garden_mdm")
-    sums = sum_trade(rows.where(F.col("season").isin(*seasons)), ["category", "season", "garden_mdm"])
+    league = ["category", "season"]
+    sums = sum_trade(rows.where(F.col("season").isin(*seasons)), ["garden_mdm", *league])
     return side_by_side(
-        rank_by(sums, ["category", "season"], qualifying_price(cutoff), "rank"),
+        rank_by(sums, league, qualifying_price(cutoff), "rank"),
         ["category", "garden_mdm"],
         {str(season): F.col("season") == season for season in sorted(seasons, reverse=True)},
         ["sold_qty", "avg_price", "rank"],
@@ -68,7 +69,7 @@ def dimension_leagues(
         .unpivot(carried, list(dimensions), "dimension", "entry")
         .where("entry IS NOT NULL")
     )
-    per_garden = pool_lots(entries, [*league, "entry", "garden_mdm"])
+    per_garden = pool_lots(entries, ["garden_mdm", *league, "entry"])
     sums = sum_trade(per_garden, [*league, "entry"], F.count("garden_mdm").alias("gardens"))
     ranked = rank_by(sums, league, qualifying_price(cutoff), entrant="entry")
     return ranked.select(*league, "entry", "sold_qty", "avg_price", "price_rank", "gardens")

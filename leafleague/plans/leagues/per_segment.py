@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from leafleague.functions.amounts import QTY, ratio
 from leafleague.functions.seasons import LAST_WEEK, STANDARD_PERIOD, Period, in_weeks, sale_week
 from leafleague.operators.ordering import GroupSum, RowNumber, over_groups
+from leafleague.operators.reshaping import side_by_side
 from leafleague.operators.routing import route
 from leafleague.operators.selection import year_checked
 from leafleague.operators.standings import (
     pool_trade,
     qualifying_price,
     rank_by,
-    side_by_side,
     sum_trade,
 )
 from leafleague.segments import read_segments
@@ -40,8 +40,8 @@ def segment_standings(
 
 def rank_movers(spark: SparkSession, data: Data, *, period: Period = STANDARD_PERIOD) -> DataFrame:
     """Which gardens rose, fell, entered or left each segment's ranking since last season."""
-    standings = _standings(spark, data, period)
-    compared = side_by_side(standings, [*SEGMENT, "garden_mdm"], period.sides(), ["sold_qty", "rank"])
+    gardens = _standings(spark, data, period)
+    compared = side_by_side(gardens, [*SEGMENT, "garden_mdm"], period.sides(), ["sold_qty", "rank"])
     return compared.where("cur_rank IS NOT NULL OR prev_rank IS NOT NULL").selectExpr(
         "segment",
         "garden_mdm",
@@ -79,7 +79,8 @@ def buyer_league(spark: SparkSession, data: Data, *, period: Period = STANDARD_P
         period.sides(),
         ["qty", "avg_price", "rank", "share"],
     )
-    return compared.withColumn("diff_qty", F.expr("cur_qty - prev_qty").cast(QTY)).drop("segment_no")
+    diff_qty = F.expr("cur_qty - prev_qty").cast(QTY)
+    return compared.withColumn("diff_qty", diff_qty).drop("segment_no")
 
 
 def rank_progression(spark: SparkSession, data: Data) -> DataFrame:
@@ -94,7 +95,7 @@ def rank_progression(spark: SparkSession, data: Data) -> DataFrame:
     held = weekly.select(*league, "sale_week").distinct()
 
     # A garden has at most one row per week of the season.
-    history = Window.partitionBy(*league, "garden_mdm").orderBy("sale_week")
+    history = Window.partitionBy("garden_mdm", *league).orderBy("sale_week")
     to_date = weekly.withColumns(
         {
             "sold_qty": F.sum("sold_qty").over(history).cast(QTY),

@@ -12,9 +12,10 @@ from leafleague.functions.amounts import ratio, sum_qty, sum_value
 from leafleague.functions.seasons import STANDARD_PERIOD, Period, loaded_before
 from leafleague.operators.amendments import amended_lots, replacement_rows
 from leafleague.operators.ordering import GroupSum
+from leafleague.operators.reshaping import side_by_side
 from leafleague.operators.routing import route
 from leafleague.operators.selection import year_checked
-from leafleague.operators.standings import qualifying_price, rank_by, side_by_side, sum_trade
+from leafleague.operators.standings import qualifying_price, rank_by, sum_trade
 from leafleague.segments import read_segments
 from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.scratch import reusable

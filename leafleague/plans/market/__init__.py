@@ -1,5 +1,6 @@
 """Market analysis: volumes, price levels and comparisons, and gardens' buyers."""
 
+from leafleague.plans.market.brokers import broker_spells
 from leafleague.plans.market.buyers import buyer_concentration, buyer_retention
 from leafleague.plans.market.comparisons import (
     centre_price_spread,
@@ -15,6 +16,7 @@ from leafleague.plans.market.overview import (
 )
 
 __all__ = [
+    "broker_spells",
     "buyer_concentration",
     "buyer_retention",
     "centre_price_spread",

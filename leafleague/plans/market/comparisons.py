@@ -9,7 +9,7 @@ from leafleague.functions.amounts import ratio, sum_qty, weighted_mean
 from leafleague.functions.seasons import STANDARD_PERIOD, Period
 from leafleague.operators.routing import route
 from leafleague.operators.selection import MARKET, market_lots, priced_lots
-from leafleague.operators.standings import side_by_side, sum_trade
+from leafleague.operators.standings import sum_trade
 from leafleague.segments import read_segments
 from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.scratch import reusable
@@ -82,7 +82,7 @@ def centre_price_spread(spark: SparkSession, data: Data) -> DataFrame:
     offers = sum_trade(market_lots(read_transactions(spark, data)), [*MARKET, "garden_mdm"])
     # Lots are pooled first, so a window holds one row per auction centre however busy the garden.
     later_centres = (
-        Window.partitionBy("season", "sale_no", "grade_mdm", "garden_mdm")
+        Window.partitionBy("garden_mdm", "season", "sale_no", "grade_mdm")
         .orderBy(F.desc("centre"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )

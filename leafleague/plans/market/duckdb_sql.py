@@ -156,3 +156,25 @@ BUYER_RETENTION = f"""
     FROM (FROM pairs WHERE season = 2025) c
     FULL JOIN (FROM pairs WHERE season = 2024) p USING (garden_mdm, buyer_mdm)
     GROUP BY ALL"""
+
+BROKER_SPELLS = f"""
+    WITH sales AS (
+        SELECT garden_mdm, season, sale_week, broker_code, {QTY} AS qty, {VALUE} AS proceeds
+        FROM {CHECKED}
+        WHERE {PRICED} AND sale_week BETWEEN 14 AND 65 AND garden_mdm IS NOT NULL
+          AND broker_code IS NOT NULL
+        GROUP BY garden_mdm, season, sale_week, broker_code
+        QUALIFY row_number() OVER (
+            PARTITION BY garden_mdm, season, sale_week ORDER BY qty DESC, broker_code) = 1),
+    islands AS (
+        SELECT *, row_number() OVER (PARTITION BY garden_mdm ORDER BY season, sale_week)
+            - row_number() OVER (PARTITION BY garden_mdm, broker_code ORDER BY season, sale_week)
+            AS island
+        FROM sales)
+    SELECT garden_mdm,
+           row_number() OVER (PARTITION BY garden_mdm ORDER BY min([season, sale_week]))
+               AS spell_no,
+           broker_code, min(season) AS first_season, min([season, sale_week])[2] AS first_week,
+           max(season) AS last_season, max([season, sale_week])[2] AS last_week, count(*) AS sales,
+           sum(qty) AS sold_qty, {ratio("sum(proceeds)", "sum(qty)")} AS avg_price
+    FROM islands GROUP BY garden_mdm, broker_code, island"""

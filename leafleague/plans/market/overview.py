@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from leafleague.functions.amounts import QTY, lot_price, ratio, sum_qty
 from leafleague.functions.seasons import STANDARD_PERIOD, Period, in_weeks, sale_week
 from leafleague.operators.quantiles import exact_quantiles
+from leafleague.operators.reshaping import side_by_side
 from leafleague.operators.routing import CODES, route
 from leafleague.operators.selection import priced_lots, year_checked
-from leafleague.operators.standings import pool_lots, side_by_side, sum_trade
+from leafleague.operators.standings import pool_lots, sum_trade
 from leafleague.segments import read_segments
 from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.tables import Data, read_transactions
@@ -84,7 +85,7 @@ def garden_price_trend(spark: SparkSession, data: Data) -> DataFrame:
     rows = priced_lots(read_transactions(spark, data), *series).where(in_weeks())
     weekly = sum_trade(rows, [*series, sale_week().alias("sale_week")])
     # A series has at most one row per week of the season.
-    history = Window.partitionBy(*series).orderBy("sale_week")
+    history = Window.partitionBy("garden_mdm", "season", "category").orderBy("sale_week")
     recent = history.rangeBetween(1 - TREND_WEEKS, 0)
     recent_price = ratio(F.sum("total_value").over(recent), F.sum("sold_qty").over(recent))
     return weekly.withColumns(

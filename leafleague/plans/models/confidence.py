@@ -12,8 +12,9 @@ from leafleague.functions.amounts import as_double, ratio
 from leafleague.functions.seasons import STANDARD_PERIOD, Period
 from leafleague.operators.routing import route
 from leafleague.operators.selection import year_checked
-from leafleague.operators.standings import qualifying_price, rank_by, sum_trade
+from leafleague.operators.standings import pool_lots, qualifying_price, rank_by, sum_trade
 from leafleague.segments import read_segments
+from leafleague.session import shuffle_width
 from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.scratch import stage
 from leafleague.sources.tables import Data, read_transactions
@@ -21,6 +22,7 @@ from leafleague.sources.tables import Data, read_transactions
 _GARDEN = ["segment_no", "garden_mdm"]
 _DRAW_RANGE = 2**30
 _MAX_COPIES = 12
+_LOTS_PER_HANDFUL = 1_000
 
 
 def rank_confidence(
@@ -43,11 +45,11 @@ def rank_confidence(
     lots = route(rows, read_segments(spark, data))
     sums = sum_trade(lots, [*SEGMENT, "cutoff", "garden_mdm"], F.count("*").alias("lots"))
     ranked = rank_by(sums, ["segment_no"], qualifying_price(F.col("cutoff")))
-    published = stage(
-        ranked.where("price_rank IS NOT NULL").withColumn("entrant", F.monotonically_increasing_id())
-    )
+    entrants = ranked.where("price_rank IS NOT NULL")
+    published = stage(entrants.withColumn("entrant", F.monotonically_increasing_id()))
 
-    drawn = _resampled_prices(lots.join(published, _GARDEN), resamples, seed)
+    entered_lots = pool_lots(lots.join(published, _GARDEN), ["lot_id", "entrant", "lots"])
+    drawn = _resampled_prices(entered_lots, resamples, seed)
     trials = drawn.join(published, "entrant").selectExpr(
         "segment_no", "resample", "entrant", "coalesce(drawn_price, avg_price) AS price"
     )
@@ -71,8 +73,11 @@ def rank_confidence(
 
 def _resampled_prices(lots: DataFrame, resamples: int, seed: int) -> DataFrame:
     """Each entrant's price in each resample; null where it drew no quantity."""
+    # Each lot is about to become many, so lots are first dealt out evenly, in handfuls per garden.
+    handful = F.pmod(F.xxhash64("lot_id"), F.ceil(F.col("lots") / _LOTS_PER_HANDFUL))
+    dealt = lots.repartition(shuffle_width(lots.sparkSession), "entrant", handful)
     # Sums of whole thousandths are exact in doubles, and much cheaper than sums of decimals.
-    amounts = lots.select(
+    amounts = dealt.select(
         "entrant",
         "lot_id",
         as_double(F.col("total_weight") * 1000).alias("weight"),

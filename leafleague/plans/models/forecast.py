@@ -56,9 +56,9 @@ def _open_cases(routed: DataFrame, early: Column) -> DataFrame:
         sum_qty(F.when(~early & (weight > 0), weight)).cast("double").alias("later_qty"),
         (sum_qty() >= F.col("cutoff")).alias("reached"),
     )
-    last_season = Window.partitionBy("segment_no", "garden_mdm").orderBy("season").rangeBetween(-1, -1)
+    history = Window.partitionBy("garden_mdm", "segment_no").orderBy("season")
     return (
-        seasons.withColumn("last_season_qty", F.max("later_qty").over(last_season))
+        seasons.withColumn("last_season_qty", F.max("later_qty").over(history.rangeBetween(-1, -1)))
         .where("early_lots > 0 AND early_qty < cutoff")
         .withColumn("shortfall", F.expr("double(cutoff - early_qty)"))
         .withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
@@ -73,5 +73,5 @@ def _fit_log_odds(history: DataFrame) -> Column:
         array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("double(reached) AS label")
     )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-    terms = (F.col(name) * float(slope) for name, slope in zip(FEATURES, model.coefficients, strict=True))
-    return sum(terms, F.lit(model.intercept))
+    slopes = zip(FEATURES, model.coefficients, strict=True)
+    return sum((F.col(name) * float(slope) for name, slope in slopes), F.lit(model.intercept))

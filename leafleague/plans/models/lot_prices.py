@@ -44,8 +44,11 @@ class PriceModel:
         """Add the `expected` log price."""
         lots = lots.withColumn("expected", F.lit(self.mean))
         for factor, effect in self.effects:
-            joined = join_with_null_keys(lots, effect, factor, "left")
-            lots = joined.withColumn("expected", F.expr("expected + zeroifnull(effect)")).drop("effect")
+            lots = (
+                join_with_null_keys(lots, effect, factor, "left")
+                .withColumn("expected", F.expr("expected + zeroifnull(effect)"))
+                .drop("effect")
+            )
         return lots
 
     def extended(

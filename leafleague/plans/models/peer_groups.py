@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from decimal import Decimal
 
 from leafleague.functions.amounts import ratio, sum_qty
 from leafleague.operators.selection import year_checked
@@ -24,11 +25,13 @@ def garden_peer_groups(
     *,
     groups: int = 8,
     min_qty: Decimal = STANDARD_CUTOFF,
+    starts: int = 2,
     seed: int = 0,
 ) -> DataFrame:
     """Sort gardens into peer groups by k-means on each grade's share of their quantity.
 
-    `distance` is how far a garden's mix lies from the mean mix of its group.
+    The tightest grouping of several random starts is kept. `distance` is how far a garden's mix
+    lies from the mean mix of its group.
     """
     rows = year_checked(read_transactions(spark, data), "garden_mdm", "grade_mdm")
     gardens = stage(
@@ -49,9 +52,12 @@ def garden_peer_groups(
     mix = F.transform(
         F.lit(grades), lambda grade: ratio(F.zeroifnull(F.col("by_grade")[grade]), "sold_qty")
     )
-    mixes = gardens.withColumn("mix", mix).withColumn("features", array_to_vector("mix"))
-    clustering = KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3, predictionCol="peer_group")
-    return _with_distances(clustering.fit(mixes).transform(mixes)).selectExpr(
+    shares = stage(gardens.select("garden_mdm", "sold_qty", mix.alias("mix")))
+    mixes = shares.withColumn("features", array_to_vector("mix"))
+    clustering = KMeans(k=groups, maxIter=50, tol=1e-3, predictionCol="peer_group")
+    fits = (clustering.setSeed(seed + start).fit(mixes) for start in range(starts))
+    tightest = min(fits, key=lambda model: model.summary.trainingCost)
+    return _with_distances(tightest.transform(mixes)).selectExpr(
         "garden_mdm", "sold_qty", "bigint(peer_group) AS peer_group", "distance"
     )
 

@@ -102,7 +102,7 @@ def column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Gaps, padding, distinct values, extremes and lengths of each text column, per season."""
     cells = read_transactions(spark, data).unpivot("season", TEXT_COLUMNS, "column_name", "text")
     # Counting the distinct texts first means that each of them is inspected only once.
-    texts = cells.groupBy("season", "column_name", "text").agg(F.count("*").alias("copies"))
+    texts = cells.groupBy("text", "season", "column_name").agg(F.count("*").alias("copies"))
     measures = {
         "row_count": "sum(copies)",
         "null_count": "sum(if(text IS NULL, copies, 0))",

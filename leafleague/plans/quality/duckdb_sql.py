@@ -76,3 +76,13 @@ LOT_PRICE_OUTLIERS = f"""
     SELECT *, if(price > median_price, 'high', 'low') AS direction
     FROM lots JOIN medians USING (season, category, garden_mdm)
     WHERE price > 3 * median_price OR 3 * price < median_price"""
+
+_SHARES_IN_TIME = ", ".join(
+    f"""coalesce(sum(total_weight) FILTER (epoch_us(loaded_at - sold_at) <= {days} * 86400e6), 0)
+        / sum(total_weight) AS share_by_day_{days}"""
+    for days in (1, 3, 7, 30)
+)
+
+LOAD_LATENESS = f"""
+    SELECT season, centre, count(*) AS row_count, {QTY} AS sold_qty, {_SHARES_IN_TIME}
+    FROM {CHECKED} WHERE sold_at IS NOT NULL AND total_weight > 0 GROUP BY season, centre"""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leafleague.operators.names import commoner_neighbours, count_spellings, find_variants
 from leafleague.operators.selection import year_checked
 from leafleague.operators.standings import sum_trade
-from leafleague.sources.scratch import stage
 from leafleague.sources.tables import Data, read_transactions
 
 
@@ -16,29 +16,14 @@ def garden_name_variants(spark: SparkSession, data: Data) -> DataFrame:
 
     Names are the same if they differ only in case, white space or Unicode form.
     """
-    named = read_transactions(spark, data).where("garden_mdm IS NOT NULL")
-    # Spark has no Unicode normalisation, so Python sees each distinct name, but no transaction.
-    fold = F.pandas_udf(lambda names: names.str.normalize("NFKC").str.upper(), "string")
-    spellings = stage(
-        sum_trade(named, ["garden_mdm"], F.count("*").alias("row_count")).select(
-            "garden_mdm",
-            F.trim(F.regexp_replace(fold("garden_mdm"), r"[ \t\r\n]+", " ")).alias("plain_name"),
-            "row_count",
-            "sold_qty",
-        )
-    )
-    main_names = (
-        spellings.where("plain_name != ''")
-        .groupBy("plain_name")
-        .agg(
-            F.count("*").alias("spellings"),
-            F.expr("min_by(garden_mdm, (-row_count, garden_mdm)) AS main_name"),
-        )
-        .where("spellings > 1")
-    )
-    return spellings.join(main_names, "plain_name").select(
-        "garden_mdm", "plain_name", "main_name", "row_count", "sold_qty"
-    )
+    variants = find_variants(count_spellings(read_transactions(spark, data)))
+    return variants.select("garden_mdm", "plain_name", "main_name", "row_count", "sold_qty")
+
+
+def garden_name_typos(spark: SparkSession, data: Data, *, times_commoner: int = 10) -> DataFrame:
+    """Find rare garden names that are one slip of the keyboard away from a much commoner one."""
+    neighbours = commoner_neighbours(count_spellings(read_transactions(spark, data)))
+    return neighbours.where(F.col("likely_rows") >= times_commoner * F.col("row_count"))
 
 
 def garden_listing_conflicts(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,17 +1,19 @@
-"""Lots that distort the reports: those delivered more than once, and those priced absurdly."""
+"""Lots that distort the reports: delivered more than once, priced absurdly, or loaded late."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafleague.functions.amounts import QTY, lot_price, sum_qty
+from leafleague.functions.amounts import QTY, lot_price, ratio, sum_qty
+from leafleague.operators.deliveries import split_repeated
 from leafleague.operators.quantiles import exact_quantiles
-from leafleague.operators.selection import priced_lots
+from leafleague.operators.selection import priced_lots, year_checked
 from leafleague.sources.schemas import LOT_COLUMNS
-from leafleague.sources.scratch import reusable, stage
+from leafleague.sources.scratch import reusable
 from leafleague.sources.tables import Data, read_transactions
 
 
@@ -20,18 +22,12 @@ def repeated_lots(spark: SparkSession, data: Data) -> DataFrame:
 
     The last loaded row is taken to be the true one. One version means plain redelivery.
     """
-    transactions = read_transactions(spark, data)
-    # The lot ids alone show which lots repeat, so only those lots' rows are compared in full.
-    repeated = stage(transactions.groupBy("lot_id").count().where("count > 1").select("lot_id"))
-    versions = (
-        transactions.join(repeated, "lot_id", "left_semi")
-        .groupBy(*LOT_COLUMNS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-            sum_qty().alias("qty"),
-        )
+    _, repeated = split_repeated(read_transactions(spark, data))
+    versions = repeated.groupBy(*LOT_COLUMNS).agg(
+        F.count("*").alias("copies"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+        sum_qty().alias("qty"),
     )
     last_row = F.max(F.struct("last_loaded_at", F.zeroifnull("total_weight").alias("weight")))
     return versions.groupBy("lot_id").agg(
@@ -59,3 +55,21 @@ def lot_price_outliers(
         .select("lot_id", *group, "price", "median_price", direction.alias("direction"))
         .where("direction IS NOT NULL")
     )
+
+
+def load_lateness(
+    spark: SparkSession, data: Data, *, days: Sequence[int] = (1, 3, 7, 30)
+) -> DataFrame:
+    """The share of each centre's quantity that reaches the warehouse within some days of its sale.
+
+    It tells how long to wait after a sale before publishing, and which centre to chase.
+    """
+    rows = year_checked(read_transactions(spark, data), "sold_at").where("total_weight > 0")
+
+    def share_within(wait: int) -> Column:
+        in_time = F.expr(f"if(loaded_at <= sold_at + INTERVAL {wait:d} DAYS, total_weight, NULL)")
+        return ratio(sum_qty(in_time), sum_qty()).alias(f"share_by_day_{wait}")
+
+    return rows.groupBy("season", "centre").agg(
+        F.count("*").alias("row_count"), sum_qty().alias("sold_qty"), *map(share_within, days)
+    )

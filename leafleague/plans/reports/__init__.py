@@ -7,6 +7,7 @@ from leafleague.plans.reports.handouts import (
     report_sheets,
 )
 from leafleague.plans.reports.pack import (
+    cleaned_report_pack,
     pack_replace_segment,
     pack_restart,
     pack_weekly_refresh,
@@ -27,6 +28,7 @@ from leafleague.plans.reports.single import (
 )
 
 __all__ = [
+    "cleaned_report_pack",
     "custom_report",
     "pack_replace_segment",
     "pack_restart",

@@ -15,13 +15,13 @@ from leafleague.operators.league_table import LEAGUE_COLUMNS, league_tables
 from leafleague.operators.routing import route
 from leafleague.plans.reports.publishing import take_tally
 from leafleague.segments import read_standard_reports
-from leafleague.sources.schemas import CELL_COLUMNS
+from leafleague.sources.schemas import CELL_COLUMNS, SEGMENT
 from leafleague.sources.store import Store, Table
 from leafleague.sources.tables import Data, read_transactions
 
 SHEETS = Table(
     "sheets",
-    {"segment_no": "bigint", "segment": "string", "line_no": "bigint", **CELL_COLUMNS},
+    {**SEGMENT, "line_no": "bigint", **CELL_COLUMNS},
     partition_by=("segment_no",),
     order_by=("line_no",),
     format="csv",
@@ -75,4 +75,4 @@ def report_column_widths(
 
 def read_handout(store: Store, table: Table) -> DataFrame:
     """A CSV handout as it was written. Its texts are never null, so a blank one was empty."""
-    return store.read(table).fillna("")
+    return store.read_in_order(table).fillna("")

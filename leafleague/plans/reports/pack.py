@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafleague.functions.seasons import STANDARD_PERIOD, Period, week_of_sale
-from leafleague.operators.amendments import apply_amendments
+from leafleague.operators.amendments import apply_amendments, replacement_rows
+from leafleague.operators.deliveries import last_deliveries
 from leafleague.operators.league_table import LEAGUE_COLUMNS
+from leafleague.operators.names import count_spellings, find_variants, with_main_names
 from leafleague.plans.reports.publishing import (
     ROWS,
     RUN_LOG,
@@ -45,37 +47,58 @@ def report_pack(
     return publish_pack(Store(spark, output), tally, reports, strict=strict).rows.drop("run_no")
 
 
+def cleaned_report_pack(
+    spark: SparkSession, data: Data, *, output: str | None = None, period: Period = STANDARD_PERIOD
+) -> DataFrame:
+    """Publish the pack as it stands once the source's known flaws are put right.
+
+    Each lot counts once, in its last delivery; brokers' amendments are applied; and the spellings
+    of a garden's name are pooled under the most used one.
+    """
+    delivered = read_transactions(spark, data)
+    amendments = read_table(spark, data, "lot_amendments")
+    names = delivered.unionByName(replacement_rows(amendments), allowMissingColumns=True)
+    cleaned = with_main_names(
+        apply_amendments(last_deliveries(delivered), amendments),
+        find_variants(count_spellings(names)),
+    )
+    reports = read_standard_reports(spark, data, period)
+    run = publish_pack(Store(spark, output), take_tally(cleaned, reports), reports)
+    return run.rows.drop("run_no")
+
+
 def resume_pack(
     spark: SparkSession,
     data: Data,
     *,
     output: str,
     period: Period = STANDARD_PERIOD,
-    segments_per_run: int = 3,
+    segments_per_run: int | None = 3,
     max_runs: int | None = None,
 ) -> DataFrame:
     """Build the pack a few segments at a time, going on from wherever an earlier attempt stopped.
 
     Each run commits its segments together with their log entries, so the log alone says what is
-    finished. `max_runs` ends the job early, for example to fit a maintenance window.
+    finished. Without `segments_per_run`, one run takes all that are left. `max_runs` ends the job
+    early, for example to fit a maintenance window.
     """
     store = Store(spark, output)
     reports = read_standard_reports(spark, data, period)
     finished = store.read(RUN_LOG).where("status = 'ok'")
     unfinished = reports.join(finished, "segment_no", "left_anti").select("segment_no")
     pending = sorted(report.segment_no for report in unfinished.collect())
-    for start in range(0, len(pending), segments_per_run)[:max_runs]:
-        due = reports.where(F.col("segment_no").isin(pending[start : start + segments_per_run]))
+    step = segments_per_run or max(len(pending), 1)
+    for start in range(0, len(pending), step)[:max_runs]:
+        due = reports.where(F.col("segment_no").isin(pending[start : start + step]))
         publish_parts(store, take_tally(read_transactions(spark, data), due), due)
-    return store.read(ROWS)
+    return store.read_in_order(ROWS)
 
 
 def pack_restart(spark: SparkSession, data: Data, *, stop_after: int = 3) -> DataFrame:
     """Rehearse a recovery: stop a new pack after some segments, restart it, and read it back."""
     output = scratch_path(spark, "pack")
     resume_pack(spark, data, output=output, segments_per_run=stop_after, max_runs=1)
-    remaining = read_standard_reports(spark, data, STANDARD_PERIOD).count() - stop_after
-    return resume_pack(spark, data, output=output, segments_per_run=max(remaining, 1))
+    return resume_pack(spark, data, output=output, segments_per_run=None)
 
 
 def publish_edition(
@@ -104,7 +127,8 @@ def read_editions(spark: SparkSession, output: str) -> DataFrame:
     folders = Folder(spark, output).find("last_sale=*")
     if not folders:
         raise FileNotFoundError(f"No edition has been published in {output}.")
-    return functools.reduce(DataFrame.unionByName, map(read_edition, folders))
+    editions = functools.reduce(DataFrame.unionByName, map(read_edition, folders))
+    return editions.orderBy("last_sale", "segment_no", "row_no")
 
 
 def pack_weekly_refresh(
@@ -136,7 +160,7 @@ def rerun_segment(
     amended = apply_amendments(read_transactions(spark, data), amendments)
     publish_parts(store, take_tally(amended, reports), reports)
     restated = F.col("run_no") == last_run_no(store)
-    return store.read(ROWS).select(*LEAGUE_COLUMNS, restated.alias("restated"))
+    return store.read_in_order(ROWS).select(*LEAGUE_COLUMNS, restated.alias("restated"))
 
 
 def pack_replace_segment(

@@ -70,7 +70,7 @@ def publish_pack(
     rows, headers, log = write_run(store, tally, reports, strict=strict)
     pack = [rows, headers] if rows.folders else []
     store.commit(*pack, append=[log], notes=next_run_note(store))
-    return PackRun(store.read(rows), store.read(log))
+    return PackRun(store.read_in_order(rows), store.read(log))
 
 
 def publish_parts(
@@ -78,11 +78,12 @@ def publish_parts(
 ) -> PackRun:
     """Replace the parts of the reports that pass, even by nothing, and leave all other parts."""
     rows, headers, log = write_run(store, tally, reports, strict=strict)
+    # One number per report, and so per folder that the commit is about to name anyway.
     passed = store.read(log).where("status = 'ok'").select("segment_no").collect()
     parts = {ROWS.part(report.segment_no) for report in passed}
     pack = [store.files(new.table).without(parts) + new for new in (rows, headers)]
     store.commit(*pack, append=[log], notes=next_run_note(store))
-    return PackRun(store.read(rows), store.read(log))
+    return PackRun(store.read_in_order(rows), store.read(log))
 
 
 def write_run(

@@ -27,7 +27,8 @@ def export_ingest(spark: SparkSession, data: Data, *, output: str | None = None)
     """
     store = Store(spark, output)
     lines = read_table(spark, data, "sale_export_lines")
-    parsed = _parse_once(lines.join(store.read(FILE_COUNTS), "file_name", "left_anti"), *SALE_COLUMNS)
+    new_lines = lines.join(store.read(FILE_COUNTS), "file_name", "left_anti")
+    parsed = _parse_once(new_lines, *SALE_COLUMNS)
     tables = {EXPORTED_LOTS: parsed.where("outcome = 'accepted'"), **_findings(parsed)}
     store.commit(append=store.write_all(tables))
     return store.read(EXPORTED_LOTS)

@@ -34,3 +34,9 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start out with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

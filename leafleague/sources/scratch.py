@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leafleague.sources.files import Folder
 
 SMALL_INPUT_SETTING = "spark.leafleague.smallInputBytes"
-SMALL_INPUT_BYTES = 32 * 2**20
+SMALL_INPUT_BYTES = 16 * 2**20
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

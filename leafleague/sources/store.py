@@ -118,6 +118,11 @@ class Store:
             .selectExpr(*table.columns)
         )
 
+    def read_in_order(self, source: Table | Files) -> DataFrame:
+        """Like `read`, part by part and with each part's rows in the table's order."""
+        table = source if isinstance(source, Table) else source.table
+        return self.read(source).orderBy(*table.partition_by, *table.order_by)
+
     def write(self, table: Table, rows: DataFrame) -> Files:
         """Write rows to a new folder. Readers do not see them until they are committed."""
         folder = f"{table.name}/write=v{self._commit['number'] + 1}-{uuid.uuid4().hex}"
@@ -142,12 +147,25 @@ class Store:
         tables = [*replace, *(self.files(files.table) + files for files in append)]
         commit = {
             "number": self._commit["number"] + 1,
-            "tables": self._commit["tables"] | {files.table.name: files.folders for files in tables},
+            "tables": self._commit["tables"] | {new.table.name: new.folders for new in tables},
             "notes": {**self.notes, **(notes or {})},
         }
         self._folder.add_text(f"_commits/{commit['number']:010d}.json", json.dumps(commit))
         self._commit = commit
 
+    def unused_folders(self) -> list[str]:
+        """The writes that the newest commit does not need: replaced ones and those never finished.
+
+        Housekeeping may delete them once no job is writing or still reading an older commit.
+        """
+        in_use = {
+            "/".join(folder.split("/")[:2])
+            for folders in self._commit["tables"].values()
+            for folder in folders
+        }
+        writes = self._folder.find("*/write=*")
+        return [f"{self.root}/{write}" for write in writes if write not in in_use]
+
     def write_merged(
         self, table: Table, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> Files:

@@ -40,4 +40,4 @@ def stream_report_pack(
         return Changes([tally, rows, headers], [log], next_run_note(store))
 
     feed.run(tally_entries(feed.arriving(), reports), republish)
-    return store.read(ROWS).drop("run_no")
+    return store.read_in_order(ROWS).drop("run_no")

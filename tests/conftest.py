@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from leafleague import build_session
+from leafleague.operators.ordering import WINDOW_ROWS_SETTING
 from leafleague.sources.scratch import SMALL_INPUT_SETTING
 from tests.odd_market import odd_tables
 from tests.support import deliver, settings
@@ -67,6 +68,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make jobs take the plans they take on huge input, with many partitions in use."""
     large = {
         SMALL_INPUT_SETTING: "0",
+        WINDOW_ROWS_SETTING: "0",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

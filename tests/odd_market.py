@@ -25,10 +25,25 @@ GARDENS = [
     "LONG " * 300,
     None,
 ]
-CELLS = ["12,345.6", "0.0", "-0", "", None, "-70.0", "1 000 kg", "inf", "1.2.3", ".5", "\u0967\u0968", "7\n"]
+CELLS = [
+    "12,345.6",
+    "0.0",
+    "-0",
+    "",
+    None,
+    "-70.0",
+    "1 000 kg",
+    "inf",
+    "1.2.3",
+    ".5",
+    "\u0967\u0968",
+    "7\n",
+]
 
 SEGMENTS = [
-    segment(4, "EVERYONE", areas=["AS", "DO", "AS", None], est_blfs=["EST", "BLF"], cutoff=Decimal(0)),
+    segment(
+        4, "EVERYONE", areas=["AS", "DO", "AS", None], est_blfs=["EST", "BLF"], cutoff=Decimal(0)
+    ),
     segment(1, "AS EST"),
     segment(2, "NOBODY", areas=["ZZ"]),
     segment(3, "DO/BLF", areas=["DO"], est_blfs=["BLF"], cutoff=Decimal("0.001"), cutoff_label="0"),

@@ -39,7 +39,9 @@ _CRASH = "simulated crash"
 _lot_ids = itertools.count(1_000_000)
 
 
-def lot(garden: str | None, weight: Any, value: Any, season: int | None = 2025, **more: Any) -> Record:
+def lot(
+    garden: str | None, weight: Any, value: Any, season: int | None = 2025, **more: Any
+) -> Record:
     """A transaction that fits the AS EST report unless `more` says otherwise."""
     return {
         "lot_id": next(_lot_ids),
@@ -63,7 +65,13 @@ def lot(garden: str | None, weight: Any, value: Any, season: int | None = 2025,
 
 def amendment(number: int, of: Record, kind: str | None = "upsert", **more: Any) -> Record:
     """An amendment of a lot, made when it was loaded unless `more` says otherwise."""
-    return {**of, "amendment_id": number, "change_kind": kind, "amended_at": of["loaded_at"], **more}
+    return {
+        **of,
+        "amendment_id": number,
+        "change_kind": kind,
+        "amended_at": of["loaded_at"],
+        **more,
+    }
 
 
 def segment(number: int = 1, name: str = "AS EST", **more: Any) -> Record:

@@ -69,7 +69,8 @@ def test_heavy_traders_are_all_found_and_light_ones_never(spark, data):
     )
     expected = keyed(exact.fetchall(), 3)
     found = keyed(tuples(estimates.approx_heavy_traders(spark, data)), 3)
-    assert {trader for trader, (total, rows) in expected.items() if 100 * rows >= total} <= set(found)
+    heavy = {trader for trader, (total, rows) in expected.items() if 100 * rows >= total}
+    assert heavy <= set(found)
     for trader, (found_total, estimate) in found.items():
         total, rows = expected[trader]
         assert found_total == total

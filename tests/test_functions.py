@@ -61,7 +61,9 @@ def test_year_verdicts(spark):
         assert (verdict, bool(agrees)) == (expected, expected == "ok")
 
 
-@pytest.mark.parametrize(("season", "label"), [(2025, "2025-26"), (2008, "2008-09"), (2099, "2099-00")])
+@pytest.mark.parametrize(
+    ("season", "label"), [(2025, "2025-26"), (2008, "2008-09"), (2099, "2099-00")]
+)
 def test_financial_year_labels(season, label):
     assert seasons.fin_year_label(season) == label
 
@@ -98,12 +100,29 @@ def test_large_decimals_keep_every_digit(spark):
 
 
 def test_formatted_text_reads_back(spark):
-    cases = {"12,345.0": 12345, "-7": -7, "": 0, None: 0, " 5": None, "5.": None, ",": None, "5\n": None}
+    cases = {
+        "12,345.0": 12345,
+        "-7": -7,
+        "": 0,
+        None: 0,
+        " 5": None,
+        "5.": None,
+        ",": None,
+        "5\n": None,
+    }
     check(spark, text.read_formatted, "string", cases)
 
 
 def test_numbers_are_salvaged_from_edited_cells(spark):
-    either = {"1 000 kg": 1000, ".5": 0.5, "5.": 5, "inf": None, "1.2.3": None, "": None, "\u0967\u0968": None}
+    either = {
+        "1 000 kg": 1000,
+        ".5": 0.5,
+        "5.": 5,
+        "inf": None,
+        "1.2.3": None,
+        "": None,
+        "\u0967\u0968": None,
+    }
     signed = {"-70.0": -70, "-.5": -0.5, "7-": None, "--7": None, "-": None}
     unsigned = {"-70.0": 70, "7-": 7, ".": None}
     check(spark, lambda x: text.salvage_number(x, signed=True), "string", either | signed)

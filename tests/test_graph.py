@@ -27,7 +27,16 @@ def test_a_long_chain_a_star_and_a_ring_each_get_one_label(spark):
 
 
 def test_gardens_and_owners_of_the_same_name_are_not_confused(spark, tmp_path):
-    held = [("C", "X"), ("B", "X"), ("B", "Y"), ("D", "Y"), ("X", None), ("Y", ""), ("E", "B"), ("", "X")]
+    held = [
+        ("C", "X"),
+        ("B", "X"),
+        ("B", "Y"),
+        ("D", "Y"),
+        ("X", None),
+        ("Y", ""),
+        ("E", "B"),
+        ("", "X"),
+    ]
     lots = [lot(garden, 1, 1, seller_group=owner) for garden, owner in [*held, ("", "B")]]
     assert tuples(models.ownership_families(spark, deliver(tmp_path, sale_transactions=lots))) == [
         ("B", "B", 3, 2),

@@ -56,6 +56,7 @@ STATEMENTS = {
     leagues.segment_standings: leagues_sql.SEGMENT_STANDINGS,
     leagues.seller_group_subtotals: leagues_sql.SELLER_GROUP_SUBTOTALS,
     leagues.unvalued_lot_impact: leagues_sql.UNVALUED_LOT_IMPACT,
+    market.broker_spells: market_sql.BROKER_SPELLS,
     market.buyer_concentration: market_sql.BUYER_CONCENTRATION,
     market.buyer_retention: market_sql.BUYER_RETENTION,
     market.centre_price_spread: market_sql.CENTRE_PRICE_SPREAD,
@@ -68,6 +69,7 @@ STATEMENTS = {
     market.weighted_price_quantiles: market_sql.WEIGHTED_PRICE_QUANTILES,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.garden_listing_conflicts: quality_sql.GARDEN_LISTING_CONFLICTS,
+    quality.load_lateness: quality_sql.LOAD_LATENESS,
     quality.lot_price_outliers: quality_sql.LOT_PRICE_OUTLIERS,
     quality.repeated_lots: quality_sql.REPEATED_LOTS,
     quality.report_reconciliation: quality_sql.REPORT_RECONCILIATION,

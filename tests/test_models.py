@@ -46,14 +46,16 @@ def test_nothing_to_learn_from_gives_no_rows(spark, no_data, job):
 
 def test_lot_prices_halve_the_error_of_a_flat_guess(spark, sample_data):
     valued = models.lot_price_model(spark, sample_data)
-    (flat,) = duck(sample_data).execute(f"SELECT median({LOT_PRICE}) FROM {MODELLED_LOTS} AND NOT ({TO_COME})").fetchone()
+    usual_price = f"SELECT median({LOT_PRICE}) FROM {MODELLED_LOTS} AND NOT ({TO_COME})"
+    (flat,) = duck(sample_data).execute(usual_price).fetchone()
     actual, predicted = np.array(tuples(valued, "actual_price", "predicted_price")).T
     assert np.median(abs(predicted / actual - 1)) <= 0.5 * np.median(abs(flat / actual - 1))
 
 
 def test_every_odd_lot_is_valued_without_looking_at_its_value(spark, odd_data, tmp_path):
     def is_valued_later(row):
-        return row["season"] == 2025 and row["sale_no"] not in range(14, 22) and (row["sale_value"] or 0) > 0
+        is_later = row["season"] == 2025 and row["sale_no"] not in range(14, 22)
+        return is_later and (row["sale_value"] or 0) > 0
 
     valued = models.lot_price_model(spark, odd_data)
     other = with_changed_future(tmp_path, is_valued_later, sale_value=Decimal(1))
@@ -61,7 +63,9 @@ def test_every_odd_lot_is_valued_without_looking_at_its_value(spark, odd_data, t
     assert_matches_sql(valued.drop("predicted_price"), LOTS_TO_VALUE, odd_data)
     predictions = tuples(valued, "lot_id", "predicted_price")
     assert all(0 < price < float("inf") for _, price in predictions)
-    assert_same_rows(tuples(models.lot_price_model(spark, other), "lot_id", "predicted_price"), predictions)
+    assert_same_rows(
+        tuples(models.lot_price_model(spark, other), "lot_id", "predicted_price"), predictions
+    )
 
 
 def test_lots_are_valued_even_before_anything_has_sold(spark, tmp_path):
@@ -80,14 +84,18 @@ def test_the_forecast_orders_four_in_five_pairs_rightly(spark, larger_data):
 
 def test_the_forecast_does_not_see_the_sales_it_predicts(spark, odd_data, tmp_path):
     def is_future(row):
-        return row["season"] == 2026 or (row["season"] == 2025 and row["sale_no"] not in range(14, 18))
+        is_early = row["sale_no"] in range(14, 18)
+        return row["season"] == 2026 or (row["season"] == 2025 and not is_early)
 
     forecast = models.cutoff_forecast(spark, odd_data)
     other = with_changed_future(tmp_path, is_future, total_weight=Decimal(90000))
 
     assert_matches_sql(forecast.drop("probability"), UNDECIDED_GARDENS, odd_data)
     assert all(0 <= chance <= 1 for (chance,) in tuples(forecast, "probability"))
-    assert_same_rows(tuples(models.cutoff_forecast(spark, other).drop("reached")), tuples(forecast.drop("reached")))
+    assert_same_rows(
+        tuples(models.cutoff_forecast(spark, other).drop("reached")),
+        tuples(forecast.drop("reached")),
+    )
 
 
 def test_a_first_season_is_forecast_from_the_pace_alone(spark, tmp_path):
@@ -162,7 +170,9 @@ def checked_suggestions(suggested, data):
 
 
 def test_suggestions_beat_the_most_popular_gardens(spark, larger_data):
-    ours, popular = checked_suggestions(models.buyer_recommendations(spark, larger_data), larger_data)
+    ours, popular = checked_suggestions(
+        models.buyer_recommendations(spark, larger_data), larger_data
+    )
     assert ours >= 1.5 * popular
 
 
@@ -209,7 +219,9 @@ def test_rank_ranges_agree_with_a_plain_bootstrap(spark, tmp_path):
         for number, price in enumerate(prices[place])
     ]
     data = deliver(tmp_path, sale_transactions=lots)
-    found = {row.garden_mdm: row for row in models.rank_confidence(spark, data, resamples=2000).collect()}
+    found = {
+        row.garden_mdm: row for row in models.rank_confidence(spark, data, resamples=2000).collect()
+    }
 
     means = np.array([chance.choice(own, (20_000, 30)).mean(axis=1) for own in prices])
     ranks = 1 + (means[None] > means[:, None]).sum(axis=1)

@@ -89,7 +89,7 @@ def test_one_huge_tie_is_spread_over_all_slices(spark, monkeypatch):
     result = measured(tied)
 
     assert result.where("row_no != id + 1 OR rank != 1 OR whole != 80000").isEmpty()
-    slices = [row["count"] for row in staged[0].groupBy("_slice").count().collect()]
+    slices = [row["count"] for row in staged[-1].groupBy("_slice").count().collect()]
     assert len(slices) == 8
     assert max(slices) < 16_000
 

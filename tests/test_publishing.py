@@ -1,6 +1,7 @@
 """What the report jobs leave in storage, also when they fail, stop or run again."""
 
 import csv
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -27,7 +28,11 @@ def gardens(rows):
 
 def files_of(store, table, pattern):
     root = Path(store.root.removeprefix("file:"))
-    return [file for folder in store.files(table).folders for file in sorted((root / folder).glob(pattern))]
+    return [
+        file
+        for folder in store.files(table).folders
+        for file in sorted((root / folder).glob(pattern))
+    ]
 
 
 def test_a_report_is_saved_under_its_name_in_place_of_the_last(spark, tmp_path, output):
@@ -56,14 +61,18 @@ def test_a_strict_report_fails_on_an_unreadable_year_and_keeps_the_last(spark, t
 def test_a_report_name_cannot_lead_out_of_the_output_folder(spark, tmp_path, output):
     codes = {"areas": ["AS"], "centres": ["KOL"], "categories": ["CTC"], "est_blfs": ["EST"]}
     data = deliver(tmp_path, sale_transactions=ESTATE)
-    rows = reports.custom_report(spark, data, output=output, name="../a: *", cutoff=Decimal(1), **codes)
+    rows = reports.custom_report(
+        spark, data, output=output, name="../a: *", cutoff=Decimal(1), **codes
+    )
     assert tuples(rows, "segment", "cur_rank") == [("../a: *", None), ("../a: *", 1)]
     assert len(list(Path(output).iterdir())) == 1
 
 
 def test_a_strict_pack_skips_failed_segments_and_logs_why(spark, tmp_path, output):
     lots = [*ESTATE, *FACTORY, *ORTHODOX, lot("A", 1, 1, fin_year="")]
-    pack = reports.report_pack(spark, deliver(tmp_path, sale_transactions=lots), output=output, strict=True)
+    pack = reports.report_pack(
+        spark, deliver(tmp_path, sale_transactions=lots), output=output, strict=True
+    )
 
     saved = Store(spark, output)
     assert gardens(pack) == [("AS BLF", "B")]
@@ -88,12 +97,20 @@ def test_a_run_without_rows_does_not_pass_off_the_earlier_pack(spark, tmp_path,
 
 
 def test_only_requests_that_pass_are_published(spark, tmp_path, output):
-    asked = [request(5, cutoff=Decimal("7500.5")), request(6, prev_season=2020), request(9, cutoff=None)]
+    asked = [
+        request(5, cutoff=Decimal("7500.5")),
+        request(6, prev_season=2020),
+        request(9, cutoff=None),
+    ]
     data = deliver(tmp_path, sale_transactions=ESTATE, report_requests=asked)
 
     outcomes = reports.pack_skip_failed(spark, data, output=output)
 
-    assert tuples(outcomes) == [(5, "ok", 2, 0, 1), (6, "missing_season", 1, 0, None), (9, "ok", 2, 0, 2)]
+    assert tuples(outcomes) == [
+        (5, "ok", 2, 0, 1),
+        (6, "missing_season", 1, 0, None),
+        (9, "ok", 2, 0, 2),
+    ]
     saved = Store(spark, output)
     assert saved.files(ROWS).parts == {ROWS.part(5), ROWS.part(9)}
     cutoffs = tuples(saved.read(HEADERS).where("line_no = 9"), "line")
@@ -117,6 +134,28 @@ def test_a_crashed_pack_is_finished_without_touching_saved_segments(spark, tmp_p
     assert sorted(Path(output).rglob("*")) == files
 
 
+def test_the_cleaned_pack_equals_the_pack_of_lots_cleaned_by_hand(spark, tmp_path):
+    later = {"loaded_at": datetime(2025, 6, 1)}
+    copied, revalued, moved, cancelled = (lot("HILL", 6000, value) for value in (10, 20, 40, 80))
+    light, nameless = lot(" hill", 1, 160, 2024), lot(None, 1, 1)
+    heavy = light | {"total_weight": Decimal(2)}
+    final = revalued | later | {"sale_value": Decimal(320)}
+    redelivered = [copied, final, moved | later | {"sale_no": 30}, heavy]
+    missed = lot("Hill", 5, 640)
+    dirty = deliver(
+        tmp_path / "dirty",
+        sale_transactions=[copied, revalued, moved, cancelled, light, nameless, *redelivered],
+        lot_amendments=[amendment(1, cancelled, "cancel"), amendment(2, missed)],
+    )
+    by_hand = [row | {"garden_mdm": "HILL"} for row in (copied, final, heavy, missed)]
+    clean = deliver(tmp_path / "clean", sale_transactions=by_hand)
+
+    pack = tuples(reports.cleaned_report_pack(spark, dirty))
+
+    assert len(pack) == 2
+    assert pack == tuples(reports.report_pack(spark, clean))
+
+
 def test_an_edition_replaces_only_itself(spark, tmp_path, output):
     data = deliver(tmp_path, sale_transactions=[lot("A", 1, 1), lot("A", 2, 1, sale_no=2)])
     reports.publish_edition(spark, data, output=output, last_sale=21)
@@ -152,9 +191,15 @@ def test_stored_files_hold_the_rows_in_report_order(spark, tmp_path, output, req
     reports.report_csv_roundtrip(spark, data, output=output)
 
     saved = Store(spark, output)
-    in_parquet = [row for file in files_of(saved, ROWS, "*.parquet") for row in pq.read_table(file).to_pylist()]
+    in_parquet = [
+        row
+        for file in files_of(saved, ROWS, "*.parquet")
+        for row in pq.read_table(file).to_pylist()
+    ]
     in_csv = [
-        row for file in files_of(saved, CSV_REPORTS, "*.csv") for row in csv.DictReader(file.read_text().splitlines())
+        row
+        for file in files_of(saved, CSV_REPORTS, "*.csv")
+        for row in csv.DictReader(file.read_text().splitlines())
     ]
     assert [row["row_no"] for row in in_parquet] == list(range(1, 202))
     assert [int(row["row_no"]) for row in in_csv] == list(range(1, 202))
@@ -162,7 +207,17 @@ def test_stored_files_hold_the_rows_in_report_order(spark, tmp_path, output, req
 
 def test_awkward_names_survive_the_text_handouts(spark, tmp_path, output):
     names = ["", " ", " A ", "\tA\t", "a,b", '"', '""', 'a"b', "a\nb", "a\r\nb", "a\rb", "\n", "\r"]
-    names += ["a\\", '\\"', "#1", "null", "NaN", "garden", "\ufeffA", "th\u00e9 \U0001f343", "x" * 50_000]
+    names += [
+        "a\\",
+        '\\"',
+        "#1",
+        "null",
+        "NaN",
+        "garden",
+        "\ufeffA",
+        "th\u00e9 \U0001f343",
+        "x" * 50_000,
+    ]
     data = deliver(tmp_path, sale_transactions=[lot(name, "0.07", 10**12) for name in names])
 
     from_csv = reports.report_csv_roundtrip(spark, data)

@@ -16,7 +16,11 @@ from leafleague.sources.tables import read_transactions
 from tests.support import assert_matches_sql, settings
 
 LAZY_JOBS = [
-    *(getattr(package, name) for package in (leagues, market, estimates) for name in package.__all__),
+    *(
+        getattr(package, name)
+        for package in (leagues, market, estimates)
+        for name in package.__all__
+    ),
     archive.sheet_numeric_cleaning,
     reports.report_header,
 ]
@@ -37,8 +41,8 @@ def test_the_whole_pack_takes_one_narrow_filtered_scan_and_one_shuffle(spark, sa
 
     (scan,) = (line for line in plan.splitlines() if "sale_transactions.parquet" in line)
     pushed, columns = re.search(r"PushedFilters: (.*) ReadSchema: (.*)", scan).groups()
-    for condition in ["In(season", "In(area", "In(centre", "In(category", "LessThanOrEqual(sale_no,4)"]:
-        assert condition in pushed
+    assert all(f"In({column}," in pushed for column in ["season", *routing.CODES])
+    assert "LessThanOrEqual(sale_no,4)" in pushed
     assert columns.count(":") == 10
     assert "BroadcastHashJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 1

@@ -24,7 +24,9 @@ def test_files_of_any_format_are_read_as_declared(spark, tmp_path, file_format):
     lots = [lot(' A, "B"\nC ', "1.005", "1234567.89"), lot(None, None, None, None)]
     declared = read_transactions(spark, deliver(tmp_path / "ours", sale_transactions=lots))
     theirs = Source(str(tmp_path), file_format)
-    writer = as_warehouse_view(declared).write.options(**(CSV_OPTIONS if file_format == "csv" else {}))
+    writer = as_warehouse_view(declared).write.options(
+        **(CSV_OPTIONS if file_format == "csv" else {})
+    )
     writer.save(theirs.path("sale_transactions"), file_format)
 
     found = read_transactions(spark, theirs)

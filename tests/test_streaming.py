@@ -91,8 +91,12 @@ def test_an_announcement_is_neither_withdrawn_nor_repeated(spark, tmp_path):
     def load(garden, weight, day):
         return lot(garden, weight, 1, loaded_at=datetime(2025, 5, day))
 
-    deliver(tmp_path, sale_transactions=[load("A", 6000, 1), load("B", 20000, 1), load("B", -20000, 1)])
-    deliver(tmp_path, sale_transactions=[load("A", 4000, 3), load("A", None, 2), load("A", -9000, 4)])
+    deliver(
+        tmp_path, sale_transactions=[load("A", 6000, 1), load("B", 20000, 1), load("B", -20000, 1)]
+    )
+    deliver(
+        tmp_path, sale_transactions=[load("A", 4000, 3), load("A", None, 2), load("A", -9000, 4)]
+    )
     data = deliver(tmp_path, sale_transactions=[load("A", 50000, 5)])
 
     announced = streaming.stream_cutoff_reached(spark, data, files_per_batch=1)

@@ -31,7 +31,10 @@ def test_loading_an_export_file_again_adds_nothing(spark, tmp_path, output):
 
     saved = Store(spark, output)
     assert tuples(loaded, "line_id") == [(11,), (12,), (31,), (32,)]
-    assert tuples(saved.read(QUARANTINE), "line_id", "reason") == [(13, "malformed"), (33, "malformed")]
+    assert tuples(saved.read(QUARANTINE), "line_id", "reason") == [
+        (13, "malformed"),
+        (33, "malformed"),
+    ]
     assert tuples(saved.read(FILE_COUNTS)) == [("a.csv", 1, 2, 1), ("b.csv", 1, 2, 1)]
 
 
@@ -44,7 +47,9 @@ def test_the_stored_transactions_are_the_source_unchanged(spark, odd_data, outpu
 def test_a_reload_replaces_one_sale_even_by_nothing(spark, tmp_path, output):
     old = [lot("OLD", 1, 1, sale_no=sale_no) for sale_no in (1, 14, 15, None)]
     new = [lot("NEW", 1, 1, sale_no=sale_no) for sale_no in (1, 53, 15)]
-    warehouse.copy_transactions(spark, deliver(tmp_path / "old", sale_transactions=old), output=output)
+    warehouse.copy_transactions(
+        spark, deliver(tmp_path / "old", sale_transactions=old), output=output
+    )
     source = deliver(tmp_path / "new", sale_transactions=new)
 
     warehouse.reload_sale(spark, source, output=output, season=2025, week=53)
