@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafleague.sources.schemas import LOT_COLUMNS
+from leafleague.sources.scratch import stage_if_large
 
 
 def is_known_kind() -> Column:
@@ -25,7 +26,7 @@ def apply_amendments(transactions: DataFrame, amendments: DataFrame) -> DataFram
 
 def amended_lots(amendments: DataFrame) -> DataFrame:
     """The lots whose stored rows no longer count."""
-    return amendments.where(is_known_kind()).select("lot_id").distinct()
+    return stage_if_large(amendments.where(is_known_kind()).select("lot_id").distinct())
 
 
 def replacement_rows(amendments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafleague.sources.schemas import LOT_COLUMNS
-from leafleague.sources.scratch import stage
+from leafleague.sources.scratch import stage, stage_if_large
 
 
 def split_repeated(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -17,7 +17,7 @@ def split_repeated(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeated = stage(transactions.groupBy("lot_id").count().where("count > 1").select("lot_id"))
     return (
         transactions.join(repeated, "lot_id", "left_anti"),
-        transactions.join(repeated, "lot_id", "left_semi"),
+        stage_if_large(transactions.join(repeated, "lot_id", "left_semi")),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leafleague.functions.amounts import sum_qty
 from leafleague.operators.ordering import RowNumber, over_groups
 from leafleague.session import shuffle_width
-from leafleague.sources.scratch import reusable, stage
+from leafleague.sources.scratch import stage, stage_if_large
 
 
 def count_spellings(transactions: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def find_variants(spellings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("spellings"), most_used.alias("main_name"))
         .where("spellings > 1")
     )
-    return named.join(reusable(main_names), "plain_name").drop("spellings")
+    return named.join(stage_if_large(main_names), "plain_name").drop("spellings")
 
 
 def with_main_names(transactions: DataFrame, variants: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def commoner_neighbours(spellings: DataFrame) -> DataFrame:
     """
     most_used_first = [F.desc("row_count"), "garden_mdm"]
     names = stage(over_groups(spellings, [], most_used_first, name_no=RowNumber()))
-    moulds = reusable(_moulds(names))
+    moulds = stage_if_large(_moulds(names))
     shared = moulds.groupBy("mould").agg(
         F.min("name_no").alias("best"), F.max("name_no").alias("worst")
     )

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafleague.operators.layout import CLASH_SUFFIX
 from leafleague.operators.ordering import RowNumber, over_groups
 from leafleague.sources.schemas import CELL_COLUMNS, INPUT_TABLES
-from leafleague.sources.scratch import reusable
+from leafleague.sources.scratch import stage_if_large
 from leafleague.sources.store import Store, Table
 from leafleague.sources.tables import Data, read_table
 
-CLASH_SUFFIX = "_copy"
-
 # Packs are many and small, so they share sorted files instead of getting a folder each.
 COMBINED_PACKS = Table(
     "combined_packs",
@@ -39,8 +38,8 @@ def combine_saved_reports(
     store = Store(spark, output)
     sheets = read_table(spark, data, "saved_sheets")
     rows = read_table(spark, data, "saved_sheet_rows")
-    filled = reusable(rows.select("sheet_id").distinct())
-    placed = reusable(_place_in_packs(sheets.join(filled, "sheet_id", "left_semi")))
+    filled = stage_if_large(rows.select("sheet_id").distinct())
+    placed = stage_if_large(_place_in_packs(sheets.join(filled, "sheet_id", "left_semi")))
     tables = {
         COMBINED_PACKS: rows.join(placed, "sheet_id"),
         SKIPPED_SHEETS: sheets.join(filled, "sheet_id", "left_anti"),

@@ -19,7 +19,7 @@ from leafleague.operators.standings import (
 )
 from leafleague.segments import read_segments
 from leafleague.sources.schemas import SEGMENT
-from leafleague.sources.scratch import reusable
+from leafleague.sources.scratch import stage_if_large
 from leafleague.sources.tables import Data, read_transactions
 
 
@@ -91,7 +91,9 @@ def rank_progression(spark: SparkSession, data: Data) -> DataFrame:
     league = ["segment_no", "season"]
     rows = year_checked(read_transactions(spark, data), "garden_mdm").where(in_weeks())
     routed = route(rows, read_segments(spark, data)).withColumn("sale_week", sale_week())
-    weekly = reusable(sum_trade(routed, [*SEGMENT, "cutoff", "season", "garden_mdm", "sale_week"]))
+    weekly = stage_if_large(
+        sum_trade(routed, [*SEGMENT, "cutoff", "season", "garden_mdm", "sale_week"])
+    )
     held = weekly.select(*league, "sale_week").distinct()
 
     # A garden has at most one row per week of the season.
@@ -105,7 +107,7 @@ def rank_progression(spark: SparkSession, data: Data) -> DataFrame:
     )
     standings = (
         to_date.withColumn("sale_week", F.expr("explode(sequence(sale_week, next_week - 1))"))
-        .join(reusable(held), [*league, "sale_week"], "left_semi")
+        .join(stage_if_large(held), [*league, "sale_week"], "left_semi")
         .drop("total_value", "next_week")
     )
     ranked = rank_by(standings, [*league, "sale_week"], qualifying_price(F.col("cutoff")))
@@ -128,7 +130,7 @@ def seller_group_subtotals(
     """Each segment's gardens listed under their owners, with subtotals and a grand total."""
     rows = year_checked(read_transactions(spark, data), "garden_mdm").where(period.covers_current())
     routed = route(rows, read_segments(spark, data))
-    gardens = reusable(sum_trade(routed, [*SEGMENT, "seller_group", "garden_mdm"]))
+    gardens = stage_if_large(sum_trade(routed, [*SEGMENT, "seller_group", "garden_mdm"]))
     lines = gardens.withColumn("row_kind", F.lit("garden"))
     for kind, keys in {"subtotal": [*SEGMENT, "seller_group"], "total": SEGMENT}.items():
         pooled = pool_trade(gardens, keys).withColumn("row_kind", F.lit(kind))

@@ -18,7 +18,6 @@ from leafleague.operators.selection import year_checked
 from leafleague.operators.standings import qualifying_price, rank_by, sum_trade
 from leafleague.segments import read_segments
 from leafleague.sources.schemas import SEGMENT
-from leafleague.sources.scratch import reusable
 from leafleague.sources.tables import Data, read_table, read_transactions
 
 TRIAL_CUTOFFS = tuple(map(Decimal, ["0.001", "5000", "10000", "20000", "50000"]))
@@ -61,7 +60,7 @@ def restated_ranks(
     Each transaction is tagged with the versions it counts in, so one scan serves both.
     """
     amendments = read_table(spark, data, "lot_amendments")
-    superseded = reusable(amended_lots(amendments)).withColumn("versions", F.lit(["old"]))
+    superseded = amended_lots(amendments).withColumn("versions", F.lit(["old"]))
     tagged = (
         read_transactions(spark, data)
         .join(superseded, "lot_id", "left")

@@ -12,7 +12,7 @@ from leafleague.operators.selection import MARKET, market_lots, priced_lots
 from leafleague.operators.standings import sum_trade
 from leafleague.segments import read_segments
 from leafleague.sources.schemas import SEGMENT
-from leafleague.sources.scratch import reusable
+from leafleague.sources.scratch import stage_if_large
 from leafleague.sources.tables import Data, read_transactions
 
 
@@ -58,7 +58,7 @@ def garden_price_premium(spark: SparkSession, data: Data) -> DataFrame:
     markets = lots.groupBy(*MARKET).agg(
         F.sum("total_weight").alias("market_qty"), F.sum("sale_value").alias("market_value")
     )
-    offers = sum_trade(lots, [*MARKET, "garden_mdm"]).join(reusable(markets), list(MARKET))
+    offers = sum_trade(lots, [*MARKET, "garden_mdm"]).join(stage_if_large(markets), list(MARKET))
     others_price = ratio(F.expr("market_value - total_value"), F.expr("market_qty - sold_qty"))
     matched_qty = F.expr("if(market_qty > sold_qty, sold_qty, NULL)")
     matched_value = F.expr("if(market_qty > sold_qty, total_value, NULL)")

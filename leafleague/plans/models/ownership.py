@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafleague.operators.graph import connected_components
-from leafleague.sources.scratch import reusable, stage
+from leafleague.sources.scratch import stage, stage_if_large
 from leafleague.sources.tables import Data, read_transactions
 
 
@@ -22,7 +22,7 @@ def ownership_families(spark: SparkSession, data: Data) -> DataFrame:
         .selectExpr("garden_mdm", "nullif(seller_group, '') AS owner")
         .distinct()
     )
-    gardens = reusable(holdings.groupBy("garden_mdm").agg(F.min("owner").alias("owner")))
+    gardens = stage_if_large(holdings.groupBy("garden_mdm").agg(F.min("owner").alias("owner")))
     handovers = holdings.join(gardens.withColumnRenamed("owner", "b"), "garden_mdm")
     labels = connected_components(handovers.selectExpr("owner AS a", "b"))
     owners = stage(
@@ -33,7 +33,7 @@ def ownership_families(spark: SparkSession, data: Data) -> DataFrame:
         .selectExpr("owner", "coalesce(component, owner) AS component")
     )
 
-    members = reusable(gardens.join(owners, "owner"))
+    members = stage_if_large(gardens.join(owners, "owner"))
     families = (
         members.groupBy("component")
         .agg(F.min("garden_mdm").alias("family"), F.count("*").alias("family_gardens"))
@@ -42,4 +42,4 @@ def ownership_families(spark: SparkSession, data: Data) -> DataFrame:
     alone = gardens.where("owner IS NULL").selectExpr(
         "garden_mdm", "garden_mdm AS family", "1L AS family_gardens", "0L AS family_groups"
     )
-    return alone.union(members.join(reusable(families), "component").select(*alone.columns))
+    return alone.union(members.join(stage_if_large(families), "component").select(*alone.columns))

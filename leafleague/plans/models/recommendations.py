@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leafleague.functions.seasons import STANDARD_PERIOD
 from leafleague.operators.ordering import RowNumber, over_groups
 from leafleague.operators.selection import purchases
-from leafleague.sources.scratch import reusable, stage
+from leafleague.sources.scratch import stage, stage_if_large
 from leafleague.sources.tables import Data, read_transactions
 
 _BUYER, _GARDEN = "buyer_mdm", "garden_mdm"
@@ -45,7 +45,7 @@ def buyer_recommendations(
 def recommend(history: DataFrame, picks: int, passes: int) -> DataFrame:
     """Each buyer's best gardens among those it never bought from, numbered by `pick_no`."""
     pairs = stage(history.groupBy(_BUYER, _GARDEN).agg(F.count("*").alias("lots")))
-    gardens = reusable(
+    gardens = stage_if_large(
         pairs.groupBy(_GARDEN).agg(F.count("*").alias("buyers"), F.sum("lots").alias("garden_lots"))
     )
     members = pairs.join(_circles(pairs, gardens, passes), _BUYER)
@@ -56,7 +56,7 @@ def recommend(history: DataFrame, picks: int, passes: int) -> DataFrame:
 
 def _circles(pairs: DataFrame, gardens: DataFrame, passes: int) -> DataFrame:
     """Each buyer's `circle`. Buyers and gardens in turn join the circle they are most tied to."""
-    buyers = reusable(pairs.groupBy(_BUYER).agg(F.sum("lots").alias("buyer_lots")))
+    buyers = stage_if_large(pairs.groupBy(_BUYER).agg(F.sum("lots").alias("buyer_lots")))
     # Those who trade with everyone say little about anyone. Whole numbers keep the votes exact.
     tie = "ceil(1e9 * lots / sqrt(double(garden_lots) * buyer_lots)) AS tie"
     ties = stage(pairs.join(gardens, _GARDEN).join(buyers, _BUYER).selectExpr(_BUYER, _GARDEN, tie))
@@ -67,16 +67,18 @@ def _circles(pairs: DataFrame, gardens: DataFrame, passes: int) -> DataFrame:
 
     of_buyers = strongest(ties.withColumn("circle", F.xxhash64(_GARDEN)), _BUYER)
     for _ in range(passes - 1):
-        of_gardens = strongest(ties.join(reusable(of_buyers), _BUYER), _GARDEN)
-        of_buyers = strongest(ties.join(reusable(of_gardens), _GARDEN), _BUYER)
+        of_gardens = strongest(ties.join(stage_if_large(of_buyers), _BUYER), _GARDEN)
+        of_buyers = strongest(ties.join(stage_if_large(of_gardens), _GARDEN), _BUYER)
     return stage(of_buyers)
 
 
 def _circle_lists(members: DataFrame, gardens: DataFrame, picks: int) -> DataFrame:
     """Each circle's gardens by `place`: those it buys from, then enough popular others."""
-    popular = reusable(over_groups(gardens, [], [F.desc("buyers"), _GARDEN], place=RowNumber()))
+    popular = stage_if_large(
+        over_groups(gardens, [], [F.desc("buyers"), _GARDEN], place=RowNumber())
+    )
     demand = members.groupBy("circle", _GARDEN).agg(F.sum("lots").alias("lots"))
-    own = reusable(demand.join(popular, _GARDEN))
+    own = stage_if_large(demand.join(popular, _GARDEN))
     others = _first_free_places(own, ["circle"], picks).join(popular, "place")
     listed = own.unionByName(others, allowMissingColumns=True).selectExpr(
         "circle", _GARDEN, "lots", "place AS popularity"

@@ -13,7 +13,7 @@ from leafleague.operators.deliveries import split_repeated
 from leafleague.operators.quantiles import exact_quantiles
 from leafleague.operators.selection import priced_lots, year_checked
 from leafleague.sources.schemas import LOT_COLUMNS
-from leafleague.sources.scratch import reusable
+from leafleague.sources.scratch import stage_if_large
 from leafleague.sources.tables import Data, read_transactions
 
 
@@ -47,7 +47,7 @@ def lot_price_outliers(
     group = ["season", "category", "garden_mdm"]
     lots = priced_lots(read_transactions(spark, data), *group).withColumn("price", lot_price())
     medians = exact_quantiles(lots, group, "price", F.lit(1), {"median_price": Fraction(1, 2)})
-    judged = reusable(medians.where(F.col("weight") >= min_lots).drop("weight"))
+    judged = stage_if_large(medians.where(F.col("weight") >= min_lots).drop("weight"))
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     return (

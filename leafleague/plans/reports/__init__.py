@@ -1,5 +1,6 @@
 """The weekly league tables: single reports, the pack, users' requests and handouts."""
 
+from leafleague.plans.reports.combine import combine_reports
 from leafleague.plans.reports.handouts import (
     report_column_widths,
     report_csv_roundtrip,
@@ -29,6 +30,7 @@ from leafleague.plans.reports.single import (
 
 __all__ = [
     "cleaned_report_pack",
+    "combine_reports",
     "custom_report",
     "pack_replace_segment",
     "pack_restart",

@@ -23,15 +23,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch storage and read them back.
 
-    This cuts their lineage, and tells Spark their true size when it chooses how to join them.
+    This cuts their lineage. It also prepares them for a join: Spark learns their true size, and
+    can split the other side's busy keys, which it does not do next to an aggregation.
     """
     path = scratch_path(rows.sparkSession, "staged")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """Stage rows that are read more than once, unless computing them again costs less."""
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """Stage the rows, unless their input is so small that neither reuse nor skew can matter."""
     return rows if has_small_input(rows) else stage(rows)
 
 

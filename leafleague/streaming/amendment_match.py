@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafleague.operators.amendments import is_known_kind
-from leafleague.sources.scratch import reusable
+from leafleague.sources.scratch import stage_if_large
 from leafleague.sources.store import Table
 from leafleague.sources.tables import Data
 from leafleague.streaming.feed import Changes, Feed, FeedOptions
@@ -94,8 +94,8 @@ def _near_in_time(earlier: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _new_matches(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    known = reusable(_amendments(earlier))
-    fresh = reusable(_amendments(new).join(known, "amendment_id", "left_anti"))
+    known = stage_if_large(_amendments(earlier))
+    fresh = stage_if_large(_amendments(new).join(known, "amendment_id", "left_anti"))
     pairs = _lots(new.union(earlier)).join(fresh, "lot_id").union(_lots(new).join(known, "lot_id"))
     return pairs.where(
         f"""amended_at BETWEEN loaded_at - INTERVAL {DAYS_BEFORE_LOAD} DAYS

@@ -68,6 +68,23 @@ def test_a_report_name_cannot_lead_out_of_the_output_folder(spark, tmp_path, out
     assert len(list(Path(output).iterdir())) == 1
 
 
+def test_saved_reports_are_combined_in_order_and_clashing_names_kept(spark, tmp_path, output):
+    data = deliver(tmp_path, sale_transactions=ESTATE + FACTORY)
+    reports.report_as_est(spark, data, output=f"{tmp_path}/may")
+    reports.report_as_blf(spark, data, output=f"{tmp_path}/may")
+    reports.report_as_blf(spark, data, output=f"{tmp_path}/june")
+    folders = ["may/segment=AS BLF", "failed", "may/segment=AS EST", "june/segment=AS BLF"]
+
+    pack = reports.combine_reports(spark, str(tmp_path), folders=folders, output=output)
+
+    expected = [(1, "AS BLF"), (2, "AS EST"), (3, "AS BLF_copy")]
+    assert tuples(pack.where("is_total"), "segment_no", "segment") == expected
+    headers = Store(spark, output).read(HEADERS)
+    assert tuples(headers.where("line_no = 1"), "segment_no", "segment") == expected
+    with pytest.raises(FileNotFoundError):
+        reports.combine_reports(spark, str(tmp_path), folders=["failed"], output=output)
+
+
 def test_a_strict_pack_skips_failed_segments_and_logs_why(spark, tmp_path, output):
     lots = [*ESTATE, *FACTORY, *ORTHODOX, lot("A", 1, 1, fin_year="")]
     pack = reports.report_pack(
