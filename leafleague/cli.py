@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 import types
 from collections.abc import Callable, Sequence
@@ -35,14 +36,26 @@ JOBS: dict[str, Job] = {
     name: getattr(package, name) for package in _PACKAGES for name in package.__all__
 }
 
+_HELP = {
+    "output": "folder that keeps what the job publishes",
+    "strict": "fail a report on an unreadable year or a season without trade",
+    "from_week": "first sale week; sales 1 to 13 are weeks 53 to 65",
+    "to_week": "last sale week",
+    "cutoff": "kilograms from which an entrant is ranked",
+    "files_per_batch": "most input files in one batch",
+    "every": "keep running, with a batch at this interval, such as '5 minutes'",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Returns 1 if it refused its input."""
     options = vars(build_parser().parse_args(argv))
     job, show, save = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
-    kept_elsewhere = dict(options.pop("table") or [])
+    kept_elsewhere = dict(options.pop("table"))
     data = Source(options.pop("data"), options.pop("format"), paths=kept_elsewhere)
-    spark = build_session(options.pop("master"))
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("leafleague").setLevel(logging.INFO)
+    spark = build_session(options.pop("master"), dict(options.pop("conf")))
     if "from_week" in options:
         fields = dataclasses.fields(Period)
         options["period"] = Period(**{field.name: options.pop(field.name) for field in fields})
@@ -73,12 +86,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_common_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument_group("options of every job").add_argument
+    pairs = {"nargs": 2, "action": "append", "default": []}
     add("--data", required=True, help="folder or catalog database of the input tables")
     add("--format", default="parquet", help="a Spark file format, or 'table' for a catalog")
-    add("--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="one kept elsewhere")
+    add("--table", metavar=("NAME", "PATH"), help="an input table that is kept elsewhere", **pairs)
     add("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     add("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead")
     add("--master", help="Spark master, unless spark-submit names one")
+    add("--conf", metavar=("KEY", "VALUE"), help="a Spark setting", **pairs)
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
@@ -98,14 +113,15 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
         for field in dataclasses.fields(Period):
             _add_option(command, field.name, int, field.default)
     elif kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=_HELP.get(name))
     else:
         required = default is inspect.Parameter.empty
+        shown_default = "" if required or default is None else " (default: %(default)s)"
         command.add_argument(
             flag,
             type=get_args(kind)[0] if get_origin(kind) in (Sequence, types.UnionType) else kind,
             nargs="+" if get_origin(kind) is Sequence else None,
             required=required,
             default=default,
-            help=None if required or default is None else "default: %(default)s",
+            help=_HELP.get(name, "") + shown_default,
         )

@@ -9,10 +9,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafleague.session import shuffle_width
 from leafleague.sources.scratch import stage, stage_if_large
 
 MAX_BROADCAST_NODES = 2_000_000
 LINKS_PER_SHARD = 500_000
+MIN_LINKS_PER_PARTITION = 40_000
 
 
 def number_nodes(edges: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -30,11 +32,14 @@ class Links:
     """
 
     def __init__(self, links: DataFrame, sources: DataFrame) -> None:
-        self.source_count = sources.count()
+        self.source_count, link_count = sources.selectExpr("count(*)", "sum(degree)").first()
         links = links.select("source", "target", "weight")
         self._busy = None
         if self.source_count <= MAX_BROADCAST_NODES:
-            self._links = links.repartition("target")
+            # Cached partitions are not coalesced, and every step pays for each of them.
+            worthwhile = 1 + (link_count or 0) // MIN_LINKS_PER_PARTITION
+            partitions = min(worthwhile, shuffle_width(links.sparkSession))
+            self._links = links.repartition(partitions, "target")
             return
         shards = F.ceil(F.col("degree") / LINKS_PER_SHARD).alias("shards")
         self._busy = stage(sources.select(F.expr("node AS source"), shards).where("shards > 1"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leafleague.functions.amounts import QTY, VALUE, sum_qty, sum_value
 from leafleague.functions.seasons import sale_week, year_agrees, year_unreadable
 from leafleague.operators.routing import CODE_LISTS, CODES, route
-from leafleague.sources.schemas import SEGMENT
+from leafleague.sources.schemas import PERIOD, SEGMENT
 
 _KEYS = {
     "segment_no": "bigint",
@@ -67,7 +67,7 @@ def report_outcomes(tally: DataFrame, reports: DataFrame, *, strict: bool) -> Da
     # Each report joins in as a blank row, so that one without transactions gets an outcome too.
     findings = (
         tally.unionByName(reports, allowMissingColumns=True)
-        .groupBy(*SEGMENT, "cur_season", "prev_season")
+        .groupBy(*SEGMENT, *PERIOD)
         .agg(
             F.sum("row_count").alias("selected"),
             F.sum(F.when(year_unreadable(), F.col("row_count"))).alias("bad_years"),
@@ -77,6 +77,7 @@ def report_outcomes(tally: DataFrame, reports: DataFrame, *, strict: bool) -> Da
     )
     return findings.selectExpr(
         *SEGMENT,
+        *PERIOD,
         f"""CASE
               WHEN {strict} AND bad_years > 0 THEN 'bad_year'
               WHEN {strict} AND least(cur_entries, prev_entries) = 0 THEN 'missing_season'

@@ -13,7 +13,7 @@ from leafleague.operators.deliveries import split_repeated
 from leafleague.operators.quantiles import exact_quantiles
 from leafleague.operators.selection import priced_lots, year_checked
 from leafleague.sources.schemas import LOT_COLUMNS
-from leafleague.sources.scratch import stage_if_large
+from leafleague.sources.scratch import stage
 from leafleague.sources.tables import Data, read_transactions
 
 
@@ -44,15 +44,16 @@ def lot_price_outliers(
     spark: SparkSession, data: Data, *, factor: float = 3.0, min_lots: int = 5
 ) -> DataFrame:
     """Find lots priced far from their garden's exact median, such as slipped decimal points."""
-    group = ["season", "category", "garden_mdm"]
+    group = ["garden_mdm", "season", "category"]
     lots = priced_lots(read_transactions(spark, data), *group).withColumn("price", lot_price())
     medians = exact_quantiles(lots, group, "price", F.lit(1), {"median_price": Fraction(1, 2)})
-    judged = stage_if_large(medians.where(F.col("weight") >= min_lots).drop("weight"))
+    judged = stage(medians.where(F.col("weight") >= min_lots).drop("weight"))
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     return (
         lots.join(judged, group)
-        .select("lot_id", *group, "price", "median_price", direction.alias("direction"))
+        .select("lot_id", "season", "category", "garden_mdm", "price", "median_price")
+        .withColumn("direction", direction)
         .where("direction IS NOT NULL")
     )
 

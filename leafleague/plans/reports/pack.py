@@ -16,11 +16,11 @@ from leafleague.operators.league_table import LEAGUE_COLUMNS
 from leafleague.operators.names import count_spellings, find_variants, with_main_names
 from leafleague.plans.reports.publishing import (
     ROWS,
-    RUN_LOG,
     last_run_no,
     publish_pack,
     publish_parts,
     take_tally,
+    unsaved_segments,
 )
 from leafleague.segments import AS_EST, read_standard_reports
 from leafleague.sources.files import Folder
@@ -84,9 +84,7 @@ def resume_pack(
     """
     store = Store(spark, output)
     reports = read_standard_reports(spark, data, period)
-    finished = store.read(RUN_LOG).where("status = 'ok'")
-    unfinished = reports.join(finished, "segment_no", "left_anti").select("segment_no")
-    pending = sorted(report.segment_no for report in unfinished.collect())
+    pending = unsaved_segments(store, reports)
     step = segments_per_run or max(len(pending), 1)
     for start in range(0, len(pending), step)[:max_runs]:
         due = reports.where(F.col("segment_no").isin(pending[start : start + step]))
@@ -110,7 +108,10 @@ def publish_edition(
     period: Period = STANDARD_PERIOD,
     strict: bool = False,
 ) -> DataFrame:
-    """Publish the pack up to a sale as that sale's edition, leaving all other editions."""
+    """Publish the pack up to a sale as that sale's edition, leaving all other editions.
+
+    `last_sale` takes the place of the period's last week.
+    """
     to_date = replace(period, to_week=week_of_sale(last_sale))
     edition = f"{output}/last_sale={last_sale}"
     return report_pack(spark, data, output=edition, period=to_date, strict=strict)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from leafleague.operators.layout import header_lines
 from leafleague.operators.league_table import LEAGUE_COLUMNS, league_tables
 from leafleague.operators.tally import report_outcomes, tally_transactions, with_report_settings
-from leafleague.sources.schemas import SEGMENT
+from leafleague.sources.schemas import PERIOD, SEGMENT
 from leafleague.sources.scratch import stage
 from leafleague.sources.store import Files, Store, Table
 
+_log = logging.getLogger(__name__)
+
 ROWS = Table(
     "league_rows",
     {**LEAGUE_COLUMNS, "run_no": "bigint"},
@@ -28,6 +31,7 @@ RUN_LOG = Table(
     {
         "run_no": "bigint",
         **SEGMENT,
+        **PERIOD,
         "status": "string",
         "reason": "string",
         "selected_rows": "bigint",
@@ -68,7 +72,10 @@ def publish_pack(
     number, and is not among the rows returned.
     """
     rows, headers, log = write_run(store, tally, reports, strict=strict)
-    pack = [rows, headers] if rows.folders else []
+    pack = [rows, headers]
+    if not rows.folders:
+        _log.warning("No report has rows, so no pack is published in %s.", store.root)
+        pack = []
     store.commit(*pack, append=[log], notes=next_run_note(store))
     return PackRun(store.read_in_order(rows), store.read(log))
 
@@ -93,6 +100,8 @@ def write_run(
     outcomes = report_outcomes(tally, reports, strict=strict)
     if strict:
         outcomes = stage(outcomes)
+        if failed := outcomes.where("status != 'ok'").count():
+            _log.warning("Reports left out: %d. The run log in %s says why.", failed, store.root)
         tally = tally.join(outcomes.where("status = 'ok'"), "segment_no", "left_semi")
     run_no = F.lit(last_run_no(store) + 1)
     return store.write_all(
@@ -104,6 +113,18 @@ def write_run(
     )
 
 
+def unsaved_segments(store: Store, reports: DataFrame) -> list[int]:
+    """The numbers of the reports that the log does not show as last saved for their period."""
+    saved = (
+        store.read(RUN_LOG)
+        .where("status = 'ok'")
+        .groupBy("segment_no")
+        .agg(*(F.max_by(column, "run_no").alias(column) for column in PERIOD))
+    )
+    unsaved = reports.join(saved, saved.columns, "left_anti").select("segment_no")
+    return sorted(report.segment_no for report in unsaved.collect())
+
+
 def next_run_note(store: Store) -> dict[str, int]:
     """The note that a run's commit must carry to be counted."""
     return {"run_no": last_run_no(store) + 1}

@@ -37,6 +37,7 @@ AMENDMENT_COLUMNS = {
 
 CODE_LIST_COLUMNS = dict.fromkeys(["areas", "centres", "categories", "est_blfs"], "array<string>")
 SEGMENT = {"segment_no": "bigint", "segment": "string"}
+PERIOD = dict.fromkeys(["cur_season", "prev_season", "from_week", "to_week"], "bigint")
 SEGMENT_COLUMNS = {
     **SEGMENT,
     **CODE_LIST_COLUMNS,
@@ -65,10 +66,7 @@ INPUT_TABLES: dict[str, Columns] = {
         "request_id": "bigint",
         "report_name": "string",
         **CODE_LIST_COLUMNS,
-        "cur_season": "bigint",
-        "prev_season": "bigint",
-        "from_week": "bigint",
-        "to_week": "bigint",
+        **PERIOD,
         "cutoff": "decimal(18,3)",
     },
 }

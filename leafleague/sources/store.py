@@ -14,6 +14,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +27,18 @@ from pyspark.sql import DataFrame, SparkSession
 from leafleague.sources.files import Folder
 from leafleague.sources.schemas import Columns, ddl
 from leafleague.sources.scratch import has_small_input, scratch_path
-from leafleague.sources.tables import CSV_OPTIONS
+
+_log = logging.getLogger(__name__)
+
+# RFC 4180 text in which every string, however odd, reads back as it was written.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "lineSep": "\n"}}
@@ -102,7 +114,11 @@ class Store:
 
     def files(self, table: Table) -> Files:
         """The committed folders of a table."""
-        return Files(table, tuple(self._commit["tables"].get(table.name, ())))
+        return Files(table, self.folders(table.name))
+
+    def folders(self, name: str) -> tuple[str, ...]:
+        """The committed folders of the table of that name, relative to the root."""
+        return tuple(self._commit["tables"].get(name, ()))
 
     def read(self, source: Table | Files) -> DataFrame:
         """A committed table, or the rows in some folders, with the table's declared schema."""
@@ -152,6 +168,8 @@ class Store:
         }
         self._folder.add_text(f"_commits/{commit['number']:010d}.json", json.dumps(commit))
         self._commit = commit
+        changed = ", ".join(new.table.name for new in tables)
+        _log.info("Commit %d in %s: %s.", commit["number"], self.root, changed)
 
     def unused_folders(self) -> list[str]:
         """The writes that the newest commit does not need: replaced ones and those never finished.
@@ -182,6 +200,18 @@ class Store:
         return files
 
 
+def committed_paths(spark: SparkSession, path: str) -> list[str] | None:
+    """If `path` is `<root>/<table>` of a store, the paths of its current rows; else None."""
+    folder = Folder(spark, path)
+    if not folder.find("write=v*"):
+        return None
+    root, name = folder.path.rsplit("/", 1)
+    current = Store(spark, root).folders(name)
+    if not current:
+        raise FileNotFoundError(f"No rows have been committed to {path}.")
+    return [f"{root}/{committed}" for committed in current]
+
+
 def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
     if table.gather_by:

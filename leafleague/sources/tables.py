@@ -10,16 +10,7 @@ from pyspark.sql import functions as F
 
 from leafleague.sources.files import Folder
 from leafleague.sources.schemas import INPUT_TABLES, Columns, ddl
-
-# RFC 4180 text in which every string, however odd, reads back as it was written.
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from leafleague.sources.store import CSV_OPTIONS, committed_paths
 
 # Numbers in text formats are read as text, so that they reach their decimal type unrounded.
 _READER_OPTIONS = {"csv": CSV_OPTIONS, "json": {"primitivesAsString": "true"}}
@@ -37,8 +28,9 @@ class Source:
     """Input tables kept by another system.
 
     `location` is a folder of `<table>.<format>` files or folders, or a catalog database when
-    `format` is `table`. `paths` names the tables that are kept somewhere else. Columns are matched
-    whatever their case and underscores, so `GardenMDM` is read as `garden_mdm`.
+    `format` is `table`. `paths` names the tables that are kept somewhere else; in a batch job that
+    can be a table in another job's output. Columns are matched whatever their case and underscores,
+    so `GardenMDM` is read as `garden_mdm`.
     """
 
     location: str
@@ -60,10 +52,12 @@ class Source:
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """A table with the source's own column names and types."""
-        reader = spark.read.options(**self._reader_options())
+        reader, path = spark.read.options(**self._reader_options()), self.path(table)
         if self.format == "table":
-            return reader.table(self.path(table))
-        return reader.load(self.path(table), self.format)
+            return reader.table(path)
+        if current := committed_paths(spark, path):
+            return reader.option("basePath", path).parquet(*current)
+        return reader.load(path, self.format)
 
     def load_stream(
         self, spark: SparkSession, table: str, schema: str | None, files_per_batch: int | None

@@ -103,10 +103,11 @@ def deliver(folder: Path, **tables: Iterable[Record]) -> str:
         home = folder / f"{table}.parquet"
         home.mkdir(parents=True, exist_ok=True)
         number = len(list(home.iterdir()))
-        file = home / f"delivery-{number}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+        unfinished = home / "_unfinished"
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), unfinished)
         arrival = datetime(2026, 1, 1).timestamp() + 60 * number
-        os.utime(file, (arrival, arrival))
+        os.utime(unfinished, (arrival, arrival))
+        unfinished.rename(home / f"delivery-{number}.parquet")
     return str(folder)
 
 

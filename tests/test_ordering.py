@@ -12,6 +12,7 @@ from leafleague.operators.ordering import DenseRank, GroupSum, RowNumber, Runnin
 from leafleague.operators.quantiles import exact_quantiles
 from leafleague.operators.standings import top_ranked
 from leafleague.sources.scratch import stage
+from tests import support
 from tests.support import frame, tuples
 
 SCHEMA = "id bigint, league string, score double, amount bigint"
@@ -80,10 +81,28 @@ def test_all_rows_can_form_one_group(spark):
     assert tuples(measured(frame(spark, rows, SCHEMA), groups=())) == list(brute_force(rows))
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_one_huge_tie_is_spread_over_all_slices(spark, monkeypatch):
-    staged = []
-    monkeypatch.setattr(ordering, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+@pytest.fixture
+def staged(as_if_large, monkeypatch):
+    """The tables that `over_groups` writes, in order."""
+    tables = []
+
+    def stage_and_keep(rows):
+        tables.append(stage(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(ordering, "stage", stage_and_keep)
+    return tables
+
+
+@pytest.mark.parametrize(("limit", "is_sliced"), [(59, True), (60, False)])
+def test_the_largest_group_decides_whether_rows_are_sliced(spark, staged, limit, is_sliced):
+    rows = [(number, "big" if number < 60 else str(number), 1.0, 1) for number in range(200)]
+    with support.settings(spark, {ordering.WINDOW_ROWS_SETTING: str(limit)}):
+        assert tuples(measured(frame(spark, rows, SCHEMA))) == list(brute_force(rows))
+    assert ("_slice" in staged[-1].columns) == is_sliced
+
+
+def test_one_huge_tie_is_spread_over_all_slices(spark, staged):
     tied = spark.range(80_000).selectExpr("id", "'one' AS league", "1D AS score", "1L AS amount")
 
     result = measured(tied)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from leafleague import Period
 from leafleague.plans import reports
 from leafleague.plans.reports.handouts import CSV_REPORTS, SHEET_NUMBERS
 from leafleague.plans.reports.pack import read_editions
@@ -151,6 +152,14 @@ def test_a_crashed_pack_is_finished_without_touching_saved_segments(spark, tmp_p
     assert sorted(Path(output).rglob("*")) == files
 
 
+def test_segments_saved_for_another_period_do_not_count_as_finished(spark, tmp_path, output):
+    data = deliver(tmp_path, sale_transactions=[lot("A", 1, 1), lot("A", 2, 1, sale_no=22)])
+    for to_week, sold_qty in [(21, 1), (22, 3), (21, 1)]:
+        period = Period(to_week=to_week)
+        pack = reports.resume_pack(spark, data, output=output, period=period, segments_per_run=None)
+        assert tuples(pack.where("is_total"), "cur_sold_qty") == [(sold_qty,)]
+
+
 def test_the_cleaned_pack_equals_the_pack_of_lots_cleaned_by_hand(spark, tmp_path):
     later = {"loaded_at": datetime(2025, 6, 1)}
     copied, revalued, moved, cancelled = (lot("HILL", 6000, value) for value in (10, 20, 40, 80))

@@ -7,12 +7,13 @@ import re
 import pytest
 
 from leafleague import Period
-from leafleague.operators import routing
+from leafleague.operators import graph, routing
+from leafleague.operators.amendments import apply_amendments
 from leafleague.operators.tally import tally_transactions
 from leafleague.plans import archive, estimates, leagues, market, reports
 from leafleague.plans.reports.duckdb_sql import SEGMENT_ROUTING
 from leafleague.segments import read_standard_reports
-from leafleague.sources.tables import read_transactions
+from leafleague.sources.tables import read_table, read_transactions
 from tests.support import assert_matches_sql, settings
 
 LAZY_JOBS = [
@@ -66,6 +67,36 @@ def test_leaders_are_picked_before_the_shuffle(spark, sample_data, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(spark, sample_data)))
 
 
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [(1000, 0), (0, 2)])
+@pytest.mark.usefixtures("as_if_large")
+def test_an_iteration_never_shuffles_the_links(spark, monkeypatch, broadcast_limit, shuffles):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", broadcast_limit)
+    edges = spark.range(1000).selectExpr("id % 10 AS source", "id % 7 AS target", "1D AS weight")
+    nodes = spark.range(10).selectExpr("id AS node", "100 AS degree", "2D AS value")
+
+    with graph.Links(edges, nodes) as links:
+        received = links.spread(nodes)
+        # Only the values on their way to the links, and the sums on their way back, may move.
+        added = re.findall(r"Exchange hashpartitioning\((.*)\), ENSURE_REQ", plan_of(received))
+        assert len([keys for keys in added if "shard" in keys or "target" in keys]) == shuffles
+        assert sum(amount for _, amount in received.collect()) == 2000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_busy_lot_is_split_when_amendments_are_applied(spark, odd_data):
+    amendments = read_table(spark, odd_data, "lot_amendments")
+    lots = spark.range(300_000).selectExpr("if(id % 2 = 0, -1, id) AS lot_id", "uuid() AS centre")
+    eager_to_split = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, eager_to_split):
+        merged = apply_amendments(lots, amendments).selectExpr("max(centre)")
+        merged.collect()
+    assert "skew=true" in plan_of(merged)
+
+
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda job: job.__name__)
 def test_no_python_no_product_and_no_single_partition(spark, sample_data, job):
     plan = plan_of(job(spark, sample_data))

@@ -7,11 +7,21 @@ import pytest
 from leafleague import STANDARD_SEGMENTS, Source
 from leafleague.plans.reports import report_pack
 from leafleague.plans.reports.duckdb_sql import REPORT_PACK
+from leafleague.plans.warehouse import amendments_merge
 from leafleague.segments import read_segments, segment_table
 from leafleague.sources.exports import parse_export_lines
 from leafleague.sources.schemas import SALE_COLUMNS
-from leafleague.sources.tables import CSV_OPTIONS, SchemaError, read_checked, read_transactions
-from tests.support import assert_matches_sql, deliver, frame, lot, tuples
+from leafleague.sources.store import CSV_OPTIONS
+from leafleague.sources.tables import SchemaError, read_checked, read_transactions
+from tests.support import (
+    amendment,
+    assert_matches_sql,
+    crash_before_commit,
+    deliver,
+    frame,
+    lot,
+    tuples,
+)
 
 
 def as_warehouse_view(transactions):
@@ -41,6 +51,21 @@ def test_the_pack_needs_nothing_but_a_catalog_view_of_the_sales(spark, sample_da
     assert_matches_sql(report_pack(spark, catalog), REPORT_PACK, sample_data)
 
 
+def test_one_job_reads_the_current_output_of_another(spark, tmp_path, output):
+    kept, cancelled = lot("KEPT", 1, 1), lot("CANCELLED", 1, 1, None)
+    data = deliver(tmp_path, sale_transactions=[kept, cancelled], lot_amendments=[])
+    merged = Source(data, paths={"sale_transactions": f"{output}/amended_transactions"})
+    with crash_before_commit(number=1):
+        amendments_merge(spark, data, output=output)
+    with pytest.raises(FileNotFoundError):
+        read_transactions(spark, merged)
+    amendments_merge(spark, data, output=output)
+    deliver(tmp_path, lot_amendments=[amendment(1, cancelled, "cancel")])
+    amendments_merge(spark, data, output=output)
+
+    assert tuples(read_transactions(spark, merged), "season", "garden_mdm") == [(2025, "KEPT")]
+
+
 def test_a_source_without_a_declared_column_is_refused(spark, tmp_path, odd_data):
     narrow = read_transactions(spark, odd_data).drop("centre", "loaded_at")
     narrow.write.parquet(str(tmp_path / "sale_transactions.parquet"))

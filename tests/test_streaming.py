@@ -1,6 +1,8 @@
 """Streaming jobs end with the batch answer, however the rows arrive and wherever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -10,6 +12,7 @@ from leafleague.plans.reports.duckdb_sql import REPORT_PACK
 from leafleague.plans.reports.publishing import ROWS
 from leafleague.sources.store import Store
 from leafleague.streaming import duckdb_sql
+from leafleague.streaming.totals import GARDEN_TOTALS
 from tests.odd_market import odd_tables
 from tests.support import (
     assert_matches_sql,
@@ -86,6 +89,30 @@ def test_each_batch_republishes_the_whole_pack(spark, tmp_path, output):
     assert published(lot("A", -10000, -1)) == []
 
 
+def test_a_job_that_keeps_running_picks_up_later_files(spark, tmp_path, output):
+    def totals_after(batch_no):
+        deadline = time.monotonic() + 120
+        while Store(spark, output).notes.get("last_batch") != batch_no:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+        return tuples(Store(spark, output).read(GARDEN_TOTALS), "garden_mdm", "sold_qty")
+
+    data = deliver(tmp_path, sale_transactions=[lot("A", 1, 1), lot("B", 1, 1)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(
+            streaming.stream_garden_totals, spark, data, output=output, every="1 second"
+        )
+        try:
+            assert totals_after(0) == [("A", 1), ("B", 1)]
+            deliver(tmp_path, sale_transactions=[lot("A", 2, 1)])
+            assert totals_after(1) == [("A", 3), ("B", 1)]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == 2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_an_announcement_is_neither_withdrawn_nor_repeated(spark, tmp_path):
     def load(garden, weight, day):
