@@ -63,7 +63,7 @@ def with_total_row(gardens: DataFrame) -> DataFrame:
 
 
 def shown_figures(sums: DataFrame) -> DataFrame:
-    """Add the labels, the rounded measures and their changes, and the unrounded ranking scores."""
+    """The labels, the rounded measures and their changes, and the unrounded ranking scores."""
     figures = {"is_total": F.isnull("garden"), "garden": F.coalesce("garden", F.lit(TOTAL_LABEL))}
     for side in _SIDES:
         qty = f"{side}_qty"
@@ -73,7 +73,7 @@ def shown_figures(sums: DataFrame) -> DataFrame:
         figures[f"{side}_score"] = qualifying_price(F.col("cutoff"), qty, price)
     for change, measure in {"diff_qty": "sold_qty", "diff_price": "avg_price"}.items():
         figures[change] = to_hundredths(figures[f"cur_{measure}"] - figures[f"prev_{measure}"])
-    return sums.withColumns(figures)
+    return sums.select(*SEGMENT, *(figure.alias(name) for name, figure in figures.items()))
 
 
 def rank_and_number(figures: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from leafleague.sources.tables import Data, read_transactions
 
 _KEYS = {"season": "bigint", "sale_week": "bigint", "category": "string", "garden_mdm": "string"}
 
+# Late rows reach back for months, so parts finer than a season would mostly be rewritten anyway.
 GARDEN_SALES = Table(
     "garden_sales",
     {
@@ -25,15 +26,14 @@ GARDEN_SALES = Table(
         "first_batch": "bigint",
         "last_batch": "bigint",
     },
-    partition_by=("season", "sale_week"),
-    gather_by=("season", "sale_week"),
+    partition_by=("season",),
 )
 
 
 def apply_batch(store: Store, transactions: DataFrame, batch_no: int) -> None:
     """Add a batch of transactions to the stored summary, unless it has been added before.
 
-    Only the sales that the batch touches are rewritten. Its number is committed with its rows.
+    Only the seasons that the batch touches are rewritten. Its number is committed with its rows.
     """
     applied = store.notes.get("applied_batches", [])
     if batch_no in applied:

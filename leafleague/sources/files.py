@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -51,9 +53,19 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def new_temporary_folder(self, prefix: str) -> str:
+    def subfolder_until_exit(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
         folder = self._to_path(self._root, f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
         return folder.toString()
+
+    @contextlib.contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that is removed when the block ends."""
+        folder = self._to_path(self._root, f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._fs.delete(folder, True)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +17,28 @@ from leafleague.sources.files import Folder
 SMALL_INPUT_SETTING = "spark.leafleague.smallInputBytes"
 SMALL_INPUT_BYTES = 16 * 2**20
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir` that lasts as long as the application."""
-    return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    folder = _block_folder.get() or _run_folder(spark, _shared_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch storage that a block uses as soon as the block ends.
+
+    Applications that run for a long time need this. DataFrames built inside are invalid afterwards.
+    """
+    run_folder = Folder(spark, _run_folder(spark, _shared_folder(spark)))
+    with run_folder.temporary_subfolder("block") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -59,4 +80,4 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @functools.lru_cache(maxsize=8)
 def _run_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).new_temporary_folder("leafleague")
+    return Folder(spark, shared_folder).subfolder_until_exit("leafleague")

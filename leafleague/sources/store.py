@@ -172,17 +172,20 @@ class Store:
         _log.info("Commit %d in %s: %s.", commit["number"], self.root, changed)
 
     def unused_folders(self) -> list[str]:
-        """The writes that the newest commit does not need: replaced ones and those never finished.
+        """The writes that were replaced or abandoned before the newest commit.
 
-        Housekeeping may delete them once no job is writing or still reading an older commit.
+        Housekeeping may delete them once nobody is still reading an older commit.
         """
         in_use = {
             "/".join(folder.split("/")[:2])
             for folders in self._commit["tables"].values()
             for folder in folders
         }
-        writes = self._folder.find("*/write=*")
-        return [f"{self.root}/{write}" for write in writes if write not in in_use]
+        return [
+            f"{self.root}/{write}"
+            for write in self._folder.find("*/write=v*")
+            if write not in in_use and _commit_number_of(write) <= self._commit["number"]
+        ]
 
     def write_merged(
         self, table: Table, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -228,3 +231,7 @@ def _arranged(rows: DataFrame, table: Table) -> DataFrame:
 def _part_of(folder: str) -> str:
     _table, _write, *part = folder.split("/")
     return "/".join(part)
+
+
+def _commit_number_of(write: str) -> int:
+    return int(write.partition("/write=v")[2].partition("-")[0])

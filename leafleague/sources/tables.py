@@ -63,7 +63,8 @@ class Source:
         self, spark: SparkSession, table: str, schema: str | None, files_per_batch: int | None
     ) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
-        reader = spark.readStream.options(**self._reader_options())
+        # Spark would ignore a file that is delivered with a date over a week before the newest.
+        reader = spark.readStream.option("maxFileAge", "36500d").options(**self._reader_options())
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.path(table)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafleague.operators.amendments import is_known_kind
@@ -96,10 +96,23 @@ def _near_in_time(earlier: DataFrame, new: DataFrame) -> DataFrame:
 def _new_matches(earlier: DataFrame, new: DataFrame) -> DataFrame:
     known = stage_if_large(_amendments(earlier))
     fresh = stage_if_large(_amendments(new).join(known, "amendment_id", "left_anti"))
-    pairs = _lots(new.union(earlier)).join(fresh, "lot_id").union(_lots(new).join(known, "lot_id"))
-    return pairs.where(
-        f"""amended_at BETWEEN loaded_at - INTERVAL {DAYS_BEFORE_LOAD} DAYS
-                           AND loaded_at + INTERVAL {DAYS_AFTER_LOAD} DAYS"""
+    return _matches(_lots(new.union(earlier)), fresh).union(_matches(_lots(new), known))
+
+
+def _matches(lots: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Join on the lot and a span of days, so that a much amended lot meets only nearby rows."""
+
+    def span_of(moment: Column) -> Column:
+        return F.floor(F.unix_date(moment.cast("date")) / (DAYS_BEFORE_LOAD + DAYS_AFTER_LOAD))
+
+    loaded_at = F.col("loaded_at")
+    earliest = F.expr(f"amended_at - INTERVAL {DAYS_AFTER_LOAD} DAYS")
+    latest = F.expr(f"amended_at + INTERVAL {DAYS_BEFORE_LOAD} DAYS")
+    spans = F.explode(F.sequence(span_of(earliest), span_of(latest)))
+    return (
+        lots.withColumn("span", span_of(loaded_at))
+        .join(amendments.withColumn("span", spans), ["lot_id", "span"])
+        .where(loaded_at.between(earliest, latest))
     )
 
 

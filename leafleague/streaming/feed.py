@@ -12,6 +12,7 @@ from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafleague.sources.scratch import short_lived_scratch
 from leafleague.sources.store import Files, Store
 from leafleague.sources.tables import Data, read_stream
 
@@ -68,7 +69,8 @@ class Feed:
                 # Spark's own state advances only if the replayed batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            changes = handle(batch)
+            with short_lived_scratch(self.store.spark):
+                changes = handle(batch)
             notes = {**changes.notes, "last_batch": batch_no}
             self.store.commit(*changes.replace, append=changes.append, notes=notes)
 

@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch answer, however the rows arrive and wherever they stop."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -89,6 +90,15 @@ def test_each_batch_republishes_the_whole_pack(spark, tmp_path, output):
     assert published(lot("A", -10000, -1)) == []
 
 
+def test_a_file_with_an_old_date_is_not_ignored(spark, tmp_path, output):
+    data = deliver(tmp_path, sale_transactions=[lot("A", 1, 1)])
+    streaming.stream_dedup_lots(spark, data, output=output)
+    deliver(tmp_path, sale_transactions=[lot("B", 1, 1)])
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(max((tmp_path / "sale_transactions.parquet").iterdir()), (long_ago, long_ago))
+    assert streaming.stream_dedup_lots(spark, data, output=output).count() == 2
+
+
 def test_a_job_that_keeps_running_picks_up_later_files(spark, tmp_path, output):
     def totals_after(batch_no):
         deadline = time.monotonic() + 120

@@ -95,21 +95,21 @@ def test_a_stopped_merge_leaves_the_earlier_table_readable(spark, tmp_path, outp
     assert warehouse.amendments_merge(spark, data, output=output).isEmpty()
 
 
-def test_batches_count_once_in_any_order_and_touch_only_their_sales(spark, tmp_path, output):
+def test_batches_count_once_in_any_order_and_touch_only_their_seasons(spark, tmp_path, output):
     def apply(batch_no, *lots):
         batch = read_transactions(spark, deliver(tmp_path / str(batch_no), sale_transactions=lots))
         apply_batch(Store(spark, output), batch, batch_no)
         return Store(spark, output).files(GARDEN_SALES)
 
-    first = apply(5, lot("A", 1, 10, sale_no=None, category=None), lot("A", 2, None, sale_no=20))
+    first = apply(5, lot("A", 1, 10, sale_no=None, category=None), lot("A", 2, None, season=2024))
     second = apply(3, lot("A", 4, 10, sale_no=None, category=None), lot("B", 8, 10, sale_no=1))
     assert apply(5) == second
 
-    untouched = {GARDEN_SALES.part(2025, 20)}
+    untouched = {GARDEN_SALES.part(2024)}
     assert second.within(untouched) == first.within(untouched)
     assert tuples(Store(spark, output).read(GARDEN_SALES)) == [
+        (2024, 14, "CTC", "A", 1, 2, 0, 5, 5),
         (2025, None, None, "A", 2, 5, 20, 3, 5),
-        (2025, 20, "CTC", "A", 1, 2, 0, 5, 5),
         (2025, 53, "CTC", "B", 1, 8, 10, 3, 3),
     ]
 
