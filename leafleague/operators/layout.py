@@ -86,7 +86,7 @@ def full_precision_cells(league: DataFrame) -> DataFrame:
         (digits_text if heading == "Rank" else plain_text)(F.col(column))
         for heading, column, _ in _FIGURES
     ]
-    return league.select("segment_no", "segment", "row_no", *_cells(F.col("garden"), *figures))
+    return league.select(*SEGMENT, "row_no", *_cells(F.col("garden"), *figures))
 
 
 def column_widths(sheets: DataFrame, cells: DataFrame, key: str) -> DataFrame:

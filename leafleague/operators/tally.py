@@ -16,9 +16,10 @@ from leafleague.operators.routing import CODE_LISTS, CODES, route
 from leafleague.sources.schemas import PERIOD, SEGMENT
 
 _KEYS = {
+    "garden_mdm": "string",
     "segment_no": "bigint",
     "season": "bigint",
-    **dict.fromkeys(["fin_year", *CODES, "garden_mdm"], "string"),
+    **dict.fromkeys(["fin_year", *CODES], "string"),
 }
 TALLY_COLUMNS = {
     **_KEYS,
@@ -37,9 +38,8 @@ def tally_transactions(transactions: DataFrame, reports: DataFrame) -> DataFrame
 def tally_entries(transactions: DataFrame, reports: DataFrame) -> DataFrame:
     """Each routed transaction as a tally row of its own."""
     routed = route(transactions, reports)
-    return routed.withColumns({"row_count": F.lit(1), "sale_week": sale_week()}).select(
-        *TALLY_COLUMNS
-    )
+    entries = routed.withColumns({"row_count": F.lit(1), "sale_week": sale_week()})
+    return entries.select(*TALLY_COLUMNS)
 
 
 def add_up(tallies: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from leafleague.functions.amounts import ratio, sum_qty
 from leafleague.operators.selection import year_checked
 from leafleague.segments import STANDARD_CUTOFF
-from leafleague.sources.scratch import stage
+from leafleague.sources.scratch import stage, stage_if_large
 from leafleague.sources.tables import Data, read_transactions
 
-# Grades are a short list of codes. Far more than this many means that the column is corrupt.
-MAX_GRADES = 10_000
+# The commonest grades get a dimension each in the clustering, and any others share one.
+MAX_SEPARATE_GRADES = 255
 
 
 def garden_peer_groups(
@@ -31,53 +31,56 @@ def garden_peer_groups(
     """Sort gardens into peer groups by k-means on each grade's share of their quantity.
 
     The tightest grouping of several random starts is kept. `distance` is how far a garden's mix
-    lies from the mean mix of its group.
+    lies from the mean mix of its group, over all grades.
     """
-    rows = year_checked(read_transactions(spark, data), "garden_mdm", "grade_mdm")
-    gardens = stage(
-        rows.where("total_weight > 0")
-        .groupBy("garden_mdm", "grade_mdm")
-        .agg(sum_qty().alias("qty"))
-        .groupBy("garden_mdm")
-        .agg(
-            sum_qty("qty").alias("sold_qty"),
-            F.expr("map_from_entries(collect_list((grade_mdm, double(qty)))) AS by_grade"),
-        )
-        .where(F.col("sold_qty") >= min_qty)
-    )
-    grades = _grades(gardens)
+    shares = _grade_shares(read_transactions(spark, data), min_qty)
+    commonest = shares.groupBy("grade_mdm").count().orderBy(F.desc("count"), "grade_mdm")
+    grades = [row.grade_mdm for row in commonest.take(MAX_SEPARATE_GRADES)]
     if not grades:
-        return gardens.selectExpr("garden_mdm", "sold_qty", "0L AS peer_group", "0D AS distance")
+        return shares.selectExpr("garden_mdm", "sold_qty", "0L AS peer_group", "0D AS distance")
 
-    mix = F.transform(
-        F.lit(grades), lambda grade: ratio(F.zeroifnull(F.col("by_grade")[grade]), "sold_qty")
-    )
-    shares = stage(gardens.select("garden_mdm", "sold_qty", mix.alias("mix")))
-    mixes = shares.withColumn("features", array_to_vector("mix"))
-    clustering = KMeans(k=groups, maxIter=50, tol=1e-3, predictionCol="peer_group")
+    mixes = _as_vectors(shares, grades)
+    # The block solver fails when there are fewer distinct mixes than groups.
+    clustering = KMeans(k=groups, maxIter=50, tol=1e-3, solver="row")
     fits = (clustering.setSeed(seed + start).fit(mixes) for start in range(starts))
     tightest = min(fits, key=lambda model: model.summary.trainingCost)
-    return _with_distances(tightest.transform(mixes)).selectExpr(
-        "garden_mdm", "sold_qty", "bigint(peer_group) AS peer_group", "distance"
-    )
+    placed = tightest.transform(mixes).selectExpr("garden_mdm", "bigint(prediction) AS peer_group")
+    return _distances(shares.join(stage(placed), "garden_mdm"), tightest.summary.clusterSizes)
 
 
-def _grades(gardens: DataFrame) -> list[str]:
-    found = gardens.selectExpr("explode(map_keys(by_grade))").distinct().take(MAX_GRADES + 1)
-    if len(found) > MAX_GRADES:
-        raise ValueError(f"grade_mdm has more than {MAX_GRADES} distinct values.")
-    return sorted(grade for (grade,) in found)
+def _grade_shares(transactions: DataFrame, min_qty: Decimal) -> DataFrame:
+    rows = year_checked(transactions, "garden_mdm", "grade_mdm").where("total_weight > 0")
+    grades = stage_if_large(rows.groupBy("garden_mdm", "grade_mdm").agg(sum_qty().alias("qty")))
+    gardens = grades.groupBy("garden_mdm").agg(sum_qty("qty").alias("sold_qty"))
+    large_enough = grades.join(gardens, "garden_mdm").where(F.col("sold_qty") >= min_qty)
+    return stage(large_enough.withColumn("share", ratio("qty", "sold_qty")).drop("qty"))
 
 
-def _with_distances(placed: DataFrame) -> DataFrame:
-    means = (
-        placed.selectExpr("peer_group", "posexplode(mix) AS (grade, share)")
-        .groupBy("peer_group", "grade")
-        .agg(F.avg("share").alias("share"))
-        .groupBy("peer_group")
-        .agg(F.expr("sort_array(collect_list((grade, share))).share AS mean_mix"))
+def _as_vectors(shares: DataFrame, grades: list[str]) -> DataFrame:
+    """Each garden's mix as `features`. Dimension 0 holds the grades that are not listed."""
+    dimensions = range(len(grades) + 1)
+    mixes = (
+        shares.withColumn("dimension", F.array_position(F.lit(grades), F.col("grade_mdm")))
+        .groupBy("garden_mdm")
+        .pivot("dimension", list(dimensions))
+        .sum("share")
+        .select("garden_mdm", F.array(*(F.zeroifnull(str(at)) for at in dimensions)).alias("mix"))
+    )
+    return stage(mixes).withColumn("features", array_to_vector("mix"))
+
+
+def _distances(shares: DataFrame, group_sizes: list[int]) -> DataFrame:
+    """Each garden's distance to its group's mean, from the grades it makes and those it lacks."""
+    mean_share = F.sum("share") / F.lit(group_sizes)[F.col("peer_group")]
+    means = stage(shares.groupBy("peer_group", "grade_mdm").agg(mean_share.alias("mean")))
+    whole_means = means.groupBy("peer_group").agg(
+        F.expr("count(*) AS all_grades"), F.expr("sum(mean * mean) AS all_squares")
+    )
+    made = "sum(pow(share - mean, 2))"
+    lacking = "if(count(*) < all_grades, greatest(all_squares - sum(mean * mean), 0), 0)"
+    return (
+        shares.join(means.join(whole_means, "peer_group"), ["peer_group", "grade_mdm"])
+        .groupBy("garden_mdm", "sold_qty", "peer_group", "all_grades", "all_squares")
+        .agg(F.expr(f"sqrt({made} + {lacking}) AS distance"))
+        .drop("all_grades", "all_squares")
     )
-    squares = "zip_with(mix, mean_mix, (own, mean) -> (own - mean) * (own - mean))"
-    distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
-    # One row per peer group.
-    return placed.join(F.broadcast(means), "peer_group").withColumn("distance", distance)

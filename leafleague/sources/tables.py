@@ -45,7 +45,9 @@ class Source:
         return self.paths.get(table, f"{self.location}/{table}.{self.format}")
 
     def has(self, spark: SparkSession, table: str) -> bool:
-        """Whether the table exists."""
+        """Whether the table exists, or is meant to because its path was given."""
+        if table in self.paths:
+            return True
         if self.format == "table":
             return spark.catalog.tableExists(self.path(table))
         return Folder(spark, self.path(table)).exists()

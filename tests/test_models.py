@@ -9,6 +9,7 @@ import pytest
 
 from leafleague.plans import leagues, models
 from leafleague.plans.duckdb_sql import CHECKED, LOT_PRICE, PRICED, QTY, ROUTED
+from leafleague.plans.models import peer_groups
 from tests.odd_market import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, deliver, duck, lot, tuples
 
@@ -131,7 +132,9 @@ def test_peer_groups_are_tight_and_settled(spark, larger_data):
     assert to_own.sum() <= 0.55 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
-def test_peer_distances_hold_on_odd_rows(spark, odd_data):
+@pytest.mark.parametrize("separate_grades", [1, 255])
+def test_peer_distances_are_exact_on_odd_rows(spark, odd_data, monkeypatch, separate_grades):
+    monkeypatch.setattr(peer_groups, "MAX_SEPARATE_GRADES", separate_grades)
     squared_distances_to_group_means(models.garden_peer_groups(spark, odd_data), odd_data)
 
 

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from leafleague import STANDARD_SEGMENTS, Source
 from leafleague.plans.reports import report_pack
@@ -78,6 +79,12 @@ def test_the_standard_segments_are_the_configured_ones(spark, sample_data):
     assert tuples(segment_table(spark, STANDARD_SEGMENTS)) == tuples(configured)
 
 
+def test_a_mistyped_segments_path_is_not_papered_over(spark, tmp_path):
+    mistyped = Source(str(tmp_path), paths={"report_segments": str(tmp_path / "segmants")})
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_segments(spark, mistyped)
+
+
 def export_line(**fields):
     usual = {"season": "2025", "fin_year": "2025-26", "sale_no": "14", "total_weight": "1"}
     return ",".join((usual | fields).get(name, "") for name in SALE_COLUMNS)
