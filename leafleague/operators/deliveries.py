@@ -30,3 +30,9 @@ def last_deliveries(transactions: DataFrame) -> DataFrame:
     # Spark applies a row-number limit in every task before it shuffles, so a busy lot is harmless.
     last = repeated.withColumn("recency", F.row_number().over(last_first)).where("recency = 1")
     return once.unionByName(last.drop("recency"))
+
+
+def drop_copies(lots: DataFrame) -> DataFrame:
+    """One row per set of rows that are equal in every column."""
+    # Spark hashes and compares one struct markedly faster than twenty separate columns.
+    return lots.select("lot_id", F.struct("*").alias("lot")).distinct().select("lot.*")

@@ -2,7 +2,7 @@
 
 from leafleague.plans.warehouse.extracts import amount_display, garden_year_summary, sale_summary
 from leafleague.plans.warehouse.garden_sales import garden_sale_upsert, load_garden_sales
-from leafleague.plans.warehouse.ingest import export_ingest, export_quarantine
+from leafleague.plans.warehouse.ingest import export_ingest, export_quarantine, ingest_export_files
 from leafleague.plans.warehouse.transactions import (
     amendments_merge,
     copy_transactions,
@@ -18,6 +18,7 @@ __all__ = [
     "export_quarantine",
     "garden_sale_upsert",
     "garden_year_summary",
+    "ingest_export_files",
     "load_garden_sales",
     "reload_sale",
     "sale_summary",

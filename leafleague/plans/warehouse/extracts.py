@@ -35,12 +35,13 @@ REPORTING_KEYS = [
 def sale_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Quantity and value over all the reporting keys. A quantity that was never weighed is null."""
     rows = year_checked(read_transactions(spark, data)).withColumn("sale_week", sale_week())
+    keys = F.struct(*REPORTING_KEYS)
     # Groups are nearly as many as rows, so they spill and are sorted. That is several times faster
     # when the first key already tells them apart.
     return (
-        rows.groupBy(F.xxhash64(*REPORTING_KEYS).alias("fingerprint"), *REPORTING_KEYS)
+        rows.groupBy(F.xxhash64(keys), keys.alias("keys"))
         .agg(F.sum("total_weight").alias("sold_qty"), sum_value().alias("total_value"))
-        .selectExpr("season AS f_year", *REPORTING_KEYS, "sold_qty", "total_value")
+        .selectExpr("keys.season AS f_year", "keys.*", "sold_qty", "total_value")
     )
 
 

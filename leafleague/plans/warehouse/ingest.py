@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafleague.operators.ordering import RowNumber, over_groups
 from leafleague.sources.exports import parse_export_lines
 from leafleague.sources.schemas import SALE_COLUMNS
 from leafleague.sources.scratch import stage
 from leafleague.sources.store import Store, Table
-from leafleague.sources.tables import Data, read_table
+from leafleague.sources.tables import Data, as_source, read_table
 
 _LINE = {"line_id": "bigint", "file_name": "string"}
 _OUTCOMES = ("skipped", "accepted", "rejected")
@@ -25,13 +26,25 @@ def export_ingest(spark: SparkSession, data: Data, *, output: str | None = None)
     A file's counts are committed together with its rows and mark it as loaded, so delivering it
     again adds nothing.
     """
-    store = Store(spark, output)
-    lines = read_table(spark, data, "sale_export_lines")
-    new_lines = lines.join(store.read(FILE_COUNTS), "file_name", "left_anti")
-    parsed = _parse_once(new_lines, *SALE_COLUMNS)
-    tables = {EXPORTED_LOTS: parsed.where("outcome = 'accepted'"), **_findings(parsed)}
-    store.commit(append=store.write_all(tables))
-    return store.read(EXPORTED_LOTS)
+    return _load(Store(spark, output), read_table(spark, data, "sale_export_lines"))
+
+
+def ingest_export_files(
+    spark: SparkSession, data: Data, *, output: str, pattern: str = "*.csv"
+) -> DataFrame:
+    """Like `export_ingest`, straight from the export files that lie in the `data` folder.
+
+    Each line of text is one record, and its `line_id` is its line number in its file.
+    """
+    text = spark.read.text(f"{as_source(data).location}/{pattern}").select(
+        F.col("_metadata.file_name"),
+        F.col("_metadata.file_block_start"),
+        F.monotonically_increasing_id().alias("place_in_block"),
+        F.col("value").alias("raw_line"),
+    )
+    file_order = ["file_block_start", "place_in_block"]
+    lines = over_groups(text, ["file_name"], file_order, line_id=RowNumber())
+    return _load(Store(spark, output), lines)
 
 
 def export_quarantine(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
@@ -45,6 +58,14 @@ def export_quarantine(spark: SparkSession, data: Data, *, output: str | None = N
     return store.read(QUARANTINE)
 
 
+def _load(store: Store, lines: DataFrame) -> DataFrame:
+    new_lines = lines.join(store.read(FILE_COUNTS), "file_name", "left_anti")
+    parsed = _parse_once(new_lines, *SALE_COLUMNS)
+    tables = {EXPORTED_LOTS: parsed.where("outcome = 'accepted'"), **_findings(parsed)}
+    store.commit(append=store.write_all(tables))
+    return store.read(EXPORTED_LOTS)
+
+
 def _parse_once(lines: DataFrame, *fields: str) -> DataFrame:
     rejected_text = "if(outcome = 'rejected', raw_line, NULL) AS raw_line"
     parsed = parse_export_lines(lines)

@@ -7,6 +7,7 @@ from typing import Unpack
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafleague.operators.deliveries import drop_copies
 from leafleague.operators.joins import join_with_null_keys
 from leafleague.sources.schemas import LOT_COLUMNS
 from leafleague.sources.scratch import stage
@@ -27,7 +28,7 @@ def stream_dedup_lots(spark: SparkSession, data: Data, **options: Unpack[FeedOpt
     store = feed.store
 
     def append_unseen(batch: DataFrame) -> Changes:
-        unseen = batch.distinct()
+        unseen = drop_copies(batch)
         if store.files(CLEAN_LOTS).folders:
             arrived = stage(unseen)
             stored = store.read(CLEAN_LOTS).where(_in_sales_of(arrived))

@@ -4,15 +4,18 @@ import random
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from leafleague import Period
 from leafleague.functions.seasons import STANDARD_PERIOD
 from leafleague.operators.league_table import league_tables
 from leafleague.operators.routing import route
 from leafleague.plans.reports import report_header, report_sheets
+from leafleague.plans.reports.duckdb_sql import REPORT_PACK
 from leafleague.segments import read_standard_reports
 from leafleague.sources.tables import read_transactions
-from tests.support import deliver, lot, segment, tuples
+from tests.support import assert_matches_sql, deliver, lot, segment, tuples
 
 WORKED_LOTS = [
     lot("ALPHA", 6000, 1800000),
@@ -67,12 +70,16 @@ WORKED_HEADER = [
 ]
 
 
+def league_of(spark, data, period=STANDARD_PERIOD):
+    reports = read_standard_reports(spark, data, period)
+    return league_tables(route(read_transactions(spark, data), reports))
+
+
 @pytest.fixture
 def league(spark, tmp_path):
-    def build(lots, period=STANDARD_PERIOD, **settings):
-        data = deliver(tmp_path, sale_transactions=lots, report_segments=[segment(**settings)])
-        routed = route(read_transactions(spark, data), read_standard_reports(spark, data, period))
-        return tuples(league_tables(routed).drop("segment_no", "segment"))
+    def build(lots, period=STANDARD_PERIOD, **changes):
+        data = deliver(tmp_path, sale_transactions=lots, report_segments=[segment(**changes)])
+        return tuples(league_of(spark, data, period).drop("segment_no", "segment"))
 
     return build
 
@@ -124,6 +131,29 @@ def test_a_window_can_run_past_the_turn_of_the_year(league):
     assert garden[3] == 1 + 2 + 16 + 32
 
 
+random_lots = st.lists(
+    st.builds(
+        lot,
+        garden=st.sampled_from(["A", "B", "C", "D", "Grand Total", None]),
+        weight=st.sampled_from([None, 0, "0.004", -5000, 5000, 10000]),
+        value=st.sampled_from([None, 0, -5000, 5000, 10000, "10000.01"]),
+        season=st.sampled_from([2024, 2025]),
+        area=st.sampled_from(["AS", "CA"]),
+    ),
+    min_size=10,
+    max_size=40,
+)
+
+
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(lots=random_lots)
+def test_any_lots_give_the_table_that_plain_sql_gives(spark, tmp_path_factory, lots):
+    overlapping = [segment(), segment(2, "BOTH", areas=["AS", "CA"], cutoff=Decimal("0.001"))]
+    folder = tmp_path_factory.mktemp("random")
+    data = deliver(folder, sale_transactions=lots, report_segments=overlapping)
+    assert_matches_sql(league_of(spark, data), REPORT_PACK, data)
+
+
 def test_worked_header(spark, tmp_path):
     header = report_header(spark, deliver(tmp_path, sale_transactions=WORKED_LOTS))
     assert tuples(header, "line_no", "line") == list(enumerate(WORKED_HEADER, start=1))

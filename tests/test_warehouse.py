@@ -9,7 +9,7 @@ from leafleague.plans.warehouse.ingest import FILE_COUNTS, QUARANTINE
 from leafleague.plans.warehouse.transactions import AMENDED_TRANSACTIONS, SET_ASIDE, TRANSACTIONS
 from leafleague.sources.store import Store
 from leafleague.sources.tables import read_transactions
-from tests.support import amendment, crash_before_commit, deliver, lot, tuples
+from tests.support import amendment, crash_before_commit, deliver, lot, settings, tuples
 
 
 def export_file(name, first_id):
@@ -38,6 +38,22 @@ def test_loading_an_export_file_again_adds_nothing(spark, tmp_path, output):
     assert tuples(saved.read(FILE_COUNTS)) == [("a.csv", 1, 2, 1), ("b.csv", 1, 2, 1)]
 
 
+def test_lines_of_export_files_keep_their_numbers_across_splits(spark, tmp_path, output):
+    # Made-up exports whose sale number is the line number; line 150 is cut short on purpose.
+    lines = [f"2025,,{number}" + "," * (3 if number == 150 else 15) for number in range(1, 301)]
+    (tmp_path / "a.csv").write_text("\r\n".join(lines))
+    (tmp_path / "notes.txt").write_text(lines[0])
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        warehouse.ingest_export_files(spark, str(tmp_path), output=output)
+        (tmp_path / "b.csv").write_text(lines[0])
+        loaded = warehouse.ingest_export_files(spark, str(tmp_path), output=output)
+
+    assert tuples(loaded.groupBy("file_name").count()) == [("a.csv", 299), ("b.csv", 1)]
+    assert loaded.where("line_id != sale_no").isEmpty()
+    assert tuples(Store(spark, output).read(QUARANTINE), "line_id") == [(150,)]
+
+
 def test_the_stored_transactions_are_the_source_unchanged(spark, odd_data, output):
     warehouse.copy_transactions(spark, odd_data, output=output)
     stored = Store(spark, output).read(TRANSACTIONS).drop("sale_week")
