@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import logging
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +17,12 @@ from leafleague.operators.selection import year_checked
 from leafleague.segments import read_segments
 from leafleague.sources.schemas import SEGMENT
 from leafleague.sources.scratch import stage
-from leafleague.sources.store import Table
+from leafleague.sources.store import Store, Table
 from leafleague.sources.tables import Data
 from leafleague.streaming.feed import Changes, Feed, FeedOptions
 
+_log = logging.getLogger(__name__)
+
 _GARDEN = {**SEGMENT, "season": "bigint", "garden_mdm": "string"}
 
 ANNOUNCEMENTS = Table(
@@ -37,37 +41,50 @@ def stream_cutoff_reached(
     """Announce once when a garden's season-to-date quantity first reaches its segment's cut-off.
 
     Batches must follow `loaded_at`, with rows of equal time in one batch; within a batch the order
-    is free. A later reversal neither withdraws nor repeats an announcement.
+    is free. Rows that break this still count, but as of their arrival, and a warning is logged. A
+    later reversal neither withdraws nor repeats an announcement.
     """
     feed = Feed(spark, data, **options)
-    store = feed.store
+    rows = year_checked(feed.arriving(), "garden_mdm").where(in_weeks())
+    routed = route(rows, feed.pin(read_segments(spark, data)))
+    feed.run(
+        routed.select(*_GARDEN, "cutoff", "loaded_at", "total_weight"),
+        functools.partial(_announce, feed.store),
+    )
+    return feed.store.read(ANNOUNCEMENTS).drop("segment_no")
 
-    def announce(batch: DataFrame) -> Changes:
-        loads = stage(
-            batch.groupBy(*_GARDEN, "cutoff", "loaded_at").agg(
-                sum_qty().alias("qty"), F.count("*").alias("row_count")
-            )
-        )
-        seasons = {STILL_SHORT.part(*row) for row in loads.select("season").distinct().collect()}
-        announced = store.read(store.files(ANNOUNCEMENTS).within(seasons))
-        waiting = store.files(STILL_SHORT)
-        progress = stage(
-            _progress(
-                store.read(waiting.within(seasons)), loads.join(announced, [*_GARDEN], "left_anti")
-            )
-        )
-        reached, short = store.write_all(
-            {
-                ANNOUNCEMENTS: progress.where("reached IS NOT NULL").select(*_GARDEN, "reached.*"),
-                STILL_SHORT: progress.where("reached IS NULL"),
-            }
+
+def _announce(store: Store, batch: DataFrame) -> Changes:
+    loads = stage(
+        batch.groupBy(*_GARDEN, "cutoff", "loaded_at").agg(
+            sum_qty().alias("qty"), F.count("*").alias("row_count")
         )
-        return Changes(replace=[waiting.without(seasons) + short], append=[reached])
+    )
+    seasons, first_load, last_load = loads.selectExpr(
+        "collect_set(season)", "string(min(loaded_at))", "string(max(loaded_at))"
+    ).first()
+    if not seasons:
+        return Changes()
+    seen_until = store.notes.get("last_load", "")
+    if first_load <= seen_until:
+        _log.warning("Rows loaded at %s came after those of %s.", first_load, seen_until)
 
-    rows = year_checked(feed.arriving(), "garden_mdm").where(in_weeks())
-    routed = route(rows, read_segments(spark, data))
-    feed.run(routed.select(*_GARDEN, "cutoff", "loaded_at", "total_weight"), announce)
-    return store.read(ANNOUNCEMENTS).drop("segment_no")
+    parts = {STILL_SHORT.part(season) for season in seasons}
+    waiting = store.files(STILL_SHORT)
+    announced = store.read(store.files(ANNOUNCEMENTS).within(parts))
+    undecided = loads.join(announced, list(_GARDEN), "left_anti")
+    progress = stage(_progress(store.read(waiting.within(parts)), undecided))
+    reached, short = store.write_all(
+        {
+            ANNOUNCEMENTS: progress.where("reached IS NOT NULL").select(*_GARDEN, "reached.*"),
+            STILL_SHORT: progress.where("reached IS NULL"),
+        }
+    )
+    return Changes(
+        replace=[waiting.without(parts) + short],
+        append=[reached],
+        notes={"last_load": max(last_load, seen_until)},
+    )
 
 
 def _progress(brought_forward: DataFrame, loads: DataFrame) -> DataFrame:
@@ -75,7 +92,7 @@ def _progress(brought_forward: DataFrame, loads: DataFrame) -> DataFrame:
     # Totals brought forward have no time and no cut-off: they sort first and announce nothing.
     steps = over_groups(
         loads.unionByName(brought_forward, allowMissingColumns=True),
-        [*_GARDEN],
+        ["garden_mdm", "segment_no", "season"],
         ["loaded_at"],
         qty_then=RunningSum(F.col("qty")),
         rows_then=RunningSum(F.col("row_count")),

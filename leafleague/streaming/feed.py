@@ -54,11 +54,23 @@ class Feed:
         self._data = data
         self._files_per_batch = files_per_batch
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._pinned: dict[str, int | None] = {}
 
     def arriving(self, table: str = "sale_transactions") -> DataFrame:
         """An input table as a stream."""
         return read_stream(self.store.spark, self._data, table, self._files_per_batch)
 
+    def pin(self, segments: DataFrame) -> DataFrame:
+        """The segments, provided that the output has not been built up under different ones.
+
+        Earlier batches are never read again, so they could not follow a new list or period.
+        """
+        (fingerprint,) = segments.selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()
+        if self.store.notes.get("segments", fingerprint) != fingerprint:
+            raise ValueError(f"{self.store.root} is for other segments or weeks; use a new output.")
+        self._pinned = {"segments": fingerprint}
+        return segments
+
     def run(
         self, stream: DataFrame, handle: Callable[[DataFrame], Changes], mode: str = "append"
     ) -> None:
@@ -71,7 +83,7 @@ class Feed:
                 return
             with short_lived_scratch(self.store.spark):
                 changes = handle(batch)
-            notes = {**changes.notes, "last_batch": batch_no}
+            notes = {**changes.notes, **self._pinned, "last_batch": batch_no}
             self.store.commit(*changes.replace, append=changes.append, notes=notes)
 
         query = (

@@ -31,7 +31,7 @@ def stream_report_pack(
     """
     feed = Feed(spark, data, **options)
     store = feed.store
-    reports = read_standard_reports(spark, data, period)
+    reports = feed.pin(read_standard_reports(spark, data, period))
 
     def republish(entries: DataFrame) -> Changes:
         tally = store.write_merged(TALLY, add_up(entries), lambda old, new: add_up(old.union(new)))

@@ -41,7 +41,7 @@ def stream_garden_totals(
     rows = year_checked(feed.arriving(), "garden_mdm").where(in_weeks())
     keys = [*SEGMENT, "season", "garden_mdm"]
     totals = sum_trade(
-        route(rows, read_segments(spark, data)),
+        route(rows, feed.pin(read_segments(spark, data))),
         keys,
         F.count("*").alias("row_count"),
         shown_sale_no(F.max(sale_week())).alias("last_sale_no"),

@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pytest
 
-from leafleague import streaming
+from leafleague import Period, streaming
 from leafleague.plans.reports.duckdb_sql import REPORT_PACK
 from leafleague.plans.reports.publishing import ROWS
 from leafleague.sources.store import Store
@@ -90,6 +90,21 @@ def test_each_batch_republishes_the_whole_pack(spark, tmp_path, output):
     assert published(lot("A", -10000, -1)) == []
 
 
+def test_a_restart_with_another_period_is_refused(spark, tmp_path, output):
+    data = deliver(tmp_path, sale_transactions=[lot("A", 1, 1, sale_no=22)])
+    streaming.stream_report_pack(spark, data, output=output)
+    with pytest.raises(ValueError, match="use a new output"):
+        streaming.stream_report_pack(spark, data, output=output, period=Period(to_week=22))
+
+
+def test_rows_out_of_load_order_count_towards_the_cutoff_with_a_warning(spark, tmp_path, caplog):
+    deliver(tmp_path, sale_transactions=[lot("A", 6000, 1, loaded_at=datetime(2025, 5, 2))])
+    data = deliver(tmp_path, sale_transactions=[lot("A", 6000, 1, loaded_at=datetime(2025, 5, 1))])
+    announced = streaming.stream_cutoff_reached(spark, data, files_per_batch=1)
+    assert tuples(announced, "qty_then") == [(12000,)]
+    assert "loaded at 2025-05-01 00:00:00 came after" in caplog.text
+
+
 def test_a_file_with_an_old_date_is_not_ignored(spark, tmp_path, output):
     data = deliver(tmp_path, sale_transactions=[lot("A", 1, 1)])
     streaming.stream_dedup_lots(spark, data, output=output)
