@@ -29,22 +29,20 @@ def market_cube(spark: SparkSession, data: Data) -> DataFrame:
     which tells a subtotal from a code that is really null.
     """
     rows = year_checked(read_transactions(spark, data))
-    # Only the gardens' sums, not the transactions, are copied into the sixteen groupings.
-    pooled_lots = pool_lots(rows, ["season", *CODES, "garden_mdm"])
-    codes = ", ".join(CODES)
-    cube = spark.sql(
-        f"""
-        SELECT season, grouping_id() AS pooled, {codes},
-               CAST(sum(total_weight) AS {QTY}) AS sold_qty,
-               sum(sale_value) AS total_value,
-               count(DISTINCT garden_mdm) AS gardens
-        FROM {{pooled_lots}}
-        GROUP BY season, CUBE({codes})
-        """,
-        pooled_lots=pooled_lots,
+    # Only gardens' sums are copied into the sixteen groupings. Unlike a CUBE with a distinct count,
+    # this keeps a garden's copies in one partition, so they are pooled again without a shuffle.
+    gardens = pool_lots(rows, ["garden_mdm", "season", *CODES]).repartition("garden_mdm", "season")
+    groupings = F.explode(F.lit(list(range(2 ** len(CODES)))).cast("array<bigint>"))
+    shown_codes = {
+        code: F.expr(f"if(getbit(pooled, {bit}) = 0, {code}, NULL)")
+        for bit, code in enumerate(reversed(CODES))
+    }
+    copies = gardens.withColumn("pooled", groupings).withColumns(shown_codes)
+    cell = ["season", "pooled", *CODES]
+    cube = sum_trade(
+        pool_lots(copies, ["garden_mdm", *cell]), cell, F.count("garden_mdm").alias("gardens")
     )
-    avg_price = ratio("total_value", "sold_qty").alias("avg_price")
-    return cube.select("season", "pooled", *CODES, "sold_qty", avg_price, "gardens")
+    return cube.select(*cell, "sold_qty", "avg_price", "gardens")
 
 
 def weekly_market_comparison(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,14 @@ from leafleague.operators.routing import CODES, segment_keys
 from leafleague.operators.selection import year_checked
 from leafleague.operators.standings import sum_trade
 from leafleague.segments import read_segments
-from leafleague.sources.schemas import SALE_COLUMNS
 from leafleague.sources.tables import Data, read_transactions
 
-TEXT_COLUMNS = [name for name, kind in SALE_COLUMNS.items() if kind == "string"]
+# The text columns, by what they describe: the seller, the buyer and the tea on sale.
+TEXT_COLUMNS = (
+    ["garden_mdm", "area", "est_blf", "seller_group", "broker_code"],
+    ["buyer_mdm", "buyer_group"],
+    ["fin_year", "centre", "category", "grade_mdm", "sub_category", "tea_type", "sub_tea_type"],
+)
 
 
 def season_year_check(spark: SparkSession, data: Data) -> DataFrame:
@@ -100,9 +106,16 @@ def report_reconciliation(
 
 def column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Gaps, padding, distinct values, extremes and lengths of each text column, per season."""
-    cells = read_transactions(spark, data).unpivot("season", TEXT_COLUMNS, "column_name", "text")
-    # Counting the distinct texts first means that each of them is inspected only once.
-    texts = cells.groupBy("text", "season", "column_name").agg(F.count("*").alias("copies"))
+    transactions = read_transactions(spark, data)
+    # Columns that go together are counted together, so few rows are left to be unpivoted.
+    counted = (
+        transactions.groupBy(*columns, "season")
+        .count()
+        .unpivot(["season", "count"], columns, "column_name", "text")
+        for columns in TEXT_COLUMNS
+    )
+    cells = functools.reduce(DataFrame.union, counted)
+    texts = cells.groupBy("text", "season", "column_name").agg(F.sum("count").alias("copies"))
     measures = {
         "row_count": "sum(copies)",
         "null_count": "sum(if(text IS NULL, copies, 0))",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,11 +67,19 @@ def load_lateness(
     It tells how long to wait after a sale before publishing, and which centre to chase.
     """
     rows = year_checked(read_transactions(spark, data), "sold_at").where("total_weight > 0")
+    waits = sorted(set(days))
+    delay = F.expr("loaded_at - sold_at")
+    missed = sum((delay > timedelta(days=wait)).cast("int") for wait in waits)
+    delays = rows.groupBy("season", "centre", missed.alias("deadlines_missed")).agg(
+        F.count("*").alias("row_count"), sum_qty().alias("qty")
+    )
 
     def share_within(wait: int) -> Column:
-        in_time = F.expr(f"if(loaded_at <= sold_at + INTERVAL {wait:d} DAYS, total_weight, NULL)")
-        return ratio(sum_qty(in_time), sum_qty()).alias(f"share_by_day_{wait}")
+        in_time = F.when(F.col("deadlines_missed") <= waits.index(wait), F.col("qty"))
+        return ratio(sum_qty(in_time), sum_qty("qty")).alias(f"share_by_day_{wait}")
 
-    return rows.groupBy("season", "centre").agg(
-        F.count("*").alias("row_count"), sum_qty().alias("sold_qty"), *map(share_within, days)
+    return delays.groupBy("season", "centre").agg(
+        F.sum("row_count").alias("row_count"),
+        sum_qty("qty").alias("sold_qty"),
+        *map(share_within, waits),
     )

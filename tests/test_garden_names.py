@@ -1,4 +1,4 @@
-"""Finding the variant and the mistyped spellings of a garden's name."""
+"""Finding the variant and the mistyped spellings of a garden's name. All names are made up."""
 
 import itertools
 import re

@@ -232,6 +232,7 @@ def test_stored_files_hold_the_rows_in_report_order(spark, tmp_path, output, req
 
 
 def test_awkward_names_survive_the_text_handouts(spark, tmp_path, output):
+    # The names are made up to trip a CSV reader.
     names = ["", " ", " A ", "\tA\t", "a,b", '"', '""', 'a"b', "a\nb", "a\r\nb", "a\rb", "\n", "\r"]
     names += [
         "a\\",
