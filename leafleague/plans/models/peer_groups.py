@@ -5,19 +5,18 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leafleague.functions.amounts import ratio, sum_qty
+from leafleague.operators.ordering import RowNumber, over_groups
 from leafleague.operators.selection import year_checked
 from leafleague.segments import STANDARD_CUTOFF
 from leafleague.sources.scratch import stage, stage_if_large
 from leafleague.sources.tables import Data, read_transactions
 
-# The commonest grades get a dimension each in the clustering, and any others share one.
-MAX_SEPARATE_GRADES = 255
-
 
 def garden_peer_groups(
     spark: SparkSession,
@@ -34,12 +33,10 @@ def garden_peer_groups(
     lies from the mean mix of its group, over all grades.
     """
     shares = _grade_shares(read_transactions(spark, data), min_qty)
-    commonest = shares.groupBy("grade_mdm").count().orderBy(F.desc("count"), "grade_mdm")
-    grades = [row.grade_mdm for row in commonest.take(MAX_SEPARATE_GRADES)]
-    if not grades:
+    if shares.isEmpty():
         return shares.selectExpr("garden_mdm", "sold_qty", "0L AS peer_group", "0D AS distance")
 
-    mixes = _as_vectors(shares, grades)
+    mixes = _as_vectors(shares)
     # The block solver fails when there are fewer distinct mixes than groups.
     clustering = KMeans(k=groups, maxIter=50, tol=1e-3, solver="row")
     fits = (clustering.setSeed(seed + start).fit(mixes) for start in range(starts))
@@ -56,17 +53,19 @@ def _grade_shares(transactions: DataFrame, min_qty: Decimal) -> DataFrame:
     return stage(large_enough.withColumn("share", ratio("qty", "sold_qty")).drop("qty"))
 
 
-def _as_vectors(shares: DataFrame, grades: list[str]) -> DataFrame:
-    """Each garden's mix as `features`. Dimension 0 holds the grades that are not listed."""
-    dimensions = range(len(grades) + 1)
+def _as_vectors(shares: DataFrame) -> DataFrame:
+    """Each garden's mix as a sparse vector of `features`, with a dimension for every grade."""
+    grades = shares.select("grade_mdm").distinct()
+    grades = stage(over_groups(grades, [], ["grade_mdm"], grade_no=RowNumber()))
+    sparse = f"0Y AS type, {grades.count()} AS size, mix.dimension AS indices, mix.share AS values"
     mixes = (
-        shares.withColumn("dimension", F.array_position(F.lit(grades), F.col("grade_mdm")))
+        shares.join(grades, "grade_mdm")
         .groupBy("garden_mdm")
-        .pivot("dimension", list(dimensions))
-        .sum("share")
-        .select("garden_mdm", F.array(*(F.zeroifnull(str(at)) for at in dimensions)).alias("mix"))
+        .agg(F.expr("sort_array(collect_list((int(grade_no - 1) AS dimension, share))) AS mix"))
+        .selectExpr("garden_mdm", f"struct({sparse}) AS features")
     )
-    return stage(mixes).withColumn("features", array_to_vector("mix"))
+    # No expression builds a sparse vector, but this struct is how Parquet holds one.
+    return stage(mixes, StructType().add("garden_mdm", "string").add("features", VectorUDT()))
 
 
 def _distances(shares: DataFrame, group_sizes: list[int]) -> DataFrame:

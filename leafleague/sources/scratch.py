@@ -5,12 +5,13 @@ from __future__ import annotations
 import contextlib
 import functools
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from leafleague.sources.files import Folder
 
@@ -41,15 +42,15 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(outer)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write the rows to scratch storage and read them back.
+def stage(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Write the rows to scratch storage and read them back, with their own schema or another.
 
     This cuts their lineage. It also prepares them for a join: Spark learns their true size, and
     can split the other side's busy keys, which it does not do next to an aggregation.
     """
     path = scratch_path(rows.sparkSession, "staged")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
@@ -74,8 +75,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leafleague-"))
-    return context.getCheckpointDir()
+    # A local session is one process, and Spark already keeps a folder for it.
+    return SparkFiles.getRootDirectory()
 
 
 @functools.lru_cache(maxsize=8)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -17,10 +17,11 @@ from tests.support import deliver, settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any timestamp that is not taken as it stands.
@@ -35,13 +36,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A folder of all input tables, with about 30,000 transactions."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_data() -> str:
     """Ten times as much, for estimates and models whose accuracy needs volume."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +64,12 @@ def output(tmp_path: Path) -> str:
     return str(tmp_path / "out put")
 
 
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable:
+    """Runs a job on some lots, and on any other tables that are given by name."""
+    return lambda job, *lots, **more: job(spark, deliver(tmp_path, sale_transactions=lots, **more))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make jobs take the plans they take on huge input, with many partitions in use."""
@@ -74,3 +81,9 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with settings(spark, large):
         yield
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

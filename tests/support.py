@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import contextlib
+import io
 import itertools
 import math
 import os
+import re
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
@@ -19,6 +22,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +31,8 @@ from leafleague.sources.store import Store
 
 Record = dict[str, Any]
 
+QTY, VALUE = "decimal(28,3)", "decimal(28,2)"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
@@ -35,6 +41,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
 }
+_DUCKDB_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "int"}
 _CRASH = "simulated crash"
 _lot_ids = itertools.count(1_000_000)
 
@@ -63,6 +70,11 @@ def lot(
     }
 
 
+def at(garden: str | None, weight: Any, price: int, season: int = 2025, **more: Any) -> Record:
+    """A transaction as `lot` gives it, sold at a price per kilogram."""
+    return lot(garden, weight, Decimal(str(weight)) * price, season, **more)
+
+
 def amendment(number: int, of: Record, kind: str | None = "upsert", **more: Any) -> Record:
     """An amendment of a lot, made when it was loaded unless `more` says otherwise."""
     return {
@@ -121,11 +133,9 @@ def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFra
 def duck(data: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table in the folder."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(data, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(data).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -142,15 +152,45 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def assert_result(frame: DataFrame, schema: str, *expected: Sequence) -> None:
+    """Compare a job's column names, column types and rows with literal ones."""
+    assert frame.schema.simpleString() == StructType.fromDDL(schema).simpleString()
+    assert_same_rows(tuples(frame), expected)
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data: str) -> int:
     """Compare a job's result with a DuckDB statement over the same tables; return the row count."""
     expected = duck(data).execute(sql)
-    assert frame.columns == [column[0] for column in expected.description]
+    assert _typed_columns(frame.dtypes) == _typed_columns(expected.description)
     rows = tuples(frame)
     assert_same_rows(rows, expected.fetchall())
     return len(rows)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text, with its scans described in full."""
+    with (
+        settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}),
+        contextlib.redirect_stdout(io.StringIO()) as text,
+    ):
+        frame.explain()
+    return text.getvalue()
+
+
+@contextlib.contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plan of everything that a block writes, staged tables included."""
+    plans, writer, one_at_a_time = [], ClassicDataFrame.write.fget, threading.Lock()
+
+    def noting_the_plan(frame: DataFrame) -> Any:
+        with one_at_a_time:
+            plans.append(plan_of(frame))
+        return writer(frame)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(noting_the_plan)):
+        yield plans
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -199,6 +239,12 @@ def _crashing(commit: Callable) -> Iterator[None]:
         yield
 
 
+def _typed_columns(columns: Iterable[Sequence]) -> list[tuple[str, str]]:
+    """Names and types in Spark's words. Of a decimal only the scale counts; sums widen them."""
+    kinds = ((name, re.sub(r"\(\d+,", "(_,", str(kind).lower())) for name, kind, *_ in columns)
+    return [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind in kinds]
+
+
 def _same(ours: Any, theirs: Any) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)

@@ -9,7 +9,6 @@ import pytest
 
 from leafleague.plans import leagues, models
 from leafleague.plans.duckdb_sql import CHECKED, LOT_PRICE, PRICED, QTY, ROUTED
-from leafleague.plans.models import peer_groups
 from tests.odd_market import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, deliver, duck, lot, tuples
 
@@ -132,12 +131,22 @@ def test_peer_groups_are_tight_and_settled(spark, larger_data):
     assert to_own.sum() <= 0.55 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("separate_grades", [1, 255])
-def test_peer_distances_are_exact_on_odd_rows(spark, odd_data, monkeypatch, separate_grades):
-    monkeypatch.setattr(peer_groups, "MAX_SEPARATE_GRADES", separate_grades)
+@pytest.mark.usefixtures("as_if_large")
+def test_peer_distances_are_exact_on_odd_rows(spark, odd_data):
     squared_distances_to_group_means(models.garden_peer_groups(spark, odd_data), odd_data)
 
 
+def test_peer_groups_that_differ_only_in_rare_grades(spark, tmp_path):
+    gardens = [f"G{number}" for number in range(160)]
+    common = [lot(garden, 1, 1, grade_mdm=f"C{n}") for garden in gardens for n in range(300)]
+    rare = [lot(garden, 20000, 1, grade_mdm=f"R{n % 8}") for n, garden in enumerate(gardens)]
+    data = deliver(tmp_path, sale_transactions=common + rare)
+    placed = models.garden_peer_groups(spark, data)
+    mixes, to_each, to_own = squared_distances_to_group_means(placed, data)
+    assert (to_own <= to_each.min(axis=1) + 1e-12).mean() >= 0.95
+    assert to_own.sum() <= 0.55 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
+
+
 def test_fewer_gardens_than_peer_groups(spark, tmp_path):
     data = deliver(tmp_path, sale_transactions=[lot("A", 10000, 1), lot("SMALL", 9999, 1)])
     assert tuples(models.garden_peer_groups(spark, data)) == [("A", 10000, 0, 0.0)]
