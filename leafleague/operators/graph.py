@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 from typing import Self
 
@@ -28,7 +29,8 @@ class Links:
 
     `links` has the columns `source`, `target` and `weight`; `sources` has each source's `node` and
     `degree`. While the sources are few, their values are broadcast to links that lie by target.
-    Beyond that the links lie by source, and those of a busy source are split into shards.
+    Beyond that the links lie by source. Either way a node's links are split into shards if there
+    can be more than `LINKS_PER_SHARD` of them.
     """
 
     def __init__(self, links: DataFrame, sources: DataFrame) -> None:
@@ -39,7 +41,9 @@ class Links:
             # Cached partitions are not coalesced, and every step pays for each of them.
             worthwhile = 1 + (link_count or 0) // MIN_LINKS_PER_PARTITION
             partitions = min(worthwhile, shuffle_width(links.sparkSession))
-            self._links = links.repartition(partitions, "target")
+            shards = math.ceil(self.source_count / LINKS_PER_SHARD)
+            shard = [F.expr(f"pmod(xxhash64(source), {shards})")] if shards > 1 else []
+            self._links = links.repartition(partitions, "target", *shard)
             return
         shards = F.ceil(F.col("degree") / LINKS_PER_SHARD).alias("shards")
         self._busy = stage(sources.select(F.expr("node AS source"), shards).where("shards > 1"))

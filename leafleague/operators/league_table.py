@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafleague.functions.amounts import ratio, to_hundredths
-from leafleague.operators.ordering import DenseRank, RunningSum, over_groups
+from leafleague.operators.ordering import DenseRank, Groups, RunningSum
 from leafleague.operators.selection import year_checked
-from leafleague.operators.standings import priced_value, qualifying_price, rank_by
+from leafleague.operators.standings import priced_value, qualifying_price
 from leafleague.sources.schemas import SEGMENT
 
 TOTAL_LABEL = "Grand Total"
@@ -83,11 +83,13 @@ def rank_and_number(figures: DataFrame) -> DataFrame:
     also the order of this season's ranks, so a single sort gives both.
     """
     active = F.expr("cur_sold_qty != 0 OR prev_sold_qty != 0")
-    numbered = over_groups(
-        rank_by(figures, ["segment_no"], F.col("prev_score"), "prev_rank", entrant="garden"),
-        ["segment_no"],
-        [F.desc("cur_score"), "is_total", F.desc("cur_avg_price"), "garden"],
-        row_no=RunningSum(active.cast("int")),
-        cur_rank=DenseRank(F.col("cur_score")),
+    leagues = (
+        Groups.of(figures, ["segment_no"])
+        .adding([F.desc("prev_score"), "garden"], prev_rank=DenseRank(F.col("prev_score")))
+        .adding(
+            [F.desc("cur_score"), "is_total", F.desc("cur_avg_price"), "garden"],
+            row_no=RunningSum(active.cast("int")),
+            cur_rank=DenseRank(F.col("cur_score")),
+        )
     )
-    return numbered.where(active).selectExpr(*LEAGUE_COLUMNS)
+    return leagues.rows.where(active).selectExpr(*LEAGUE_COLUMNS)

@@ -9,7 +9,7 @@ slice, and adds what the group's other slices contribute. The results are the sa
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -119,13 +119,30 @@ def over_groups(
     `order` must tell a group's rows apart. That makes the result repeatable, and lets a long run
     of equal scores be spread over many slices. Null is a group value like any other.
     """
-    if has_small_input(rows):
-        return _within(rows, groups, order, measures)
-    rows = stage(rows)
-    limit = int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(MAX_WINDOW_ROWS)))
-    if rows.groupBy(*groups).count().where(f"count > {limit}").isEmpty():
-        return _within(rows, groups, order, measures)
-    return _across_slices(rows, groups, order, measures)
+    return Groups.of(rows, groups).adding(order, **measures).rows
+
+
+@dataclass(frozen=True, eq=False)
+class Groups:
+    """Rows whose groups have been sized once, for measures in any number of orders."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    are_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+        """Find out whether every group fits a plain window."""
+        if has_small_input(rows):
+            return cls(rows, keys, are_small=True)
+        rows = stage(rows)
+        limit = int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(MAX_WINDOW_ROWS)))
+        return cls(rows, keys, rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty())
+
+    def adding(self, order: Order, **measures: Measure) -> Groups:
+        """The same groups with one more column per measure, as `over_groups` describes."""
+        compute = _within if self.are_small else _across_slices
+        return replace(self, rows=compute(self.rows, self.keys, order, measures))
 
 
 def _across_slices(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -23,15 +25,13 @@ from leafleague.operators.standings import (
 from leafleague.segments import ANY_QUANTITY, STANDARD_CUTOFF
 from leafleague.sources.tables import Data, read_transactions
 
-DIMENSIONS = (
-    "broker_code",
-    "seller_group",
-    "buyer_group",
-    "grade_mdm",
-    "sub_category",
-    "tea_type",
-    "sub_tea_type",
+# Within one garden, the columns of a family take few combinations of values.
+_FAMILIES = (
+    ("broker_code", "seller_group"),
+    ("buyer_group",),
+    ("grade_mdm", "sub_category", "tea_type", "sub_tea_type"),
 )
+DIMENSIONS = tuple(itertools.chain(*_FAMILIES))
 
 
 def season_pivot(
@@ -63,12 +63,19 @@ def dimension_leagues(
 ) -> DataFrame:
     """Price leagues of brokers, owners, buyer groups, grades and tea types, in one table."""
     league = ["season", "category", "dimension"]
-    carried = ["season", "category", "garden_mdm", "total_weight", "sale_value"]
-    entries = (
-        year_checked(read_transactions(spark, data), "category")
-        .unpivot(carried, list(dimensions), "dimension", "entry")
-        .where("entry IS NOT NULL")
+    garden = ["garden_mdm", "season", "category"]
+    rows = year_checked(read_transactions(spark, data), "category")
+    families = [[name for name in family if name in dimensions] for family in _FAMILIES]
+    families += [[name] for name in dimensions if name not in DIMENSIONS]
+    # Each family is pooled from a narrow scan of its own, so only sums are unpivoted.
+    pooled = (
+        pool_lots(rows, list(dict.fromkeys([*garden, *family]))).unpivot(
+            [*garden, "total_weight", "sale_value"], family, "dimension", "entry"
+        )
+        for family in families
+        if family
     )
+    entries = functools.reduce(DataFrame.union, pooled).where("entry IS NOT NULL")
     per_garden = pool_lots(entries, ["garden_mdm", *league, "entry"])
     sums = sum_trade(per_garden, [*league, "entry"], F.count("garden_mdm").alias("gardens"))
     ranked = rank_by(sums, league, qualifying_price(cutoff), entrant="entry")
