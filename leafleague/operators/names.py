@@ -5,7 +5,7 @@ Names are compared only after they have been made distinct, and are never paired
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafleague.functions.amounts import sum_qty
@@ -13,6 +13,8 @@ from leafleague.operators.ordering import RowNumber, over_groups
 from leafleague.session import shuffle_width
 from leafleague.sources.scratch import stage, stage_if_large
 
+_MOST_USED = "min_by(garden_mdm, (-row_count, garden_mdm))"
+
 
 def count_spellings(transactions: DataFrame) -> DataFrame:
     """Each distinct `garden_mdm` with its `row_count` and `sold_qty`."""
@@ -25,20 +27,29 @@ def find_variants(spellings: DataFrame) -> DataFrame:
 
     The plain name ignores case, Unicode form and the amount of white space, but not accents.
     """
-    # Spark has no function for Unicode normalisation.
-    fold = F.pandas_udf(lambda names: names.str.normalize("NFKC").str.upper(), "string")
-    plain_name = F.trim(F.regexp_replace(fold("garden_mdm"), r"[ \t\r\n]+", " "))
-    named = stage(spellings.withColumn("plain_name", plain_name))
-    most_used = F.expr("min_by(garden_mdm, (-row_count, garden_mdm))")
+    named = _with_plain_names(spellings)
     main_names = (
         named.where("plain_name != ''")
         .groupBy("plain_name")
-        .agg(F.count("*").alias("spellings"), most_used.alias("main_name"))
+        .agg(F.count("*").alias("spellings"), F.expr(f"{_MOST_USED} AS main_name"))
         .where("spellings > 1")
     )
     return named.join(stage_if_large(main_names), "plain_name").drop("spellings")
 
 
+def pool_variants(spellings: DataFrame) -> DataFrame:
+    """One row per `plain_name`: its most used spelling, and the rows and quantity of them all."""
+    return (
+        _with_plain_names(spellings)
+        .groupBy("plain_name")
+        .agg(
+            F.expr(f"{_MOST_USED} AS garden_mdm"),
+            F.sum("row_count").alias("row_count"),
+            sum_qty("sold_qty").alias("sold_qty"),
+        )
+    )
+
+
 def with_main_names(transactions: DataFrame, variants: DataFrame) -> DataFrame:
     """The transactions with every variant of a garden's name replaced by its main name."""
     renamings = stage(variants.where("garden_mdm != main_name").select("garden_mdm", "main_name"))
@@ -49,15 +60,15 @@ def with_main_names(transactions: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
-def commoner_neighbours(spellings: DataFrame) -> DataFrame:
-    """The spellings that are one slip of the keyboard from a more used name, with the most used.
+def commoner_neighbours(pooled: DataFrame) -> DataFrame:
+    """The plain names that are one slip of the keyboard from a more used one, with the most used.
 
     A slip changes, adds or drops a character, or swaps two adjacent ones. Names are that close
     exactly if they share a *mould*: the text before and after the slip, and any swapped pair.
     Keeping only the best name per mould finds everyone's best neighbour without listing pairs.
     """
     most_used_first = [F.desc("row_count"), "garden_mdm"]
-    names = stage(over_groups(spellings, [], most_used_first, name_no=RowNumber()))
+    names = stage(over_groups(pooled, [], most_used_first, name_no=RowNumber()))
     moulds = stage_if_large(_moulds(names))
     shared = moulds.groupBy("mould").agg(
         F.min("name_no").alias("best"), F.max("name_no").alias("worst")
@@ -69,23 +80,54 @@ def commoner_neighbours(spellings: DataFrame) -> DataFrame:
         .agg(F.min("best").alias("best"))
     )
     likely = names.selectExpr(
-        "name_no AS best", "garden_mdm AS likely_name", "row_count AS likely_rows"
+        "name_no AS best",
+        "plain_name AS likely_plain",
+        "garden_mdm AS likely_name",
+        "row_count AS likely_rows",
+    )
+    return (
+        names.join(nearest, "name_no")
+        .join(likely, "best")
+        .where("levenshtein(plain_name, likely_plain, 2) > 0")
+        .select("garden_mdm", "row_count", "sold_qty", "likely_name", "likely_rows")
     )
-    return names.join(nearest, "name_no").join(likely, "best").drop("name_no", "best")
+
+
+def _with_plain_names(spellings: DataFrame) -> DataFrame:
+    # Spark has no function for Unicode normalisation.
+    fold = F.pandas_udf(lambda names: names.str.normalize("NFKC").str.upper(), "string")
+    plain_name = F.trim(F.regexp_replace(fold("garden_mdm"), r"[ \t\r\n]+", " "))
+    return stage(spellings.withColumn("plain_name", plain_name))
 
 
 def _moulds(names: DataFrame) -> DataFrame:
-    name, place = F.col("garden_mdm"), F.col("place")
-    this, following = name.substr(place, F.lit(1)), name.substr(place + 1, F.lit(1))
+    """Three hashed moulds for each character of each name, and for its end.
+
+    The text before a place is hashed as the XOR of its characters' hashes with their places, and
+    the text after it likewise, with places counted from the end. Both are running values, so a name
+    costs no more than its length.
+    """
+    own = Window.partitionBy("name_no").orderBy("place")
+    earlier = own.rowsBetween(Window.unboundedPreceding, -1)
+    from_here_on = Window.partitionBy("name_no").orderBy(F.desc("place"))
+    letters = names.repartition(shuffle_width(names.sparkSession), "name_no").selectExpr(
+        "name_no",
+        "length(plain_name) AS size",
+        "posexplode(regexp_extract_all(plain_name, '(?s).?', 0)) AS (place, letter)",
+    )
+    hashed = letters.withColumns(
+        {
+            "before": F.bit_xor(F.xxhash64("place", "letter")).over(earlier),
+            "rest": F.bit_xor(F.xxhash64(F.expr("size - place"), "letter")).over(from_here_on),
+        }
+    )
+    this, following = F.col("letter"), F.lead("letter").over(own)
     swapped = F.concat(F.lit("~"), F.least(this, following), F.greatest(this, following))
 
     def mould(gap: Column, width: int) -> Column:
-        before, after = F.left(name, place - 1), F.substr(name, place + width)
-        return F.unhex(F.md5(F.concat_ws(":", place, before, gap, after)))
+        after = F.lead("rest", width).over(own)
+        return F.when(after.isNotNull(), F.xxhash64("place", "before", gap, after))
 
-    each_mould = F.explode(F.array(mould(F.lit("?"), 0), mould(F.lit("?"), 1), mould(swapped, 2)))
-    return (
-        names.repartition(shuffle_width(names.sparkSession), "name_no")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
-        .select("name_no", each_mould.alias("mould"))
-    )
+    each_mould = F.array(mould(F.lit("?"), 0), mould(F.lit("?"), 1), mould(swapped, 2))
+    moulds = hashed.select("name_no", each_mould.alias("moulds"))
+    return moulds.selectExpr("name_no", "explode(array_compact(moulds)) AS mould")

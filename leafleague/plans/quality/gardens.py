@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leafleague.operators.names import commoner_neighbours, count_spellings, find_variants
+from leafleague.operators.names import (
+    commoner_neighbours,
+    count_spellings,
+    find_variants,
+    pool_variants,
+)
 from leafleague.operators.selection import year_checked
 from leafleague.operators.standings import sum_trade
 from leafleague.sources.tables import Data, read_transactions
@@ -21,8 +26,12 @@ def garden_name_variants(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def garden_name_typos(spark: SparkSession, data: Data, *, times_commoner: int = 10) -> DataFrame:
-    """Find rare garden names that are one slip of the keyboard away from a much commoner one."""
-    neighbours = commoner_neighbours(count_spellings(read_transactions(spark, data)))
+    """Find rare garden names that are one slip of the keyboard away from a much commoner one.
+
+    Spellings that `garden_name_variants` pools count as one name, shown by the most used.
+    """
+    spellings = count_spellings(read_transactions(spark, data))
+    neighbours = commoner_neighbours(pool_variants(spellings))
     return neighbours.where(F.col("likely_rows") >= times_commoner * F.col("row_count"))
 
 

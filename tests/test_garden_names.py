@@ -81,8 +81,14 @@ def test_typos_equal_brute_force(spark, tmp_path):
 
 
 def test_a_slip_is_found_at_the_end_of_a_long_name_but_two_slips_are_not(spark, tmp_path):
-    right = "UPPER " * 300 + "VALLEY"
+    right = "UPPER " * 15_000 + "VALLEY"
     swapped, twice = right.replace("VALLEY", "VALLYE"), right.replace("VALLEY", "WALLYE")
     lots = [lot(name, 1, 1) for name in [*[right] * 10, swapped, twice]]
     found = garden_name_typos(spark, deliver(tmp_path, sale_transactions=lots))
     assert tuples(found, "garden_mdm", "likely_name") == [(swapped, right)]
+
+
+def test_mere_variants_are_not_typos_but_count_for_their_name(spark, tmp_path):
+    names = [*["HILL TOP"] * 18, "hILL TOP", "HILL TOP ", "hil top", "Hil  Top"]
+    data = deliver(tmp_path, sale_transactions=[lot(name, 1, 1) for name in names])
+    assert tuples(garden_name_typos(spark, data)) == [("Hil  Top", 2, 2, "HILL TOP", 20)]
