@@ -8,7 +8,7 @@ import inspect
 import logging
 import sys
 import types
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,7 @@ from leafleague.plans import (
     reports,
     warehouse,
 )
+from leafleague.plans.reports.closing import OutOfBalance
 from leafleague.plans.reports.publishing import ReportFailed
 from leafleague.session import build_session
 from leafleague.sources.tables import SchemaError, Source
@@ -47,9 +48,9 @@ _HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job. Returns 1 if it refused its input."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, show, save = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
     kept_elsewhere = dict(options.pop("table"))
     data = Source(options.pop("data"), options.pop("format"), paths=kept_elsewhere)
@@ -61,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["period"] = Period(**{field.name: options.pop(field.name) for field in fields})
     try:
         result = job(spark, data, **options)
-    except (ReportFailed, SchemaError) as refusal:
+    except (OutOfBalance, ReportFailed, SchemaError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     if result is not None and save:
@@ -71,11 +72,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser("leafleague", description="Tea auction analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

@@ -6,7 +6,7 @@ A season starts in April with sale 14 and ends with sale 13 of the next year. Re
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,10 @@ class Period:
         """Two seasons from their first sale to their last."""
         return cls(cur_season, prev_season, FIRST_WEEK, LAST_WEEK)
 
+    def up_to_sale(self, last_sale: int) -> Period:
+        """The same seasons and first week, up to and including a sale number."""
+        return replace(self, to_week=week_of_sale(last_sale))
+
     def covers(self) -> Column:
         """Whether a transaction falls in the window of either season."""
         seasons = F.col("season").isin(self.cur_season, self.prev_season)
@@ -102,9 +106,9 @@ def year_verdict() -> Column:
     )
 
 
-def fin_year_label(season: int) -> str:
+def fin_year_label(season: Column) -> Column:
     """The financial year of a season: 2025 gives `2025-26`."""
-    return f"{season}-{(season + 1) % 100:02d}"
+    return F.concat_ws("-", season, F.lpad(F.pmod(season % 100 + 1, 100).cast("string"), 2, "0"))
 
 
 def loaded_before(moment: str) -> Column:

@@ -30,10 +30,15 @@ def digits_text(amount: Column) -> Column:
     return _or_blank(_whole(amount).cast("string"))
 
 
+def number_text(cell: Column) -> Column:
+    """The number in a cell without its grouping commas, as text; null if it holds anything else."""
+    bare = F.replace(cell, F.lit(","))
+    return F.when(bare.rlike(_PLAIN_NUMBER), bare)
+
+
 def read_formatted(cell: Column) -> Column:
     """The number behind `plain_text`. A blank cell is 0 and any other text is null."""
-    bare = F.replace(cell, F.lit(","))
-    return F.when(_or_blank(cell) == "", 0.0).when(bare.rlike(_PLAIN_NUMBER), bare.cast("double"))
+    return F.when(_or_blank(cell) == "", 0.0).otherwise(number_text(cell).cast("double"))
 
 
 def salvage_number(cell: Column, *, signed: bool) -> Column:

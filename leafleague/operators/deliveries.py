@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafleague.sources.schemas import LOT_COLUMNS
+from leafleague.functions.seasons import Period
 from leafleague.sources.scratch import stage, stage_if_large
 
+_DECIDING = ("loaded_at", "total_weight", "sale_value")
+
 
 def split_repeated(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of lots that were delivered once, and the rows of all other lots.
@@ -21,17 +25,39 @@ def split_repeated(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def precedence(columns: Sequence[str]) -> list[Column]:
+    """The order in which a lot's rows prevail: the greatest by these columns first, null least.
+
+    Time of loading, weight and value decide before the others do.
+    """
+    leading = [name for name in _DECIDING if name in columns]
+    return [F.desc(name) for name in dict.fromkeys([*leading, *columns])]
+
+
 def last_deliveries(transactions: DataFrame) -> DataFrame:
-    """One row per lot: the last loaded, then the heaviest, then the first by its other columns."""
+    """One row per lot: the one that prevails, which is the last loaded."""
     once, repeated = split_repeated(transactions)
-    last_first = Window.partitionBy("lot_id").orderBy(
-        F.desc("loaded_at"), F.zeroifnull("total_weight").desc(), *LOT_COLUMNS
-    )
+    last_first = Window.partitionBy("lot_id").orderBy(*precedence(transactions.columns))
     # Spark applies a row-number limit in every task before it shuffles, so a busy lot is harmless.
     last = repeated.withColumn("recency", F.row_number().over(last_first)).where("recency = 1")
     return once.unionByName(last.drop("recency"))
 
 
+def last_deliveries_in(transactions: DataFrame, period: Period) -> DataFrame:
+    """Those of the `last_deliveries` that fall in a period, reading only its rows in full.
+
+    A delivery outside the period can still prevail. It differs from those inside by `sale_no` at
+    the latest, so the columns after that are not needed to tell.
+    """
+    inside = stage(transactions.where(period.covers()))
+    outside = transactions.where(~period.covers().eqNullSafe(True))
+    rivals = outside.select("lot_id", *_DECIDING, "season", "fin_year", "sale_no").join(
+        stage_if_large(inside.select("lot_id").distinct()), "lot_id", "left_semi"
+    )
+    contenders = inside.unionByName(stage(rivals), allowMissingColumns=True)
+    return last_deliveries(contenders).where(period.covers())
+
+
 def drop_copies(lots: DataFrame) -> DataFrame:
     """One row per set of rows that are equal in every column."""
     # Spark hashes and compares one struct markedly faster than twenty separate columns.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafleague.functions.seasons import Period, fin_year_label, shown_sale_no
+from leafleague.functions.seasons import fin_year_label, shown_sale_no
 from leafleague.functions.text import digits_text, lakh_text, plain_text, whole_text
 from leafleague.operators.selection import year_checked
 from leafleague.sources.schemas import CELL_COLUMNS, CELL_LETTERS, SEGMENT
@@ -60,33 +60,28 @@ def header_lines(routed: DataFrame) -> DataFrame:
     )
 
 
-def sheet_lines(league: DataFrame, headers: DataFrame, period: Period) -> DataFrame:
-    """Each report as numbered lines of nine text cells: title, header, headings and body."""
-    shown = league.select(*SEGMENT).distinct()
-    cur, prev = fin_year_label(period.cur_season), fin_year_label(period.prev_season)
-    fixed_text = {
-        _TITLE_LINE: [SHEET_TITLE],
-        _SEASONS_LINE: ["Season", cur, "", "", prev, "", "", "Difference"],
-        _HEADINGS_LINE: ["Garden", *(heading for heading, _, _ in _FIGURES)],
-    }
-    fixed = [F.struct(*_line(F.lit(no), *map(F.lit, cells))) for no, cells in fixed_text.items()]
+def sheet_lines(reports: DataFrame, league: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each of the reports as numbered lines of nine text cells: title, header, headings, body."""
+    title = F.struct(*_line(F.lit(_TITLE_LINE), F.lit(SHEET_TITLE)))
     header = _line(F.col("line_no") + _TITLE_LINE, F.col("line"))
     figures = [style(F.col(column)) for _, column, style in _FIGURES]
     body = _line(F.col("row_no") + _HEADINGS_LINE, F.col("garden"), *figures)
     return (
-        shown.select(*SEGMENT, F.inline(F.array(*fixed)))
-        .unionByName(headers.join(shown, "segment_no", "left_semi").select(*SEGMENT, *header))
+        reports.select(*SEGMENT, F.inline(F.array(title, *_heading_lines())))
+        .unionByName(headers.join(reports, "segment_no", "left_semi").select(*SEGMENT, *header))
         .unionByName(league.select(*SEGMENT, *body))
     )
 
 
-def full_precision_cells(league: DataFrame) -> DataFrame:
-    """The body of each report as nine text cells that keep the figures' decimals."""
+def report_widths(reports: DataFrame, league: DataFrame) -> DataFrame:
+    """The column widths that fit each report's headings, and its figures with their decimals."""
     figures = [
         (digits_text if heading == "Rank" else plain_text)(F.col(column))
         for heading, column, _ in _FIGURES
     ]
-    return league.select(*SEGMENT, "row_no", *_cells(F.col("garden"), *figures))
+    headings = reports.select("segment_no", F.inline(F.array(*_heading_lines()))).drop("line_no")
+    body = league.select("segment_no", *_cells(F.col("garden"), *figures))
+    return column_widths(reports, headings.union(body), "segment_no")
 
 
 def column_widths(sheets: DataFrame, cells: DataFrame, key: str) -> DataFrame:
@@ -102,6 +97,16 @@ def column_widths(sheets: DataFrame, cells: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _heading_lines() -> list[Column]:
+    """The two lines above a report's figures, from its `cur_season` and `prev_season`."""
+    cur, prev = fin_year_label(F.col("cur_season")), fin_year_label(F.col("prev_season"))
+    texts = {
+        _SEASONS_LINE: ["Season", cur, "", "", prev, "", "", "Difference"],
+        _HEADINGS_LINE: ["Garden", *(heading for heading, _, _ in _FIGURES)],
+    }
+    return [F.struct(*_line(F.lit(no), *map(F.lit, cells))) for no, cells in texts.items()]
+
+
 def _line(number: Column, *texts: Column) -> list[Column]:
     return [number.cast("long").alias("line_no"), *_cells(*texts)]
 

@@ -28,6 +28,16 @@ TALLY_COLUMNS = {
     "total_weight": QTY,
     "sale_value": VALUE,
 }
+# All that a tally reads of a transaction.
+REPORTED_COLUMNS = (
+    "season",
+    "fin_year",
+    "sale_no",
+    *CODES,
+    "garden_mdm",
+    "total_weight",
+    "sale_value",
+)
 
 
 def tally_transactions(transactions: DataFrame, reports: DataFrame) -> DataFrame:

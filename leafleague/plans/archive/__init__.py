@@ -1,5 +1,6 @@
-"""Reports that were saved one by one as text: combining, cleaning and measuring them."""
+"""Reports that were saved one by one as text: combining, checking and measuring them."""
 
+from leafleague.plans.archive.audit import saved_report_audit
 from leafleague.plans.archive.cells import (
     sheet_column_widths,
     sheet_drop_inactive,
@@ -9,6 +10,7 @@ from leafleague.plans.archive.combine import combine_saved_reports
 
 __all__ = [
     "combine_saved_reports",
+    "saved_report_audit",
     "sheet_column_widths",
     "sheet_drop_inactive",
     "sheet_numeric_cleaning",

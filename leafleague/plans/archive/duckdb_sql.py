@@ -46,3 +46,41 @@ SHEET_COLUMN_WIDTHS = """
     SELECT sheet_id, column_letter, coalesce(max(length(cell)), 0) AS longest,
            longest + width_pad AS width
     FROM cells GROUP BY sheet_id, column_letter, width_pad"""
+
+SAVED_REPORT_AUDIT = r"""
+    WITH texts AS (
+        SELECT sheet_id, row_no, unnest(string_split('bcdefghi', '')) AS column_letter,
+               unnest([cell_b, cell_c, cell_d, cell_e, cell_f, cell_g, cell_h, cell_i]) AS cell,
+               coalesce(cell_a = 'Grand Total', false)
+                   AND row_no = max(row_no) OVER (PARTITION BY sheet_id) AS is_total
+        FROM saved_sheet_rows),
+    numbers AS (
+        SELECT *, coalesce(cell, '') = '' AS blank,
+               CASE WHEN regexp_full_match(replace(cell, ',', ''), '-?\d+(\.\d+)?')
+                    THEN CAST(replace(cell, ',', '') AS DECIMAL(38,16)) END AS n
+        FROM texts),
+    cells AS (
+        SELECT *, lag(n, 1) OVER across AS price,
+               lag(n, 6) OVER across AS cur, lag(blank, 6) OVER across AS cur_blank,
+               lag(n, 3) OVER across AS prev, lag(blank, 3) OVER across AS prev_blank,
+               bool_and(blank OR n IS NOT NULL) OVER down AS readable, count(*) OVER down AS height,
+               coalesce(sum(n) FILTER (NOT is_total) OVER down, 0) AS added_up
+        FROM numbers
+        WINDOW across AS (PARTITION BY sheet_id, row_no ORDER BY column_letter),
+               down AS (PARTITION BY sheet_id, column_letter))
+    FROM (
+        SELECT sheet_id, row_no, column_letter, CASE
+            WHEN NOT blank AND n IS NULL THEN 'unreadable'
+            WHEN column_letter IN ('h', 'i')
+                 AND (cur_blank OR cur IS NOT NULL) AND (prev_blank OR prev IS NOT NULL)
+                 AND (blank <> (cur_blank OR prev_blank) OR abs(cur - prev - n) > 0.005)
+                THEN 'difference'
+            WHEN column_letter IN ('b', 'e') AND is_total AND readable
+                 AND abs(coalesce(n, 0) - added_up) > 0.005 * height THEN 'total'
+            WHEN column_letter IN ('d', 'g') AND price < (
+                SELECT max(price) FROM cells below
+                WHERE below.sheet_id = cells.sheet_id AND below.n = cells.n + 1
+                  AND below.column_letter = cells.column_letter) THEN 'order'
+            END AS fault, cell AS cell_text
+        FROM cells)
+    WHERE fault IS NOT NULL"""

@@ -10,6 +10,10 @@ FITS = """list_contains(areas, area) AND list_contains(centres, centre)
     AND list_contains(categories, category) AND list_contains(est_blfs, est_blf)"""
 PRICED = "total_weight > 0 AND sale_value > 0"
 IN_PERIOD = "season IN (2024, 2025) AND sale_no BETWEEN 14 AND 21"
+LOT_TERMS = """season, fin_year, sale_no, centre, area, category, est_blf, garden_mdm, grade_mdm,
+    buyer_mdm, buyer_group, broker_code, seller_group, sub_category, tea_type, sub_tea_type,
+    total_weight, sale_value, sold_at"""
+GREATEST_FIRST = f"total_weight, sale_value, {LOT_TERMS}".replace(",", " DESC,") + " DESC"
 
 QTY = "CAST(coalesce(sum(total_weight), 0) AS DECIMAL(28,3))"
 VALUE = "CAST(coalesce(sum(sale_value), 0) AS DECIMAL(28,2))"
@@ -17,15 +21,18 @@ VALUE = "CAST(coalesce(sum(sale_value), 0) AS DECIMAL(28,2))"
 CHECKED = f"(SELECT *, {SALE_WEEK} AS sale_week FROM sale_transactions WHERE {YEAR_AGREES})"
 ROUTED = f"(SELECT * FROM {CHECKED} JOIN report_segments ON {FITS})"
 
-AMENDED_TRANSACTIONS = """(
-    WITH deciding AS (
-        SELECT * FROM lot_amendments WHERE change_kind IN ('upsert', 'cancel')
-        QUALIFY row_number() OVER (
-            PARTITION BY lot_id ORDER BY amended_at DESC, amendment_id DESC) = 1)
-    SELECT * FROM sale_transactions WHERE lot_id NOT IN (SELECT lot_id FROM deciding)
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (change_kind, amended_at), amended_at AS loaded_at
-    FROM deciding WHERE change_kind = 'upsert')"""
+
+def amended(transactions: str) -> str:
+    """A table of transactions after each lot's deciding amendment."""
+    return f"""(
+        WITH deciding AS (
+            SELECT * FROM lot_amendments WHERE change_kind IN ('upsert', 'cancel')
+            QUALIFY row_number() OVER (
+                PARTITION BY lot_id ORDER BY amended_at DESC, amendment_id DESC) = 1)
+        SELECT * FROM {transactions} WHERE lot_id NOT IN (SELECT lot_id FROM deciding)
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (change_kind, amended_at), amended_at AS loaded_at
+        FROM deciding WHERE change_kind = 'upsert')"""
 
 
 def ratio(dividend: str, divisor: str) -> str:
@@ -40,6 +47,7 @@ def dense_rank(league: str, eligible: str, score: str = "avg_price") -> str:
     return f"CASE WHEN {ranked} THEN {rank} END"
 
 
+AMENDED_TRANSACTIONS = amended("sale_transactions")
 AVG_PRICE = ratio(VALUE, QTY)
 LOT_PRICE = ratio("sale_value", "total_weight")
 TRADE = f"{QTY} AS sold_qty, {AVG_PRICE} AS avg_price"

@@ -1,11 +1,17 @@
 """The weekly league tables: single reports, the pack, users' requests and handouts."""
 
+from leafleague.plans.reports.closing import weekly_close
 from leafleague.plans.reports.combine import combine_reports
 from leafleague.plans.reports.handouts import (
+    custom_sheet,
+    publish_reports,
+    published_reports,
     report_column_widths,
     report_csv_roundtrip,
     report_header,
     report_sheets,
+    requested_sheets,
+    standard_sheet,
 )
 from leafleague.plans.reports.pack import (
     cleaned_report_pack,
@@ -32,11 +38,14 @@ __all__ = [
     "cleaned_report_pack",
     "combine_reports",
     "custom_report",
+    "custom_sheet",
     "pack_replace_segment",
     "pack_restart",
     "pack_skip_failed",
     "pack_weekly_refresh",
     "publish_edition",
+    "publish_reports",
+    "published_reports",
     "report_as_blf",
     "report_as_est",
     "report_as_orth",
@@ -49,7 +58,10 @@ __all__ = [
     "report_pack",
     "report_sheets",
     "requested_reports",
+    "requested_sheets",
     "rerun_segment",
     "resume_pack",
     "segment_routing",
+    "standard_sheet",
+    "weekly_close",
 ]

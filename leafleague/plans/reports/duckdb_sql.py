@@ -4,16 +4,17 @@ from leafleague.plans.duckdb_sql import (
     AMENDED_TRANSACTIONS,
     CHECKED,
     FITS,
+    GREATEST_FIRST,
     IN_PERIOD,
-    ROUTED,
     SALE_WEEK,
     TRADE,
     VALUE,
     YEAR_AGREES,
+    amended,
     dense_rank,
     ratio,
 )
-from leafleague.plans.warehouse.duckdb_sql import lakh_text, plain_text, whole_text
+from leafleague.plans.warehouse.duckdb_sql import EXPORT_INGEST, lakh_text, plain_text, whole_text
 
 
 def _rounded(amount: str) -> str:
@@ -89,7 +90,11 @@ PACK_REPLACE_SEGMENT = f"""
     UNION ALL
     SELECT *, true FROM ({_league(_to_sale(21), AMENDED_TRANSACTIONS)}) WHERE segment = 'AS EST'"""
 
-_REQUESTS = "SELECT request_id AS segment_no, report_name AS segment, * FROM report_requests"
+_REQUESTS = """
+    SELECT request_id AS segment_no, report_name AS segment, *,
+           CASE WHEN cutoff IS NULL THEN '' WHEN cutoff = 0.001 THEN '0'
+                ELSE rtrim(rtrim(CAST(cutoff AS VARCHAR), '0'), '.') END AS cutoff_label
+    FROM report_requests"""
 
 REQUESTED_REPORTS = f"""
     SELECT segment_no AS request_id, segment AS report_name, * EXCLUDE (segment_no, segment)
@@ -121,23 +126,34 @@ SEGMENT_ROUTING = f"""
     FROM {CHECKED} JOIN report_requests ON {FITS}
     WHERE season IN (cur_season, prev_season) AND sale_week BETWEEN from_week AND to_week"""
 
-REPORT_HEADER = f"""
+
+def _header(reports: str) -> str:
+    return f"""
     WITH headers AS (
-        SELECT segment, [
+        SELECT segment_no, segment, [
             'Area: ' || string_agg(DISTINCT area, ',' ORDER BY area),
             'Est / Blf: ' || string_agg(DISTINCT est_blf, ',' ORDER BY est_blf),
             'Centre: ' || string_agg(DISTINCT centre, ', ' ORDER BY centre),
             'Current Season: Season- ' || max(season) || ' FY- ' || max(fin_year),
             'Previous Season: Season- ' || min(season) || ' FY- ' || min(fin_year),
-            'From Sale No: 14',
+            'From Sale No: ' || (from_week - if(from_week > 52, 52, 0)),
             'Category: ' || string_agg(DISTINCT category, ',' ORDER BY category),
-            'To Sale No: ' || max(sale_no),
+            'To Sale No: ' || (max(sale_week) - if(max(sale_week) > 52, 52, 0)),
             'Cut Off Qty: ' || cutoff_label] AS lines
-        FROM {ROUTED} WHERE {IN_PERIOD} GROUP BY segment_no, segment, cutoff_label)
-    SELECT segment, unnest(range(1, 10)) AS line_no, unnest(lines) AS line FROM headers"""
+        FROM {CHECKED} JOIN ({reports}) ON {FITS}
+        WHERE season IN (cur_season, prev_season) AND sale_week BETWEEN from_week AND to_week
+        GROUP BY segment_no, segment, from_week, cutoff_label)
+    SELECT segment_no, segment, unnest(range(1, 10)) AS line_no, unnest(lines) AS line
+    FROM headers"""
+
+
+def _year(season: str) -> str:
+    return f"{season} || '-' || right(CAST({season} + 1 AS VARCHAR), 2)"
 
-REPORT_SHEETS = f"""
-    WITH pack AS ({REPORT_PACK}),
+
+def _sheets(reports: str) -> str:
+    return f"""
+    WITH pack AS ({_league(reports)}),
     shown AS (SELECT DISTINCT segment_no, segment FROM pack),
     lines AS (
         SELECT segment_no, segment, 12 + row_no AS line_no, [
@@ -148,9 +164,10 @@ REPORT_SHEETS = f"""
         FROM pack
         UNION ALL SELECT *, 1, ['League Table'] FROM shown
         UNION ALL SELECT segment_no, segment, 1 + line_no, [line]
-                  FROM shown JOIN ({REPORT_HEADER}) USING (segment)
-        UNION ALL SELECT *, 11, ['Season', '2025-26', '', '', '2024-25', '', '', 'Difference']
-                  FROM shown
+                  FROM ({_header(reports)}) SEMI JOIN shown USING (segment_no)
+        UNION ALL SELECT segment_no, segment, 11, ['Season', {_year("cur_season")}, '', '',
+                                                   {_year("prev_season")}, '', '', 'Difference']
+                  FROM ({reports}) SEMI JOIN shown USING (segment_no)
         UNION ALL SELECT *, 12, ['Garden', 'Sold Qty', 'Avg Price', 'Rank', 'Sold Qty',
                                  'Avg Price', 'Rank', 'Diff Qty', 'Diff Price'] FROM shown)
     SELECT segment_no, segment, line_no,
@@ -161,7 +178,9 @@ REPORT_SHEETS = f"""
            coalesce(cells[9], '') AS cell_i
     FROM lines"""
 
-REPORT_COLUMN_WIDTHS = f"""
+
+def _widths(league: str) -> str:
+    return f"""
     WITH cells AS (
         SELECT segment_no, unnest(string_split('abcdefghi', '')) AS column_letter, unnest([
             garden,
@@ -169,11 +188,66 @@ REPORT_COLUMN_WIDTHS = f"""
             {plain_text("prev_sold_qty")}, {plain_text("prev_avg_price")},
             CAST(prev_rank AS VARCHAR),
             {plain_text("diff_qty")}, {plain_text("diff_price")}]) AS cell
-        FROM ({REPORT_PACK})),
+        FROM ({league})),
     columns AS (
-        SELECT segment_no, width_pad, unnest(string_split('abcdefghi', '')) AS column_letter
+        SELECT segment_no, width_pad, unnest(string_split('abcdefghi', '')) AS column_letter,
+               unnest(['Garden', 'Sold Qty', 'Avg Price', 'Rank', 'Sold Qty', 'Avg Price', 'Rank',
+                       'Difference', 'Diff Price']) AS longest_heading
         FROM report_segments)
-    SELECT segment_no, column_letter, coalesce(max(length(cell)), 0) AS longest,
+    SELECT segment_no, column_letter,
+           max(greatest(length(cell), length(longest_heading))) AS longest,
            longest + width_pad AS width
     FROM columns LEFT JOIN cells USING (segment_no, column_letter)
     GROUP BY segment_no, column_letter, width_pad"""
+
+
+def _listed(name: str, last_sale: int) -> str:
+    league = _league(_to_sale(last_sale))
+    widths = (f"max(width) FILTER (column_letter = '{c}') AS width_{c}" for c in "abcdefghi")
+    return f"""
+    SELECT {name} AS published_name, *
+    FROM (SELECT segment_no, segment, CAST({last_sale} AS BIGINT) AS last_sale,
+                 count(*) AS row_count, count(cur_rank) AS ranked_rows FROM ({league}) GROUP BY ALL)
+    JOIN (SELECT segment_no, {", ".join(widths)} FROM ({_widths(league)}) GROUP BY ALL)
+    USING (segment_no)"""
+
+
+REPORT_HEADER = f"SELECT * EXCLUDE (segment_no) FROM ({_header(_to_sale(21))})"
+REPORT_SHEETS = _sheets(_to_sale(21))
+REPORT_COLUMN_WIDTHS = _widths(REPORT_PACK)
+
+REQUESTED_SHEETS = f"""
+    SELECT segment_no AS request_id, segment AS report_name, * EXCLUDE (segment_no, segment)
+    FROM ({_sheets(_REQUESTS)})"""
+
+_OWN_NAME = """CASE segment WHEN 'DO EST' THEN 'DO_TR_EST' WHEN 'DO BLF' THEN 'DO_TR_BLF'
+                            WHEN 'CA TP' THEN 'CATP' ELSE replace(segment, ' ', '_') END"""
+
+PUBLISHED_REPORTS = f"""
+    {_listed("'pack_to_sale_21'", 21)} UNION ALL {_listed("'pack_to_sale_22'", 22)}
+    UNION ALL {_listed(_OWN_NAME, 22)}"""
+
+WEEKLY_CLOSE = f"""
+    WITH single AS (
+        FROM sale_transactions QUALIFY row_number() OVER (
+            PARTITION BY lot_id ORDER BY loaded_at DESC, {GREATEST_FIRST}) = 1),
+    steps AS (
+        SELECT 0 AS step, * FROM sale_transactions
+        UNION ALL BY NAME SELECT 1 AS step, * FROM single
+        UNION ALL BY NAME SELECT unnest([2, 3]) AS step, * FROM {amended("single")}
+        UNION ALL BY NAME SELECT 3 AS step, * FROM ({EXPORT_INGEST})),
+    sums AS (
+        SELECT segment_no, season, garden_mdm, cutoff,
+               coalesce(sum(total_weight) FILTER (step = 0), 0)::DECIMAL(27,3) AS delivered,
+               coalesce(sum(total_weight) FILTER (step = 1), 0)::DECIMAL(27,3) AS once,
+               coalesce(sum(total_weight) FILTER (step = 2), 0)::DECIMAL(27,3) AS corrected,
+               coalesce(sum(total_weight) FILTER (step = 3), 0)::DECIMAL(27,3) AS closed,
+               coalesce(sum(sale_value) FILTER (step = 3), 0)::DECIMAL(28,2) AS closed_value
+        FROM steps JOIN report_segments ON {FITS}
+        WHERE {IN_PERIOD} AND {YEAR_AGREES} AND garden_mdm IS NOT NULL GROUP BY ALL)
+    SELECT segment_no, season, garden_mdm, delivered::DECIMAL(28,3) AS warehouse_qty,
+           once - delivered AS redelivery_change, corrected - once AS amendment_change,
+           closed - corrected AS export_change, closed::DECIMAL(28,3) AS closed_qty, closed_value,
+           {dense_rank("segment_no, season", "closed >= cutoff", ratio("closed_value", "closed"))}
+               AS closed_rank
+    FROM sums"""

@@ -1,37 +1,45 @@
-"""The pack in the forms that readers get: header text, finished sheets and CSV reports."""
+"""Reports as readers get them: header text, finished sheets and CSV, under their names."""
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable, Sequence
+from decimal import Decimal
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leafleague.functions.seasons import STANDARD_PERIOD, Period, sale_week
-from leafleague.operators.layout import (
-    column_widths,
-    full_precision_cells,
-    header_lines,
-    sheet_lines,
-)
+from leafleague.functions.seasons import STANDARD_PERIOD, Period, sale_week, shown_sale_no
+from leafleague.operators.layout import header_lines, report_widths, sheet_lines
 from leafleague.operators.league_table import LEAGUE_COLUMNS, league_tables
 from leafleague.operators.routing import route
 from leafleague.plans.reports.publishing import take_tally
-from leafleague.segments import read_standard_reports
-from leafleague.sources.schemas import CELL_COLUMNS, SEGMENT
-from leafleague.sources.store import Store, Table
+from leafleague.segments import (
+    AS_REQUESTED,
+    STANDARD_CUTOFF,
+    Segment,
+    over_period,
+    published_name,
+    read_requested_reports,
+    read_standard_report,
+    read_standard_reports,
+    segment_table,
+)
+from leafleague.sources.schemas import CELL_COLUMNS, CELL_LETTERS, SEGMENT
+from leafleague.sources.scratch import scratch_path, stage
+from leafleague.sources.shelf import Shelf, folder_name
+from leafleague.sources.store import Table, no_rows
 from leafleague.sources.tables import Data, read_transactions
 
-SHEETS = Table(
-    "sheets",
-    {**SEGMENT, "line_no": "bigint", **CELL_COLUMNS},
-    partition_by=("segment_no",),
-    order_by=("line_no",),
-    format="csv",
-)
-SHEET_NUMBERS = Table(
-    "sheet_numbers", LEAGUE_COLUMNS, partition_by=("segment_no",), order_by=("row_no",)
-)
-CSV_REPORTS = Table(
-    "csv_reports", LEAGUE_COLUMNS, partition_by=("segment_no",), order_by=("row_no",), format="csv"
-)
+_BY_REPORT = ("segment_no",)
+_WIDTHS = {f"width_{letter}": "bigint" for letter in CELL_LETTERS}
+_LINES = {**SEGMENT, "line_no": "bigint", **CELL_COLUMNS}
+
+SHEETS = Table("sheets", _LINES, _BY_REPORT, ("line_no",), format="csv")
+SHEET_NUMBERS = Table("sheet_numbers", LEAGUE_COLUMNS, _BY_REPORT, ("row_no",))
+SHEET_LAYOUT = Table("sheet_layout", {**SEGMENT, "last_sale": "bigint", **_WIDTHS}, _BY_REPORT)
+CSV_REPORTS = Table("csv_reports", LEAGUE_COLUMNS, _BY_REPORT, ("row_no",), format="csv")
 
 
 def report_header(
@@ -42,37 +50,183 @@ def report_header(
     return header_lines(routed.withColumn("sale_week", sale_week())).drop("segment_no")
 
 
-def report_sheets(
-    spark: SparkSession, data: Data, *, output: str | None = None, period: Period = STANDARD_PERIOD
+def report_column_widths(
+    spark: SparkSession, data: Data, *, period: Period = STANDARD_PERIOD
 ) -> DataFrame:
-    """Publish each segment as a finished text sheet, with the unformatted numbers beside it."""
-    store = Store(spark, output)
-    tally = take_tally(read_transactions(spark, data), read_standard_reports(spark, data, period))
-    numbers = store.write(SHEET_NUMBERS, league_tables(tally))
-    sheets = store.write(SHEETS, sheet_lines(store.read(numbers), header_lines(tally), period))
-    store.commit(numbers, sheets)
-    return read_handout(store, SHEETS)
+    """The width that each column of each standard report needs for its headings and figures."""
+    reports = read_standard_reports(spark, data, period)
+    return report_widths(reports, league_tables(route(read_transactions(spark, data), reports)))
 
 
 def report_csv_roundtrip(
     spark: SparkSession, data: Data, *, output: str | None = None, period: Period = STANDARD_PERIOD
 ) -> DataFrame:
-    """Publish each segment's league table as CSV, and read the files back into a pack."""
-    store = Store(spark, output)
-    routed = route(read_transactions(spark, data), read_standard_reports(spark, data, period))
-    store.commit(store.write(CSV_REPORTS, league_tables(routed)))
-    return read_handout(store, CSV_REPORTS)
+    """Hand out each segment's league table as CSV, and read the files back into a pack.
 
+    A report lies in `<output>/csv_reports/report=<name>`, in place of the last one.
+    """
+    reports, shelf = read_standard_reports(spark, data, period), Shelf(spark, output)
+    names = _folder_names(reports)
+    league = league_tables(route(read_transactions(spark, data), reports))
+    shelf.add({CSV_REPORTS: league}, lambda table, number: f"{table.name}/report={names[number]}")
+    shelf.publish([CSV_REPORTS.name])
+    return _read_all(shelf, CSV_REPORTS)
 
-def report_column_widths(
-    spark: SparkSession, data: Data, *, period: Period = STANDARD_PERIOD
+
+def report_sheets(
+    spark: SparkSession, data: Data, *, output: str | None = None, period: Period = STANDARD_PERIOD
 ) -> DataFrame:
-    """The width that each column of each standard report needs to show its figures in full."""
+    """Hand out each segment as a finished text sheet, with its numbers and column widths beside it.
+
+    A sheet lies in `<output>/sheets/report=<name>`, in place of the last one.
+    """
     reports = read_standard_reports(spark, data, period)
-    league = league_tables(route(read_transactions(spark, data), reports))
-    return column_widths(reports, full_precision_cells(league), "segment_no")
+    names = _folder_names(reports)
+    return _replace_sheets(data, reports, output, lambda number: f"report={names[number]}")
+
+
+def requested_sheets(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
+    """Hand out a finished sheet for every request, with its own seasons, window and cut-off.
+
+    A sheet lies in `<output>/sheets/request_id=<id>`, in place of the last one.
+    """
+    reports = read_requested_reports(spark, data)
+    sheets = _replace_sheets(data, reports, output, lambda number: f"request_id={number}")
+    return sheets.withColumnsRenamed(AS_REQUESTED)
+
+
+def standard_sheet(
+    spark: SparkSession,
+    data: Data,
+    *,
+    name: str,
+    output: str | None = None,
+    period: Period = STANDARD_PERIOD,
+) -> DataFrame:
+    """Publish the finished sheet of one standard report under its name, and leave all others."""
+    return _publish_one(data, read_standard_report(spark, data, name, period), name, output)
+
+
+def custom_sheet(
+    spark: SparkSession,
+    data: Data,
+    *,
+    name: str,
+    areas: Sequence[str],
+    centres: Sequence[str],
+    categories: Sequence[str],
+    est_blfs: Sequence[str],
+    cutoff: Decimal = STANDARD_CUTOFF,
+    output: str | None = None,
+    period: Period = STANDARD_PERIOD,
+) -> DataFrame:
+    """Publish the finished sheet of any lists of codes, seasons, sale window and cut-off."""
+    segment = Segment(name, areas, centres, categories, est_blfs, cutoff)
+    return _publish_one(data, over_period(segment_table(spark, [segment]), period), name, output)
+
+
+def publish_reports(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: str,
+    last_sale: int,
+    period: Period = STANDARD_PERIOD,
+) -> None:
+    """Publish the finished reports up to a sale, each under its name and all as that sale's pack.
+
+    `<output>/AS_EST` and `<output>/pack_to_sale_22`, say, each hold the text sheets, the numbers
+    and the column widths. They replace what was there, even by nothing; other packs stay.
+    """
+    reports = read_standard_reports(spark, data, period.up_to_sale(last_sale))
+    names, pack, shelf = _folder_names(reports), f"pack_to_sale_{last_sale}", Shelf(spark, output)
+    finished = _finished(data, reports)
+    _add_under(shelf, finished, names.get)
+    _add_under(shelf, finished, lambda _number: pack)
+    shelf.publish([*names.values(), pack])
+
+
+def list_published(spark: SparkSession, output: str) -> DataFrame:
+    """What a folder holds: for each published name and segment the edition, rows and widths."""
+    shelf = Shelf(spark, output)
+
+    def under_all_names(table: Table) -> DataFrame:
+        found = {name: shelf.read(table, f"{name}/{table.name}") for name in shelf.names()}
+        named = (
+            rows.select(F.lit(unquote(name)).alias("published_name"), "*")
+            for name, rows in (found or {"": no_rows(spark, table)}).items()
+        )
+        return functools.reduce(DataFrame.union, named)
+
+    counts = (
+        under_all_names(SHEET_NUMBERS)
+        .groupBy("published_name", "segment_no")
+        .agg(F.count("*").alias("row_count"), F.count("cur_rank").alias("ranked_rows"))
+    )
+    return (
+        under_all_names(SHEET_LAYOUT)
+        .join(counts, ["published_name", "segment_no"])
+        .select("published_name", *SEGMENT, "last_sale", "row_count", "ranked_rows", *_WIDTHS)
+    )
+
+
+def published_reports(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: str | None = None,
+    last_sales: Sequence[int] = (21, 22, 22),
+) -> DataFrame:
+    """Publish the finished reports of several editions in turn, and list what readers then find."""
+    output = output or scratch_path(spark, "published")
+    for last_sale in last_sales:
+        publish_reports(spark, data, output=output, last_sale=last_sale)
+    return list_published(spark, output)
+
+
+def _finished(data: Data, reports: DataFrame) -> dict[Table, DataFrame]:
+    """The sheet, the numbers and the layout of every report that has rows, from one scan."""
+    tally = take_tally(read_transactions(reports.sparkSession, data), reports)
+    league = stage(league_tables(tally))
+    shown = reports.join(league.where("row_no = 1"), "segment_no", "left_semi")
+    widths = (
+        report_widths(shown, league)
+        .groupBy("segment_no")
+        .agg(*(F.expr(f"max(if(column_letter = '{w[-1]}', width, 0)) AS {w}") for w in _WIDTHS))
+    )
+    last_sale = shown_sale_no(F.col("to_week"))
+    return {
+        SHEETS: sheet_lines(shown, league, header_lines(tally)),
+        SHEET_NUMBERS: league,
+        SHEET_LAYOUT: reports.join(widths, "segment_no").withColumn("last_sale", last_sale),
+    }
+
+
+def _replace_sheets(
+    data: Data, reports: DataFrame, output: str | None, folder_of: Callable[[int], str]
+) -> DataFrame:
+    shelf, finished = Shelf(reports.sparkSession, output), _finished(data, reports)
+    shelf.add(finished, lambda table, number: f"{table.name}/{folder_of(number)}")
+    shelf.publish([table.name for table in finished])
+    return _read_all(shelf, SHEETS)
+
+
+def _publish_one(data: Data, report: DataFrame, name: str, output: str | None) -> DataFrame:
+    shelf, folder = Shelf(report.sparkSession, output), folder_name(published_name(name))
+    _add_under(shelf, _finished(data, report), lambda _number: folder)
+    shelf.publish([folder])
+    return shelf.read(SHEETS, f"{folder}/{SHEETS.name}").orderBy("line_no")
+
+
+def _add_under(shelf: Shelf, tables: dict[Table, DataFrame], name_of: Callable[[int], str]) -> None:
+    shelf.add(tables, lambda table, number: f"{name_of(number)}/{table.name}")
+
+
+def _read_all(shelf: Shelf, table: Table) -> DataFrame:
+    return shelf.read(table, f"{table.name}/*=*").orderBy(*table.partition_by, *table.order_by)
 
 
-def read_handout(store: Store, table: Table) -> DataFrame:
-    """A CSV handout as it was written. Its texts are never null, so a blank one was empty."""
-    return store.read_in_order(table).fillna("")
+def _folder_names(reports: DataFrame) -> dict[int, str]:
+    """Each report's folder by its number: one entry for each folder that is about to be named."""
+    named = reports.select(*SEGMENT).collect()
+    return {number: folder_name(published_name(name)) for number, name in named}

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafleague.functions.seasons import STANDARD_PERIOD, Period, week_of_sale
-from leafleague.operators.amendments import apply_amendments, replacement_rows
-from leafleague.operators.deliveries import last_deliveries
+from leafleague.functions.seasons import STANDARD_PERIOD, Period
+from leafleague.operators.amendments import apply_amendments
+from leafleague.operators.deliveries import last_deliveries_in
 from leafleague.operators.league_table import LEAGUE_COLUMNS
 from leafleague.operators.names import count_spellings, find_variants, with_main_names
+from leafleague.operators.tally import REPORTED_COLUMNS
 from leafleague.plans.reports.publishing import (
     ROWS,
     last_run_no,
@@ -22,9 +22,9 @@ from leafleague.plans.reports.publishing import (
     take_tally,
     unsaved_segments,
 )
-from leafleague.segments import AS_EST, read_standard_reports
+from leafleague.segments import AS_EST, read_standard_report, read_standard_reports
 from leafleague.sources.files import Folder
-from leafleague.sources.scratch import scratch_path
+from leafleague.sources.scratch import scratch_path, stage
 from leafleague.sources.store import Store
 from leafleague.sources.tables import Data, read_table, read_transactions
 
@@ -53,15 +53,12 @@ def cleaned_report_pack(
     """Publish the pack as it stands once the source's known flaws are put right.
 
     Each lot counts once, in its last delivery; brokers' amendments are applied; and the spellings
-    of a garden's name are pooled under the most used one.
+    of a garden's name are pooled under the one that the period's remaining lots use most.
     """
-    delivered = read_transactions(spark, data)
-    amendments = read_table(spark, data, "lot_amendments")
-    names = delivered.unionByName(replacement_rows(amendments), allowMissingColumns=True)
-    cleaned = with_main_names(
-        apply_amendments(last_deliveries(delivered), amendments),
-        find_variants(count_spellings(names)),
-    )
+    delivered = last_deliveries_in(read_transactions(spark, data), period)
+    amended = apply_amendments(delivered, read_table(spark, data, "lot_amendments"))
+    lots = stage(amended.where(period.covers()).select(*REPORTED_COLUMNS))
+    cleaned = with_main_names(lots, find_variants(count_spellings(lots)))
     reports = read_standard_reports(spark, data, period)
     run = publish_pack(Store(spark, output), take_tally(cleaned, reports), reports)
     return run.rows.drop("run_no")
@@ -110,11 +107,14 @@ def publish_edition(
 ) -> DataFrame:
     """Publish the pack up to a sale as that sale's edition, leaving all other editions.
 
-    `last_sale` takes the place of the period's last week.
+    `last_sale` takes the place of the period's last week. An edition that has lost all its rows
+    replaces the earlier one too.
     """
-    to_date = replace(period, to_week=week_of_sale(last_sale))
-    edition = f"{output}/last_sale={last_sale}"
-    return report_pack(spark, data, output=edition, period=to_date, strict=strict)
+    reports = read_standard_reports(spark, data, period.up_to_sale(last_sale))
+    tally = take_tally(read_transactions(spark, data), reports)
+    edition = Store(spark, f"{output}/last_sale={last_sale}")
+    run = publish_pack(edition, tally, reports, strict=strict, even_if_empty=True)
+    return run.rows.drop("run_no")
 
 
 def read_editions(spark: SparkSession, output: str) -> DataFrame:
@@ -154,9 +154,7 @@ def rerun_segment(
     Returns the whole pack, in which `restated` marks the new rows.
     """
     store = Store(spark, output)
-    reports = read_standard_reports(spark, data, period).where(F.col("segment") == name)
-    if reports.isEmpty():
-        raise ValueError(f"There is no segment named {name!r}.")
+    reports = read_standard_report(spark, data, name, period)
     amendments = read_table(spark, data, "lot_amendments")
     amended = apply_amendments(read_transactions(spark, data), amendments)
     publish_parts(store, take_tally(amended, reports), reports)

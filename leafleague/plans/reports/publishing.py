@@ -64,16 +64,21 @@ def take_tally(transactions: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def publish_pack(
-    store: Store, tally: DataFrame, reports: DataFrame, *, strict: bool = False
+    store: Store,
+    tally: DataFrame,
+    reports: DataFrame,
+    *,
+    strict: bool = False,
+    even_if_empty: bool = False,
 ) -> PackRun:
     """Replace the stored pack with the reports that pass, and log every report's outcome.
 
-    If no report has rows, only the log is saved. An earlier pack then stays under its own run
-    number, and is not among the rows returned.
+    If no report has rows, only the log is saved, unless `even_if_empty` is set and some report
+    passed. An earlier pack then stays under its own run number, and is not among the rows returned.
     """
     rows, headers, log = write_run(store, tally, reports, strict=strict)
     pack = [rows, headers]
-    if not rows.folders:
+    if not (rows.folders or even_if_empty and store.read(log).where("status = 'ok'").count()):
         _log.warning("No report has rows, so no pack is published in %s.", store.root)
         pack = []
     store.commit(*pack, append=[log], notes=next_run_note(store))

@@ -9,22 +9,20 @@ from leafleague.operators.ordering import RowNumber, over_groups
 from leafleague.operators.routing import route
 from leafleague.operators.selection import year_checked
 from leafleague.plans.reports.publishing import PackRun, publish_pack, take_tally
-from leafleague.segments import read_requested_reports
+from leafleague.segments import AS_REQUESTED, read_requested_reports
 from leafleague.sources.store import Store
 from leafleague.sources.tables import Data, read_transactions
 
-_AS_REQUESTED = {"segment_no": "request_id", "segment": "report_name"}
-
 
 def requested_reports(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Publish the league table and header of every request, from a single scan."""
     run = _publish_requests(spark, data, output, strict=False)
-    return run.rows.drop("run_no").withColumnsRenamed(_AS_REQUESTED)
+    return run.rows.drop("run_no").withColumnsRenamed(AS_REQUESTED)
 
 
 def pack_skip_failed(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Publish only the requests that pass strict validation, and return each one's outcome."""
-    log = _publish_requests(spark, data, output, strict=True).log.withColumnsRenamed(_AS_REQUESTED)
+    log = _publish_requests(spark, data, output, strict=True).log.withColumnsRenamed(AS_REQUESTED)
     return over_groups(log, ["status"], ["request_id"], place=RowNumber()).selectExpr(
         "request_id",
         "status",
@@ -38,7 +36,7 @@ def segment_routing(spark: SparkSession, data: Data) -> DataFrame:
     """List the transactions behind each requested report; overlapping reports share them."""
     transactions = year_checked(read_transactions(spark, data))
     routed = route(transactions, read_requested_reports(spark, data))
-    return routed.withColumnsRenamed(_AS_REQUESTED).select(
+    return routed.withColumnsRenamed(AS_REQUESTED).select(
         "request_id",
         "lot_id",
         "season",

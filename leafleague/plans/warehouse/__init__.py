@@ -2,6 +2,7 @@
 
 from leafleague.plans.warehouse.extracts import amount_display, garden_year_summary, sale_summary
 from leafleague.plans.warehouse.garden_sales import garden_sale_upsert, load_garden_sales
+from leafleague.plans.warehouse.history import lot_history, lots_as_of
 from leafleague.plans.warehouse.ingest import export_ingest, export_quarantine, ingest_export_files
 from leafleague.plans.warehouse.transactions import (
     amendments_merge,
@@ -20,6 +21,8 @@ __all__ = [
     "garden_year_summary",
     "ingest_export_files",
     "load_garden_sales",
+    "lot_history",
+    "lots_as_of",
     "reload_sale",
     "sale_summary",
     "transactions_store",

@@ -4,6 +4,8 @@ from leafleague.plans.duckdb_sql import (
     AMENDED_TRANSACTIONS,
     AVG_PRICE,
     CHECKED,
+    GREATEST_FIRST,
+    LOT_TERMS,
     QTY,
     SALE_WEEK,
     VALUE,
@@ -89,3 +91,22 @@ EXPORT_INGEST = f"""
 
 EXPORT_QUARANTINE = f"""
     SELECT line_id, file_name, reason, raw_line FROM ({_JUDGED_LINES}) WHERE reason IS NOT NULL"""
+
+LOT_HISTORY = f"""
+    WITH made AS (
+        SELECT *, amended_at AS valid_from FROM lot_amendments
+        WHERE change_kind IN ('upsert', 'cancel')),
+    events AS (
+        SELECT *, if(change_kind = 'cancel', NULL, to_json(struct_pack({LOT_TERMS}))) AS terms
+        FROM (FROM made UNION ALL BY NAME
+              SELECT *, loaded_at AS valid_from FROM sale_transactions t WHERE NOT EXISTS (
+                  FROM made WHERE made.lot_id = t.lot_id AND amended_at <= loaded_at))
+        QUALIFY row_number() OVER (
+            PARTITION BY lot_id, valid_from ORDER BY amendment_id DESC, {GREATEST_FIRST}) = 1),
+    changes AS (
+        FROM events
+        QUALIFY terms IS DISTINCT FROM lag(terms) OVER (PARTITION BY lot_id ORDER BY valid_from))
+    SELECT lot_id, count(terms) OVER own AS version_no, valid_from,
+           lead(valid_from) OVER own AS valid_to, amendment_id, {LOT_TERMS}
+    FROM changes WINDOW own AS (PARTITION BY lot_id ORDER BY valid_from)
+    QUALIFY terms IS NOT NULL"""

@@ -53,25 +53,26 @@ def export_quarantine(spark: SparkSession, data: Data, *, output: str | None = N
     The findings go to a folder of their own under `output`, so no file counts as loaded.
     """
     store = Store(spark, f"{output}/check" if output else None)
-    parsed = _parse_once(read_table(spark, data, "sale_export_lines"))
+    parsed = parse_once(read_table(spark, data, "sale_export_lines"))
     store.commit(*store.write_all(_findings(parsed)))
     return store.read(QUARANTINE)
 
 
+def parse_once(lines: DataFrame, *fields: str) -> DataFrame:
+    """Stage each line's outcome, the reason and text of a rejected one, and some parsed fields."""
+    rejected_text = "if(outcome = 'rejected', raw_line, NULL) AS raw_line"
+    parsed = parse_export_lines(lines)
+    return stage(parsed.selectExpr(*_LINE, "outcome", "reason", rejected_text, *fields))
+
+
 def _load(store: Store, lines: DataFrame) -> DataFrame:
     new_lines = lines.join(store.read(FILE_COUNTS), "file_name", "left_anti")
-    parsed = _parse_once(new_lines, *SALE_COLUMNS)
+    parsed = parse_once(new_lines, *SALE_COLUMNS)
     tables = {EXPORTED_LOTS: parsed.where("outcome = 'accepted'"), **_findings(parsed)}
     store.commit(append=store.write_all(tables))
     return store.read(EXPORTED_LOTS)
 
 
-def _parse_once(lines: DataFrame, *fields: str) -> DataFrame:
-    rejected_text = "if(outcome = 'rejected', raw_line, NULL) AS raw_line"
-    parsed = parse_export_lines(lines)
-    return stage(parsed.selectExpr(*_LINE, "outcome", "reason", rejected_text, *fields))
-
-
 def _findings(parsed: DataFrame) -> dict[Table, DataFrame]:
     counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in _OUTCOMES)
     return {

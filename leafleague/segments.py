@@ -50,6 +50,16 @@ CA_TP = Segment(
 AS_ORTH = Segment("AS ORTH", ["AS"], ["KOL", "GUW"], ["ORTHODOX"], ["EST", "BLF"])
 STANDARD_SEGMENTS = (AS_EST, AS_BLF, DO_EST, DO_BLF, CA_TP, AS_ORTH)
 
+# The names under which readers look for these reports; all others only swap spaces for `_`.
+_PUBLISHED_NAMES = {"DO EST": "DO_TR_EST", "DO BLF": "DO_TR_BLF", "CA TP": "CATP"}
+
+AS_REQUESTED = {"segment_no": "request_id", "segment": "report_name"}
+
+
+def published_name(segment: str) -> str:
+    """The name under which a segment's report is handed out."""
+    return _PUBLISHED_NAMES.get(segment, segment.replace(" ", "_"))
+
 
 def segment_table(spark: SparkSession, segments: Sequence[Segment]) -> DataFrame:
     """Segments defined in code as a table, numbered from 1 in the given order."""
@@ -84,11 +94,20 @@ def read_standard_reports(spark: SparkSession, data: Data, period: Period) -> Da
     return over_period(read_segments(spark, data), period)
 
 
+def read_standard_report(spark: SparkSession, data: Data, name: str, period: Period) -> DataFrame:
+    """The report of the weekly pack that has this name. Raises ValueError if there is none."""
+    report = read_standard_reports(spark, data, period).where(F.col("segment") == name)
+    if report.isEmpty():
+        raise ValueError(f"There is no segment named {name!r}.")
+    return report
+
+
 def read_requested_reports(spark: SparkSession, data: Data) -> DataFrame:
     """One report per row of `report_requests`, numbered and named as the request is."""
     cutoff_text = F.regexp_replace(F.col("cutoff").cast("string"), r"\.?0+\z", "")
+    label = F.coalesce(F.when(F.col("cutoff") == ANY_QUANTITY, "0"), cutoff_text, F.lit(""))
     return (
         read_table(spark, data, "report_requests")
-        .withColumnsRenamed({"request_id": "segment_no", "report_name": "segment"})
-        .withColumn("cutoff_label", F.coalesce(cutoff_text, F.lit("none")))
+        .withColumnsRenamed({asked: ours for ours, asked in AS_REQUESTED.items()})
+        .withColumns({"cutoff_label": label, "width_pad": F.lit(Segment.width_pad)})
     )

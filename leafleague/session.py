@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -40,3 +41,10 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start out with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, job: Callable, calls: Collection[tuple]) -> list:
+    """Call a function that runs Spark jobs with each tuple of arguments, all at the same time."""
+    with ThreadPoolExecutor(len(calls)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), *call) for call in calls]
+        return [each.result() for each in running]

@@ -20,9 +20,13 @@ class Folder:
         self._root = self._fs.makeQualified(given)
         self.path: str = self._root.toString()
 
-    def exists(self) -> bool:
-        """Whether anything is stored at the path."""
-        return self._fs.exists(self._root)
+    def exists(self, name: str = ".") -> bool:
+        """Whether anything is stored at the path, or under that name inside it."""
+        return self._fs.exists(self._to_path(self._root, name))
+
+    def size_of(self, name: str) -> int:
+        """The bytes that are stored under a name."""
+        return self._fs.getContentSummary(self._to_path(self._root, name)).getLength()
 
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
@@ -53,6 +57,14 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a new, unused name, unless it has been moved already."""
+        source, target = self._to_path(self._root, name), self._to_path(self._root, new_name)
+        self._fs.mkdirs(target.getParent())
+        moved = not self._fs.exists(target) and self._fs.rename(source, target)
+        if not moved and self._fs.exists(source):
+            raise OSError(f"Could not move {source.toString()} to {target.toString()}.")
+
     def subfolder_until_exit(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
         folder = self._to_path(self._root, f"{prefix}-{uuid.uuid4().hex}")

@@ -1,29 +1,33 @@
 """All-or-nothing publication of a job's output tables.
 
-Spark writes every result to a new folder, and a small commit file then lists the folders that
-make up each table::
+Spark writes every result as a draft, and a small commit file then lists the folders that make up
+each table::
 
-    <root>/<table>/write=<id>/<partition folders>/part-...
+    <root>/<table>/write=<id>/<partition folders>/part-...    the current rows, and only those
     <root>/_commits/<number>.json
+    <root>/_drafts/...                 writes that are not committed
+    <root>/_superseded/<number>/...    what that commit replaced
 
-Readers follow the newest commit, so a job that stops halfway leaves the earlier output in force,
-and tables that are committed together always match. Nothing is overwritten or deleted. A store
-has one writer at a time.
+A job that stops before its commit leaves the earlier output in force. The commit file also lists
+the folders to move in and out; if a job stops between those moves, whoever opens the store next
+completes them. So tables that are committed together always match. Nothing is overwritten or
+deleted. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+import collections
+import functools
 import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from leafleague.session import run_together
 from leafleague.sources.files import Folder
 from leafleague.sources.schemas import Columns, ddl
 from leafleague.sources.scratch import has_small_input, scratch_path
@@ -40,8 +44,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+DRAFTS, SUPERSEDED = "_drafts", "_superseded"
+MAX_FOLDERS_PER_PART = 8
+
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "lineSep": "\n"}}
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,7 +56,8 @@ class Table:
 
     `partition_by` names whole-number columns; each combination of their values is a *part* that
     can be replaced alone. With `order_by`, a part's files hold its rows in that order. With
-    `gather_by`, rows that agree in those columns are brought together in files of even size.
+    `gather_by`, rows that agree in those columns are brought together in files of even size. A
+    store holds Parquet; `format` is for the tables that are handed out on a shelf.
     """
 
     name: str
@@ -67,6 +74,10 @@ class Table:
             for column, value in zip(self.partition_by, values, strict=True)
         )
 
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of some rows, with their declared types."""
+        return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.columns.items()))
+
 
 @dataclass(frozen=True)
 class Files:
@@ -106,12 +117,18 @@ class Store:
         self._commit = {"number": 0, "tables": {}, "notes": {}}
         if commits:
             self._commit = json.loads(self._folder.read_text(commits[-1]))
+        self._drafted: set[str] = set()
+        self._complete_moves()
 
     @property
     def notes(self) -> Mapping[str, Any]:
         """What jobs recorded along with their commits, such as the last batch applied."""
         return self._commit["notes"]
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever committed, even without rows."""
+        return table.name in self._commit["tables"]
+
     def files(self, table: Table) -> Files:
         """The committed folders of a table."""
         return Files(table, self.folders(table.name))
@@ -124,15 +141,18 @@ class Store:
         """A committed table, or the rows in some folders, with the table's declared schema."""
         files = self.files(source) if isinstance(source, Table) else source
         table = files.table
-        if not files.folders:
-            blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-            return self.spark.range(0).selectExpr(*blanks).limit(0)
-        return (
+        areas = {self.root: self.folders(table.name), f"{self.root}/{DRAFTS}": self._drafted}
+        if gone := set(files.folders).difference(*areas.values()):
+            raise FileNotFoundError(f"{self.root}/{min(gone)} has been superseded.")
+        scans = [
             self.spark.read.schema(ddl(table.columns))
-            .options(basePath=f"{self.root}/{table.name}", **_FORMAT_OPTIONS[table.format])
-            .load([f"{self.root}/{folder}" for folder in files.folders], table.format)
+            .option("basePath", f"{area}/{table.name}")
+            .parquet(*(f"{area}/{path}" for path in paths))
             .selectExpr(*table.columns)
-        )
+            for area, held in areas.items()
+            if (paths := _fewest_paths(files.folders, held))
+        ]
+        return functools.reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)
 
     def read_in_order(self, source: Table | Files) -> DataFrame:
         """Like `read`, part by part and with each part's rows in the table's order."""
@@ -140,53 +160,84 @@ class Store:
         return self.read(source).orderBy(*table.partition_by, *table.order_by)
 
     def write(self, table: Table, rows: DataFrame) -> Files:
-        """Write rows to a new folder. Readers do not see them until they are committed."""
-        folder = f"{table.name}/write=v{self._commit['number'] + 1}-{uuid.uuid4().hex}"
-        writer = _arranged(rows, table).write.options(**_FORMAT_OPTIONS[table.format])
-        writer.partitionBy(*table.partition_by).save(f"{self.root}/{folder}", table.format)
-        leaves = "/".join([folder, *(f"{column}=*" for column in table.partition_by)])
-        return Files(table, tuple(self._folder.find(leaves)))
+        """Write rows as a draft. Readers do not see them until they are committed."""
+        write = f"{DRAFTS}/{table.name}/write=v{self._commit['number'] + 1}-{uuid.uuid4().hex}"
+        writer = _arranged(rows, table).write.partitionBy(*table.partition_by)
+        writer.parquet(f"{self.root}/{write}")
+        leaves = self._folder.find("/".join([write, *(f"{c}=*" for c in table.partition_by)]))
+        folders = tuple(leaf.removeprefix(f"{DRAFTS}/") for leaf in leaves)
+        self._drafted.update(folders)
+        return Files(table, folders)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> list[Files]:
         """Write several independent tables at the same time."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.write), table, rows)
-                for table, rows in tables.items()
-            ]
-            return [write.result() for write in writes]
+        return run_together(self.spark, self.write, tables.items())
 
     def commit(
         self, *replace: Files, append: Iterable[Files] = (), notes: Mapping[str, Any] | None = None
     ) -> None:
-        """Publish new content of some tables, additions to others and notes, all in one step."""
+        """Publish new content of some tables, additions to others and notes, all in one step.
+
+        DataFrames over the drafts, or over the folders that are replaced, are invalid afterwards.
+        """
         tables = [*replace, *(self.files(files.table) + files for files in append)]
+        number = self._commit["number"] + 1
+        after = {folder for new in tables for folder in new.folders}
+        before = {folder for new in tables for folder in self.folders(new.table.name)}
+        leaving = _fewest_paths(before - after, before)
+        entering = _fewest_paths(after, self._drafted)
         commit = {
-            "number": self._commit["number"] + 1,
+            "number": number,
             "tables": self._commit["tables"] | {new.table.name: new.folders for new in tables},
             "notes": {**self.notes, **(notes or {})},
+            "moves": [
+                *((path, f"{SUPERSEDED}/{number}/{path}") for path in leaving),
+                *((f"{DRAFTS}/{path}", path) for path in entering),
+            ],
         }
-        self._folder.add_text(f"_commits/{commit['number']:010d}.json", json.dumps(commit))
-        self._commit = commit
+        self._folder.add_text(f"_commits/{number:010d}.json", json.dumps(commit))
+        self._commit, self._drafted = commit, self._drafted - after
+        self._complete_moves()
         changed = ", ".join(new.table.name for new in tables)
-        _log.info("Commit %d in %s: %s.", commit["number"], self.root, changed)
+        _log.info("Commit %d in %s: %s.", number, self.root, changed)
 
     def unused_folders(self) -> list[str]:
-        """The writes that were replaced or abandoned before the newest commit.
+        """The writes that were replaced or abandoned up to the newest commit, oldest first.
 
-        Housekeeping may delete them once nobody is still reading an older commit.
+        Housekeeping may delete them.
         """
-        in_use = {
-            "/".join(folder.split("/")[:2])
-            for folders in self._commit["tables"].values()
-            for folder in folders
-        }
+        writes = self._folder.find(f"{{{DRAFTS},{SUPERSEDED}/*}}/*/write=v*")
         return [
             f"{self.root}/{write}"
-            for write in self._folder.find("*/write=v*")
-            if write not in in_use and _commit_number_of(write) <= self._commit["number"]
+            for write in sorted(writes, key=_commit_number_of)
+            if _commit_number_of(write) <= self._commit["number"]
         ]
 
+    def write_compacted(self, files: Files) -> Files:
+        """The same rows in at most `MAX_FOLDERS_PER_PART` folders a part, ready to commit.
+
+        A part's newest folders are merged, back to the first that is larger than they are
+        together. So a large old folder is seldom written again.
+        """
+        by_part = collections.defaultdict(list)
+        for folder in files.folders:
+            by_part[_part_of(folder)].append(folder)
+        small = []
+        for folders in (each for each in by_part.values() if len(each) > MAX_FOLDERS_PER_PART):
+            sizes = [
+                self._folder.size_of(f"{DRAFTS}/{each}" if each in self._drafted else each)
+                for each in folders
+            ]
+            first = MAX_FOLDERS_PER_PART - 1
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            small += folders[first:]
+        if not small:
+            return files
+        rows = self.read(Files(files.table, tuple(small)))
+        large = Files(files.table, tuple(each for each in files.folders if each not in small))
+        return large + self.write(files.table, rows.hint("rebalance", *files.table.partition_by))
+
     def write_merged(
         self, table: Table, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> Files:
@@ -202,13 +253,24 @@ class Store:
             files += self.write(table, merged)
         return files
 
+    def _complete_moves(self) -> None:
+        moves = self._commit.get("moves", ())
+        if moves and self._folder.exists(moves[-1][0]):
+            for name, new_name in moves:
+                self._folder.move(name, new_name)
+
+
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty DataFrame with a table's columns."""
+    blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return spark.range(0).selectExpr(*blanks).limit(0)
+
 
 def committed_paths(spark: SparkSession, path: str) -> list[str] | None:
     """If `path` is `<root>/<table>` of a store, the paths of its current rows; else None."""
-    folder = Folder(spark, path)
-    if not folder.find("write=v*"):
+    root, name = Folder(spark, path).path.rsplit("/", 1)
+    if not Folder(spark, f"{root}/{DRAFTS}/{name}").exists():
         return None
-    root, name = folder.path.rsplit("/", 1)
     current = Store(spark, root).folders(name)
     if not current:
         raise FileNotFoundError(f"No rows have been committed to {path}.")
@@ -216,7 +278,7 @@ def committed_paths(spark: SparkSession, path: str) -> list[str] | None:
 
 
 def _arranged(rows: DataFrame, table: Table) -> DataFrame:
-    rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
+    rows = table.typed(rows)
     if table.gather_by:
         return rows.hint("rebalance", *table.gather_by)
     if not table.order_by:
@@ -228,6 +290,18 @@ def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     return rows.orderBy(*order)
 
 
+def _fewest_paths(wanted: Collection[str], held: Collection[str]) -> list[str]:
+    """Those of the folders held that are wanted; a write stands for them if all of its own are."""
+    wanted = set(wanted)
+    divided = {_write_of(folder) for folder in held if folder not in wanted}
+    found = wanted.intersection(held)
+    return sorted({each if _write_of(each) in divided else _write_of(each) for each in found})
+
+
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
+
+
 def _part_of(folder: str) -> str:
     _table, _write, *part = folder.split("/")
     return "/".join(part)

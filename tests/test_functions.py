@@ -64,8 +64,8 @@ def test_year_verdicts(spark):
 @pytest.mark.parametrize(
     ("season", "label"), [(2025, "2025-26"), (2008, "2008-09"), (2099, "2099-00")]
 )
-def test_financial_year_labels(season, label):
-    assert seasons.fin_year_label(season) == label
+def test_financial_year_labels(spark, season, label):
+    assert spark.range(1).select(seasons.fin_year_label(F.lit(season))).first() == (label,)
 
 
 def test_rounding_scales_then_takes_the_even_neighbour(spark):

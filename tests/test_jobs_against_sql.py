@@ -1,5 +1,7 @@
 """Every batch job with an exact result, held against its DuckDB statement."""
 
+import re
+
 import pytest
 
 from leafleague.plans import archive, leagues, market, models, quality, reports, warehouse
@@ -10,13 +12,14 @@ from leafleague.plans.models import duckdb_sql as models_sql
 from leafleague.plans.quality import duckdb_sql as quality_sql
 from leafleague.plans.reports import duckdb_sql as reports_sql
 from leafleague.plans.warehouse import duckdb_sql as warehouse_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of, written_plans
 
 STATEMENTS = {
     reports.pack_replace_segment: reports_sql.PACK_REPLACE_SEGMENT,
     reports.pack_restart: reports_sql.PACK_RESTART,
     reports.pack_skip_failed: reports_sql.PACK_SKIP_FAILED,
     reports.pack_weekly_refresh: reports_sql.PACK_WEEKLY_REFRESH,
+    reports.published_reports: reports_sql.PUBLISHED_REPORTS,
     reports.report_as_blf: reports_sql.REPORT_AS_BLF,
     reports.report_as_est: reports_sql.REPORT_AS_EST,
     reports.report_as_orth: reports_sql.REPORT_AS_ORTH,
@@ -29,16 +32,20 @@ STATEMENTS = {
     reports.report_pack: reports_sql.REPORT_PACK,
     reports.report_sheets: reports_sql.REPORT_SHEETS,
     reports.requested_reports: reports_sql.REQUESTED_REPORTS,
+    reports.requested_sheets: reports_sql.REQUESTED_SHEETS,
     reports.segment_routing: reports_sql.SEGMENT_ROUTING,
+    reports.weekly_close: reports_sql.WEEKLY_CLOSE,
     warehouse.amendments_merge: warehouse_sql.AMENDMENTS_MERGE,
     warehouse.amount_display: warehouse_sql.AMOUNT_DISPLAY,
     warehouse.export_ingest: warehouse_sql.EXPORT_INGEST,
     warehouse.export_quarantine: warehouse_sql.EXPORT_QUARANTINE,
     warehouse.garden_sale_upsert: warehouse_sql.GARDEN_SALE_UPSERT,
     warehouse.garden_year_summary: warehouse_sql.GARDEN_YEAR_SUMMARY,
+    warehouse.lot_history: warehouse_sql.LOT_HISTORY,
     warehouse.sale_summary: warehouse_sql.SALE_SUMMARY,
     warehouse.transactions_store: warehouse_sql.TRANSACTIONS_STORE,
     archive.combine_saved_reports: archive_sql.COMBINE_SAVED_REPORTS,
+    archive.saved_report_audit: archive_sql.SAVED_REPORT_AUDIT,
     archive.sheet_column_widths: archive_sql.SHEET_COLUMN_WIDTHS,
     archive.sheet_drop_inactive: archive_sql.SHEET_DROP_INACTIVE,
     archive.sheet_numeric_cleaning: archive_sql.SHEET_NUMERIC_CLEANING,
@@ -91,7 +98,11 @@ def test_on_sample_data(spark, sample_data, job):
 @each_job
 @pytest.mark.usefixtures("as_if_large")
 def test_on_odd_rows_with_the_plans_for_large_input(spark, odd_data, job):
-    assert assert_matches_sql(job(spark, odd_data), STATEMENTS[job], odd_data) > 0
+    with written_plans() as plans:
+        result = job(spark, odd_data)
+    assert assert_matches_sql(result, STATEMENTS[job], odd_data) > 0
+    for plan in [*plans, plan_of(result)]:
+        assert not re.search("EvalPython|Cartesian|NestedLoop|SinglePartition", plan)
 
 
 @each_job

@@ -1,6 +1,5 @@
 """What the report jobs leave in storage, also when they fail, stop or run again."""
 
-import csv
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from leafleague import Period
+from leafleague.operators.deliveries import last_deliveries, last_deliveries_in
 from leafleague.plans import reports
-from leafleague.plans.reports.handouts import CSV_REPORTS, SHEET_NUMBERS
 from leafleague.plans.reports.pack import read_editions
 from leafleague.plans.reports.publishing import HEADERS, ROWS, RUN_LOG, ReportFailed
 from leafleague.plans.reports.single import report_folder
 from leafleague.segments import AS_EST
 from leafleague.sources.store import Store
+from leafleague.sources.tables import read_transactions
 from tests.support import amendment, crash_before_commit, deliver, lot, request, tuples
 
 ESTATE = [lot("A", 1, 5), lot("A", 1, 4, 2024)]
@@ -132,7 +132,7 @@ def test_only_requests_that_pass_are_published(spark, tmp_path, output):
     saved = Store(spark, output)
     assert saved.files(ROWS).parts == {ROWS.part(5), ROWS.part(9)}
     cutoffs = tuples(saved.read(HEADERS).where("line_no = 9"), "line")
-    assert cutoffs == [("Cut Off Qty: 7500.5",), ("Cut Off Qty: none",)]
+    assert cutoffs == [("Cut Off Qty: ",), ("Cut Off Qty: 7500.5",)]
 
 
 def test_a_crashed_pack_is_finished_without_touching_saved_segments(spark, tmp_path, output):
@@ -182,6 +182,29 @@ def test_the_cleaned_pack_equals_the_pack_of_lots_cleaned_by_hand(spark, tmp_pat
     assert pack == tuples(reports.report_pack(spark, clean))
 
 
+def test_only_the_lots_that_stay_choose_the_spelling(run):
+    copied, cancelled = lot("hill", 1, 1), [lot("Hill", 1, 1) for _ in range(3)]
+    cancels = [amendment(number, row, "cancel") for number, row in enumerate(cancelled)]
+    lots = [*[copied] * 3, *cancelled, lot("hILL", 1, 1), lot("hILL", 1, 1)]
+    pack = run(reports.cleaned_report_pack, *lots, lot_amendments=cancels)
+    assert tuples(pack.where("NOT is_total"), "garden", "cur_sold_qty") == [("hILL", 3)]
+
+
+@pytest.mark.parametrize("tables", ["sample_data", "odd_data"])
+def test_a_period_has_the_same_last_deliveries_as_the_whole_table(spark, request, tables):
+    lots = read_transactions(spark, request.getfixturevalue(tables))
+    expected = last_deliveries(lots).where(Period().covers())
+    assert tuples(last_deliveries_in(lots, Period())) == tuples(expected)
+
+
+def test_an_edition_that_is_republished_empty_shows_no_rows(spark, tmp_path, output):
+    for weight, rows in [(20000, 2), (-20000, 0)]:
+        data = deliver(tmp_path, sale_transactions=[lot("A", weight, weight)])
+        reports.publish_edition(spark, data, output=output, last_sale=21)
+        assert read_editions(spark, output).count() == rows
+    assert not list(Path(output, "last_sale=21", ROWS.name).rglob("*.parquet"))
+
+
 def test_an_edition_replaces_only_itself(spark, tmp_path, output):
     data = deliver(tmp_path, sale_transactions=[lot("A", 1, 1), lot("A", 2, 1, sale_no=2)])
     reports.publish_edition(spark, data, output=output, last_sale=21)
@@ -214,7 +237,6 @@ def test_stored_files_hold_the_rows_in_report_order(spark, tmp_path, output, req
         request.getfixturevalue("as_if_large")
     data = deliver(tmp_path, sale_transactions=[lot(f"G{n}", 1, n * 37 % 101) for n in range(200)])
     reports.report_pack(spark, data, output=output)
-    reports.report_csv_roundtrip(spark, data, output=output)
 
     saved = Store(spark, output)
     in_parquet = [
@@ -222,13 +244,7 @@ def test_stored_files_hold_the_rows_in_report_order(spark, tmp_path, output, req
         for file in files_of(saved, ROWS, "*.parquet")
         for row in pq.read_table(file).to_pylist()
     ]
-    in_csv = [
-        row
-        for file in files_of(saved, CSV_REPORTS, "*.csv")
-        for row in csv.DictReader(file.read_text().splitlines())
-    ]
     assert [row["row_no"] for row in in_parquet] == list(range(1, 202))
-    assert [int(row["row_no"]) for row in in_csv] == list(range(1, 202))
 
 
 def test_awkward_names_survive_the_text_handouts(spark, tmp_path, output):
@@ -251,5 +267,5 @@ def test_awkward_names_survive_the_text_handouts(spark, tmp_path, output):
     sheets = reports.report_sheets(spark, data, output=output)
 
     assert [name for _, name in gardens(from_csv)] == sorted(names)
-    assert tuples(from_csv) == tuples(Store(spark, output).read(SHEET_NUMBERS))
+    assert tuples(from_csv) == tuples(spark.read.parquet(f"{output}/sheet_numbers/report=AS_EST"))
     assert tuples(sheets.where("line_no > 12"), "cell_a") == tuples(from_csv, "garden")

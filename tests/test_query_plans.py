@@ -1,7 +1,5 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -9,12 +7,14 @@ import pytest
 from leafleague import Period
 from leafleague.operators import graph, routing
 from leafleague.operators.amendments import apply_amendments
+from leafleague.operators.names import with_main_names
 from leafleague.operators.tally import tally_transactions
 from leafleague.plans import archive, estimates, leagues, market, reports
 from leafleague.plans.reports.duckdb_sql import SEGMENT_ROUTING
 from leafleague.segments import read_standard_reports
+from leafleague.sources.scratch import SMALL_INPUT_SETTING
 from leafleague.sources.tables import read_table, read_transactions
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, frame, plan_of, settings, written_plans
 
 LAZY_JOBS = [
     *(
@@ -25,15 +25,11 @@ LAZY_JOBS = [
     archive.sheet_numeric_cleaning,
     reports.report_header,
 ]
-
-
-def plan_of(frame):
-    with (
-        settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}),
-        contextlib.redirect_stdout(io.StringIO()) as text,
-    ):
-        frame.explain()
-    return text.getvalue()
+EAGER_TO_SPLIT = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
 
 
 def test_the_whole_pack_takes_one_narrow_filtered_scan_and_one_shuffle(spark, sample_data):
@@ -86,17 +82,57 @@ def test_an_iteration_never_shuffles_the_links(spark, monkeypatch, broadcast_lim
 def test_a_busy_lot_is_split_when_amendments_are_applied(spark, odd_data):
     amendments = read_table(spark, odd_data, "lot_amendments")
     lots = spark.range(300_000).selectExpr("if(id % 2 = 0, -1, id) AS lot_id", "uuid() AS centre")
-    eager_to_split = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, eager_to_split):
+    with settings(spark, EAGER_TO_SPLIT):
         merged = apply_amendments(lots, amendments).selectExpr("max(centre)")
         merged.collect()
     assert "skew=true" in plan_of(merged)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_busy_garden_is_split_when_names_are_pooled(spark):
+    lots = spark.range(300_000).selectExpr("if(id % 2 = 0, 'hot', string(id))", "uuid()")
+    variants = frame(spark, [("hot", "HOT")], "garden_mdm string, main_name string")
+    with settings(spark, EAGER_TO_SPLIT):
+        renamed = with_main_names(lots.toDF("garden_mdm", "centre"), variants)
+        counted = renamed.selectExpr("count_if(garden_mdm = 'HOT')", "max(centre)")
+        assert counted.collect()[0][0] == 150_000
+    assert "skew=true" in plan_of(counted)
+
+
+def test_the_links_of_a_busy_target_are_split(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_SHARD", 50)
+    monkeypatch.setattr(graph, "MIN_LINKS_PER_PARTITION", 1)
+    edges = spark.range(1000).selectExpr("id AS source", "0L AS target", "1D AS weight")
+    nodes = spark.range(1000).selectExpr("id AS node", "1 AS degree", "2D AS value")
+    with graph.Links(edges, nodes) as links:
+        received = links.spread(nodes)
+        assert re.search(r"hashpartitioning\(.*pmod\(xxhash64\(source", plan_of(received))
+        assert received.collect() == [(0, 2000)]
+
+
+def test_a_large_pack_sizes_its_leagues_once(spark, sample_data):
+    with settings(spark, {SMALL_INPUT_SETTING: "0"}), written_plans() as plans:
+        reports.report_pack(spark, sample_data)
+    # The tally and the figures are staged; rows, headers and log are the output.
+    assert len(plans) == 5
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_cleaning_reads_only_the_period_in_full(spark, sample_data):
+    with written_plans() as plans:
+        reports.cleaned_report_pack(spark, sample_data)
+    scan = r"FileScan parquet \[(.*?)\].*sale_transactions.parquet.*PushedFilters: (.*) ReadSchema"
+    (_, filters), (narrow_columns, _) = re.findall(scan, "\n".join(plans))
+    assert "In(season," in filters and "LessThanOrEqual(sale_no,21)" in filters
+    assert len(narrow_columns.split(",")) == 7
+
+
+def test_dimensions_are_pooled_before_they_are_unpivoted(spark, sample_data):
+    plan = plan_of(leagues.dimension_leagues(spark, sample_data))
+    steps = re.findall("Expand|partial_sum|FileScan", plan)
+    assert steps.count("FileScan") == " ".join(steps).count("partial_sum FileScan") == 3
+
+
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda job: job.__name__)
 def test_no_python_no_product_and_no_single_partition(spark, sample_data, job):
     plan = plan_of(job(spark, sample_data))
