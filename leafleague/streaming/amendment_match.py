@@ -28,8 +28,10 @@ ARRIVALS = Table(
         "garden_mdm": "string",
         "amendment_id": "bigint",
         "change_kind": "string",
+        "span": "bigint",
     },
-    partition_by=("side",),
+    partition_by=("span",),
+    gather_by=("span",),
 )
 MATCHES = Table(
     "matches",
@@ -52,7 +54,8 @@ def stream_amendment_match(
     """Match amendments to their lots' rows, if made from a day before to two weeks after the load.
 
     Either side may come first, by any margin. A stream-to-stream join would therefore never free
-    its state; instead all arrivals are stored, and a batch reads only those near its own times.
+    its state; instead all arrivals are stored by span of days, and a batch reads only the spans
+    next to its own.
     """
     feed = Feed(spark, data, **options)
     store = feed.store
@@ -73,24 +76,23 @@ def stream_amendment_match(
     )
 
     def match(batch: DataFrame) -> Changes:
-        arrived = store.write(ARRIVALS, batch)
-        new, earlier = store.read(arrived), store.read(ARRIVALS)
-        if store.files(ARRIVALS).folders:
-            earlier = _near_in_time(earlier, new)
-        return Changes(append=[arrived, store.write(MATCHES, _new_matches(earlier, new))])
+        arrived = store.write(ARRIVALS, batch.withColumn("span", _span_of(F.col("happened_at"))))
+        earlier = store.files(ARRIVALS).within(_neighbouring(arrived.parts))
+        matches = _new_matches(store.read(earlier), store.read(arrived))
+        return Changes(append=[arrived, store.write(MATCHES, matches)])
 
     feed.run(lots.unionByName(amendments, allowMissingColumns=True), match)
     return store.read(MATCHES)
 
 
-def _near_in_time(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    reach = f"INTERVAL {max(DAYS_BEFORE_LOAD, DAYS_AFTER_LOAD)} DAYS"
-    span = new.selectExpr(
-        f"string(min(happened_at) - {reach})", f"string(max(happened_at) + {reach})"
-    ).first()
-    return earlier.where(
-        F.col("happened_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-    )
+def _span_of(moment: Column) -> Column:
+    """The number of a run of days so long that matching rows lie in the same or the next one."""
+    return F.floor(F.unix_date(moment.cast("date")) / (DAYS_BEFORE_LOAD + DAYS_AFTER_LOAD))
+
+
+def _neighbouring(parts: set[str]) -> set[str]:
+    spans = (int(part.removeprefix("span=")) for part in parts - {ARRIVALS.part(None)})
+    return {ARRIVALS.part(span + step) for span in spans for step in (-1, 0, 1)}
 
 
 def _new_matches(earlier: DataFrame, new: DataFrame) -> DataFrame:
@@ -101,16 +103,12 @@ def _new_matches(earlier: DataFrame, new: DataFrame) -> DataFrame:
 
 def _matches(lots: DataFrame, amendments: DataFrame) -> DataFrame:
     """Join on the lot and a span of days, so that a much amended lot meets only nearby rows."""
-
-    def span_of(moment: Column) -> Column:
-        return F.floor(F.unix_date(moment.cast("date")) / (DAYS_BEFORE_LOAD + DAYS_AFTER_LOAD))
-
     loaded_at = F.col("loaded_at")
     earliest = F.expr(f"amended_at - INTERVAL {DAYS_AFTER_LOAD} DAYS")
     latest = F.expr(f"amended_at + INTERVAL {DAYS_BEFORE_LOAD} DAYS")
-    spans = F.explode(F.sequence(span_of(earliest), span_of(latest)))
+    spans = F.explode(F.sequence(_span_of(earliest), _span_of(latest)))
     return (
-        lots.withColumn("span", span_of(loaded_at))
+        lots.withColumn("span", _span_of(loaded_at))
         .join(amendments.withColumn("span", spans), ["lot_id", "span"])
         .where(loaded_at.between(earliest, latest))
     )

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from typing import Unpack
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from leafleague.operators.deliveries import drop_copies
 from leafleague.operators.joins import join_with_null_keys
 from leafleague.sources.schemas import LOT_COLUMNS
-from leafleague.sources.scratch import stage
 from leafleague.sources.store import Table
 from leafleague.sources.tables import Data
 from leafleague.streaming.feed import Changes, Feed, FeedOptions
 
-CLEAN_LOTS = Table("clean_lots", LOT_COLUMNS, partition_by=("season",))
+_SALE = ("season", "sale_no")
+
+CLEAN_LOTS = Table("clean_lots", LOT_COLUMNS, partition_by=_SALE, gather_by=_SALE)
 
 
 def stream_dedup_lots(spark: SparkSession, data: Data, **options: Unpack[FeedOptions]) -> DataFrame:
@@ -28,22 +28,14 @@ def stream_dedup_lots(spark: SparkSession, data: Data, **options: Unpack[FeedOpt
     store = feed.store
 
     def append_unseen(batch: DataFrame) -> Changes:
-        unseen = drop_copies(batch)
-        if store.files(CLEAN_LOTS).folders:
-            arrived = stage(unseen)
-            stored = store.read(CLEAN_LOTS).where(_in_sales_of(arrived))
-            unseen = join_with_null_keys(arrived, stored, list(LOT_COLUMNS), "left_anti")
-        # Sorted files let later batches skip the sales that they do not name.
-        by_sale = unseen.sortWithinPartitions("season", "sale_no")
-        return Changes(append=[store.write(CLEAN_LOTS, by_sale)])
+        arrived, stored = store.write(CLEAN_LOTS, drop_copies(batch)), store.files(CLEAN_LOTS)
+        known_sales = arrived.parts & stored.parts
+        unseen = arrived.without(known_sales)
+        if known_sales:
+            new, old = (store.read(files.within(known_sales)) for files in (arrived, stored))
+            others = join_with_null_keys(new, old, list(LOT_COLUMNS), "left_anti")
+            unseen += store.write(CLEAN_LOTS, others)
+        return Changes(append=[unseen])
 
     feed.run(feed.arriving().select(*LOT_COLUMNS), append_unseen)
     return store.read(CLEAN_LOTS)
-
-
-def _in_sales_of(lots: DataFrame) -> Column:
-    named = F.lit(True)
-    for code in ("season", "sale_no"):
-        values = [value for (value,) in lots.select(code).dropna().distinct().collect()]
-        named &= F.col(code).isin(values) | F.col(code).isNull()
-    return named

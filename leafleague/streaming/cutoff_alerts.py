@@ -33,6 +33,11 @@ ANNOUNCEMENTS = Table(
 STILL_SHORT = Table(
     "still_short", {**_GARDEN, "qty": QTY, "row_count": "bigint"}, partition_by=("season",)
 )
+LOADS = Table(
+    "loads",
+    {**STILL_SHORT.columns, "cutoff": "decimal(18,3)", "loaded_at": "timestamp_ntz"},
+    partition_by=("season",),
+)
 
 
 def stream_cutoff_reached(
@@ -40,40 +45,42 @@ def stream_cutoff_reached(
 ) -> DataFrame:
     """Announce once when a garden's season-to-date quantity first reaches its segment's cut-off.
 
-    Batches must follow `loaded_at`, with rows of equal time in one batch; within a batch the order
-    is free. Rows that break this still count, but as of their arrival, and a warning is logged. A
-    later reversal neither withdraws nor repeats an announcement.
+    A later reversal neither withdraws nor repeats an announcement. Batches are expected to follow
+    `loaded_at`. If one brings rows from a time that has already been judged, their gardens are
+    judged again from their stored loads, and their announcements are restated in the same commit.
+    So the table always holds what a single batch of all rows so far would give.
     """
     feed = Feed(spark, data, **options)
     rows = year_checked(feed.arriving(), "garden_mdm").where(in_weeks())
     routed = route(rows, feed.pin(read_segments(spark, data)))
     feed.run(
-        routed.select(*_GARDEN, "cutoff", "loaded_at", "total_weight"),
+        routed.selectExpr(*_GARDEN, "cutoff", "loaded_at", "total_weight AS qty", "1 AS row_count"),
         functools.partial(_announce, feed.store),
     )
     return feed.store.read(ANNOUNCEMENTS).drop("segment_no")
 
 
 def _announce(store: Store, batch: DataFrame) -> Changes:
-    loads = stage(
-        batch.groupBy(*_GARDEN, "cutoff", "loaded_at").agg(
-            sum_qty().alias("qty"), F.count("*").alias("row_count")
-        )
-    )
-    seasons, first_load, last_load = loads.selectExpr(
-        "collect_set(season)", "string(min(loaded_at))", "string(max(loaded_at))"
-    ).first()
-    if not seasons:
+    arrived = store.write(LOADS, _pool(batch))
+    if not arrived.folders:
         return Changes()
-    seen_until = store.notes.get("last_load", "")
-    if first_load <= seen_until:
-        _log.warning("Rows loaded at %s came after those of %s.", first_load, seen_until)
-
-    parts = {STILL_SHORT.part(season) for season in seasons}
-    waiting = store.files(STILL_SHORT)
-    announced = store.read(store.files(ANNOUNCEMENTS).within(parts))
-    undecided = loads.join(announced, list(_GARDEN), "left_anti")
-    progress = stage(_progress(store.read(waiting.within(parts)), undecided))
+    loads, seasons = store.read(arrived), arrived.parts
+    waiting, announced = store.files(STILL_SHORT), store.files(ANNOUNCEMENTS)
+    totals, standing = (store.read(files.within(seasons)) for files in (waiting, announced))
+
+    first, last = loads.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").first()
+    judged_until = store.notes.get("last_load", "")
+    if first <= judged_until:
+        _log.warning("Rows loaded at %s came after those of %s.", first, judged_until)
+        is_late = F.col("loaded_at") <= F.lit(judged_until).cast("timestamp_ntz")
+        reopened = stage(loads.where(is_late).select(*_GARDEN).distinct())
+        history = store.read(store.files(LOADS).within(seasons))
+        loads = _pool(loads.unionByName(history.join(reopened, list(_GARDEN), "left_semi")))
+        totals = totals.join(reopened, list(_GARDEN), "left_anti")
+        standing = standing.join(reopened, list(_GARDEN), "left_anti")
+        announced = announced.without(seasons) + store.write(ANNOUNCEMENTS, standing)
+
+    progress = stage(_progress(totals, loads.join(standing, list(_GARDEN), "left_anti")))
     reached, short = store.write_all(
         {
             ANNOUNCEMENTS: progress.where("reached IS NOT NULL").select(*_GARDEN, "reached.*"),
@@ -81,9 +88,16 @@ def _announce(store: Store, batch: DataFrame) -> Changes:
         }
     )
     return Changes(
-        replace=[waiting.without(parts) + short],
-        append=[reached],
-        notes={"last_load": max(last_load, seen_until)},
+        replace=[waiting.without(seasons) + short, store.write_compacted(announced + reached)],
+        append=[arrived],
+        notes={"last_load": max(last, judged_until)},
+    )
+
+
+def _pool(loads: DataFrame) -> DataFrame:
+    """One row per garden and time of loading."""
+    return loads.groupBy(*_GARDEN, "cutoff", "loaded_at").agg(
+        sum_qty("qty").alias("qty"), F.sum("row_count").alias("row_count")
     )
 
 

@@ -2,6 +2,7 @@
 
 Rows can arrive months late and must still count, so no job sets a watermark. Jobs that have to
 remember single lots keep them in stored tables, of which a batch reads only what it can match.
+Small appends are merged along the way, so a batch's cost does not grow with the batches before it.
 """
 
 from __future__ import annotations
@@ -83,8 +84,10 @@ class Feed:
                 return
             with short_lived_scratch(self.store.spark):
                 changes = handle(batch)
+                grown = (self.store.files(new.table) + new for new in changes.append)
+                appended = [self.store.write_compacted(files) for files in grown]
             notes = {**changes.notes, **self._pinned, "last_batch": batch_no}
-            self.store.commit(*changes.replace, append=changes.append, notes=notes)
+            self.store.commit(*changes.replace, *appended, notes=notes)
 
         query = (
             stream.writeStream.outputMode(mode)

@@ -1,21 +1,25 @@
 """Streaming jobs end with the batch answer, however the rows arrive and wherever they stop."""
 
+import json
 import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from leafleague import Period, streaming
 from leafleague.plans.reports.duckdb_sql import REPORT_PACK
 from leafleague.plans.reports.publishing import ROWS
+from leafleague.sources import store as store_module
 from leafleague.sources.store import Store
 from leafleague.streaming import duckdb_sql
 from leafleague.streaming.totals import GARDEN_TOTALS
 from tests.odd_market import odd_tables
 from tests.support import (
+    amendment,
     assert_matches_sql,
     crash_after_commit,
     crash_before_commit,
@@ -41,14 +45,6 @@ def in_any_order(rows):
     return [shuffled[start::3] for start in range(3)]
 
 
-def in_load_order(rows):
-    ends = [datetime(2025, 3, 10, 2), datetime(2025, 4, 8)]
-    return [
-        [row for row in rows if sum(row["loaded_at"] >= end for end in ends) == delivery]
-        for delivery in range(3)
-    ]
-
-
 @each_job
 def test_on_sample_data(spark, sample_data, job):
     assert assert_matches_sql(job(spark, sample_data), STATEMENTS[job], sample_data) > 0
@@ -62,8 +58,7 @@ def test_without_rows(spark, no_data, job):
 @each_job
 def test_late_odd_rows_and_crashes_lose_and_double_nothing(spark, tmp_path, output, job):
     tables = odd_tables()
-    split = in_load_order if job is streaming.stream_cutoff_reached else in_any_order
-    lots, amendments = split(tables["sale_transactions"]), in_any_order(tables["lot_amendments"])
+    lots, amendments = map(in_any_order, (tables["sale_transactions"], tables["lot_amendments"]))
     data = deliver(tmp_path, report_segments=tables["report_segments"])
     for delivery in range(2):
         deliver(tmp_path, sale_transactions=lots[delivery], lot_amendments=amendments[delivery])
@@ -97,14 +92,53 @@ def test_a_restart_with_another_period_is_refused(spark, tmp_path, output):
         streaming.stream_report_pack(spark, data, output=output, period=Period(to_week=22))
 
 
-def test_rows_out_of_load_order_count_towards_the_cutoff_with_a_warning(spark, tmp_path, caplog):
-    deliver(tmp_path, sale_transactions=[lot("A", 6000, 1, loaded_at=datetime(2025, 5, 2))])
-    data = deliver(tmp_path, sale_transactions=[lot("A", 6000, 1, loaded_at=datetime(2025, 5, 1))])
-    announced = streaming.stream_cutoff_reached(spark, data, files_per_batch=1)
-    assert tuples(announced, "qty_then") == [(12000,)]
+def test_late_rows_restate_announcements_as_one_batch_would_give_them(spark, tmp_path, caplog):
+    def load(garden, weight, day):
+        return lot(garden, weight, 1, loaded_at=datetime(2025, 5, day))
+
+    deliveries = {
+        "REORDERED": [(6000, 2), (6000, 1)],
+        "SPLIT": [(12000, 2), (1000, 2)],
+        "EARLIER": [(10000, 2), (10000, 1)],
+        "REVERSED": [(10000, 2), (-1, 2)],
+        "ON TIME": [(10000, 1), (5, 3)],
+    }
+    for number in range(2):
+        lots = [load(garden, *loads[number]) for garden, loads in deliveries.items()]
+        data = deliver(tmp_path, sale_transactions=lots)
+
+    assert tuples(streaming.stream_cutoff_reached(spark, data, files_per_batch=1)) == [
+        ("AS EST", 2025, "EARLIER", datetime(2025, 5, 1), 10000, 1),
+        ("AS EST", 2025, "ON TIME", datetime(2025, 5, 1), 10000, 1),
+        ("AS EST", 2025, "REORDERED", datetime(2025, 5, 2), 12000, 2),
+        ("AS EST", 2025, "SPLIT", datetime(2025, 5, 2), 13000, 2),
+    ]
     assert "loaded at 2025-05-01 00:00:00 came after" in caplog.text
 
 
+@pytest.mark.parametrize("job", [streaming.stream_dedup_lots, streaming.stream_amendment_match])
+def test_folders_read_and_commit_size_level_off(spark, tmp_path, output, monkeypatch, job):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PART", 2)
+    history = [lot("A", 1, 1, sale_no=n, loaded_at=datetime(2023, n, 1)) for n in range(1, 13)]
+    copied = lot("A", 1, 1)
+    for batch in range(9):
+        lots = [copied, lot("A", batch, 1), *([] if batch else history)]
+        data = deliver(tmp_path, sale_transactions=lots, lot_amendments=[amendment(batch, copied)])
+    read, folders_read = Store.read, []
+
+    def counting_read(store, source):
+        folders_read.append(len(getattr(source, "folders", ())))
+        return read(store, source)
+
+    monkeypatch.setattr(Store, "read", counting_read)
+    assert_matches_sql(job(spark, data, output=output, files_per_batch=1), STATEMENTS[job], data)
+
+    commits = [json.loads(file.read_text()) for file in sorted(Path(output).glob("_commits/0*"))]
+    listed = [sum(map(len, commit["tables"].values())) for commit in commits]
+    assert len(listed) == 9 and max(listed) == listed[1]
+    assert max(folders_read[2:]) <= 3
+
+
 def test_a_file_with_an_old_date_is_not_ignored(spark, tmp_path, output):
     data = deliver(tmp_path, sale_transactions=[lot("A", 1, 1)])
     streaming.stream_dedup_lots(spark, data, output=output)
