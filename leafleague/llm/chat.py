@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leafleague.llm.tables import broadcast_if_few, read_corpus
 from leafleague.operators.joins import join_with_null_keys
-from leafleague.operators.ordering import RowNumber, over_groups
+from leafleague.operators.ordering import RunningSum, over_groups
 from leafleague.sources.scratch import stage
 from leafleague.sources.store import Store, Table
 from leafleague.sources.tables import Data
@@ -27,13 +27,14 @@ from leafleague.sources.tables import Data
 OPEN, TEXT, MORE, CLOSE = "<turn>", "<text>", "<more>", "</turn>\n"
 TRAINED_ROLE = "assistant"
 TURNS_PER_PART = 1024
+PART_BYTES = 16 * 2**20
 
 TRANSCRIPTS = Table(
     "transcripts",
     {
         "conv_id": "bigint",
         "part_no": "bigint",
-        "n_parts": "bigint",
+        "is_whole": "boolean",
         "transcript": "string",
         "loss_spans": "array<struct<start: int, length: int>>",
     },
@@ -46,18 +47,19 @@ _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """One `transcript` per conversation, and the `loss_spans` that hold the assistant's texts.
 
-    Spans count code points from 0. A conversation of more than `turns_per_part` turns comes in
-    `n_parts` rows, each a well-formed transcript, so that no task has to hold all of it.
+    Spans count code points from 0. A conversation `is_whole` unless it is very long. Then it comes
+    as several well-formed transcripts in the order of `part_no`, so that no task has to hold all of
+    it. A part has at most `turns_per_part` turns, and `PART_BYTES` of text beside its last turn.
     """
     parts = (
         _in_parts(turns, turns_per_part)
-        .groupBy("conv_id", "part_no", "n_parts")
+        .groupBy("conv_id", "part_no", "is_whole")
         .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
     )
     return parts.withColumn("blocks", _merge_neighbours(F.col("turns"))).select(
         "conv_id",
         "part_no",
-        "n_parts",
+        "is_whole",
         F.array_join(F.transform("blocks", _render), "").alias("transcript"),
         _loss_spans(F.col("blocks")).alias("loss_spans"),
     )
@@ -94,7 +96,7 @@ def digest_transcripts(transcripts: DataFrame) -> DataFrame:
     parts = transcripts.withColumn("turns", parse_turns("transcript")).select(
         "conv_id",
         "part_no",
-        "n_parts",
+        "is_whole",
         F.expr("bigint(size(turns)) AS n_turns"),
         F.expr("bigint(length(transcript)) AS formatted_chars"),
         F.expr(f"array_join({lines}, '') AS spoken"),
@@ -102,14 +104,14 @@ def digest_transcripts(transcripts: DataFrame) -> DataFrame:
     )
     in_order = "array_join(sort_array(collect_list((part_no, {0}))).{0}, '') AS {0}"
     rejoined = (
-        parts.where("n_parts > 1")
+        parts.where("NOT is_whole")
         .groupBy("conv_id")
         .agg(
             *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars")),
             *(F.expr(in_order.format(text)) for text in ("spoken", "trained")),
         )
     )
-    whole = parts.where("n_parts = 1").drop("part_no", "n_parts").unionByName(rejoined)
+    whole = parts.where("is_whole").drop("part_no", "is_whole").unionByName(rejoined)
     return whole.selectExpr(
         "conv_id",
         "n_turns",
@@ -140,17 +142,24 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    in_one_part = {"part_no": F.expr("0L"), "n_parts": F.expr("1L")}
-    sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
-    long = stage(sizes.where("n_parts > 1"))
+    # Counting every turn as at least this large makes one limit of the two.
+    least = PART_BYTES // turns_per_part
+    size, limit = f"greatest(octet_length(text), {least})", least * turns_per_part
+    as_one_part = {"part_no": F.expr("0L"), "is_whole": F.lit(True)}
+    sizes = turns.groupBy("conv_id").agg(F.expr(f"sum({size}) AS size"))
+    long = stage(sizes.where(F.col("size") > limit).select("conv_id"))
     if long.isEmpty():
-        return turns.withColumns(in_one_part)
+        return turns.withColumns(as_one_part)
+
     long = broadcast_if_few(long)
-    numbered = over_groups(
-        join_with_null_keys(turns, long, ["conv_id"]), ["conv_id"], _TURN_ORDER, part_no=RowNumber()
-    ).withColumn("part_no", F.expr(f"(part_no - 1) DIV {turns_per_part}"))
     short = join_with_null_keys(turns, long, ["conv_id"], "left_anti")
-    return short.withColumns(in_one_part).unionByName(numbered)
+    cut = over_groups(
+        join_with_null_keys(turns, long, ["conv_id"], "left_semi"),
+        ["conv_id"],
+        _TURN_ORDER,
+        part_no=RunningSum(F.expr(size)),
+    ).withColumns({"part_no": F.expr(f"(part_no - {size}) DIV {limit}"), "is_whole": F.lit(False)})
+    return short.withColumns(as_one_part).unionByName(cut)
 
 
 def _merge_neighbours(turns: Column) -> Column:

@@ -9,7 +9,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from leafleague.llm import format_chats
+from leafleague.llm import chat, format_chats
 from leafleague.llm.chat import digest_transcripts, format_conversations
 from tests.llm.corpus import ODD_TEXTS, runs_python, with_clashing_columns
 from tests.support import frame, tuples
@@ -67,6 +67,18 @@ def test_hostile_turns_read_back_exactly(spark, as_if_large, turns_per_part):
     assert max(sizes) <= turns_per_part and sum(sizes) == len(rows)
 
 
+def test_long_texts_end_a_part_early(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_BYTES", 4096)
+    rows = [(1, turn, "user", "x" * 3000) for turn in range(4)] + [(2, 0, "user", "x" * 4096)]
+    formatted = format_conversations(frame(spark, rows, TURNS))
+    assert tuples(formatted, "conv_id", "part_no", "is_whole") == [
+        (1, 0, False),
+        (1, 1, False),
+        (1, 2, False),
+        (2, 0, True),
+    ]
+
+
 def test_stored_transcripts_of_the_sample(spark, sample_data, output):
     digests = format_chats(spark, sample_data, output=output)
     rows = map(dict.values, pq.read_table(f"{sample_data}/conversations.parquet").to_pylist())
