@@ -1,7 +1,7 @@
 """Finding and removing the documents that quote a benchmark item, even in edited form.
 
 Words are compared without case and punctuation; `cgk.Tolerance` says how many edits are allowed.
-The items' index travels to the documents, so the corpus is never shuffled. A benchmark that is too
+The items' index travels to the documents, so the search shuffles nothing. A benchmark that is too
 large for one index is searched block by block.
 
 Null and empty texts hold no item, and null and empty items match nothing. Every row is judged
@@ -10,6 +10,7 @@ alone, so repeated rows get the same result; an item that is repeated with its i
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,14 +37,23 @@ def find_leaks(
 ) -> DataFrame:
     """Add or replace `leaks`: the `edits` and `item_id` of each item in `text`, closest first.
 
-    One index holds `index_text_bytes` of items and at most one item more. The rows are staged
-    between two indexes, so that only one is in memory at a time.
+    One index holds `index_text_bytes` of items and at most one item more. Only the first travels
+    with the result. Any further ones make a pass of their own, and their findings are joined in.
     """
-    searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, items in enumerate(_item_blocks(benchmark, index_text_bytes)):
-        leaks = F.sort_array(F.concat("leaks", _leaks_of(items, tolerance)))
-        searched = (stage(searched) if number else searched).withColumn("leaks", leaks)
-    return searched
+    searches = (_leaks_of(items, tolerance) for items in _item_blocks(benchmark, index_text_bytes))
+    no_leaks = F.array().cast(_LEAKS)
+    first = next(searches, no_leaks)
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    findings = [stage(docs.select(digest, F.explode(each).alias("leak"))) for each in searches]
+    if not findings:
+        return docs.withColumn("leaks", F.sort_array(F.array_distinct(first)))
+
+    by_text = functools.reduce(DataFrame.union, findings).groupBy("digest")
+    further = stage(by_text.agg(F.collect_set("leak").alias("further")))
+    rows = docs.withColumn("leaks", first).select(digest, F.struct("*").alias("row"))
+    leaks = F.sort_array(F.array_union("row.leaks", F.coalesce("further", no_leaks)))
+    completed = F.col("row").withField("leaks", leaks)
+    return rows.join(further, "digest", "left").select(completed.alias("row")).select("row.*")
 
 
 def drop_contaminated(

@@ -99,12 +99,16 @@ def test_case_punctuation_scripts_and_short_items(spark, index_text_bytes):
         "yes, name the oldest tree?!",
     ]
     twice = benchmark.union(benchmark)
-    found = find_leaks(documents(spark, texts), twice, Tolerance(), index_text_bytes)
+    docs = with_clashing_columns(documents(spark, [*texts, None, texts[1]]))
+    found = find_leaks(docs, twice, Tolerance(), index_text_bytes)
+    assert found.columns == docs.columns
     assert tuples(found, "doc_id", "leaks") == [
         (0, [(0, 10)]),
         (1, [(2, 10)]),
         (2, [(0, 12), (1, 11)]),
         (3, []),
+        (4, []),
+        (5, [(2, 10)]),
     ]
 
 
