@@ -7,15 +7,21 @@ rules, repeated rows to the deduplication, and an empty table stays empty. Colum
 
 from __future__ import annotations
 
+import sys
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from leafleague import cli
 from leafleague.llm.decontamination import drop_contaminated
 from leafleague.llm.mixing import mix
 from leafleague.llm.quality_rules import keep_passing
 from leafleague.llm.simhash import drop_near_duplicates
 from leafleague.llm.tables import read_corpus
 from leafleague.llm.token_files import read_document_index, write_token_files
-from leafleague.sources.scratch import stage
+from leafleague.sources.files import Folder
+from leafleague.sources.scratch import scratch_path
+from leafleague.sources.store import DRAFTS
 from leafleague.sources.tables import Data, as_source
 
 
@@ -39,9 +45,11 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFr
     return mix(docs)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: Data, output: str | None = None
+) -> DataFrame:
     """Write the token files, and return the index of the documents read back from them."""
-    return read_document_index(spark, write_token_files(docs))
+    return read_document_index(spark, write_token_files(docs, output))
 
 
 STAGES = [
@@ -53,9 +61,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: Data) -> DataFrame:
-    """Apply all stages to the `documents` table, storing each one's result before the next."""
+def run(spark: SparkSession, sf_dir: Data, *, output: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` table, storing each one's result before the next.
+
+    The results lie in `<output>/<stage>/rows`, and the token files in `<output>/token_ids/files`.
+    A stage appears there only when it is complete, and a second run goes on after the last such
+    stage; so new input needs a new `output`.
+    """
+    folder = Folder(spark, output or scratch_path(spark, "corpus"))
     docs = as_source(sf_dir).load(spark, "documents")
-    for _name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        if not folder.exists(name):
+            draft = f"{DRAFTS}/{name}-{uuid.uuid4().hex}"
+            own_files = [f"{folder.path}/{draft}/files"] if apply is write_token_ids else []
+            apply(spark, docs, sf_dir, *own_files).write.parquet(f"{folder.path}/{draft}/rows")
+            folder.move(draft, name)
+        docs = spark.read.parquet(f"{folder.path}/{name}/rows")
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(jobs={"run": run}))
