@@ -49,6 +49,11 @@ class Recipe:
     quality: Column | None = None
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not weights or min(*weights, self.volume, self.max_epochs) < 0:
+            raise ValueError("A recipe needs weights, and none of its numbers may be negative.")
+
 
 def draw_keys(docs: DataFrame, recipe: Recipe, carried: Column) -> DataFrame:
     """Each document's `source`, `size` and sampling `key`, and the `carried` value as `row`.

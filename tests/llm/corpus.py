@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from leafleague.llm.tables import CORPUS_TABLES
-from tests.support import frame
+from tests.support import frame, plan_of
 
 _SYLLABLES = "ka lo mi ren tus va ne dor pi sel un é".split()
 _TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
@@ -73,5 +73,4 @@ def stored_texts(data: str, table: str = "documents") -> dict[int, str]:
 
 def runs_python(rows: DataFrame) -> bool:
     """Whether the plan has a step that leaves the JVM."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return any(step in plan for step in ("Python", "InArrow", "InPandas"))
+    return any(step in plan_of(rows) for step in ("Python", "InArrow", "InPandas"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import collections
+from unittest import mock
 
 import pytest
 
 import corpus_pipeline
+from leafleague.llm.token_files import TokenShard
 from leafleague.sources.scratch import stage
 from tests.llm.corpus import prose, save_corpus, with_clashing_columns
 
@@ -41,3 +43,13 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
 def test_the_whole_run(spark, request, corpus, kept):
     index = corpus_pipeline.run(spark, request.getfixturevalue(corpus))
     assert [row.doc_id for row in index.collect()] == kept
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, output):
+    data = save_corpus(tmp_path, documents=[(1, prose(60), "a")], benchmark=[])
+    lost = mock.patch.object(corpus_pipeline, "read_document_index", side_effect=OSError)
+    with lost, pytest.raises(OSError):
+        corpus_pipeline.run(spark, data, output=output)
+    with mock.patch.object(corpus_pipeline, "keep_passing", side_effect=AssertionError):
+        assert corpus_pipeline.run(spark, data, output=output).count() == 1
+    assert len(TokenShard(f"{output}/token_ids/files/shard-000000.arrow")) == 1
