@@ -95,7 +95,8 @@ def test_the_last_amendment_decides_and_unknown_kinds_are_set_aside(spark, tmp_p
     expected = [("A2", 2), ("C", None), ("C", None), ("D", 6)]
     assert tuples(merged, "garden_mdm", "amendment_id") == expected
     assert tuples(Store(spark, output).read(SET_ASIDE), "amendment_id") == [(4,), (5,)]
-    assert tuples(warehouse.amendments_merge(spark, data, output=output)) == tuples(merged)
+    first_run = tuples(merged)
+    assert tuples(warehouse.amendments_merge(spark, data, output=output)) == first_run
 
 
 def test_a_stopped_merge_leaves_the_earlier_table_readable(spark, tmp_path, output):
