@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import contextlib
 import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
 
 TextKernel = Callable[[pa.StringArray], pa.Array]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -34,6 +37,17 @@ def map_texts(
     return F.arrow_udf(over_texts, result_type)(whole_text())
 
 
+@contextlib.contextmanager
+def batches_of(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    """Have the jobs that a block runs hand their rows to Python in batches of about that size."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, batch_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.StringArray]:
     """Runs of whole texts, each of at most `slice_bytes` beside its first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafleague.llm.batches import running_total, text_slices, whole_text
+from leafleague.llm.batches import batches_of, running_total, whole_text
 from leafleague.llm.tables import read_texts
 from leafleague.llm.vocabularies import TOKENIZER_SLICE_BYTES, Memo, TokenizerFile
 from leafleague.operators.ordering import RunningSum, over_groups
@@ -42,10 +42,10 @@ from leafleague.sources.tables import Data
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 2048
-SHARD_TEXT_BYTES = 128 * 2**20
+SHARD_TEXT_BYTES = 64 * 2**20
 BATCH_IDS = 2**19
 
-_SHARD = "file string, n_docs bigint, n_ids bigint, n_sequences bigint"
+_SHARD = "file string, n_docs bigint, n_ids bigint, n_sequences bigint, shard_no bigint"
 _DOCUMENT = pa.schema(dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], pa.int64()))
 
 
@@ -137,11 +137,11 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     busy_cores = min(spark.sparkContext.defaultParallelism, size // TOKENIZER_SLICE_BYTES)
-    shards = stage(
-        texts.repartitionByRange(max(math.ceil(size / shard_text_bytes), busy_cores), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(write, f"{_SHARD}, shard_no bigint")
-    )
+    ranges = texts.repartitionByRange(max(math.ceil(size / shard_text_bytes), busy_cores), "doc_id")
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
+    # The sort fills the executor's heap, which leaves little room beside it for large batches.
+    with batches_of(spark, TOKENIZER_SLICE_BYTES):
+        shards = stage(ordered.mapInArrow(write, _SHARD))
     numbered = over_groups(shards, [], ["shard_no"], ids_so_far=RunningSum(F.col("n_ids")))
     manifest = numbered.selectExpr(*shards.columns, "ids_so_far - n_ids AS start")
     manifest.write.parquet(f"{folder}/manifest")
@@ -193,14 +193,12 @@ def _encode(
     tokenizer = file.open()
     encode = Memo(tokenizer.encode, pa.list_(id_type))
     for batch in batches:
-        doc_ids = batch["doc_id"]
-        for texts in text_slices(batch["text"], TOKENIZER_SLICE_BYTES):
-            pre_tokens = tokenizer.split(texts)
-            encoded = encode(pre_tokens.values)
-            bounds = running_total(encoded.value_lengths().to_numpy())[pre_tokens.offsets]
-            ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id)
-            yield _Run(ids, doc_ids[: len(texts)], bounds[:-1] + np.arange(len(texts)))
-            doc_ids = doc_ids[len(texts) :]
+        pre_tokens = tokenizer.split(batch["text"].cast(pa.string()))
+        encoded = encode(pre_tokens.values)
+        bounds = running_total(encoded.value_lengths().to_numpy())[pre_tokens.offsets]
+        ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id)
+        yield _Run(ids, batch["doc_id"], bounds[:-1] + np.arange(batch.num_rows))
+        pa.default_memory_pool().release_unused()
 
 
 def _write_shard(

@@ -78,12 +78,15 @@ class ByteLevelBpe:
         plain_split = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         if (
             self._library.normalizer
+            or not isinstance(self._library.model, tokenizers.models.BPE)
             or not plain_split.items() <= split.items()
             or any(t.lstrip or t.rstrip or t.single_word for t in added)
             or any(" " in t.content or _PLAIN_WORD.fullmatch(t.content) for t in added)
         ):
             raise ValueError("Only byte-level BPE without normalizer or added words is supported.")
 
+        # `Memo` does the remembering, and the library's own cache would outlive the task.
+        self._library.model._resize_cache(0)
         # The vocabulary writes printable bytes as themselves, and the others from U+0100 on.
         signs = sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
         stand_ins = (sign for sign in signs if ord(sign) > 0xFF)
