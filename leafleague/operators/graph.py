@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafleague.session import shuffle_width
-from leafleague.sources.scratch import stage, stage_if_large
+from leafleague.sources.scratch import stage
 
 MAX_BROADCAST_NODES = 2_000_000
 LINKS_PER_SHARD = 500_000
@@ -92,7 +92,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if merges and edges.isEmpty():
             break
         winner = f"least((xxhash64({step}, a) AS h, a AS id), (xxhash64({step}, b) AS h, b AS id))"
-        merge = stage_if_large(
+        merge = stage(
             edges.selectExpr("explode(array(a, b)) AS node", f"{winner} AS winner")
             .groupBy("node")
             .agg(F.expr("min(winner).id AS component"))
