@@ -7,10 +7,13 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafleague.sources.files import Folder
 from leafleague.sources.tables import Data, as_source
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+_LEAST_TASK_BYTES, _BLOCK_BYTES = 2 * 2**20, 128 * 2**20
+
 # The columns that the jobs need from each table. A table may have more.
 CORPUS_TABLES = {
     "documents": {"doc_id": "bigint", "text": "string", "source": "string"},
@@ -22,10 +25,24 @@ CORPUS_TABLES = {
 }
 
 
+def load_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    """A corpus table with all its columns.
+
+    Spark reads a lone file of one block in one task, so its rows are dealt out over the cores.
+    """
+    source = as_source(data)
+    rows = source.load(spark, table)
+    if source.format == "table" or not (file := Folder(spark, source.path(table))).is_file():
+        return rows
+    size = file.size_of(".")
+    tasks = min(size // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _BLOCK_BYTES else rows
+
+
 def read_corpus(spark: SparkSession, data: Data, table: str, *columns: str) -> DataFrame:
     """The named columns of a corpus table, or all declared ones, with their declared types."""
     declared = CORPUS_TABLES[table]
-    rows = as_source(data).load(spark, table)
+    rows = load_table(spark, data, table)
     return rows.select(*(F.col(name).cast(declared[name]) for name in columns or declared))
 
 
