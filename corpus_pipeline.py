@@ -17,12 +17,12 @@ from leafleague.llm.decontamination import drop_contaminated
 from leafleague.llm.mixing import mix
 from leafleague.llm.quality_rules import keep_passing
 from leafleague.llm.simhash import drop_near_duplicates
-from leafleague.llm.tables import read_corpus
+from leafleague.llm.tables import load_table, read_corpus
 from leafleague.llm.token_files import read_document_index, write_token_files
 from leafleague.sources.files import Folder
 from leafleague.sources.scratch import scratch_path
 from leafleague.sources.store import DRAFTS
-from leafleague.sources.tables import Data, as_source
+from leafleague.sources.tables import Data
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: Data, *, output: str | None = None) -> Data
     stage; so new input needs a new `output`.
     """
     folder = Folder(spark, output or scratch_path(spark, "corpus"))
-    docs = as_source(sf_dir).load(spark, "documents")
+    docs = load_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         if not folder.exists(name):
             draft = f"{DRAFTS}/{name}-{uuid.uuid4().hex}"
