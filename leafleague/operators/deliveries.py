@@ -49,7 +49,7 @@ def last_deliveries_in(transactions: DataFrame, period: Period) -> DataFrame:
     A delivery outside the period can still prevail. It differs from those inside by `sale_no` at
     the latest, so the columns after that are not needed to tell.
     """
-    inside = stage(transactions.where(period.covers()))
+    inside = transactions.where(period.covers())
     outside = transactions.where(~period.covers().eqNullSafe(True))
     rivals = outside.select("lot_id", *_DECIDING, "season", "fin_year", "sale_no").join(
         stage_if_large(inside.select("lot_id").distinct()), "lot_id", "left_semi"

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import functools
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +24,9 @@ from leafleague.operators.standings import (
 from leafleague.segments import ANY_QUANTITY, STANDARD_CUTOFF
 from leafleague.sources.tables import Data, read_transactions
 
-# Within one garden, the columns of a family take few combinations of values.
-_FAMILIES = (
-    ("broker_code", "seller_group"),
-    ("buyer_group",),
-    ("grade_mdm", "sub_category", "tea_type", "sub_tea_type"),
-)
-DIMENSIONS = tuple(itertools.chain(*_FAMILIES))
+# These columns take their values from fixed lists of codes, so a garden has few of each.
+_CODED = ("broker_code", "grade_mdm", "sub_category", "tea_type", "sub_tea_type")
+DIMENSIONS = ("seller_group", "buyer_group", *_CODED)
 
 
 def season_pivot(
@@ -63,21 +58,10 @@ def dimension_leagues(
 ) -> DataFrame:
     """Price leagues of brokers, owners, buyer groups, grades and tea types, in one table."""
     league = ["season", "category", "dimension"]
-    garden = ["garden_mdm", "season", "category"]
     rows = year_checked(read_transactions(spark, data), "category")
-    families = [[name for name in family if name in dimensions] for family in _FAMILIES]
-    families += [[name] for name in dimensions if name not in DIMENSIONS]
-    # Each family is pooled from a narrow scan of its own, so only sums are unpivoted.
-    pooled = (
-        pool_lots(rows, list(dict.fromkeys([*garden, *family]))).unpivot(
-            [*garden, "total_weight", "sale_value"], family, "dimension", "entry"
-        )
-        for family in families
-        if family
-    )
-    entries = functools.reduce(DataFrame.union, pooled).where("entry IS NOT NULL")
-    per_garden = pool_lots(entries, ["garden_mdm", *league, "entry"])
-    sums = sum_trade(per_garden, [*league, "entry"], F.count("garden_mdm").alias("gardens"))
+    unite = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
+    entries = functools.reduce(unite, _pooled_entries(rows, dimensions)).where("entry IS NOT NULL")
+    sums = sum_trade(entries, [*league, "entry"], F.count("garden_mdm").alias("gardens"))
     ranked = rank_by(sums, league, qualifying_price(cutoff), entrant="entry")
     return ranked.select(*league, "entry", "sold_qty", "avg_price", "price_rank", "gardens")
 
@@ -121,3 +105,21 @@ def sale_top_gardens(spark: SparkSession, data: Data, *, places: int = 10) -> Da
     rows = year_checked(read_transactions(spark, data), *sale, "garden_mdm")
     sellers = sum_trade(rows, [*sale, "garden_mdm"]).where("sold_qty > 0").drop("total_value")
     return top_ranked(sellers, sale, F.col("avg_price"), places)
+
+
+def _pooled_entries(rows: DataFrame, dimensions: Sequence[str]) -> Iterator[DataFrame]:
+    """Rows that add up to each entry's amounts and name each of its gardens once.
+
+    Each comes from a narrow scan of its own, and only what has been pooled is unpivoted.
+    """
+    market, amounts = ["season", "category"], ["total_weight", "sale_value"]
+    garden = ["garden_mdm", *market]
+    if coded := [name for name in dimensions if name in _CODED]:
+        totals = pool_lots(rows, [*market, *coded])
+        yield totals.unpivot([*market, *amounts], coded, "dimension", "entry")
+        used = rows.groupBy(*garden).agg(*(F.collect_set(name).alias(name) for name in coded))
+        lists = used.unpivot(garden, coded, "dimension", "entry")
+        yield lists.withColumn("entry", F.explode("entry"))
+    for name in (name for name in dimensions if name not in _CODED):
+        entries = rows.withColumn("entry", F.col(name).cast("string"))
+        yield pool_lots(entries, [*garden, "entry"]).withColumn("dimension", F.lit(name))

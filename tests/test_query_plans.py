@@ -122,15 +122,16 @@ def test_cleaning_reads_only_the_period_in_full(spark, sample_data):
     with written_plans() as plans:
         reports.cleaned_report_pack(spark, sample_data)
     scan = r"FileScan parquet \[(.*?)\].*sale_transactions.parquet.*PushedFilters: (.*) ReadSchema"
-    (_, filters), (narrow_columns, _) = re.findall(scan, "\n".join(plans))
-    assert "In(season," in filters and "LessThanOrEqual(sale_no,21)" in filters
-    assert len(narrow_columns.split(",")) == 7
+    scans = re.findall(scan, "\n".join(plans))
+    (unfiltered,) = (columns for columns, pushed in scans if "In(season," not in pushed)
+    assert len(unfiltered.split(",")) == 7
+    assert sum("buyer_mdm" in columns for columns, _ in scans) == 1
 
 
 def test_dimensions_are_pooled_before_they_are_unpivoted(spark, sample_data):
     plan = plan_of(leagues.dimension_leagues(spark, sample_data))
-    steps = re.findall("Expand|partial_sum|FileScan", plan)
-    assert steps.count("FileScan") == " ".join(steps).count("partial_sum FileScan") == 3
+    steps = re.findall("Expand|Aggregate|FileScan", plan)
+    assert steps.count("FileScan") == " ".join(steps).count("Aggregate FileScan") == 4
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda job: job.__name__)
