@@ -80,3 +80,9 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
 def running_total(amounts: np.ndarray) -> np.ndarray:
     """The sums of the first 0, 1, ... n amounts."""
     return np.cumulative_sum(amounts, dtype=np.int64, include_initial=True)
+
+
+def spread_ranges(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in each of some ranges, the place of its range and the number itself."""
+    ranges = np.repeat(np.arange(len(firsts)), ends - firsts)
+    return ranges, np.arange(len(ranges)) + (firsts - running_total(ends - firsts)[:-1])[ranges]

@@ -8,7 +8,8 @@ equal in most places. Bits sampled from a few of those places make an LSH key.
 
 Only the places where a key equals an item's are compared with that item, by exact edit distance.
 So nothing is reported wrongly, an unchanged item is always found, and an edited one is found with
-the probability that the number of repetitions was chosen for.
+the probability that the number of repetitions was chosen for. Windows that provably match nothing
+are not walked at all.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from leafleague.llm.batches import from_bytes, running_total, split_words, to_bytes
+from leafleague.llm.batches import from_bytes, running_total, split_words, spread_ranges, to_bytes
+from leafleague.llm.pair_screen import PairScreen
 
 # An item is looked for in windows of the largest of these sizes that it fills.
 WINDOW_WORDS = (1, 2, 4, 6, 8, 12, 16, 24, 32, 48)
@@ -37,7 +39,6 @@ _SAMPLED_STEPS, _BITS_PER_STEP = 4, 13
 _TRIALS, _WALKS_PER_ROUND, _MAX_WALKS = 1000, 8, 2048
 _WINDOWS_AT_ONCE = 1024
 _UNKNOWN_WORD, _PAST_THE_END = 0, 1
-_NO_ITEM, _SEVERAL_ITEMS = -1, -2
 
 _TO_SPACES = bytes(b if b >= 0x80 or chr(b).isalnum() else ord(" ") for b in range(256))
 # Scripts without spaces are compared character by character; other signs only part words.
@@ -137,19 +138,19 @@ class ItemIndex:
         symbols = self._to_symbols(words)
         found: dict[tuple[int, int], int] = {}
         for table in self._tables:
-            windows = _OpenWindows(table.screen, symbols, bounds)
+            sightings = table.screen.sightings(symbols, bounds)
             for walks in table.rounds:
-                if not len(windows.starts):
+                starts = sightings.open_starts(found)
+                if not len(starts):
                     break
                 candidates = defaultdict(set)
-                for start, section in table.collisions(walks, symbols, bounds, windows.starts):
+                for start, section in table.collisions(walks, symbols, bounds, starts):
                     text = int(bounds.searchsorted(start, "right")) - 1
                     candidates[text, section.item].add(start - section.offset - int(bounds[text]))
                 for text, item in candidates.keys() - found.keys():
                     own = symbols[bounds[text] : bounds[text + 1]]
                     if (edits := self._verify(item, own, candidates[text, item])) is not None:
                         found[text, item] = edits
-                windows.close_for(found)
         return [Match(*pair, edits) for pair, edits in sorted(found.items())]
 
     def _verify(self, number: int, text: np.ndarray, starts: Collection[int]) -> int | None:
@@ -228,7 +229,7 @@ class _Table:
         order = np.argsort(keys)
         self._sections = sections
         self._keys, self._owners = keys[order], (order % len(sections)).astype(np.int32)
-        self.screen = _PairScreen(sections, tolerance)
+        self.screen = PairScreen(sequences, [each.item for each in sections], tolerance.edits)
         # Most copies show in the first few walks, so each round has as many as all before it.
         ends = [2**power for power in range(2, (len(walks) - 1).bit_length() + 1)]
         self.rounds = [walks[first:end] for first, end in itertools.pairwise([0, *ends])]
@@ -247,68 +248,12 @@ class _Table:
         """Each column of keys with each section that has one of them."""
         firsts = self._keys.searchsorted(keys)
         hits = np.nonzero(self._keys.take(firsts, mode="clip") == keys)
-        counts = self._keys.searchsorted(keys[hits], "right") - firsts[hits]
-        before = running_total(counts)
-        owners = self._owners[np.repeat(firsts[hits] - before[:-1], counts) + np.arange(before[-1])]
-        for pair in np.unique(np.repeat(hits[1], counts) * len(self._sections) + owners).tolist():
+        hit, entries = spread_ranges(firsts[hits], self._keys.searchsorted(keys[hits], "right"))
+        for pair in np.unique(hits[1][hit] * len(self._sections) + self._owners[entries]).tolist():
             column, owner = divmod(pair, len(self._sections))
             yield column, self._sections[owner]
 
 
-class _PairScreen:
-    """Spares the walks over windows that cannot match, and loses no match by it.
-
-    An edit breaks at most two pairs of neighbouring words. So near a match's start there are
-    `least_pairs` or more that its item has too, each no more often than the item has it.
-    """
-
-    def __init__(self, sections: Sequence[_Section], tolerance: Tolerance) -> None:
-        lengths = {len(section.symbols) for section in sections}
-        self.least_pairs = min(length - 1 - 2 * tolerance.edits(length) for length in lengths)
-        self._reach = max(length + tolerance.edits(length) for length in lengths) - 1
-        self._bits = min((128 * len(sections) * max(lengths)).bit_length(), 22)
-        self._items = np.full(2**self._bits, _NO_ITEM, np.int32)
-        self._most = np.zeros(2**self._bits, np.uint8)
-        for section in sections:
-            slots, times = np.unique(self._slots(section.symbols), return_counts=True)
-            is_free = np.isin(self._items[slots], [_NO_ITEM, section.item])
-            self._items[slots] = np.where(is_free, section.item, _SEVERAL_ITEMS)
-            self._most[slots] = np.maximum(self._most[slots], times)
-
-    def known_pairs(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each pair that an item has: the first and last start it counts for, and the item."""
-        slots = self._slots(symbols)
-        places = np.flatnonzero(self._most.take(slots))
-        places = places[np.argsort(slots[places], kind="stable")]
-        slots = slots[places]
-        earlier = np.arange(len(slots)) - self._most[slots]
-        is_surplus = earlier >= slots.searchsorted(slots)
-        before = np.where(is_surplus, places[np.maximum(earlier, 0)], -1)
-        return np.maximum(before, places - self._reach) + 1, places, self._items[slots]
-
-    def _slots(self, symbols: np.ndarray) -> np.ndarray:
-        return (symbols[:-1] * 31 + symbols[1:]) >> 32 - self._bits
-
-
-class _OpenWindows:
-    """The `starts` of the windows of some texts in which an item may yet be found."""
-
-    def __init__(self, screen: _PairScreen, symbols: np.ndarray, bounds: np.ndarray) -> None:
-        self._least_pairs = screen.least_pairs
-        self._firsts, self._lasts, items = screen.known_pairs(symbols)
-        self._claims = bounds.searchsorted(self._lasts, "right") - 1 << 32 | items
-        begin = np.bincount(self._firsts, minlength=len(symbols))
-        end = np.bincount(self._lasts + 1, minlength=len(symbols))
-        self.starts = np.flatnonzero(np.cumsum(begin - end) >= self._least_pairs)
-
-    def close_for(self, found: Collection[tuple[int, int]]) -> None:
-        """Stop counting the pairs that only speak for an item already found in their text."""
-        counted = ~np.isin(self._claims, [text << 32 | item for text, item in found])
-        begun = np.sort(self._firsts[counted]).searchsorted(self.starts, "right")
-        ended = np.sort(self._lasts[counted]).searchsorted(self.starts)
-        self.starts = self.starts[begun - ended >= self._least_pairs]
-
-
 def _enough_walks(
     width: int, sequences: Sequence[np.ndarray], tolerance: Tolerance, random: np.random.Generator
 ) -> _Walks:

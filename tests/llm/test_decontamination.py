@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leafleague.llm import find_contamination
 from leafleague.llm.cgk import ItemIndex, Tolerance, least_edits
 from leafleague.llm.decontamination import drop_contaminated, find_leaks
+from leafleague.llm.pair_screen import PairScreen
 from tests.llm.corpus import documents, prose, stored_texts, with_clashing_columns
 from tests.support import frame, tuples
 
+WORDS = st.sampled_from([number * 0x9E3779B1 % 2**32 for number in range(1, 9)])
+
 
 def plain_edits(item, text):
     row = [0] * (len(text) + 1)
@@ -43,6 +47,22 @@ def test_bit_parallel_edit_distance(item, text):
     assert least_edits(item, text) == plain_edits(item, text)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(WORDS, min_size=1, max_size=40), min_size=1, max_size=3), st.data())
+def test_the_screen_keeps_the_start_of_every_copy(sequences, data):
+    edits = Tolerance().edits
+    before, copy = data.draw(st.lists(WORDS)), list(sequences[-1])
+    for _ in range(edits(len(copy))):
+        place, new = data.draw(st.integers(0, len(copy) - 1)), data.draw(WORDS)
+        copy[place : place + 1] = data.draw(st.sampled_from([[], [new], [new, copy[place]]]))
+    text = np.array(before + copy, np.uint32)
+
+    screen = PairScreen([np.array(s, np.uint32) for s in sequences], range(len(sequences)), edits)
+
+    others_found = [(0, item) for item in range(len(sequences) - 1)]
+    assert len(before) in screen.sightings(text, np.array([0, len(text)])).open_starts(others_found)
+
+
 def test_recall_at_the_limit_of_edits_and_nothing_beyond_it():
     draw = random.Random(0)
     benchmark = [prose(length, seed=length).split() for length in [*range(8, 70), 130, 200]]
