@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from leafleague import build_session
+from leafleague.operators import graph
 from leafleague.operators.ordering import WINDOW_ROWS_SETTING
 from leafleague.sources.scratch import SMALL_INPUT_SETTING
 from tests.odd_market import odd_tables
@@ -71,7 +72,7 @@ def run(spark: SparkSession, tmp_path: Path) -> Callable:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make jobs take the plans they take on huge input, with many partitions in use."""
     large = {
         SMALL_INPUT_SETTING: "0",
@@ -79,6 +80,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
+    monkeypatch.setattr(graph, "MIN_LINKS_PER_PARTITION", 1)
     with settings(spark, large):
         yield
 
