@@ -77,7 +77,7 @@ def commoner_neighbours(pooled: DataFrame) -> DataFrame:
         moulds.join(stage(shared.where("best < worst")), "mould")
         .where("best < name_no")
         .groupBy("name_no")
-        .agg(F.min("best").alias("best"))
+        .agg(F.min("best").alias("best"), F.min_by("place", "best").alias("place"))
     )
     likely = names.selectExpr(
         "name_no AS best",
@@ -88,7 +88,7 @@ def commoner_neighbours(pooled: DataFrame) -> DataFrame:
     return (
         names.join(nearest, "name_no")
         .join(likely, "best")
-        .where("levenshtein(plain_name, likely_plain, 2) > 0")
+        .where(_is_slip(F.col("plain_name"), F.col("likely_plain"), F.col("place")))
         .select("garden_mdm", "row_count", "sold_qty", "likely_name", "likely_rows")
     )
 
@@ -100,6 +100,19 @@ def _with_plain_names(spellings: DataFrame) -> DataFrame:
     return stage(spellings.withColumn("plain_name", plain_name))
 
 
+def _is_slip(name: Column, other: Column, place: Column) -> Column:
+    """Whether two names differ by no more than one slip, after their first `place` characters."""
+
+    def rest(text: Column, skipped: int) -> Column:
+        return F.substr(text, place + skipped + 1)
+
+    swapped = F.concat(F.reverse(F.left(rest(other, 0), F.lit(2))), rest(other, 2))
+    return (F.left(name, place) == F.left(other, place)) & (
+        rest(name, 1).isin(rest(other, 0), rest(other, 1))
+        | rest(name, 0).isin(rest(other, 1), swapped)
+    )
+
+
 def _moulds(names: DataFrame) -> DataFrame:
     """Three hashed moulds for each character of each name, and for its end.
 
@@ -110,9 +123,11 @@ def _moulds(names: DataFrame) -> DataFrame:
     own = Window.partitionBy("name_no").orderBy("place")
     earlier = own.rowsBetween(Window.unboundedPreceding, -1)
     from_here_on = Window.partitionBy("name_no").orderBy(F.desc("place"))
-    letters = names.repartition(shuffle_width(names.sparkSession), "name_no").selectExpr(
+    # The length is taken first, or it would be counted again for every character.
+    sized = names.withColumn("size", F.length("plain_name"))
+    letters = sized.repartition(shuffle_width(names.sparkSession), "name_no").selectExpr(
         "name_no",
-        "length(plain_name) AS size",
+        "size",
         "posexplode(regexp_extract_all(plain_name, '(?s).?', 0)) AS (place, letter)",
     )
     hashed = letters.withColumns(
@@ -129,5 +144,5 @@ def _moulds(names: DataFrame) -> DataFrame:
         return F.when(after.isNotNull(), F.xxhash64("place", "before", gap, after))
 
     each_mould = F.array(mould(F.lit("?"), 0), mould(F.lit("?"), 1), mould(swapped, 2))
-    moulds = hashed.select("name_no", each_mould.alias("moulds"))
-    return moulds.selectExpr("name_no", "explode(array_compact(moulds)) AS mould")
+    moulds = hashed.select("name_no", "place", each_mould.alias("moulds"))
+    return moulds.selectExpr("name_no", "place", "explode(array_compact(moulds)) AS mould")
