@@ -51,7 +51,7 @@ _HELP = {
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job. Returns 1 if it refused its input."""
     options = vars(build_parser(jobs).parse_args(argv))
-    job, show, save = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
+    job, show, save = jobs[options.pop("job")], options.pop("show"), options.pop("save")
     kept_elsewhere = dict(options.pop("table"))
     data = Source(options.pop("data"), options.pop("format"), paths=kept_elsewhere)
     logging.basicConfig(format="%(levelname)s %(message)s")
