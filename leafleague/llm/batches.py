@@ -33,6 +33,8 @@ def map_texts(
         kernel = make_kernel()
         for batch in batches:
             yield pa.concat_arrays([kernel(texts) for texts in text_slices(batch, slice_bytes)])
+        # The worker lives on after the task, and would keep the memory that its batches took.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, result_type)(whole_text())
 
