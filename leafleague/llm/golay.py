@@ -18,6 +18,7 @@ fingerprints meet about once in 20,000 times; with one segment's hash alone it w
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 
@@ -27,6 +28,9 @@ MAX_DISTANCE = 4
 GENERATOR = 0b1100_0111_0101
 WORD_BITS, CHECK_BITS, INDEX_BITS = 23, 11, 12
 
+# The share of all fingerprints that have a given key of the commonest kind, two codeword indices.
+CHANCE_SHARE = (sum(math.comb(WORD_BITS, errors) for errors in range(5)) / 2**WORD_BITS) ** 2
+
 _MAX_NEAR = 6
 _NONE = -1
 

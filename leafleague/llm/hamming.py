@@ -3,14 +3,17 @@
 Fingerprints meet in the buckets of their Golay keys. A task verifies the distances in each bucket
 and passes on only a spanning forest, one link per fingerprint at most.
 
-A crowded bucket is dealt out into blocks. Near copies are what crowds it, and linking within the
-blocks already joins almost all of them. A link that is still missing must have an end outside the
-bucket's main component, so a second pass shows just those *strays* to every block.
+Among billions of fingerprints, chance alone puts thousands in every bucket. A task takes such a
+bucket whole, and uses the pigeonhole principle once more to compare only few of its members.
+
+A bucket that is far fuller than that is *crowded*, and is dealt out into blocks. Near copies are
+what crowds it, and linking within the blocks already joins almost all of them. A link that is still
+missing must have an end outside the bucket's main component, so a second pass shows just those
+*strays* to every block.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafleague.llm.golay import MAX_DISTANCE, GolayHasher
+from leafleague.llm.golay import CHANCE_SHARE, MAX_DISTANCE, GolayHasher
 from leafleague.llm.tables import broadcast_if_few
 from leafleague.operators.graph import connected_components
 from leafleague.sources.scratch import stage
 
 BLOCK_SIZE = 2048
 
+_CHANCE_BUCKETS_PER_BLOCK = 4
 _WITNESSES_PER_BLOCK = 32
+_NEIGHBOURS = 64
 _ROWS_PER_FOREST = 2**18
 
 
@@ -34,10 +39,13 @@ def hamming_components(
 ) -> DataFrame:
     """For each distinct `fingerprint` that is linked to another, one member of its `component`.
 
-    `block_size` only shapes the work; the components are exact whatever it is.
+    A block has `block_size` members, or several times what chance puts in a bucket if that is more.
+    This only shapes the work; the components are exact whatever it is.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Golay keys find fingerprints up to {MAX_DISTANCE} bits apart.")
+    by_chance = int(CHANCE_SHARE * fingerprints.count())
+    block_size = max(block_size, _CHANCE_BUCKETS_PER_BLOCK * by_chance)
     members = _with_keys(fingerprints)
     crowded = _crowded_buckets(fingerprints, block_size)
     if crowded.isEmpty():
@@ -126,26 +134,61 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _link_groups(groups: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """A spanning forest of all that is near within each of the sorted groups.
+
+    Comparing neighbours settles the small groups, and joins most near copies in the large ones.
+    For those the bits are then dealt into one *comb* more than there may be differences. Near
+    fingerprints agree on a whole comb, so only such are compared, and only if not yet connected.
+    """
     distinct, nodes = np.unique(fingerprints, return_inverse=True)
-    roots = np.arange(len(distinct))
-    bits = fingerprints.astype(np.uint64)
-    rows = np.arange(len(groups))
-    followers = np.searchsorted(groups, groups, "right") - rows - 1
-    for gap in itertools.count(1):
-        rows = rows[followers[rows] >= gap]
-        if not len(rows):
-            break
-        near = rows[np.bitwise_count(bits[rows] ^ bits[rows + gap]) <= max_distance]
-        roots = _unite(roots, nodes[near], nodes[near + gap])
-    joined = distinct != distinct[roots]
-    return pa.record_batch({"a": distinct[joined], "b": distinct[roots[joined]]})
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Union-find over many links at once. Every node points straight at its root, also after."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-    return roots
+    forest = _Forest(distinct, max_distance)
+    starts, ends = (np.searchsorted(groups, groups, side) for side in ("left", "right"))
+    following = np.arange(len(groups)) + 1
+    forest.join_near(nodes, following, np.minimum(following + _NEIGHBOURS, ends))
+
+    is_large = ends - starts > _NEIGHBOURS
+    groups, nodes = groups[is_large], nodes[is_large]
+    for first_bit in range(max_distance + 1):
+        comb = np.bitwise_or.reduce(1 << np.arange(first_bit, 64, max_distance + 1))
+        keys = np.stack([forest.roots[nodes], distinct[nodes] & comb, groups])
+        order = np.lexsort(keys)
+        forest.join_near(nodes[order], _run_ends(keys[:, order]), _run_ends(keys[1:, order]))
+    return forest.links()
+
+
+def _run_ends(keys: np.ndarray) -> np.ndarray:
+    """For each column, the place after the run of equal columns that it is in."""
+    ends = np.append(np.flatnonzero(np.diff(keys).any(axis=0)) + 1, keys.shape[1])
+    return np.repeat(ends, np.diff(ends, prepend=0))
+
+
+class _Forest:
+    """Union-find over fingerprints, many links at once. Every node points straight at its root."""
+
+    def __init__(self, fingerprints: np.ndarray, max_distance: int) -> None:
+        self.roots = np.arange(len(fingerprints))
+        self._fingerprints = fingerprints
+        self._max_distance = max_distance
+
+    def join_near(self, nodes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> None:
+        """Compare each of the nodes with those from its `first` place among them to its `end`."""
+        bits = self._fingerprints[nodes].view(np.uint64)
+        rows, partners = np.arange(len(nodes)), ends - firsts
+        for step in range(partners.max(initial=0)):
+            rows = rows[partners[rows] > step]
+            others = firsts[rows] + step
+            near = np.bitwise_count(bits[rows] ^ bits[others]) <= self._max_distance
+            self._unite(nodes[rows[near]], nodes[others[near]])
+
+    def links(self) -> pa.RecordBatch:
+        """A link from each fingerprint `a` that is not a root to its root `b`."""
+        tops = self._fingerprints[self.roots]
+        joined = self._fingerprints != tops
+        return pa.record_batch({"a": self._fingerprints[joined], "b": tops[joined]})
+
+    def _unite(self, left: np.ndarray, right: np.ndarray) -> None:
+        while (apart := self.roots[left] != self.roots[right]).any():
+            left, right = self.roots[left[apart]], self.roots[right[apart]]
+            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(higher := self.roots[self.roots], self.roots):
+                self.roots = higher

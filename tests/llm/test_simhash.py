@@ -5,13 +5,14 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
 import xxhash
 
-from leafleague.llm import find_near_duplicates
-from leafleague.llm.golay import GENERATOR, GolayHasher
+from leafleague.llm import find_near_duplicates, hamming
+from leafleague.llm.golay import CHANCE_SHARE, GENERATOR, GolayHasher
 from leafleague.llm.hamming import hamming_components
 from leafleague.llm.simhash import drop_near_duplicates
 from tests.llm.corpus import prose, stored_texts, with_clashing_columns
@@ -39,6 +40,22 @@ def flipped(value, bits):
     return (value ^ sum(1 << bit for bit in bits)) % 2**64 - 2**63
 
 
+def assert_exact_components(spark, values, max_distance, block_size):
+    prints = {value: value for value in values}
+    rows = frame(spark, [(value,) for value in prints], "fingerprint bigint")
+    found = {}
+    for row in hamming_components(rows, max_distance, block_size).collect():
+        found.setdefault(row.component, set()).add(row.fingerprint)
+    expected = [group for group in plain_groups(prints, max_distance).values() if len(group) > 1]
+    assert set(map(frozenset, found.values())) == set(map(frozenset, expected))
+
+
+def chance_bucket(draw, size):
+    """Unrelated fingerprints whose two segments are both within four bits of the codeword zero."""
+    errors = (draw.sample(range(23), 4) + draw.sample(range(23, 46), 4) for _ in range(size))
+    return [flipped(draw.getrandbits(18) << 46, bits) for bits in errors]
+
+
 def test_decoding_finds_exactly_the_codewords_within_four_bits():
     codewords = np.zeros(4096, np.int64)
     for place in range(12):
@@ -74,14 +91,37 @@ def test_crowded_buckets_lose_no_link(spark, block_size, max_distance):
     dense = [flipped(centre, draw.sample(range(0, 64, 6), 3)) for _ in range(150)]
     sparse = [flipped(centre, draw.sample(range(34, 64), 8)) for _ in range(350)]
     chain = [flipped(start, range(length)) for length in range(0, 64, 4)]
-    prints = {value: value for value in dense + sparse + chain}
-    rows = frame(spark, [(value,) for value in prints], "fingerprint bigint")
-
-    found = {}
-    for row in hamming_components(rows, max_distance, block_size).collect():
-        found.setdefault(row.component, set()).add(row.fingerprint)
-    expected = [group for group in plain_groups(prints, max_distance).values() if len(group) > 1]
-    assert set(map(frozenset, found.values())) == set(map(frozenset, expected))
+    assert_exact_components(spark, dense + sparse + chain, max_distance, block_size)
+
+
+def test_the_share_that_chance_gives_a_key():
+    near_zero = sum(
+        (GolayHasher().near_codewords(words) == 0).sum() for words in np.split(np.arange(2**23), 8)
+    )
+    assert (near_zero / 2**23) ** 2 == CHANCE_SHARE
+
+
+def test_a_bucket_that_chance_has_filled_needs_no_second_pass(spark, monkeypatch):
+    draw = random.Random(2)
+    unrelated = chance_bucket(draw, 600)
+    copies = [flipped(value + 2**63, draw.sample(range(46, 64), 4)) for value in unrelated[:50]]
+    monkeypatch.setattr(hamming, "CHANCE_SHARE", 1.0)
+    with mock.patch.object(hamming, "_meet_strays", side_effect=AssertionError):
+        assert_exact_components(spark, unrelated + copies, 4, block_size=8)
+
+
+@pytest.mark.parametrize("max_distance", [0, 1, 3, 4])
+@pytest.mark.parametrize("size", [1, 32, 33, 400])
+def test_one_group_alone_yields_all_its_links(size, max_distance):
+    draw = random.Random(size)
+    values = chance_bucket(draw, size)
+    for _ in range(size):
+        bits = draw.sample(range(64), max_distance + draw.randrange(2))
+        values.append(flipped(draw.choice(values) + 2**63, bits))
+    links = hamming._link_groups(np.zeros(2 * size, np.int64), np.array(values), max_distance)
+    groups = plain_groups({value: value for value in values}, max_distance)
+    expected = {value: min(group) for value, group in groups.items() if value != min(group)}
+    assert {link["a"]: link["b"] for link in links.to_pylist()} == expected
 
 
 def test_a_distance_that_the_keys_do_not_cover_is_refused(spark):
