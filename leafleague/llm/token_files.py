@@ -118,9 +118,10 @@ def write_token_files(
 ) -> str:
     """Encode each `text` and write the ids, by ascending `doc_id`, to a new folder; return it.
 
-    A null or empty text is the end id alone. Every row is written, also a repeated one; rows with
-    the same id are ordered by text, and null ids come first. No rows give no shards. A file gets
-    its name only when it is whole, so a task that is lost or run twice does no harm.
+    A null or empty text is the end id alone. Every row is written, also a repeated one. Null ids
+    come first; rows with the same id are ordered by a hash of the text, and may fill several
+    shards. No rows give no shards. A file gets its name only when it is whole, so a task that is
+    lost or run twice does no harm.
     """
     spark = docs.sparkSession
     target = Folder(spark, output or scratch_path(spark, "tokens"))
@@ -134,11 +135,7 @@ def write_token_files(
         runs = _encode(batches, file, id_type, end_id)
         yield from _write_shard(runs, folder, name, sequence_length)
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // TOKENIZER_SLICE_BYTES)
-    ranges = texts.repartitionByRange(max(math.ceil(size / shard_text_bytes), busy_cores), "doc_id")
-    ordered = ranges.sortWithinPartitions("doc_id", "text")
+    ordered = _in_shards(docs, shard_text_bytes)
     # The sort fills the executor's heap, which leaves little room beside it for large batches.
     with batches_of(spark, TOKENIZER_SLICE_BYTES):
         shards = stage(ordered.mapInArrow(write, _SHARD))
@@ -187,6 +184,22 @@ def export_token_ids(
     return read_document_index(spark, folder)
 
 
+def _in_shards(docs: DataFrame, shard_text_bytes: int) -> DataFrame:
+    """Each row's `doc_id` and `text`, in file order and with one partition for each shard."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(size / shard_text_bytes), min(cores, size // TOKENIZER_SLICE_BYTES))
+    # A range can end only where the keys differ. These part the rows of one id, and even copies.
+    tie_breaks = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    return (
+        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        .withColumns(tie_breaks)
+        .repartitionByRange(shards, "doc_id", *tie_breaks)
+        .sortWithinPartitions("doc_id", "text_hash", "text")
+        .drop(*tie_breaks)
+    )
+
+
 def _encode(
     batches: Iterable[pa.RecordBatch], file: TokenizerFile, id_type: pa.DataType, end_id: int
 ) -> Iterator[_Run]:

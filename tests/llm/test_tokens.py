@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -33,9 +34,15 @@ def library():
     }
 
 
+def file_order(row):
+    doc_id, text = row
+    text_hash = int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), signed=True)
+    return doc_id is not None, doc_id, text_hash
+
+
 def expected_index(rows, encode):
     start = 0
-    for doc_id, text in rows:
+    for doc_id, text in sorted(rows, key=file_order):
         ids = np.array([*encode(text), 2], "<u4")
         yield doc_id, start, len(ids), zlib.crc32(ids)
         start += len(ids)
@@ -119,6 +126,16 @@ def test_shards_hold_repeated_and_null_ids_in_order(spark, as_if_large, library,
     assert index == list(expected_index(rows, library[BYTES]))
 
 
+@pytest.mark.parametrize("distinct_texts", [1, 400])
+def test_the_rows_of_one_id_spread_over_shards(spark, library, distinct_texts):
+    rows = [(5, prose(20, n % distinct_texts)) for n in range(400)]
+    docs = frame(spark, rows, "doc_id bigint, text string").repartition(8)
+    folder = write_token_files(docs, shard_text_bytes=8000)
+    assert max(tuples(spark.read.parquet(f"{folder}/manifest"), "n_docs")) < (150,)
+    index = read_document_index(spark, folder).orderBy("start").collect()
+    assert index == list(expected_index(rows, library[BYTES]))
+
+
 def test_any_sequence_is_a_view_of_the_file(spark, output, library):
     text = prose(250_000)
     write_token_files(documents(spark, [text]), output, sequence_length=1000)
