@@ -125,16 +125,23 @@ def _address(url: str) -> Column:
 
 
 def _winning_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """The `rule` and `action` for each `host` and `path` that a rule fits."""
+    """The `rule` and `action` for each `host` and `path` that a rule fits.
+
+    A path is cut at each length that its domain's rules have, and the cuts are looked up. So a busy
+    host with many rules does not bring each of its pages together with each rule.
+    """
     domain, prefix = _host_and_path(F.concat(F.lit("://"), "rule"))
     rules = rules.select("rule", "action", domain.alias("domain"), prefix.alias("prefix"))
-    depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    by_domain = rules.where("domain != ''").groupBy("domain")
+    lengths = stage(by_domain.agg(F.collect_set(F.length("prefix")).alias("lengths")))
+    depth = lengths.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = [F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)]
     best = "max((length(rule) AS size, action = 'allow' AS allows, rule, action)) AS best"
     return (
         places.withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
-        .join(rules.where("domain != ''"), "domain")
-        .where("startswith(path, prefix)")
+        .join(lengths, "domain")
+        .withColumn("prefix", F.expr("explode(transform(lengths, n -> left(path, n)))"))
+        .join(rules, ["domain", "prefix"])
         .groupBy("host", "path")
         .agg(F.expr(best))
         .select("host", "path", "best.rule", "best.action")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from leafleague.llm import filter_urls
 from leafleague.llm.url_filter import declared_links, judge_urls, rule_table
 from tests.llm.corpus import save_corpus, with_clashing_columns
@@ -91,6 +93,34 @@ def test_a_long_chain_a_hub_and_repeated_rows(spark, as_if_large):
     )
 
 
+def test_many_nested_rules_on_one_host_equal_brute_force(spark):
+    draw = random.Random(0)
+
+    def place(longest):
+        path = "".join(draw.choices("ab/😀", k=draw.randrange(1, longest)))
+        return draw.choice(["org", "a.org", "a.org", "b.a.org", "ba.org"]), f"/{path}"
+
+    rules = [(*place(6), draw.choice(["allow", "block"])) for _ in range(400)]
+    places = [place(9) for _ in range(600)]
+
+    def winner(host, path):
+        fitting = [
+            (len(domain + prefix), action == "allow", domain + prefix, action)
+            for domain, prefix, action in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return max(fitting, default=(None, "allow"))[-2:]
+
+    urls = [(n, f"http://{host}{path}") for n, (host, path) in enumerate(places)]
+    judged = judge_urls(
+        frame(spark, urls, "page_id bigint, url string"),
+        frame(spark, [(d + p, action) for d, p, action in rules], "rule string, action string"),
+        frame(spark, [], LINKS),
+    )
+    expected = [(n, *winner(*each)) for n, each in enumerate(places)]
+    assert tuples(judged, "page_id", "rule", "verdict") == expected
+
+
 def test_the_sample_and_no_pages(spark, sample_data, no_corpus):
     judged = filter_urls(spark, sample_data).join(
         spark.read.parquet(f"{sample_data}/pages.parquet"), "page_id", "right"
