@@ -57,7 +57,8 @@ class Table:
     `partition_by` names whole-number columns; each combination of their values is a *part* that
     can be replaced alone. With `order_by`, a part's files hold its rows in that order. With
     `gather_by`, rows that agree in those columns are brought together in files of even size. A
-    store holds Parquet; `format` is for the tables that are handed out on a shelf.
+    store holds Parquet, in the session's codec unless the table names its own `compression`;
+    `format` is for the tables that are handed out on a shelf.
     """
 
     name: str
@@ -66,6 +67,7 @@ class Table:
     order_by: tuple[str, ...] = ()
     gather_by: tuple[str, ...] = ()
     format: str = "parquet"
+    compression: str | None = None
 
     def part(self, *values: int | None) -> str:
         """The name of the part with these partition values."""
@@ -163,7 +165,7 @@ class Store:
         """Write rows as a draft. Readers do not see them until they are committed."""
         write = f"{DRAFTS}/{table.name}/write=v{self._commit['number'] + 1}-{uuid.uuid4().hex}"
         writer = _arranged(rows, table).write.partitionBy(*table.partition_by)
-        writer.parquet(f"{self.root}/{write}")
+        writer.parquet(f"{self.root}/{write}", compression=table.compression)
         leaves = self._folder.find("/".join([write, *(f"{c}=*" for c in table.partition_by)]))
         folders = tuple(leaf.removeprefix(f"{DRAFTS}/") for leaf in leaves)
         self._drafted.update(folders)
