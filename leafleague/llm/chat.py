@@ -38,6 +38,7 @@ TRANSCRIPTS = Table(
         "transcript": "string",
         "loss_spans": "array<struct<start: int, length: int>>",
     },
+    compression="zstd",
 )
 
 _REST_OF_MARKER = r"(?=\\*+(?:/?turn|text|more)>)"
