@@ -41,10 +41,10 @@ RANDOM_KIND = "random"
 # How the tiktoken vocabularies split text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+_LONG_PART = re.compile(r"[A-Za-z0-9+]{20,}={0,2}")
 _HARMLESS = re.compile(
     r"""
       (?:0x)?(?:[0-9a-f]{8}){4,16} | (?:[0-9A-F]{8}){4,16}           # MD5 to SHA-512
-    | (?:md5|sha1|sha256|sha384|sha512)-.+                           # integrity attributes
     | (?:.*[/_-])?[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){4}[0-9a-fA-F]{8}(?:/.*)?   # UUIDs
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                                    # ULIDs
     | [0-9TZ+/_-]+                                                   # numbers and times
@@ -55,6 +55,7 @@ _HARMLESS = re.compile(
 )
 _DIGEST_LABEL = re.compile(r"(?i)(?:md5|sha-?\d+|checksum|digest|etag|commit|base64,)\W{0,4}$")
 _LABEL_REACH = 16
+_INTEGRITY_PREFIXES = ("md5-", "sha1-", "sha256-", "sha384-", "sha512-")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -75,17 +76,24 @@ class _Scanner:
                 if len(match["value"]) >= least_length:
                     found[row].append((kind, *match.span()))
         for row, match in _matches(texts, _CANDIDATE):
-            if self._is_random(match):
-                found[row].append((RANDOM_KIND, *match.span()))
+            found[row] += [(RANDOM_KIND, *each.span()) for each in self._random_strings(match)]
         return pa.array([list(_in_order(spans)) for spans in found], _SPANS)
 
-    def _is_random(self, match: re.Match) -> bool:
-        candidate, start = match[0], match.start()
-        labelled = _DIGEST_LABEL.search(match.string, max(start - _LABEL_REACH, 0), start)
-        if labelled or _HARMLESS.fullmatch(candidate):
+    def _random_strings(self, candidate: re.Match) -> list[re.Match]:
+        """The candidate if it is random, or else its random parts: words around a key dilute it."""
+        text, (start, end) = candidate.string, candidate.span()
+        labelled = _DIGEST_LABEL.search(text, max(start - _LABEL_REACH, 0), start)
+        if labelled or text.startswith(_INTEGRITY_PREFIXES, start):
+            return []
+        if self._is_random(candidate[0]):
+            return [candidate]
+        return [part for part in _LONG_PART.finditer(text, start, end) if self._is_random(part[0])]
+
+    def _is_random(self, string: str) -> bool:
+        if _HARMLESS.fullmatch(string):
             return False
-        tokens = self._encoding.encode_ordinary(candidate)
-        return len(candidate) <= self._max_chars_per_token * len(tokens)
+        tokens = self._encoding.encode_ordinary(string)
+        return len(string) <= self._max_chars_per_token * len(tokens)
 
 
 def with_secret_spans(

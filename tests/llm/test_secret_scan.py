@@ -50,6 +50,9 @@ def test_worked_spans(spark, tmp_path):
         f"passwd={'0f' * 12}": "assign:0:31,hex:7:31",
         f"é Bearer {KEY}.": "random:9:33",
         f"token={KEY}": "assign:0:30",
+        f"/services/notifications/incoming/{KEY}/messages": "random:33:57",
+        f"production_database_service_account_{KEY}": "random:36:60",
+        f"/3f2504e0-4f89-41d3-9a0c-0305e82c3301/{KEY}": "random:38:62",
     }
     found = scan_secrets(spark, save_corpus(tmp_path, documents=enumerate(cases)))
     assert tuples(found, "doc_id", "spans") == list(enumerate(cases.values()))
@@ -71,6 +74,9 @@ def test_digests_and_identifiers_are_left_alone(spark):
         "/orders/3f2504e0-4f89-41d3-9a0c-0305e82c3301/lines",
         "01ARZ3NDEKTSV4RRFFQ69G5FAV",
         f"sha384-{KEY}{KEY}",
+        f"sha512-{KEY}/{KEY}",
+        f"/releases/download/{hashlib.sha256(b'x').hexdigest().upper()}/archive",
+        "/wiki/Donaudampfschifffahrtsgesellschaft/AbstractSingletonProxyFactoryBean",
         f"checksum: {KEY}",
         f"data:image/png;base64,{KEY}",
         "AbstractSingletonProxyFactoryBean",
