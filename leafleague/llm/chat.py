@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafleague.llm.tables import broadcast_if_few, read_corpus
+from leafleague.llm.tables import broadcast_if_small, read_corpus
 from leafleague.operators.joins import join_with_null_keys
 from leafleague.operators.ordering import RunningSum, over_groups
 from leafleague.sources.scratch import stage
@@ -152,7 +152,7 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     if long.isEmpty():
         return turns.withColumns(as_one_part)
 
-    long = broadcast_if_few(long)
+    long = broadcast_if_small(long)
     short = join_with_null_keys(turns, long, ["conv_id"], "left_anti")
     cut = over_groups(
         join_with_null_keys(turns, long, ["conv_id"], "left_semi"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafleague.llm.golay import CHANCE_SHARE, MAX_DISTANCE, GolayHasher
-from leafleague.llm.tables import broadcast_if_few
+from leafleague.llm.tables import broadcast_if_small
 from leafleague.operators.graph import connected_components
 from leafleague.sources.scratch import stage
 
@@ -51,7 +51,7 @@ def hamming_components(
     if crowded.isEmpty():
         return _components(_forest(members, "key", max_distance))
 
-    crowded = broadcast_if_few(crowded)
+    crowded = broadcast_if_small(crowded)
     members = members.join(crowded, "key", "left").withColumn(
         "block", F.expr("pmod(xxhash64(key, fingerprint), blocks)")
     )
@@ -94,7 +94,7 @@ def _meet_strays(members: DataFrame, components: DataFrame, block_size: int) ->
         .agg(F.expr("max((count, component)).component AS main"), parties)
         .where("parties > 0")
     )
-    members = members.join(broadcast_if_few(unsettled), "key")
+    members = members.join(broadcast_if_small(unsettled), "key")
     hosts = members.selectExpr(
         "key", "fingerprint", "block", "explode(sequence(0L, parties - 1)) AS party"
     )

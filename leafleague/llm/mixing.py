@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leafleague.llm.tables import broadcast_if_few, read_corpus
+from leafleague.llm.tables import broadcast_if_small, read_corpus
 from leafleague.operators.joins import join_with_null_keys
 from leafleague.operators.ordering import GroupSum, RowNumber, RunningSum, over_groups
 from leafleague.sources.scratch import stage
@@ -93,7 +93,7 @@ def plan_mix(keys: DataFrame, recipe: Recipe) -> DataFrame:
         .select("source", "band", "budget")
     )
     contested = (
-        join_with_null_keys(banded, broadcast_if_few(last_bands), ["source", "band"])
+        join_with_null_keys(banded, broadcast_if_small(last_bands), ["source", "band"])
         .groupBy("source", "budget", "key")
         .agg(F.sum("size").alias("size"))
     )
@@ -109,7 +109,7 @@ def plan_mix(keys: DataFrame, recipe: Recipe) -> DataFrame:
 def with_copies(keys: DataFrame, plan: DataFrame) -> DataFrame:
     """Add to each document its source's plan, and the number of `copies` that the mix takes."""
     drawn = "key < cutoff OR (key = cutoff AND cutoff_taken)"
-    planned = join_with_null_keys(keys, broadcast_if_few(plan), ["source"])
+    planned = join_with_null_keys(keys, broadcast_if_small(plan), ["source"])
     return planned.withColumn("copies", F.expr(f"epochs + IF({drawn}, 1, 0)"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from leafleague.llm.batches import map_texts
 from leafleague.llm.golay import MAX_DISTANCE
 from leafleague.llm.hamming import hamming_components
-from leafleague.llm.tables import broadcast_if_few, read_texts
+from leafleague.llm.tables import broadcast_if_small, read_texts
 from leafleague.operators.joins import join_with_null_keys
 from leafleague.sources.scratch import stage
 from leafleague.sources.tables import Data
@@ -70,10 +70,10 @@ def drop_near_duplicates(
     surplus = stage(grouped.groupBy(*_ROW_KEY, is_first).count().where("count > 1 OR NOT is_first"))
 
     rows = docs.select("doc_id", _text_hash(), F.struct("*").alias("row"))
-    kept = join_with_null_keys(rows, broadcast_if_few(surplus), _ROW_KEY, "left_anti")
+    kept = join_with_null_keys(rows, broadcast_if_small(surplus), _ROW_KEY, "left_anti")
     repeated = surplus.where("is_first")
     if not repeated.isEmpty():
-        repeats = join_with_null_keys(rows, broadcast_if_few(repeated), _ROW_KEY, "left_semi")
+        repeats = join_with_null_keys(rows, broadcast_if_small(repeated), _ROW_KEY, "left_semi")
         once = repeats.groupBy(*_ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
         kept = kept.unionByName(once)
     return kept.select("row.*")
@@ -115,8 +115,8 @@ def _groups_with_copies(prints: DataFrame, max_distance: int) -> DataFrame:
         .selectExpr("fingerprint", "first", "coalesce(component, fingerprint) AS component")
     )
     firsts = stage(members.groupBy("component").agg(F.min("first").alias("first")))
-    grouped = members.drop("first").join(broadcast_if_few(firsts), "component")
-    return broadcast_if_few(stage(grouped.drop("component")))
+    grouped = members.drop("first").join(broadcast_if_small(firsts), "component")
+    return broadcast_if_small(stage(grouped.drop("component")))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from leafleague.sources.files import Folder
 from leafleague.sources.tables import Data, as_source
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
+_ROW_BYTES = 64
 _LEAST_TASK_BYTES, _BLOCK_BYTES = 2 * 2**20, 128 * 2**20
 
 # The columns that the jobs need from each table. A table may have more.
@@ -60,9 +61,15 @@ def with_fields(rows: DataFrame, record: Column, names: Collection[str]) -> Data
     return rows.select(*others, F.inline(F.array(record)).alias(*names))
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark a staged table of narrow rows for broadcast if a count shows that it is small."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a staged table for broadcast if it measures no more than `MAX_BROADCAST_BYTES`.
+
+    A row may have a few numbers, and string columns of any length.
+    """
+    strings = (F.col(_quoted(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum((F.zeroifnull(F.octet_length(each)) for each in strings), F.lit(_ROW_BYTES))
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
 def _quoted(name: str) -> str:

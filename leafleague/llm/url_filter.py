@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafleague.llm.tables import broadcast_if_few, read_corpus
+from leafleague.llm.tables import broadcast_if_small, read_corpus
 from leafleague.operators.graph import connected_components
 from leafleague.sources.scratch import stage
 from leafleague.sources.tables import Data, as_source
@@ -80,7 +80,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
         .groupBy("component")
         .agg(F.min("node").alias("cause"))
     )
-    tainted = stage(families.join(broadcast_if_few(causes), "component").select("node", "cause"))
+    tainted = stage(families.join(broadcast_if_small(causes), "component").select("node", "cause"))
     # A crawl can hold one URL many times. Spark splits such a key only in a join of its own.
     own = stage(located.join(ruled, ["host", "path"], "left"))
     return own.join(tainted, "node", "left").selectExpr(

@@ -26,6 +26,12 @@ def no_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     return save_corpus(tmp_path_factory.mktemp("no corpus"), **dict.fromkeys(CORPUS_TABLES, ()))
 
 
+@pytest.fixture
+def as_if_large(as_if_large: None, monkeypatch: pytest.MonkeyPatch) -> None:
+    """The plans for huge input, in which no table that grows with the corpus is broadcast."""
+    monkeypatch.setattr("leafleague.llm.tables.MAX_BROADCAST_BYTES", 0)
+
+
 @pytest.fixture(params=["sample_data", "odd_corpus", "no_corpus"])
 def any_corpus(request: pytest.FixtureRequest) -> str:
     """The sample, the odd and the empty corpus in turn."""
