@@ -12,6 +12,8 @@ share a fingerprint, and count as one however many there are.
 from __future__ import annotations
 
 import itertools
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,8 @@ from leafleague.sources.tables import Data
 SHINGLE_WORDS = 4
 HASH_SEED = 42
 
-_HASHES_AT_ONCE = 2**15
+# A stretch of text ends with a word, and has few enough of them to count their votes in 16 bits.
+_STRETCH = re.compile(rb"(?s).{1,65536}\S*")
 _ROW_KEY = ["doc_id", "text_hash"]
 
 
@@ -120,12 +123,21 @@ def _groups_with_copies(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = [words[skip:] for skip in range(min(shingle_words, len(words)))]
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), ">u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _HASHES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
+    votes, voters = np.zeros(64, np.int64), 0
+    seed = itertools.repeat(HASH_SEED)
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, seed), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), signed=True)
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles, a stretch at a time, so that a long text is never held as a list of words."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch[0].lower().split()
+        is_short &= len(words) < shingle_words
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words)), strict=False))
+    if is_short and words:
+        yield [b" ".join(words)]

@@ -10,8 +10,10 @@ from unittest import mock
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
-from leafleague.llm import find_near_duplicates, hamming
+from leafleague.llm import find_near_duplicates, hamming, simhash
 from leafleague.llm.golay import CHANCE_SHARE, GENERATOR, GolayHasher
 from leafleague.llm.hamming import hamming_components
 from leafleague.llm.simhash import drop_near_duplicates
@@ -19,10 +21,10 @@ from tests.llm.corpus import prose, stored_texts, with_clashing_columns
 from tests.support import frame, tuples
 
 
-def plain_simhash(text):
+def plain_simhash(text, n=4):
     words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
-    starts = range(max(len(words) - 3, 1) if words else 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[s : s + 4]).encode(), 42) for s in starts]
+    starts = range(max(len(words) - n + 1, 1) if words else 0)
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[s : s + n]).encode(), 42) for s in starts]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
@@ -56,6 +58,13 @@ def chance_bucket(draw, size):
     return [flipped(draw.getrandbits(18) << 46, bits) for bits in errors]
 
 
+@given(st.text("aB é\n\x0b\x1c\xa0", max_size=60), st.integers(1, 5))
+def test_shingles_run_on_from_one_stretch_into_the_next(text, shingle_words):
+    with mock.patch.object(simhash, "_STRETCH", re.compile(rb"(?s).{1,3}\S*")):
+        found = simhash._simhash(text.encode(), shingle_words)
+    assert found % 2**64 == plain_simhash(text, shingle_words)
+
+
 def test_decoding_finds_exactly_the_codewords_within_four_bits():
     codewords = np.zeros(4096, np.int64)
     for place in range(12):
