@@ -9,6 +9,7 @@ null text is empty. Every row is judged alone, so repeated rows get the same ent
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -180,32 +181,35 @@ def _measure_words(texts: pa.StringArray) -> dict[str, np.ndarray]:
     words, owner = split_words(texts)
     coded = words.dictionary_encode()
     distinct, codes = coded.dictionary, coded.indices.to_numpy()
-
-    phrases = _number_tuples(owner[:-2], owner[2:], codes[:-2], codes[1:-1], codes[2:])
-    repeats = (np.bincount(phrases)[phrases] > 1) & (owner[:-2] == owner[2:])
-    in_repeat = np.zeros(len(words), bool)
-    for place in range(3):
-        in_repeat[place : place + len(repeats)] |= repeats
-
     amounts = {
         "n_words": None,
         "word_chars": np.asarray(pc.utf8_length(distinct))[codes],
-        "n_repeat_words": in_repeat,
+        "n_repeat_words": _in_repeated_phrase(codes, owner),
         "n_letter_words": np.asarray(pc.match_substring_regex(distinct, r"\pL"))[codes],
         "n_upper_words": np.asarray(pc.utf8_is_upper(distinct))[codes],
     }
     return {name: np.bincount(owner, each, len(texts)) for name, each in amounts.items()}
 
 
+def _in_repeated_phrase(codes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether each word is in a run of three that its text has more than once."""
+    earlier, later = _equal_rows(codes[:-2].astype(np.int64) << 32 | codes[1:-1], codes[2:])
+    in_one_text = owner[earlier] == owner[later + 2]
+    marked = np.zeros(len(codes), bool)
+    for starts, place in itertools.product([earlier[in_one_text], later[in_one_text]], range(3)):
+        marked[starts + place] = True
+    return marked
+
+
 def _measure_lines(texts: pa.StringArray) -> dict[str, np.ndarray]:
     pieces = pc.split_pattern(texts, "\n")
     lines, owner = pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
     trimmed = pc.ascii_trim_whitespace(lines)
     has_word = np.asarray(pc.binary_length(trimmed)) > 0
 
-    numbers = _number_tuples(owner, lines.dictionary_encode().indices.to_numpy())
-    seen_before = has_word.copy()
-    seen_before[np.unique(numbers, return_index=True)[1]] = False
+    _, later = _equal_rows(lines.dictionary_encode().indices.to_numpy(), owner)
+    seen_before = np.zeros(len(lines), bool)
+    seen_before[later] = has_word[later]
 
     trails_off = pc.or_(pc.ends_with(trimmed, "..."), pc.ends_with(trimmed, "…"))
     amounts = {
@@ -217,8 +221,8 @@ def _measure_lines(texts: pa.StringArray) -> dict[str, np.ndarray]:
     return {name: np.bincount(owner, each, len(texts)) for name, each in amounts.items()}
 
 
-def _number_tuples(*columns: np.ndarray) -> np.ndarray:
-    """A number for each row of the columns, the same exactly for equal rows."""
-    rows = np.stack(columns, axis=1, dtype=np.int32)
-    keys = pa.Array.from_buffers(pa.binary(4 * len(columns)), len(rows), [None, pa.py_buffer(rows)])
-    return keys.dictionary_encode().indices.to_numpy()
+def _equal_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each row of the columns that comes again, and the place where it next does."""
+    order = np.lexsort(columns)
+    is_same = np.logical_and.reduce([np.diff(column[order]) == 0 for column in columns])
+    return order[:-1][is_same], order[1:][is_same]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import collections
+import random
 import re
 
 from leafleague.llm import quality_ledger, quality_rule_ablation
 from leafleague.llm.quality_rules import (
+    MEASUREMENTS,
     POLICIES,
     RULE_BITS,
     Policy,
@@ -57,6 +59,13 @@ def test_measurements_equal_plain_counting(spark, any_corpus):
     assert ledger.where("base_failed AND kept").isEmpty()
 
 
+def test_neighbouring_texts_share_no_phrase_and_no_line(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(["a ", "b ", "a\n", "\n"], k=n % 11)) for n in range(3000)]
+    measured = tuples(with_ledger(documents(spark, texts)), "doc_id", *list(MEASUREMENTS)[:5])
+    assert measured == [(n, *plain_entry(text)[:5]) for n, text in enumerate(texts)]
+
+
 def test_each_rule_sets_its_own_bit(spark):
     ledger = with_ledger(documents(spark, [*SPOILT.values(), CLEAN, prose(50)]))
     assert [bits for _, bits in tuples(ledger, "doc_id", "failure_bits")] == [
