@@ -11,6 +11,7 @@ import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leafleague import cli
 from leafleague.llm.decontamination import drop_contaminated
@@ -24,6 +25,8 @@ from leafleague.sources.scratch import scratch_path
 from leafleague.sources.store import DRAFTS
 from leafleague.sources.tables import Data
 
+INPUT_RECORD = "_input_checksums"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
     """Keep the documents that pass the default policy of quality rules."""
@@ -66,9 +69,11 @@ def run(spark: SparkSession, sf_dir: Data, *, output: str | None = None) -> Data
 
     The results lie in `<output>/<stage>/rows`, and the token files in `<output>/token_ids/files`.
     A stage appears there only when it is complete, and a second run goes on after the last such
-    stage; so new input needs a new `output`.
+    stage. An `output` that was begun from other documents or benchmark items is refused.
     """
     folder = Folder(spark, output or scratch_path(spark, "corpus"))
+    if output:
+        _bind_to_input(spark, sf_dir, folder)
     docs = load_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         if not folder.exists(name):
@@ -80,5 +85,17 @@ def run(spark: SparkSession, sf_dir: Data, *, output: str | None = None) -> Data
     return docs
 
 
+def _bind_to_input(spark: SparkSession, sf_dir: Data, folder: Folder) -> None:
+    checksum = F.sum(F.xxhash64("*").cast("decimal(20,0)"))
+    record = "".join(
+        f"{table} {read_corpus(spark, sf_dir, table).agg(checksum).first()[0]}\n"
+        for table in ("documents", "benchmark")
+    )
+    if not folder.exists(INPUT_RECORD):
+        folder.add_text(INPUT_RECORD, record)
+    elif folder.read_text(INPUT_RECORD) != record:
+        raise ValueError(f"{folder.path} was made from other input. Use a new output folder.")
+
+
 if __name__ == "__main__":
     sys.exit(cli.main(jobs={"run": run}))
