@@ -53,3 +53,13 @@ def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, ou
     with mock.patch.object(corpus_pipeline, "keep_passing", side_effect=AssertionError):
         assert corpus_pipeline.run(spark, data, output=output).count() == 1
     assert len(TokenShard(f"{output}/token_ids/files/shard-000000.arrow")) == 1
+
+
+@pytest.mark.parametrize("table", ["documents", "benchmark"])
+def test_an_output_of_other_input_is_not_resumed(spark, tmp_path, output, table):
+    data = save_corpus(tmp_path, documents=[(1, prose(60))], benchmark=[(1, ITEM)])
+    with mock.patch.object(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1]):
+        corpus_pipeline.run(spark, data, output=output)
+    save_corpus(tmp_path, **{table: [(1, prose(60, seed=1))]})
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, data, output=output)
