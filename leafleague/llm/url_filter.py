@@ -73,7 +73,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     members = families.select("*", *_host_and_path("node"))
     located = pages.select("page_id", *_host_and_path("url"), _address("url").alias("node"))
     places = located.select("host", "path").union(members.select("host", "path"))
-    ruled = stage(_winning_rules(places, rules))
+    # This grows with the pages, and compresses so well that Spark would take it for a small table.
+    ruled = stage(_winning_rules(places, rules)).hint("merge")
 
     causes = stage(
         members.join(ruled.where("action = 'block'"), ["host", "path"])
