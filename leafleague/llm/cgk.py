@@ -6,10 +6,11 @@ writes the current word, and a coin that depends on the step and the word says w
 Walks that an edit has put out of step tend to fall back in, so few edits leave the two outputs
 equal in most places. Bits sampled from a few of those places make an LSH key.
 
-Only the places where a key equals an item's are compared with that item, by exact edit distance.
-So nothing is reported wrongly, an unchanged item is always found, and an edited one is found with
-the probability that the number of repetitions was chosen for. Windows that provably match nothing
-are not walked at all.
+Windows that provably match nothing are not walked at all. The places where a key equals an item's
+are compared with that item, by exact edit distance. That finds every unchanged copy and most with
+scattered edits, but walks seldom recover from a clause that was dropped or added. So the windows
+that are still open after the last walk are compared with every item that they could hold. Nothing
+is reported wrongly, and no item within the tolerance is missed.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from leafleague.llm.batches import from_bytes, running_total, split_words, spread_ranges, to_bytes
-from leafleague.llm.pair_screen import PairScreen
+from leafleague.llm.pair_screen import PairScreen, Sightings, split_by
 
 # An item is looked for in windows of the largest of these sizes that it fills.
 WINDOW_WORDS = (1, 2, 4, 6, 8, 12, 16, 24, 32, 48)
@@ -47,12 +48,13 @@ _WIDE_SIGN = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7f\pL\pM\pN]
 
 @dataclass(frozen=True)
 class Tolerance:
-    """What counts as a copy of an item, and how surely it must be found.
+    """What counts as a copy of an item, and how much of the search the keys are to do.
 
     A passage matches if at most `edit_share` of the item's words must be replaced, added or
     dropped; items of under `EXACT_BELOW_WORDS` words allow no edit. Items of under `min_words`
-    words cannot be told from ordinary text and match nothing. `recall` is the share of passages to
-    find among those that use up all allowed edits.
+    words cannot be told from ordinary text and match nothing. `recall` is the share of passages
+    that the keys are to find, among those with all allowed edits scattered over them. The others
+    are found by direct comparison, so it changes the cost and not which items are found.
     """
 
     edit_share: float = 0.25
@@ -151,6 +153,12 @@ class ItemIndex:
                     own = symbols[bounds[text] : bounds[text + 1]]
                     if (edits := self._verify(item, own, candidates[text, item])) is not None:
                         found[text, item] = edits
+            for text, item, starts in table.leftovers(sightings, bounds, list(found)):
+                # The keys never miss an item that allows no edit.
+                if (text, item) not in found and self._tolerance.edits(len(self._items[item])):
+                    own = symbols[bounds[text] : bounds[text + 1]]
+                    if (edits := self._verify(item, own, starts.tolist())) is not None:
+                        found[text, item] = edits
         return [Match(*pair, edits) for pair, edits in sorted(found.items())]
 
     def _verify(self, number: int, text: np.ndarray, starts: Collection[int]) -> int | None:
@@ -244,6 +252,15 @@ class _Table:
             for column, section in self._look_up(walks.keys(windows)):
                 yield int(some[column]), section
 
+    def leftovers(
+        self, sightings: Sightings, bounds: np.ndarray, found: Collection[tuple[int, int]]
+    ) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each text and item that the screen leaves open, and about where the item would start."""
+        for numbers, starts in sightings.open_groups(found):
+            for text, own in split_by(bounds.searchsorted(starts, "right") - 1, starts):
+                for section in (self._sections[number] for number in numbers):
+                    yield text, section.item, own - section.offset - bounds[text]
+
     def _look_up(self, keys: np.ndarray) -> Iterator[tuple[int, _Section]]:
         """Each column of keys with each section that has one of them."""
         firsts = self._keys.searchsorted(keys)
@@ -257,7 +274,7 @@ class _Table:
 def _enough_walks(
     width: int, sequences: Sequence[np.ndarray], tolerance: Tolerance, random: np.random.Generator
 ) -> _Walks:
-    """Add walks until they find the wanted share of trial copies with all allowed edits."""
+    """Add walks until they find the wanted share of trial copies with scattered edits."""
     originals = [sequences[number] for number in random.integers(len(sequences), size=_TRIALS)]
     copies = [_edited(each, tolerance.edits(len(each)), random) for each in originals]
     walks = _Walks.draw(width, _MAX_WALKS, random)

@@ -9,7 +9,7 @@ text is full of pairs that one or another of thousands has named.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,7 @@ class Sightings:
     """
 
     length: int
+    sequences: int
     needed: int
     firsts: np.ndarray
     lasts: np.ndarray
@@ -39,11 +40,23 @@ class Sightings:
         """Where a copy may start, leaving aside the texts and items that are `found` together."""
         if self.needed < 1:
             return np.arange(self.length)
+        return np.unique(self._grouped_starts(found) % self.length)
+
+    def open_groups(self, found: Collection[tuple[int, int]]) -> Iterator[tuple[range, np.ndarray]]:
+        """The open starts group by group, in order, with the places of the group's sequences."""
+        if self.needed < 1:
+            yield range(self.sequences), np.arange(self.length)
+            return
+        groups, starts = np.divmod(np.unique(self._grouped_starts(found)), self.length)
+        for group, own in split_by(groups, starts):
+            yield range(group, self.sequences, _GROUPS), own
+
+    def _grouped_starts(self, found: Collection[tuple[int, int]]) -> np.ndarray:
         counted = ~np.isin(self.claims, [text << 32 | item for text, item in found])
         firsts = np.sort(self.firsts[counted])[self.needed - 1 :]
         lasts = np.sort(self.lasts[counted])[: len(firsts)]
         _, starts = spread_ranges(firsts, np.maximum(firsts, lasts + 1))
-        return np.unique(starts % self.length)
+        return starts
 
 
 class PairScreen:
@@ -53,6 +66,7 @@ class PairScreen:
         self, sequences: Sequence[np.ndarray], items: Sequence[int], edits: Callable[[int], int]
     ) -> None:
         lengths = set(map(len, sequences))
+        self._sequences = len(sequences)
         self._needed = min(_MOST_PAIRS_NEEDED, *(n - 1 - 2 * edits(n) for n in lengths))
         self._reach = max(n - 1 + edits(n) for n in lengths)
 
@@ -89,7 +103,15 @@ class PairScreen:
 
         shift = self._groups[entries] * len(symbols)
         claims = (bounds.searchsorted(places, "right") - 1) << 32 | self._items[entries]
-        return Sightings(len(symbols), self._needed, firsts + shift, places + shift, claims)
+        return Sightings(
+            len(symbols), self._sequences, self._needed, firsts + shift, places + shift, claims
+        )
+
+
+def split_by(labels: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some sorted labels, with the values that have it."""
+    distinct, firsts = np.unique(labels, return_index=True)
+    return zip(distinct.tolist(), np.split(values, firsts)[1:], strict=True)
 
 
 def _pairs(symbols: np.ndarray) -> np.ndarray:

@@ -81,6 +81,41 @@ def test_recall_at_the_limit_of_edits_and_nothing_beyond_it():
     assert all(m.edits == plain_edits(benchmark[m.item], texts[m.text]) for m in matches)
 
 
+@pytest.mark.parametrize(("drops", "adds"), [(1, 0), (0, 1), (1, 1)])
+def test_a_dropped_added_or_replaced_clause_hides_no_item(drops, adds):
+    # More items of one size than the screen has groups, so that some share a group.
+    lengths = [*range(8, 70), 130, 200, *[40] * 300]
+    benchmark = [prose(length, seed).split() for seed, length in enumerate(lengths)]
+    draw, texts = random.Random(0), []
+    for number, item in enumerate(benchmark):
+        # Deliberately corrupted quotes, made up for the test.
+        size = len(item) // 4
+        place = draw.randint(0, len(item) - size)
+        clause = prose(adds * size, 1000 + number).split()
+        lead = prose(number % 7, 2000 + number).split()
+        texts.append([*lead, *item[:place], *clause, *item[place + drops * size :]])
+
+    index = ItemIndex(pa.array(map(" ".join, benchmark)), Tolerance())
+    assert index.search(pa.array(map(" ".join, texts))) == [
+        (number, number, plain_edits(item, texts[number])) for number, item in enumerate(benchmark)
+    ]
+
+
+@pytest.mark.parametrize("edit_share", [0.25, 0.45])
+def test_the_items_found_do_not_depend_on_the_keys(edit_share):
+    draw, tolerance = random.Random(0), Tolerance(edit_share, min_words=1, recall=0.01)
+    benchmark = [draw.choices("abcd", k=length) for length in range(1, 25)]
+    texts = [draw.choices("abcd", k=length) for length in range(60)]
+
+    index = ItemIndex(pa.array(map(" ".join, benchmark)), tolerance)
+    assert [match[:2] for match in index.search(pa.array(map(" ".join, texts)))] == [
+        (place, number)
+        for place, text in enumerate(texts)
+        for number, item in enumerate(benchmark)
+        if plain_edits(item, text) <= tolerance.edits(len(item))
+    ]
+
+
 def test_overlapping_items_are_all_found():
     words = prose(40).split()
     benchmark = [words[:30], words[5:35], [*words[:12], "x", "y", "z", *words[15:30]]]
