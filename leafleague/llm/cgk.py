@@ -29,7 +29,8 @@ import pyarrow.compute as pc
 from leafleague.llm.batches import from_bytes, running_total, split_words, spread_ranges, to_bytes
 from leafleague.llm.pair_screen import PairScreen, Sightings, split_by
 
-# An item is looked for in windows of the largest of these sizes that it fills.
+# An item is looked for in windows of the largest of these sizes that it fills. Its first and its
+# last window are both indexed. Each holds at least half of it, so together they hold every word.
 WINDOW_WORDS = (1, 2, 4, 6, 8, 12, 16, 24, 32, 48)
 # Walks seldom stay in step for longer than this. A longer item is indexed in sections, one of
 # which must have no more than its share of the edits.
@@ -84,6 +85,10 @@ class _Section(NamedTuple):
     offset: int
     symbols: np.ndarray
 
+    def part(self, start: int, width: int) -> _Section:
+        """Some of the section's words, with their own offset in the item."""
+        return _Section(self.item, self.offset + start, self.symbols[start : start + width])
+
 
 def plain_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The lower-cased runs of letters and digits, and the bounds between the texts' words."""
@@ -216,9 +221,12 @@ class _Walks:
         return keys
 
     def keys_of(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
-        """The keys of the first window of each sequence."""
+        """For each walk two rows: the keys of the sequences' first windows, and of their last."""
         bounds = running_total(np.array([len(each) for each in sequences]))
-        return self.keys(self.windows(np.concatenate(sequences), bounds[:-1], bounds[1:]))
+        firsts, ends = bounds[:-1], bounds[1:]
+        starts = np.append(firsts, np.maximum(firsts, ends - self.width))
+        windows = self.windows(np.concatenate(sequences), starts, np.tile(ends, 2))
+        return self.keys(windows).reshape(len(self), 2, -1)
 
 
 class _Table:
@@ -236,7 +244,9 @@ class _Table:
         keys = walks.keys_of(sequences).ravel()
         order = np.argsort(keys)
         self._sections = sections
-        self._keys, self._owners = keys[order], (order % len(sections)).astype(np.int32)
+        self._windows = [each.part(0, width) for each in sections]
+        self._windows += [each.part(len(each.symbols) - width, width) for each in sections]
+        self._keys, self._owners = keys[order], (order % len(self._windows)).astype(np.int32)
         self.screen = PairScreen(sequences, [each.item for each in sections], tolerance.edits)
         # Most copies show in the first few walks, so each round has as many as all before it.
         ends = [2**power for power in range(2, (len(walks) - 1).bit_length() + 1)]
@@ -245,7 +255,7 @@ class _Table:
     def collisions(
         self, walks: _Walks, symbols: np.ndarray, bounds: np.ndarray, starts: np.ndarray
     ) -> Iterator[tuple[int, _Section]]:
-        """The start of each of the windows that shares a key with a section, and that section."""
+        """The start of each of the windows that shares a key with an indexed one, and that one."""
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             some = starts[first : first + _WINDOWS_AT_ONCE]
             windows = walks.windows(symbols, some, bounds[bounds.searchsorted(some, "right")])
@@ -262,13 +272,13 @@ class _Table:
                     yield text, section.item, own - section.offset - bounds[text]
 
     def _look_up(self, keys: np.ndarray) -> Iterator[tuple[int, _Section]]:
-        """Each column of keys with each section that has one of them."""
+        """Each column of keys with each indexed window that has one of them."""
         firsts = self._keys.searchsorted(keys)
         hits = np.nonzero(self._keys.take(firsts, mode="clip") == keys)
         hit, entries = spread_ranges(firsts[hits], self._keys.searchsorted(keys[hits], "right"))
-        for pair in np.unique(hits[1][hit] * len(self._sections) + self._owners[entries]).tolist():
-            column, owner = divmod(pair, len(self._sections))
-            yield column, self._sections[owner]
+        for pair in np.unique(hits[1][hit] * len(self._windows) + self._owners[entries]).tolist():
+            column, owner = divmod(pair, len(self._windows))
+            yield column, self._windows[owner]
 
 
 def _enough_walks(
@@ -280,7 +290,7 @@ def _enough_walks(
     walks = _Walks.draw(width, _MAX_WALKS, random)
     for count in range(_WALKS_PER_ROUND, _MAX_WALKS + 1, _WALKS_PER_ROUND):
         added = walks[count - _WALKS_PER_ROUND : count]
-        missed = (added.keys_of(originals) != added.keys_of(copies)).all(axis=0)
+        missed = (added.keys_of(originals) != added.keys_of(copies)).all(axis=(0, 1))
         # Half of the misses that the target allows are kept in hand against the luck of the trials.
         if missed.sum() <= (1 - tolerance.recall) / 2 * _TRIALS:
             return walks[:count]

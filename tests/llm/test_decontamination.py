@@ -116,6 +116,23 @@ def test_the_items_found_do_not_depend_on_the_keys(edit_share):
     ]
 
 
+@pytest.mark.parametrize("keeps_the_end", [True, False])
+def test_the_keys_alone_find_a_quote_with_either_end_cut_off(monkeypatch, keeps_the_end):
+    monkeypatch.setattr("leafleague.llm.cgk._Table.leftovers", lambda *_: ())
+    lengths = [11, 15, 23, 31, 44, 47, 63, 64] * 10
+    benchmark = [prose(length, seed).split() for seed, length in enumerate(lengths)]
+    cuts = [length // 4 for length in lengths]
+    # Deliberately shortened quotes, made up for the test.
+    quotes = [
+        item[cut:] if keeps_the_end else item[:-cut]
+        for item, cut in zip(benchmark, cuts, strict=True)
+    ]
+
+    index = ItemIndex(pa.array(map(" ".join, benchmark)), Tolerance())
+    matches = index.search(pa.array(map(" ".join, quotes)))
+    assert matches == [(number, number, cut) for number, cut in enumerate(cuts)]
+
+
 def test_overlapping_items_are_all_found():
     words = prose(40).split()
     benchmark = [words[:30], words[5:35], [*words[:12], "x", "y", "z", *words[15:30]]]
