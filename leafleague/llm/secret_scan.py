@@ -3,6 +3,11 @@
 A BPE vocabulary covers words and names with long tokens, but has to spell a random string out in
 ones and twos. So few characters per token expose keys of formats that no pattern knows. Digests
 and identifiers can look just as random without being secret, and are ruled out first.
+
+Signs and abbreviations tokenize badly too. So a string that is shorter than 20 characters, or has
+signs other than those of base64, must also jumble cases or digits as words do not. With signs, or
+under 16 characters, it must meet a stricter ratio. Strings are runs of printable ASCII. One of
+under 8 characters cannot be told from ordinary text, and is found only by a known pattern.
 """
 
 from __future__ import annotations
@@ -57,6 +62,33 @@ _DIGEST_LABEL = re.compile(r"(?i)(?:md5|sha-?\d+|checksum|digest|etag|commit|bas
 _LABEL_REACH = 16
 _INTEGRITY_PREFIXES = ("md5-", "sha1-", "sha256-", "sha384-", "sha512-")
 
+_STRICTER_BY = 0.2
+_LEAST_LENGTH, _STRICT_BELOW_LENGTH, _LEAST_JUMBLED = 8, 16, 3
+_MIXED_RUN = r"(?:^|[^!-~])(?P<run>[!-~]*?(?:[a-z][A-Z]|[0-9][A-Za-z]|[A-Z]{2}[a-z])[!-~]*)"
+_KEY = re.compile(r"(?P<value>[A-Za-z0-9+/_-]{8,}={0,2})")
+# Ever narrower strings in a run. The widest leaves out a leading name and enclosing punctuation.
+_STRINGS = (
+    re.compile(
+        r"""["'`(\[{<]*+(?:[A-Z_]{2,}["']?[:=]["']?|[A-Z]?[a-z_-]{2,}["']?[:=]["']?)?+"""
+        r"""(?P<value>[!-~]*[^"'`)\]}>.,:;])?[!-~]*"""
+    ),
+    re.compile(r"(?P<value>[A-Za-z0-9!#$%&*?@^~+/_-]{8,}={0,2})"),
+    _KEY,
+    re.compile(r"(?P<value>[A-Za-z0-9+]{8,}={0,2})"),
+)
+_ESCAPE = re.compile(r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|[nrt])|(?:%[0-9A-F]{2}){2,}|%20")
+_PIECE = re.compile(r"[A-Za-z0-9]+")
+_WORDLIKE = re.compile(r"[A-Za-z][a-z]{3}|[A-Z]{4}|[0-9]{3}")
+_PLAIN_PIECE = re.compile(
+    r"""
+      [0-9]*+(?:[A-Z]?[a-z]++|[A-Z]++s?)?+[0-9]*+                    # words, units and versions
+    | (?:[a-z]++|[A-Z]+)?[0-9]*+(?:[A-Z][a-z]{2,}+[0-9]*+)++         # camelCase
+    | 0[xX][0-9a-fA-F]++[uUlL]* | [0-9a-f]{1,12} | [0-9A-F]{1,12}    # constants, short digests
+    | [0-9TZ]++                                                      # times
+    """,
+    re.VERBOSE,
+)
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -77,23 +109,40 @@ class _Scanner:
                     found[row].append((kind, *match.span()))
         for row, match in _matches(texts, _CANDIDATE):
             found[row] += [(RANDOM_KIND, *each.span()) for each in self._random_strings(match)]
+        for row, match in _matches(texts, _MIXED_RUN):
+            spans = self._jumbled_spans(match.string, *match.span("run"))
+            found[row] += [(RANDOM_KIND, *span) for span in spans]
         return pa.array([list(_in_order(spans)) for spans in found], _SPANS)
 
     def _random_strings(self, candidate: re.Match) -> list[re.Match]:
         """The candidate if it is random, or else its random parts: words around a key dilute it."""
         text, (start, end) = candidate.string, candidate.span()
-        labelled = _DIGEST_LABEL.search(text, max(start - _LABEL_REACH, 0), start)
-        if labelled or text.startswith(_INTEGRITY_PREFIXES, start):
+        if _is_labelled_digest(text, start):
             return []
         if self._is_random(candidate[0]):
             return [candidate]
         return [part for part in _LONG_PART.finditer(text, start, end) if self._is_random(part[0])]
 
-    def _is_random(self, string: str) -> bool:
+    def _jumbled_spans(
+        self, text: str, start: int, end: int, level: int = 0
+    ) -> Iterator[tuple[int, int]]:
+        """The widest strings in a stretch that are random though short or broken up by signs."""
+        for match in _STRINGS[level].finditer(text, start, end):
+            string, span = match["value"] or "", match.span("value")
+            if len(string) < _LEAST_LENGTH:
+                continue
+            labelled = _is_labelled_digest(text, span[0])
+            margin = 0 if string.isalnum() and len(string) >= _STRICT_BELOW_LENGTH else _STRICTER_BY
+            if not labelled and _is_jumbled(string) and self._is_random(string, margin):
+                yield span
+            elif level + 1 < len(_STRINGS) and not (labelled and match.re is _KEY):
+                yield from self._jumbled_spans(text, *span, level + 1)
+
+    def _is_random(self, string: str, margin: float = 0) -> bool:
         if _HARMLESS.fullmatch(string):
             return False
         tokens = self._encoding.encode_ordinary(string)
-        return len(string) <= self._max_chars_per_token * len(tokens)
+        return len(string) <= (self._max_chars_per_token - margin) * len(tokens)
 
 
 def with_secret_spans(
@@ -148,9 +197,27 @@ def _matches(texts: pa.StringArray, pattern: str) -> Iterator[tuple[int, re.Matc
             yield row, match
 
 
+def _is_labelled_digest(text: str, start: int) -> bool:
+    label = _DIGEST_LABEL.search(text, max(start - _LABEL_REACH, 0), start)
+    return bool(label) or text.startswith(_INTEGRITY_PREFIXES, start)
+
+
+def _is_jumbled(string: str) -> bool:
+    """Whether its jumbled pieces outweigh its words and numbers. Long runs are judged alone."""
+    jumbled = plain = 0
+    for piece in _PIECE.findall(_ESCAPE.sub(" ", re.sub(_CANDIDATE, " ", string))):
+        if not _PLAIN_PIECE.fullmatch(piece):
+            jumbled += len(piece)
+        elif _WORDLIKE.search(piece):
+            plain += len(piece)
+    return jumbled >= max(plain, _LEAST_JUMBLED)
+
+
 def _in_order(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    known = [span for span in spans if span[0] != RANDOM_KIND]
+    widest_first = sorted(set(spans) - set(known), key=lambda span: -span[2])
     covered = 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+    for kind, start, end in sorted(known + widest_first, key=lambda span: span[1]):
         if kind != RANDOM_KIND or end > covered:
             yield kind, start, end
         covered = max(covered, end)

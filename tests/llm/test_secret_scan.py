@@ -7,6 +7,8 @@ import random
 import re
 import string
 
+import pytest
+
 from leafleague.llm import scan_secrets
 from leafleague.llm.secret_scan import with_secret_spans
 from tests.llm.corpus import documents, save_corpus, stored_texts, with_clashing_columns
@@ -67,6 +69,36 @@ def test_random_keys_of_unknown_formats_are_exposed(spark):
     assert found.where("size(secrets) = 1").count() >= 0.95 * len(keys)
 
 
+@pytest.mark.parametrize(
+    ("signs", "shortest", "longest", "share"),
+    [("", 16, 19, 0.95), ("", 8, 15, 0.9), ("!$#%", 16, 32, 0.9), ("!$#%", 8, 15, 0.85)],
+)
+def test_short_keys_and_passwords_with_signs_are_exposed(spark, signs, shortest, longest, share):
+    draw, alphabet = random.Random(0), string.ascii_letters + string.digits + signs
+    keys = ["".join(draw.choices(alphabet, k=draw.randint(shortest, longest))) for _ in range(400)]
+    found = with_secret_spans(documents(spark, [f"use {key} to log in" for key in keys]))
+    spans = tuples(found, "doc_id", "secrets")
+    assert sum(own == [("random", 4, 4 + len(keys[n]))] for n, own in spans) >= share * len(keys)
+
+
+def test_worked_spans_of_short_and_punctuated_strings(spark, tmp_path):
+    cases = {
+        f"é ({KEY[:16]}).": "random:3:19",
+        f"/services/notifications/{KEY[:16]}/messages": "random:24:40",
+        '{"login":"Xk7$pQ2!vB9#"}': "random:10:22",
+        "password=Xk7$pQ2!vB9#": "random:9:21",
+        "x7Q;z{K2m,9vB": "random:0:13",
+        f"{KEY}!x9Q#": "random:0:29",
+        f"{KEY},{KEY}": "random:0:24,random:25:49",
+        f"token={KEY[:16]}": "assign:0:22",
+        f"etag: {KEY[:16]} md5-{KEY[:12]}/{KEY[:12]}": "",
+        "x[i]=y[j]+1 $1,234.56 v1.2.3-rc1 %Y-%m-%dT%H:%M:%S 10.0.0.1:8080": "",
+        "jo.x99@example.org iPhone15Pro 0xDEADBEEF 3f2504e0 cheap$$$ WHAT?!?!": "",
+    }
+    found = scan_secrets(spark, save_corpus(tmp_path, documents=enumerate(cases)))
+    assert tuples(found, "doc_id", "spans") == list(enumerate(cases.values()))
+
+
 def test_digests_and_identifiers_are_left_alone(spark):
     harmless = [
         hashlib.sha256(b"x").hexdigest().upper(),
