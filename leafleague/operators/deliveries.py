@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafleague.functions.seasons import Period
-from leafleague.sources.scratch import stage, stage_if_large
+from leafleague.sources.scratch import has_small_input, stage, stage_if_large
 
 _DECIDING = ("loaded_at", "total_weight", "sale_value")
 
@@ -59,6 +59,14 @@ def last_deliveries_in(transactions: DataFrame, period: Period) -> DataFrame:
 
 
 def drop_copies(lots: DataFrame) -> DataFrame:
-    """One row per set of rows that are equal in every column."""
+    """One row per set of rows that are equal in every column.
+
+    Copies share their lot id, so on large input only the rows of repeated ids are compared.
+    """
     # Spark hashes and compares one struct markedly faster than twenty separate columns.
-    return lots.select("lot_id", F.struct("*").alias("lot")).distinct().select("lot.*")
+    # Rows without an id go with lot 0, since a null would match nothing in the split.
+    packed = lots.select(F.zeroifnull("lot_id").alias("lot_id"), F.struct("*").alias("lot"))
+    if has_small_input(lots):
+        return packed.distinct().select("lot.*")
+    once, repeated = split_repeated(packed)
+    return once.select("lot.*").union(repeated.distinct().select("lot.*"))

@@ -177,6 +177,14 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows went through shuffles when a DataFrame was collected, to three digits."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        collected.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([^),]+)", text.getvalue())
+    return round(sum(map(float, counts)))
+
+
 @contextlib.contextmanager
 def written_plans() -> Iterator[list[str]]:
     """Collect the plan of everything that a block writes, staged tables included."""
