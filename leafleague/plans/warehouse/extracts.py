@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leafleague.functions.amounts import sum_value
 from leafleague.functions.seasons import sale_week
 from leafleague.functions.text import lakh_text, plain_text, whole_text
+from leafleague.operators.grouping import aggregate_fine_groups
 from leafleague.operators.selection import year_checked
 from leafleague.operators.standings import sum_trade
 from leafleague.sources.tables import Data, read_transactions
@@ -35,14 +36,10 @@ REPORTING_KEYS = [
 def sale_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Quantity and value over all the reporting keys. A quantity that was never weighed is null."""
     rows = year_checked(read_transactions(spark, data)).withColumn("sale_week", sale_week())
-    keys = F.struct(*REPORTING_KEYS)
-    # Groups are nearly as many as rows, so they spill and are sorted. That is several times faster
-    # when the first key already tells them apart.
-    return (
-        rows.groupBy(F.xxhash64(keys), keys.alias("keys"))
-        .agg(F.sum("total_weight").alias("sold_qty"), sum_value().alias("total_value"))
-        .selectExpr("keys.season AS f_year", "keys.*", "sold_qty", "total_value")
+    summary = aggregate_fine_groups(
+        rows, REPORTING_KEYS, sold_qty=F.sum("total_weight"), total_value=sum_value()
     )
+    return summary.selectExpr("season AS f_year", "*")
 
 
 def garden_year_summary(spark: SparkSession, data: Data) -> DataFrame:
