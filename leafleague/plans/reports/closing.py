@@ -26,6 +26,7 @@ CLOSED_LOTS = Table(
     "closed_lots",
     {**TRANSACTION_COLUMNS, "amendment_id": "bigint", "line_id": "bigint"},
     partition_by=("season",),
+    few_parts=True,
 )
 REFUSED_AMENDMENTS = Table("refused_amendments", {**AMENDMENT_COLUMNS, "reason": "string"})
 

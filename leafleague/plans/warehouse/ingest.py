@@ -15,7 +15,9 @@ from leafleague.sources.tables import Data, as_source, read_table
 _LINE = {"line_id": "bigint", "file_name": "string"}
 _OUTCOMES = ("skipped", "accepted", "rejected")
 
-EXPORTED_LOTS = Table("exported_lots", {**_LINE, **SALE_COLUMNS}, partition_by=("season",))
+EXPORTED_LOTS = Table(
+    "exported_lots", {**_LINE, **SALE_COLUMNS}, partition_by=("season",), few_parts=True
+)
 QUARANTINE = Table("quarantine", {**_LINE, "reason": "string", "raw_line": "string"})
 FILE_COUNTS = Table("file_counts", {"file_name": "string", **dict.fromkeys(_OUTCOMES, "bigint")})
 

@@ -17,11 +17,12 @@ deleted. A store has one writer at a time.
 from __future__ import annotations
 
 import collections
+import contextlib
 import functools
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -46,6 +47,8 @@ CSV_OPTIONS = {
 
 DRAFTS, SUPERSEDED = "_drafts", "_superseded"
 MAX_FOLDERS_PER_PART = 8
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 32
 
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
@@ -56,8 +59,9 @@ class Table:
 
     `partition_by` names whole-number columns; each combination of their values is a *part* that
     can be replaced alone. With `order_by`, a part's files hold its rows in that order. With
-    `gather_by`, rows that agree in those columns are brought together in files of even size. A
-    store holds Parquet, in the session's codec unless the table names its own `compression`;
+    `gather_by`, rows that agree in those columns are brought together in files of even size. With
+    `few_parts`, a task writes to all parts at once instead of first sorting all its rows by part.
+    A store holds Parquet, in the session's codec unless the table names its own `compression`;
     `format` is for the tables that are handed out on a shelf.
     """
 
@@ -68,6 +72,7 @@ class Table:
     gather_by: tuple[str, ...] = ()
     format: str = "parquet"
     compression: str | None = None
+    few_parts: bool = False
 
     def part(self, *values: int | None) -> str:
         """The name of the part with these partition values."""
@@ -165,7 +170,8 @@ class Store:
         """Write rows as a draft. Readers do not see them until they are committed."""
         write = f"{DRAFTS}/{table.name}/write=v{self._commit['number'] + 1}-{uuid.uuid4().hex}"
         writer = _arranged(rows, table).write.partitionBy(*table.partition_by)
-        writer.parquet(f"{self.root}/{write}", compression=table.compression)
+        with _parts_kept_open(rows.sparkSession) if table.few_parts else contextlib.nullcontext():
+            writer.parquet(f"{self.root}/{write}", compression=table.compression)
         leaves = self._folder.find("/".join([write, *(f"{c}=*" for c in table.partition_by)]))
         folders = tuple(leaf.removeprefix(f"{DRAFTS}/") for leaf in leaves)
         self._drafted.update(folders)
@@ -292,6 +298,24 @@ def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     return rows.orderBy(*order)
 
 
+@contextlib.contextmanager
+def _parts_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Let each task keep a file per part open, unless the session already has a limit for that.
+
+    Spark has no writer option for this. The setting is taken back afterwards: beyond the limit
+    Spark sorts a task's other rows by part alone, which could undo an ordered table's order.
+    """
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    if int(before) > 0:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
+
+
 def _fewest_paths(wanted: Collection[str], held: Collection[str]) -> list[str]:
     """Those of the folders held that are wanted; a write stands for them if all of its own are."""
     wanted = set(wanted)
