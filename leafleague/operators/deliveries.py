@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafleague.functions.seasons import Period
+from leafleague.operators.joins import split_by_ids
 from leafleague.sources.scratch import has_small_input, stage, stage_if_large
 
 _DECIDING = ("loaded_at", "total_weight", "sale_value")
@@ -19,10 +20,7 @@ def split_repeated(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     The lot ids alone show which lots repeat, so only those few need to be compared in full.
     """
     repeated = stage(transactions.groupBy("lot_id").count().where("count > 1").select("lot_id"))
-    return (
-        transactions.join(repeated, "lot_id", "left_anti"),
-        stage_if_large(transactions.join(repeated, "lot_id", "left_semi")),
-    )
+    return split_by_ids(transactions, repeated, keep=stage_if_large)
 
 
 def precedence(columns: Sequence[str]) -> list[Column]:

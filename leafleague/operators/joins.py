@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafleague.sources.scratch import has_small_input, stage
+
+MAX_BROADCAST_IDS = 2**20
+
 
 def join_with_null_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -15,3 +19,41 @@ def join_with_null_keys(
     theirs = {key: f"_right_{key}" for key in keys}
     same = F.expr(" AND ".join(f"{ours} <=> {other}" for ours, other in theirs.items()))
     return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+
+def split_by_ids(
+    rows: DataFrame, ids: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is not among the `ids`, and those whose id is. Null matches nothing.
+
+    `ids` is one column of distinct whole numbers. If they are too many to broadcast, a screen of
+    bounded size is broadcast instead, and only the rows that it cannot rule out are shuffled and
+    joined. `keep` is applied to the joined rows, so that a caller who reuses them can stage them.
+    """
+    (key,) = ids.columns
+    no_broadcasts = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
+    if not (no_broadcasts or has_small_input(rows)):
+        if ids.count() > MAX_BROADCAST_IDS:
+            return _split_through_screen(rows, ids, key, keep)
+        ids = F.broadcast(ids)
+    return rows.join(ids, key, "left_anti"), keep(rows.join(ids, key, "left_semi"))
+
+
+def _split_through_screen(
+    rows: DataFrame, ids: DataFrame, key: str, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Each id sets three bits in one word of the screen. A row that lacks one has no match."""
+    digest = f"xxhash64(bigint({key}))"
+    word = F.expr(f"pmod({digest}, {MAX_BROADCAST_IDS})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52))
+    screen = stage(ids.groupBy(word.alias("_word")).agg(F.bit_or(F.expr(bits)).alias("_bits")))
+    screened = rows.join(F.broadcast(screen), word == F.col("_word"), "left")
+    may_match = F.expr(f"(_bits & ({bits})) <=> ({bits})")
+    columns = [key, *rows.drop(key).columns]
+    cleared, unsure = (screened.where(test).select(*columns) for test in (~may_match, may_match))
+    # Spark would move a semi or anti join ahead of the screen, and so shuffle every row.
+    joined = keep(unsure.join(ids.withColumn("_matched", F.lit(True)), key, "left"))
+    return (
+        cleared.union(joined.where("_matched IS NULL").select(*columns)),
+        joined.where("_matched").select(*columns),
+    )

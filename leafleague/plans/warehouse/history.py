@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leafleague.operators.amendments import is_known_kind
 from leafleague.operators.deliveries import precedence, split_repeated
-from leafleague.operators.ordering import RowNumber, RunningSum, over_groups
+from leafleague.operators.ordering import Groups, RowNumber, RunningSum, over_groups
 from leafleague.plans.warehouse.transactions import SET_ASIDE
 from leafleague.sources.schemas import LOT_COLUMNS
 from leafleague.sources.scratch import stage, stage_if_large
@@ -27,6 +27,7 @@ LOT_HISTORY = Table(
         **LOT_COLUMNS,
     },
     partition_by=("season",),
+    few_parts=True,
 )
 
 
@@ -89,8 +90,28 @@ def _counting_events(events: DataFrame) -> DataFrame:
 
 
 def _versions(events: DataFrame) -> DataFrame:
+    """A version for each event that brings new terms, until its lot's next change."""
+    lots = Groups.of(events, ["lot_id"])
+    changes = _changes_in_one_pass(lots) if lots.are_small else _changes_by_numbers(lots)
+    return changes.where("terms IS NOT NULL").select(
+        "lot_id", "version_no", "valid_from", "valid_to", "amendment_id", "terms.*"
+    )
+
+
+def _changes_in_one_pass(lots: Groups) -> DataFrame:
+    """If every lot's events fit a plain window, one shuffle serves all steps."""
+    in_time = Window.partitionBy("lot_id").orderBy("valid_from")
+    return (
+        lots.rows.withColumn("terms_before", F.lag("terms").over(in_time))
+        .where("NOT terms <=> terms_before")
+        .withColumn("version_no", F.count("terms").over(in_time))
+        .withColumn("valid_to", F.lead("valid_from").over(in_time))
+    )
+
+
+def _changes_by_numbers(lots: Groups) -> DataFrame:
     """Neighbouring events meet by their numbers, so one lot's events need not fit one task."""
-    events = stage(over_groups(events, ["lot_id"], ["valid_from"], step=RowNumber()))
+    events = stage(lots.adding(["valid_from"], step=RowNumber()).rows)
     before = events.selectExpr("lot_id", "step + 1 AS step", "terms AS terms_before")
     changes = events.join(before, ["lot_id", "step"], "left").where("NOT terms <=> terms_before")
     opened = RunningSum(F.isnotnull("terms").cast("int"))
@@ -99,8 +120,4 @@ def _versions(events: DataFrame) -> DataFrame:
         over_groups(changes, ["lot_id"], ["valid_from"], step=RowNumber(), version_no=opened)
     )
     after = changes.selectExpr("lot_id", "step - 1 AS step", "valid_from AS valid_to")
-    return (
-        changes.where("terms IS NOT NULL")
-        .join(after, ["lot_id", "step"], "left")
-        .select("lot_id", "version_no", "valid_from", "valid_to", "amendment_id", "terms.*")
-    )
+    return changes.join(after, ["lot_id", "step"], "left")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from leafleague import build_session
-from leafleague.operators import graph
+from leafleague.operators import graph, joins
 from leafleague.operators.ordering import WINDOW_ROWS_SETTING
 from leafleague.sources.scratch import SMALL_INPUT_SETTING
 from tests.odd_market import odd_tables
@@ -85,6 +85,14 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
         yield
 
 
+@pytest.fixture
+def too_many_ids(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make jobs take the plans they take when their lists of lots are too long to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 8)
+    with settings(spark, {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
 def _data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
