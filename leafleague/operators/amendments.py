@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafleague.operators.joins import split_by_ids
 from leafleague.sources.schemas import LOT_COLUMNS
 from leafleague.sources.scratch import stage_if_large
 
@@ -20,7 +21,7 @@ def apply_amendments(transactions: DataFrame, amendments: DataFrame) -> DataFram
     An amendment removes all rows of its lot; an upsert then adds its own, also for an unknown lot.
     Repeating or reordering the amendments changes nothing.
     """
-    untouched = transactions.join(amended_lots(amendments), "lot_id", "left_anti")
+    untouched, _ = split_by_ids(transactions, amended_lots(amendments))
     return untouched.unionByName(replacement_rows(amendments), allowMissingColumns=True)
 
 

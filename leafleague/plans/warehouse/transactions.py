@@ -25,6 +25,7 @@ AMENDED_TRANSACTIONS = Table(
     "amended_transactions",
     {**TRANSACTION_COLUMNS, "amendment_id": "bigint"},
     partition_by=("season",),
+    few_parts=True,
 )
 SET_ASIDE = Table("amendments_set_aside", AMENDMENT_COLUMNS)
 

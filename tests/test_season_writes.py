@@ -11,6 +11,7 @@ SALES = Table(
     "sales", {"season": "bigint", "kg": "bigint"}, partition_by=("season",), few_parts=True
 )
 WRITERS = {
+    "amended_transactions": warehouse.amendments_merge,
     "closed_lots": reports.weekly_close,
     "exported_lots": warehouse.export_ingest,
     "lot_history": warehouse.lot_history,
